@@ -103,13 +103,12 @@ class Fact:
         return [*(dimension.key for dimension in self.dimensions.values()), *self.dates, *inherited]
 
     def source_rows(self, source: Tables) -> DataFrame:
-        """The source rows with their formulas, before any join."""
-        rows = source[self.source].select(*self._inputs)
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.formulas.items()})
+        """The source rows with their formulas and without any join, for checking a load."""
+        return self._with_formulas(source[self.source])
 
     def build(self, source: Tables, built: Tables) -> DataFrame:
         """The fact's rows, given its dimensions and, if it is stored, its header in `built`."""
-        rows, carried = add_date_keys(self.source_rows(source), self.dates), ()
+        rows, carried = add_date_keys(source[self.source].select(*self._inputs), self.dates), ()
         for column, it in self.dimensions.items():
             rows = look_up_key(rows, column, built[it.name], it.natural_key, it.key)
         if header := self.header:
@@ -117,13 +116,17 @@ class Fact:
             headers = built[upper.name] if upper.name in built else upper.build(source, built)
             headers = headers.select(header.key, *upper.keys, *carried)
             rows = attach_header(rows, header.on, headers, header.key, upper.keys)
-        return rows.select(*self.keys, *self.columns, *self.formulas, *carried)
+        # Formulas come last, so that the joins do not shuffle their wide decimals.
+        return self._with_formulas(rows).select(*self.keys, *self.columns, *self.formulas, *carried)
 
     def needs(self) -> Needs:
         yield from ((self.source, column) for column in self._inputs)
         if self.header:
             yield from self.header.fact.needs()
 
+    def _with_formulas(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.formulas.items()})
+
     @property
     def _inputs(self) -> list[str]:
         return list(dict.fromkeys([*self.columns, *self.dimensions, *self.dates.values()]))

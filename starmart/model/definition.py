@@ -88,7 +88,7 @@ class LazyTables(Mapping[str, DataFrame]):
 
 @dataclass(frozen=True)
 class Import:
-    """The part of a database table that a model takes: `columns` of the rows meeting `rows`."""
+    """What a model takes from a database table: `columns` of the rows meeting `rows`, all SQL."""
 
     table: str
     columns: Sequence[str] = ("*",)
@@ -104,7 +104,8 @@ def import_model(
 ) -> Model:
     """Load a model from a database and check its declared cardinalities against the data."""
     tables = {
-        name: database[it.table].where(it.rows).select(*it.columns) for name, it in imports.items()
+        name: database[part.table].where(part.rows).selectExpr(*part.columns)
+        for name, part in imports.items()
     }
     model = Model(tables, relationships, measures, fields or {}).hiding_internals()
     model.require_unique_keys()

@@ -124,7 +124,8 @@ def _contributions(
     rows = rows.withColumns({slot: _contribution(it) for slot, it in own.items()})
     # When everything hangs on one key, as all order attributes hang on the order id, the fact is
     # reduced to one row per key before it is joined. The join then reuses that shuffle.
-    unique_key = origins[0] if len(origins) == 1 and own else None
+    reducible = all(slot in own or not it.is_additive for slot, it in aggregates.items())
+    unique_key = origins[0] if len(origins) == 1 and own and reducible else None
     if unique_key:
         rows = rows.groupBy(joined_column(unique_key)).agg(
             *named({slot: _COMBINE[it.function](slot) for slot, it in own.items()})

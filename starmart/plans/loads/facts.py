@@ -10,7 +10,7 @@ from starmart.functions.numbers import amount, or_zero
 from starmart.operators.allocation import allocate
 from starmart.operators.frames import union_all
 from starmart.operators.windows import GroupWindows, per_group
-from starmart.retail.source import line_net, with_line_totals
+from starmart.retail.source import DERIVED_AMOUNTS, line_net, with_line_totals
 from starmart.retail.star import CUSTOMER, PLAIN_PRODUCT, STAFF, STORE, sales_star
 from starmart.retail.stock import SHELF, closing_levels
 from starmart.sources.files import FileSource
@@ -23,11 +23,11 @@ def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     product, *others = (replace(it, attributes=()) for it in (PLAIN_PRODUCT, STORE, STAFF, CUSTOMER))
     sales = sales_star(product, others).build(FileSource(spark, source_dir))["fact_sales"]
-    return sales.select(
+    return sales.selectExpr(
         *("order_id", "line_no"),
         *("product_key", "customer_key", "store_key", "staff_key"),
         *("order_date_key", "shipped_date_key"),
-        *("quantity", "gross", "discount_amount", "net", "days_to_ship"),
+        *("quantity", *DERIVED_AMOUNTS, "net", "days_to_ship"),
     )
 
 

@@ -28,6 +28,7 @@ typed AS (
     SELECT table_name, column_name, value,
            regexp_matches(data_type, 'int|double|decimal') AS is_number,
            if(is_number, try_cast(value AS DOUBLE), NULL) AS number,
+           if(is_number AND data_type <> 'double', try_cast(value AS DECIMAL(30, 2)), NULL) AS exact,
            CASE WHEN data_type = 'timestamp_ntz' THEN value[:19] WHEN NOT is_number THEN value END
                AS shown
     FROM cells JOIN source_columns USING (table_name, column_name)
@@ -35,7 +36,8 @@ typed AS (
 )
 SELECT table_name, column_name,
        count(DISTINCT if(number = 0, '0', value)) AS distinct_count,
-       min(number) AS min_number, max(number) AS max_number, avg(number) AS mean_number,
+       min(number) AS min_number, max(number) AS max_number,
+       coalesce(avg(exact), avg(number)) AS mean_number,
        min(shown) AS min_text, max(shown) AS max_text
 FROM source_columns LEFT JOIN typed USING (table_name, column_name)
 GROUP BY ALL

@@ -23,7 +23,7 @@ from starmart.model.measures import (
 )
 from starmart.model.relationships import Cardinality, Relationship
 from starmart.operators.dimensions import UNKNOWN_KEY
-from starmart.retail.source import ORDER_DATES, Status, sales_lines
+from starmart.retail.source import DERIVED_AMOUNTS, ORDER_DATES, Status, line_net
 from starmart.retail.star import CUSTOMER, DATES, PRODUCT, STAFF, STORE
 from starmart.sources.database import Database
 
@@ -117,6 +117,10 @@ NOT_IMPORTED = ("phone", "email", "street", "description")
 def source_model(source: Database) -> Model:
     """The model on the source's own ids. It needs no load, and keeps unmatched ids as they are."""
 
+    def sales() -> DataFrame:
+        lines = source["order_items"].selectExpr("*", *DERIVED_AMOUNTS)
+        return lines.withColumns({"net": line_net(), "units": or_zero("quantity")})
+
     def calendar(*dates: str) -> DataFrame:
         return calendar_covering(source["shop_orders"], dates)
 
@@ -125,7 +129,7 @@ def source_model(source: Database) -> Model:
         return source["products"].select("product_id", tag)
 
     tables = {
-        "sales": lambda: sales_lines(source).withColumn("units", or_zero("quantity")),
+        "sales": sales,
         "orders": lambda: source["shop_orders"].withColumn("order_year", F.year("order_date")),
         "returns": lambda: source["return_slips"],
         "products": lambda: source["products"],
@@ -146,7 +150,7 @@ def warehouse_model(warehouse: Database, sales_rows: str = "true") -> Model:
 
     Unknown members are not imported, so unresolved sales appear under null rather than a label.
     """
-    imports = {"sales": Import("fact_sales", rows=sales_rows)}
+    imports = {"sales": Import("fact_sales", ("*", *DERIVED_AMOUNTS), sales_rows)}
     relationships = []
     for name, it in MODEL_DIMENSIONS.items():
         if it.name in warehouse:

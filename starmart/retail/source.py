@@ -38,14 +38,16 @@ FOREIGN_KEYS = (
 
 ORDER_DATES = ("order_date", "required_date", "shipped_date")
 
-# A line's amounts come from its own price, not today's; a missing factor counts as 0.
+# Order lines have no key: a repeated row is a second sale. Their amounts come from their own
+# price, not today's, and a missing factor counts as 0.
 _GROSS = "coalesce(quantity, 0) * coalesce(list_price, 0.00)"
 _DISCOUNT = "coalesce(discount, 0.00)"
-LINE_AMOUNTS = {
-    "gross": f"CAST({_GROSS} AS {AMOUNT})",
-    "discount_amount": f"CAST({_GROSS} * {_DISCOUNT} AS {AMOUNT})",
-    "net": f"CAST({_GROSS} * (1 - {_DISCOUNT}) AS {AMOUNT})",
-}
+LINE_NET = f"CAST({_GROSS} * (1 - {_DISCOUNT}) AS {AMOUNT})"
+# These are cheaper to work out when asked for than to store with every line.
+DERIVED_AMOUNTS = (
+    f"CAST({_GROSS} AS {AMOUNT}) AS gross",
+    f"CAST({_GROSS} * {_DISCOUNT} AS {AMOUNT}) AS discount_amount",
+)
 
 
 class Status(IntEnum):
@@ -64,7 +66,7 @@ def has_status(*statuses: Status) -> Column:
 
 def line_net() -> Column:
     """What an order line brought in after its discount."""
-    return F.expr(LINE_AMOUNTS["net"])
+    return F.expr(LINE_NET)
 
 
 def order_month() -> Column:
@@ -72,12 +74,6 @@ def order_month() -> Column:
     return F.trunc("order_date", "month")
 
 
-def sales_lines(source: Database) -> DataFrame:
-    """Order lines with their amounts. The table has no key: a repeated row is a second sale."""
-    amounts = {name: F.expr(sql) for name, sql in LINE_AMOUNTS.items()}
-    return source["order_items"].withColumns(amounts)
-
-
 def dated_orders(source: Database) -> DataFrame:
     """The orders that can be placed on a calendar."""
     return source["shop_orders"].where(F.col("order_date").isNotNull())

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 from starmart.loading.star import Calendar, Dimension, Fact, Header, Star
 from starmart.operators.dimensions import Lookup
-from starmart.retail.source import LINE_AMOUNTS, ORDER_DATES
+from starmart.retail.source import LINE_NET, ORDER_DATES
 
 BRAND = Lookup("brands", on="brand_id", key="brand_id", columns={"brand_name": "brand_name"})
 CATEGORY = Lookup(
@@ -65,7 +65,7 @@ def sales_star(
         source="order_items",
         columns=("order_id", "line_no", "quantity", "list_price", "discount"),
         dimensions={"product_id": product},
-        formulas=LINE_AMOUNTS,
+        formulas={"net": LINE_NET},
         header=Header(
             orders,
             on="order_id",

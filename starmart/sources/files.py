@@ -34,6 +34,8 @@ READ_OPTIONS = {
         "mode": "FAILFAST",
         "multiLine": "true",
         "enforceSchema": "false",
+        # Left unset, this is the NUL character, which would then vanish next to a quote.
+        "charToEscapeQuoteEscaping": '"',
         # An empty field is null whatever this says; the default would turn "" into null too.
         "nullValue": uuid.uuid4().hex,
         **_CSV_DIALECT,
@@ -98,6 +100,8 @@ class FileSource(Database):
 
 def export_table(rows: DataFrame, location: str, name: str, file_format: str) -> None:
     """Write a new table in the form that `FileSource` reads back without loss."""
+    if file_format == "csv" and len(rows.columns) == 1:
+        raise SchemaError("in a CSV file of one column, a null is a blank line and would be lost")
     writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format])
     writer.save(f"{location}/{name}.{file_format}")
 

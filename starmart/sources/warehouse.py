@@ -11,6 +11,7 @@ Rows change only through Spark's INSERT statements. A table has one writer at a
 import hashlib
 from collections.abc import Collection, Iterator, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,7 +186,7 @@ class Warehouse(Database):
             f"LOCATION {string_literal(self.location)}"
         )
         described = dict(self.spark.sql(f"DESCRIBE DATABASE {identifier(self.name)}").collect())
-        if self._storage.resolve(described["Location"]) != self.location:
+        if self._storage.resolve(unquote(described["Location"])) != self.location:
             raise LocationError(f"database {self.name} already lives at {described['Location']}")
 
     def _register_table(self, table: str) -> None:

@@ -1,10 +1,11 @@
 """Helpers for building small tables and for comparing results."""
 
+import itertools
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.session import HOT_GROUP_ROWS, create_session
+from starmart.plans.catalog import Job, plain_sql
+from starmart.session import HOT_GROUP_ROWS, configure, create_session
 
 # Makes small tables take the paths of large ones: shuffled joins, many slices and hot groups.
 AS_IF_LARGE = {
@@ -30,8 +32,12 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "10000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -45,20 +51,12 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with other settings."""
+    sibling = spark.newSession()
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
+    return configure(sibling)
 
 
 def table(spark: SparkSession, columns: str, rows) -> DataFrame:
@@ -93,6 +91,42 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} is not {theirs}"
 
 
+def check_side_by_side(spark: SparkSession, jobs: Iterable[Job], folder: str) -> dict[str, Future]:
+    """Run jobs concurrently, which is much quicker, and hold each against its SQL if it has any."""
+
+    def check(job: Job) -> None:
+        result, sql = job(spark, folder), plain_sql(job)
+        if sql is None:
+            result.collect()
+        else:
+            assert_matches_sql(result, sql, folder)
+
+    with ThreadPoolExecutor(5) as pool:
+        return {job.__name__: pool.submit(check, job) for job in jobs}
+
+
+def files_in(folder) -> dict[str, int]:
+    """Every file under a folder with its time of change, to see whether anything was rewritten."""
+    files = Path(str(folder).removeprefix("file:")).rglob("*")
+    return {str(path): path.stat().st_mtime_ns for path in files if path.is_file()}
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+def stop_at_call(monkeypatch, owner, method: str, call_no: int = 1) -> None:
+    """Make one call of a method, counted from 1, raise `Stop` instead of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call_no:
+            raise Stop
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def _sorted_rows(rows: pa.Table) -> Iterator[tuple]:
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
     ordered = rows.sort_by([(field.name, "ascending") for field in exact_first])
