@@ -1 +1 @@
-"""Analyses behind reports: baskets, cohorts, trends, forecasts, risk scores, segments and changes."""
+"""Analyses behind reports: baskets, cohorts, trends, forecasts, risks, segments and changes."""

@@ -104,9 +104,8 @@ def explain_days(
     candidates = (
         segments.where(F.size("terms") > 0)
         .join(wholes, day)
-        .withColumns(
-            {"explained_share": explained, "merit": excess * F.pow(DETAIL_DISCOUNT, F.size("terms"))}
-        )
+        .withColumn("explained_share", explained)
+        .withColumn("merit", excess * F.pow(DETAIL_DISCOUNT, F.size("terms")))
     )
     return _best_distinct(candidates, day, reasons).select(
         day,

@@ -35,12 +35,12 @@ def forecast_counts(events: DataFrame, series: str, day: str, first: date, last:
     """
     start = DAY.number(F.lit(first))
     history = _history(events.where(F.col(day) < first), series, day, start)
-    weekdays = history.groupBy("weekday").agg(_index(F.sum("actual"), F.sum("level")).alias("by_week"))
-    weekdays = materialize(weekdays)
+    by_week = _index(F.sum("actual"), F.sum("level")).alias("by_week")
+    weekdays = materialize(history.groupBy("weekday").agg(by_week))
 
-    comparable = F.col("days_known") >= 2 * YEAR_DAYS
+    comparable = F.when(F.col("days_known") >= 2 * YEAR_DAYS, F.col("actual"))
     last_year, year_before = (
-        or_zero(F.sum(F.when(comparable & (F.col("age") == age), F.col("actual")))) for age in (0, 1)
+        or_zero(F.sum(F.when(F.col("age") == age, comparable))) for age in (0, 1)
     )
     levels = history.where(F.col(PERIOD) == start - 1).select(series, "level")
     horizon = (

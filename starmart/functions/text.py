@@ -1,4 +1,4 @@
-"""Tidying hand-keyed text. Trimming removes plain spaces only, so other white space stays visible."""
+"""Tidying hand-keyed text. Trimming removes plain spaces only; other white space stays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -45,10 +45,12 @@ class IncrementalFact:
         self.warehouse.create_table(self.table, lines.join(headers, self.key).schema, layout)
 
         fresh = self._not_loaded(headers, mark)
-        latest, low, high = fresh.agg(F.max(recorded).cast("string"), F.min(key), F.max(key)).first()
+        extent = fresh.agg(F.max(recorded).cast("string"), F.min(key), F.max(key))
+        latest, low, high = extent.first()
         if latest is not None:
             # Lines carry no recording time, but a key range lets the scan skip most of them.
-            rows = lines.where(key.between(low, high)).join(fresh.where(recorded <= latest), self.key)
+            nearby = lines.where(key.between(low, high))
+            rows = nearby.join(fresh.where(recorded <= latest), self.key)
             self.warehouse.overwrite_partitions(self.table, rows)
         if latest not in (None, mark.recorded_at):
             mark = Bookmark(recorded_at=latest, reached_in=run)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.loading.layout import KEY_BLOCK, with_key_block
-from starmart.operators.dimensions import assign_keys, next_key
+from starmart.operators.dimensions import assign_keys, next_key, to_dimension
 from starmart.operators.history import ChangeLog
 from starmart.scratch import materialize
 from starmart.sources.warehouse import Warehouse
@@ -20,7 +20,8 @@ class StoredDimension:
     """A dimension whose attributes are overwritten in place (type 1).
 
     Each member remembers which change gave it its attributes and which change it saw last. That is
-    what lets a late, older change lose to a newer one from an earlier batch.
+    what lets a late, older change lose to a newer one from an earlier batch. A member that
+    `arrived_late` was first named by a fact, and `is_placeholder` until its attributes come.
     """
 
     warehouse: Warehouse
@@ -33,10 +34,13 @@ class StoredDimension:
         return self.warehouse[self.table]
 
     def initialize(self, members: DataFrame) -> None:
-        """Start the dimension anew, with keys from 1 in natural-key order."""
+        """Store the first members and the Unknown member, unless the dimension exists."""
         members = members.select(self.natural_key, *self.attributes)
-        keyed = assign_keys(members, [self.natural_key], self.key)
-        self.warehouse.overwrite(self.table, self._unversioned(keyed), [KEY_BLOCK])
+        self.warehouse.fill_once(
+            self.table,
+            lambda: self._unversioned(to_dimension(members, [self.natural_key], self.key)),
+            [KEY_BLOCK],
+        )
 
     def merge(self, log: ChangeLog) -> None:
         """Apply a batch of changes. Unseen members get the next keys; a replay changes nothing."""
@@ -45,15 +49,18 @@ class StoredDimension:
             F.max(F.when(~log.is_delete, F.struct(version, *self.attributes))).alias("_values"),
             F.max(F.struct(version, log.is_delete.alias("is_deleted"))).alias("_last"),
         )
+        batch = materialize(with_key_block(batch, self.natural_key))
+        stored = self.warehouse.matching(self.table, batch, [self.natural_key]).drop(KEY_BLOCK)
         stored_values = F.struct(F.col("values_version").alias("version"), *self.attributes)
         stored_last = F.struct(F.col("last_version").alias("version"), "is_deleted")
         values, last = F.greatest("_values", stored_values), F.greatest("_last", stored_last)
         merged = materialize(
-            batch.join(self.read(), self.natural_key, "left").select(
+            batch.join(stored, self.natural_key, "left").select(
                 self.key,
                 self.natural_key,
                 *(values[name].alias(name) for name in self.attributes),
                 last["is_deleted"].alias("is_deleted"),
+                F.expr("arrived_late <=> true AS arrived_late"),
                 F.expr("is_placeholder <=> true AND _values IS NULL AS is_placeholder"),
                 values["version"].alias("values_version"),
                 last["version"].alias("last_version"),
@@ -64,30 +71,33 @@ class StoredDimension:
         self._store(with_key_block(merged.where(has_key).unionByName(newcomers), self.natural_key))
 
     def add_placeholders(self, facts: DataFrame) -> None:
-        """Give a key to each member that facts name before it has arrived, so that they can load."""
+        """Give a key to each member that facts name before it has arrived, so they can load."""
         named = facts.select(self.natural_key).dropna().distinct()
         stored = self.read()
         absent = named.join(stored, self.natural_key, "left_anti").withColumns(
             {name: F.lit(None).cast(stored.schema[name].dataType) for name in self.attributes}
         )
-        placeholders = self._unversioned(self._with_next_keys(absent), is_placeholder=True)
+        placeholders = self._unversioned(self._with_next_keys(absent), late=True, waiting=True)
         self.warehouse.append(self.table, placeholders, [KEY_BLOCK])
 
     def fill_placeholders(self, members: DataFrame) -> None:
         """Give placeholders the attributes of members that have arrived, keeping their keys."""
         waiting = self.read().where("is_placeholder").select(self.key, self.natural_key)
         arrived = members.select(self.natural_key, *self.attributes)
-        self._store(self._unversioned(waiting.join(arrived, self.natural_key)))
+        self._store(self._unversioned(waiting.join(arrived, self.natural_key), late=True))
 
     def _with_next_keys(self, members: DataFrame) -> DataFrame:
         return assign_keys(members, [self.natural_key], self.key, next_key(self.read(), self.key))
 
-    def _unversioned(self, members: DataFrame, is_placeholder: bool = False) -> DataFrame:
+    def _unversioned(
+        self, members: DataFrame, *, late: bool = False, waiting: bool = False
+    ) -> DataFrame:
         no_version = F.lit(None).cast(VERSION)
         return with_key_block(members, self.natural_key).withColumns(
             {
                 "is_deleted": F.lit(False),
-                "is_placeholder": F.lit(is_placeholder),
+                "arrived_late": F.lit(late),
+                "is_placeholder": F.lit(waiting),
                 "values_version": no_version,
                 "last_version": no_version,
             }

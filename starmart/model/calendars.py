@@ -12,7 +12,7 @@ SATURDAY = 6
 
 
 def calendar_covering(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
-    """One row for each day of the whole years from the earliest to the latest of some date columns."""
+    """One row for each day of the whole years that some date columns span."""
     days = F.array(*dates)
     span = rows.agg(
         YEAR.number(F.min(F.array_min(days))).alias("first"),

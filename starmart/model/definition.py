@@ -58,9 +58,29 @@ class Model:
         hidden = dict.fromkeys([*keys, *behind], Field(hidden=True))
         return replace(self, fields={**hidden, **self.fields})
 
+    def outline(self) -> list[tuple[str, str, str]]:
+        """The model's documentation, as (kind, name, detail) for everything that it declares."""
+
+        def shown(address: str) -> str:
+            shape = self.fields.get(address, Field())
+            return "hidden" if shape.hidden else shape.caption or ""
+
+        def link(it: Relationship) -> tuple[str, str, str]:
+            state = "active" if it.active else "inactive"
+            return "relationship", f"{it.source} = {it.target}", f"{it.cardinality.value}, {state}"
+
+        columns = [f"{table}.{it}" for table, rows in self.tables.items() for it in rows.columns]
+        return [
+            *(("measure", name, shown(name)) for name in self.measures),
+            *map(link, self.relationships),
+            *(("column", address, shown(address)) for address in columns),
+        ]
+
     def require_unique_keys(self) -> None:
         """Refuse a repeated key on a relationship's "one" side, where it would multiply facts."""
-        ones = {it.target for it in self.relationships if it.cardinality != Cardinality.MANY_TO_MANY}
+        ones = {
+            it.target for it in self.relationships if it.cardinality != Cardinality.MANY_TO_MANY
+        }
         ones |= {it.source for it in self.relationships if it.cardinality == Cardinality.ONE_TO_ONE}
         if not ones:
             return

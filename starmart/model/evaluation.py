@@ -70,7 +70,8 @@ def evaluate(
     keys = list(groups) if levels is None else [TOTAL_LEVEL, *groups]
     values = results[0]
     if len(results) > 1:
-        values = union_all(results).groupBy(*keys).agg(*(F.max(it).alias(it) for it in slots.values()))
+        lined_up = {slot: F.max(slot) for slot in slots.values()}
+        values = union_all(results).groupBy(*keys).agg(*named(lined_up))
     return values.select(*keys, *named({name: _result(it, slots) for name, it in wanted.items()}))
 
 

@@ -76,7 +76,9 @@ class FactView:
             )
         )
 
-    def join(self, rows: DataFrame, columns: Iterable[str], filters: Sequence[Condition]) -> DataFrame:
+    def join(
+        self, rows: DataFrame, columns: Iterable[str], filters: Sequence[Condition]
+    ) -> DataFrame:
         """Add related `columns` to fact rows that hold their origins, and apply `filters`.
 
         Only tables on the way to a named column are joined. A chain of tables is flattened before

@@ -114,7 +114,7 @@ def value_count(column: str, fact: str | None = None) -> Aggregate:
 
 
 def distinct_count(column: str, fact: str | None = None) -> Aggregate:
-    """The number of distinct values that fact rows have in their own or a related table's column."""
+    """The number of distinct values that fact rows have in an own or a related column."""
     return Aggregate("distinct", fact or table_of(column), column)
 
 

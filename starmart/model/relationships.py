@@ -71,7 +71,8 @@ def find_route(
     if unknown := set(using).difference(relationships):
         raise ModelError(f"the model does not declare {unknown}")
     switched = {it.target_table for it in using}
-    usable = [*using, *(it for it in relationships if it.active and it.target_table not in switched)]
+    active = (it for it in relationships if it.active and it.target_table not in switched)
+    usable = [*using, *active]
 
     def extend(route: Route, visited: tuple[str, ...]) -> Iterator[Route]:
         if visited[-1] == table:

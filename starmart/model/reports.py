@@ -23,7 +23,7 @@ Filters = Sequence[Condition]
 
 
 def subtotals(model: Model, measures: Measures, path: Columns, filters: Filters = ()) -> DataFrame:
-    """A drill-down table. `total_level` says how many of the last columns of `path` are left out."""
+    """A drill-down table. `total_level` counts the last columns of `path` that are left out."""
     levels = [2**left_out - 1 for left_out in range(len(path) + 1)]
     table = evaluate(model, measures, path, filters, levels)
     return table.withColumn(TOTAL_LEVEL, F.bit_count(TOTAL_LEVEL))
@@ -66,11 +66,13 @@ def top_n(
     groups, item_name = output_names(within), name_of(item)
     # The item is the lowest bit of a level, and the groups are the bits above it.
     overall = 2 ** (len(groups) + 1) - 2
-    levels = sorted({0, 1, overall, overall + 1})
+    over_items = [1, overall + 1]
+    levels = sorted({0, overall, *over_items})
     table = materialize(evaluate(model, [measure], {**groups, item_name: item}, filters, levels))
     table = table.withColumn("is_overall", F.col(TOTAL_LEVEL) >= overall)
     keys = ["is_overall", *groups]
-    totals = table.where(F.col(TOTAL_LEVEL) % 2 == 1).select(*keys, F.col(measure).alias("_total"))
+    is_total = F.col(TOTAL_LEVEL).isin(over_items)
+    totals = table.where(is_total).select(*keys, F.col(measure).alias("_total"))
     leaders = top_ranked(table.where(F.col(item_name).isNotNull()), keys, measure, n)
     return join_null_safe(leaders, totals, keys, "left").select(
         *keys, item_name, measure, "rank", ratio(measure, "_total").alias("share")

@@ -1,6 +1,7 @@
 """Spreading an amount that belongs to a whole group over the group's rows."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import in_smallest_units, or_zero
 from starmart.operators.windows import GroupWindows, Order, per_group
 
+CENT = Decimal("0.01")
+
 
 def allocate(
     rows: DataFrame,
@@ -46,6 +49,6 @@ def allocate(
         queue = windows.running(floors, [F.col("_lost").desc(), *ties], {"_turn": F.lit(1)})
         given = windows.totals(queue, _given=F.sum("_floor"))
         cents = F.expr("_floor + if(_turn <= _cents - _given, 1, 0)").cast("decimal(18,0)")
-        return given.select(*rows.columns, (cents / 100).cast("decimal(18,2)").alias(share))
+        return given.select(*rows.columns, (cents * F.lit(CENT)).alias(share))
 
     return per_group(prepared, keys, split, sized_by)

@@ -38,7 +38,7 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], first: Column, last: Column)
 
 @dataclass(frozen=True)
 class Stretch:
-    """A row adds `size` to a level from period `start` until just before `end`, or for good if null."""
+    """A row adds `size` to a level from period `start` until just before `end`, if it has one."""
 
     start: Column
     end: Column

@@ -113,13 +113,15 @@ def per_group(
     """Run a window calculation with sliced windows for hot groups and plain ones for the rest.
 
     Group sizes are counted first. If `rows` is costly to compute, `sized_by` can name a cheaper
-    frame whose groups are at least about as large.
+    frame whose groups are about as large or larger; `rows` is then computed only once.
     """
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = sizes.where(F.col("_rows") > hot_group_rows(rows.sparkSession)).select(*keys)
     if hot.isEmpty():
         return calculate(rows, GroupWindows(keys))
-    hot, rows = materialize(hot), materialize(rows)
+    hot = materialize(hot)
+    if sized_by is not None:
+        rows = materialize(rows)
     ordinary = calculate(join_null_safe(rows, hot, keys, "left_anti"), GroupWindows(keys))
     spread = calculate(join_null_safe(rows, hot, keys, "left_semi"), SlicedWindows(keys))
     return ordinary.unionByName(spread)

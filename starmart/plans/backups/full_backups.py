@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.loading.full import load_star
-from starmart.plans.common import open_warehouse, star_contents
+from starmart.plans.common import open_source, open_warehouse, star_contents
 from starmart.retail.source import ALL_TABLES
 from starmart.retail.star import PLAIN_PRODUCT, STORE, sales_star
 from starmart.scratch import scratch_folder
 from starmart.sources.backup import BackupTarget
-from starmart.sources.files import FileSource
 
 SOURCE_BACKUP = "Full Backup of Retail"
 WAREHOUSE_BACKUP = "Full Backup of Retail_Analytics"
 
 
-def backup_database(spark: SparkSession, source_dir: str, backup_dir: str | None = None) -> DataFrame:
+def backup_database(
+    spark: SparkSession, source_dir: str, backup_dir: str | None = None
+) -> DataFrame:
     """Copy every source table into a named backup, so that the source can be rebuilt as it was.
 
     Returns the stored manifest: each table's column count, row count and checksum.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     return _target(spark, backup_dir).write(source, SOURCE_BACKUP, ALL_TABLES).manifest()
 
 
@@ -35,7 +36,7 @@ def backup_warehouse(
     The tables to copy come from the warehouse's own catalog, so the backup cannot hold the source
     by mistake. Returns each table's rows, and the fact's net sales, as read from the backup.
     """
-    source, star = FileSource(spark, source_dir), sales_star(PLAIN_PRODUCT, [STORE])
+    source, star = open_source(spark, source_dir), sales_star(PLAIN_PRODUCT, [STORE])
     warehouse, target = open_warehouse(source, warehouse_dir), _target(spark, backup_dir)
     source.protect_from(target.location)
     load_star(star, source, warehouse)
@@ -58,7 +59,7 @@ def restore_backup(
 
     Returns the restored order lines.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     restored_dir = restored_dir or scratch_folder(spark, "restored")
     source.protect_from(restored_dir)
     tables = ("products", "shop_orders", "order_items")

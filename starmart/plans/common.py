@@ -12,7 +12,15 @@ from starmart.retail.models import source_model
 from starmart.scratch import scratch_folder
 from starmart.sources.database import Database
 from starmart.sources.files import FileSource
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.storage import Storage
+from starmart.sources.warehouse import DEFINITIONS, Warehouse
+
+
+def open_source(spark: SparkSession, location: str) -> Database:
+    """The database in a folder: an extracted or restored one, or else plain Parquet tables."""
+    if Storage(spark).exists(f"{location}/{DEFINITIONS}"):
+        return Warehouse(spark, location)
+    return FileSource(spark, location)
 
 
 def open_warehouse(source: Database, location: str | None) -> Warehouse:
@@ -22,7 +30,7 @@ def open_warehouse(source: Database, location: str | None) -> Warehouse:
 
 def open_model(spark: SparkSession, source_dir: str) -> Model:
     """The retail model on the source in a folder."""
-    return source_model(FileSource(spark, source_dir))
+    return source_model(open_source(spark, source_dir))
 
 
 def star_contents(star: Star, database: Database) -> DataFrame:

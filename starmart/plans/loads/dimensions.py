@@ -10,9 +10,9 @@ from starmart.operators.dimensions import code_dimension, to_dimension
 from starmart.operators.hierarchy import flatten_hierarchy
 from starmart.operators.history import build_history
 from starmart.operators.matching import match_records
+from starmart.plans.common import open_source
 from starmart.retail.source import Status, customer_changes, has_status
 from starmart.retail.star import CUSTOMER, PRODUCT
-from starmart.sources.files import FileSource
 
 PRODUCT_LABELS = ("product_name", "brand_name", "category_name", "parent_category_name")
 
@@ -20,16 +20,16 @@ PRODUCT_LABELS = ("product_name", "brand_name", "category_name", "parent_categor
 def assign_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key the customers 1 to n by id, the same way on every run, and add the Unknown member."""
     dimension = replace(CUSTOMER, attributes=("first_name", "last_name", "city", "state_code"))
-    return dimension.build(FileSource(spark, source_dir))
+    return dimension.build(open_source(spark, source_dir))
 
 
 def build_code_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gather an order's status, channel and payment method into one dimension, so facts need one key.
+    """Gather status, channel and payment method into one dimension, so that facts need one key.
 
     Codes are tidied first, so spellings that differ in case or outer spaces become one member.
     """
     names = (F.when(has_status(status), status.name.replace("_", " ")) for status in Status)
-    codes = FileSource(spark, source_dir)["shop_orders"].select(
+    codes = open_source(spark, source_dir)["shop_orders"].select(
         tidy_code(F.coalesce(*names)).alias("status_name"),
         tidy_code("channel").alias("channel"),
         tidy_code("payment_method").alias("payment_method"),
@@ -42,7 +42,7 @@ def build_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A label that is blank, or lies behind a broken link, reads 'Unknown'.
     """
-    products = PRODUCT.members(FileSource(spark, source_dir)).select(
+    products = PRODUCT.members(open_source(spark, source_dir)).select(
         PRODUCT.natural_key,
         *(tidy_label(label).alias(label) for label in PRODUCT_LABELS),
         "model_year",
@@ -52,15 +52,15 @@ def build_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Record where each customer lived when: one version per stay, from the log of their changes."""
-    source = FileSource(spark, source_dir)
+    """Record where each customer lived when: one version per stay, from the log of changes."""
+    source = open_source(spark, source_dir)
     changes = customer_changes(source["customer_updates"])
     return build_history(source["shop_customers"], changes, ["city", "state_code"])
 
 
 def flatten_staff_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each employee their path from the top for drill-down, and flag broken reporting chains."""
-    staff = FileSource(spark, source_dir)["staff"]
+    """Give each employee their path from the top for drill-down, and flag broken chains."""
+    staff = open_source(spark, source_dir)["staff"]
     flattened = flatten_hierarchy(staff, "staff_id", "manager_id")
     return flattened.withColumnsRenamed({"path": "staff_path", "children": "direct_reports"})
 
@@ -70,5 +70,5 @@ def match_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame
 
     Records match through a shared email or phone, directly or along a chain of any length.
     """
-    customers = FileSource(spark, source_dir)["shop_customers"]
+    customers = open_source(spark, source_dir)["shop_customers"]
     return match_records(customers, "customer_id", [usable_email("email"), usable_phone("phone")])

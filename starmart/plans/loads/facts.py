@@ -10,10 +10,10 @@ from starmart.functions.numbers import amount, or_zero
 from starmart.operators.allocation import allocate
 from starmart.operators.frames import union_all
 from starmart.operators.windows import GroupWindows, per_group
+from starmart.plans.common import open_source
 from starmart.retail.source import DERIVED_AMOUNTS, line_net, with_line_totals
 from starmart.retail.star import CUSTOMER, PLAIN_PRODUCT, STAFF, STORE, sales_star
 from starmart.retail.stock import SHELF, closing_levels
-from starmart.sources.files import FileSource
 
 
 def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -21,22 +21,25 @@ def build_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
     No line is lost: whatever cannot be resolved, even the whole order, gets the key -1.
     """
-    product, *others = (replace(it, attributes=()) for it in (PLAIN_PRODUCT, STORE, STAFF, CUSTOMER))
-    sales = sales_star(product, others).build(FileSource(spark, source_dir))["fact_sales"]
-    return sales.selectExpr(
+    dimensions = (PLAIN_PRODUCT, STORE, STAFF, CUSTOMER)
+    product, *others = (replace(dimension, attributes=()) for dimension in dimensions)
+    sales = sales_star(product, others).build(open_source(spark, source_dir))["fact_sales"]
+    return sales.selectExpr("*", *DERIVED_AMOUNTS).select(
         *("order_id", "line_no"),
         *("product_key", "customer_key", "store_key", "staff_key"),
         *("order_date_key", "shipped_date_key"),
-        *("quantity", *DERIVED_AMOUNTS, "net", "days_to_ship"),
+        "quantity",
+        *(amount(name).alias(name) for name in ("gross", "discount_amount", "net")),
+        "days_to_ship",
     )
 
 
 def build_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each order its totals, with freight counted once, and its place in the customer's history.
+    """Give each order its totals, freight counted once, and its place in the customer's history.
 
     Orders without a customer or a date have no such place.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     delay = F.datediff("shipped_date", "required_date")
     orders = source["shop_orders"].select(
         *("order_id", "customer_id", "order_date", "freight"),
@@ -54,7 +57,7 @@ def build_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     has_place = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     placed = per_group(orders.where(has_place), ["customer_id"], place_in_history)
     all_orders = union_all([placed, orders.where(~has_place)])
-    return with_line_totals(all_orders, source, keep_empty=True).select(
+    return with_line_totals(all_orders, source["order_items"], keep_empty=True).select(
         "order_id",
         "line_count",
         "net",
@@ -66,11 +69,11 @@ def build_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def allocate_freight(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share out each order's freight among its products by net value, so it can be sliced by product.
+    """Share out each order's freight among its products by net value, to slice it by product.
 
     The shares add up to the cent. An order without lines keeps its freight under a null product.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     lines = source["order_items"]
     weights = lines.groupBy("order_id", "product_id").agg(F.sum(line_net()).alias("net"))
     orders = source["shop_orders"].select("order_id", "freight")
@@ -89,7 +92,7 @@ def allocate_freight(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Turn irregular shelf counts into a level at every month end, with the age of the count used."""
-    levels = closing_levels(FileSource(spark, source_dir), MONTH, "month_end")
+    """Turn irregular shelf counts into a level at every month end, with the age of its count."""
+    levels = closing_levels(open_source(spark, source_dir), MONTH, "month_end")
     age = F.datediff("month_end", "count_date").alias("age_days")
     return levels.select(*SHELF, "month_end", "quantity", age)

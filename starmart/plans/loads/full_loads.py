@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.functions.quoting import string_literal
-from starmart.loading.full import load_star
+from starmart.loading.full import LoadLog, load_star
 from starmart.model.evaluation import evaluate
 from starmart.model.reports import relationship_coverage
+from starmart.operators.audit import compare_rows, reconcile
 from starmart.operators.frames import union_all
-from starmart.plans.common import open_warehouse, star_contents
+from starmart.plans.common import open_source, open_warehouse, star_contents
 from starmart.profiling.columns import ColumnSet
 from starmart.retail.models import MODEL_DIMENSIONS, warehouse_model
-from starmart.retail.source import Status
+from starmart.retail.source import Status, line_net, order_month
 from starmart.retail.star import CATEGORY, CUSTOMER, PLAIN_PRODUCT, RETAIL_STAR, STORE, sales_star
-from starmart.sources.files import FileSource
 
 DATE_COLUMNS = "date_key int, calendar_date date"
 SALES_COLUMNS = """
     order_id bigint, product_key bigint, store_key bigint, staff_key bigint, customer_key bigint,
     order_date_key int, shipped_date_key int, quantity int, net decimal(38,4)
 """
+AUDITED_COLUMNS = ("order_month", "order_id", "line_no", "quantity", "list_price", "net")
 DIMENSION_CAPTIONS = {"products": "Product", "stores": "Store", "customers": "Customer"}
 SALES_REPORT = "sales_by_year_state_category"
 
@@ -35,7 +36,7 @@ def create_warehouse(
     Dimensions take their types from the source. The creation is repeated to show that doing so is
     safe. Returns every column as the catalog then reports it.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     schemas = {
         it.name: StructType([StructField(it.key, LongType()), *source[it.source].schema])
         for it in MODEL_DIMENSIONS.values()
@@ -47,8 +48,11 @@ def create_warehouse(
         warehouse_dir = warehouse.location
         for table, schema in schemas.items():
             warehouse.create_table(table, schema)
-    return ColumnSet(warehouse.tables()).summarize(
-        lambda it: {"data_type": string_literal(it.data_type.simpleString()), "row_count": "count(*)"}
+    return ColumnSet.of(warehouse.tables()).summarize(
+        lambda column: {
+            "data_type": string_literal(column.data_type.simpleString()),
+            "row_count": "count(*)",
+        }
     )
 
 
@@ -60,18 +64,36 @@ def load_warehouse(
     Each fact is checked against the source's row count and totals. `resume` continues a load that
     stopped. Returns each stored dimension's and fact's rows, Unknown rows and main total.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
     load_star(RETAIL_STAR, source, warehouse, resume=resume)
     return star_contents(RETAIL_STAR, warehouse)
 
 
+def audit_sales_fact(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Compare the stored sales fact with the source row by row, to see which months need a reload.
+
+    A warehouse without a finished load gets one first. A month is `balanced` if neither side has a
+    row that the other lacks; equal totals alone could hide two errors that cancel out.
+    """
+    source = open_source(spark, source_dir)
+    warehouse = open_warehouse(source, warehouse_dir)
+    if not LoadLog(warehouse).complete:
+        load_star(RETAIL_STAR, source, warehouse, resume=True)
+    months = source["shop_orders"].select("order_id", order_month().alias("order_month"))
+    expected = source["order_items"].join(months, "order_id", "left").withColumn("net", line_net())
+    sides = (rows.select(*AUDITED_COLUMNS) for rows in (expected, warehouse["fact_sales"]))
+    return reconcile(compare_rows(*sides), ["order_month"], {"net": F.col("net")})
+
+
 def load_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load a model of shipped sales from the warehouse, and show how well its relationships hold.
 
     Per dimension: its members, those that sales use, and the sales rows with and without one.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
     load_star(sales_star(PLAIN_PRODUCT, [STORE, CUSTOMER]), source, warehouse)
     model = warehouse_model(warehouse, sales_rows=f"order_status = {Status.SHIPPED.value}")
@@ -94,7 +116,7 @@ def source_to_report(
     Checks the source, loads the warehouse, loads the model from it, replaces the stored report and
     returns it. Sales whose order, store or product is unknown stay in, under null.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse, reports = open_warehouse(source, warehouse_dir), open_warehouse(source, report_dir)
     product = replace(PLAIN_PRODUCT, attributes=("product_name", "category_id"), lookups=[CATEGORY])
     store = replace(STORE, attributes=("store_name", "state_code"))

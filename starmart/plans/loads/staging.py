@@ -16,10 +16,9 @@ from starmart.operators.cleaning import (
     split_checked,
 )
 from starmart.operators.frames import union_all
-from starmart.plans.common import open_warehouse
+from starmart.plans.common import open_source, open_warehouse
 from starmart.retail.source import Status, has_status
 from starmart.scratch import materialize
-from starmart.sources.files import FileSource
 
 
 def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,16 +35,18 @@ def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
         "refund_amount": parse_money("refund"),
         "return_reason": tidy_code("reason"),
     }
-    return conform(FileSource(spark, source_dir)["return_slips"], mapping).distinct()
+    return conform(open_source(spark, source_dir)["return_slips"], mapping).distinct()
 
 
-def split_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def split_rejects(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stage the sound order lines and quarantine the others with all the rules they break.
 
     A sound line has a known order and product, a positive quantity and price, and a discount, if
     any, between 0 and 1. Returns both tables together, told apart by `accepted`.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
     lines = source["order_items"]
     flagged = flag_known(lines, "order_id", source["shop_orders"], "order_id", "has_order")
@@ -68,8 +69,8 @@ def split_rejects(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 
 
 def deduplicate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Keep each shelf's last count of each day, and say how many repeats and recounts it replaces."""
-    counts = FileSource(spark, source_dir)["stock_counts"].select(
+    """Keep each shelf's last count of the day, and say how many repeats and recounts it drops."""
+    counts = open_source(spark, source_dir)["stock_counts"].select(
         "store_id",
         "product_id",
         F.to_date("counted_at").alias("count_date"),
@@ -87,7 +88,7 @@ def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     The mart takes the shipped lines of known products, and what those lines lead to.
     """
     names = ("brands", "products", "shop_customers", "shop_orders", "order_items", "stock_counts")
-    tables = FileSource(spark, source_dir).tables(*names)
+    tables = open_source(spark, source_dir).tables(*names)
 
     def reached(table: str, via: DataFrame, key: str) -> DataFrame:
         return tables[table].join(via.select(key).distinct(), key, "left_semi")
@@ -101,8 +102,9 @@ def source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = reached("shop_orders", lines, "order_id")
     products = reached("products", lines, "product_id")
     customers = reached("shop_customers", orders, "customer_id")
+    line_columns = ["order_id", "product_id", "quantity", "list_price", "discount"]
     used = {
-        "order_items": Usage(["order_id", "product_id", "quantity", "list_price", "discount"], lines),
+        "order_items": Usage(line_columns, lines),
         "shop_orders": Usage(["order_id", "customer_id", "order_date"], orders),
         "products": Usage(["product_id", "product_name", "brand_id"], products),
         "shop_customers": Usage(["customer_id", "city"], customers),

@@ -1,6 +1,7 @@
 """Keeping stored tables current without loading them again in full.
 
-Each job replays the source's own history, cut at the times it takes as arguments.
+On an empty warehouse each job first stores its table as it stood at a cutoff. On later runs it
+finds the table there and only updates it.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,12 @@ from starmart.functions.dates import local_timestamp
 from starmart.functions.numbers import amount
 from starmart.loading.incremental import LOAD_NO, IncrementalFact
 from starmart.loading.stored_dimension import StoredDimension
-from starmart.operators.dimensions import next_key
+from starmart.operators.dimensions import UNKNOWN_KEY
 from starmart.operators.facts import look_up_key
-from starmart.plans.common import open_warehouse
+from starmart.plans.common import open_source, open_warehouse
 from starmart.retail import orders as order_tables
 from starmart.retail.source import customer_changes, dated_orders, line_net, order_month
 from starmart.sources.database import Database
-from starmart.sources.files import FileSource
 from starmart.sources.warehouse import Warehouse
 
 MONTHLY_SALES = "fact_monthly_lines"
@@ -40,9 +40,9 @@ def load_increment(
     Runs once per cutoff, seeing the orders recorded before it, or all for None. Returns what each
     run added to each order month, which shows late entries reaching their own month.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
-    fact = IncrementalFact(warehouse, INCREMENTAL_SALES, "order_id", "recorded_at")
+    fact = IncrementalFact(warehouse, INCREMENTAL_SALES, "order_id", "recorded_at", ["order_month"])
     orders = source["shop_orders"].select("order_id", "recorded_at", _order_month())
     for cutoff in cutoffs:
         fact.load(orders.where(_before("recorded_at", cutoff)), _lines(source))
@@ -63,11 +63,12 @@ def reload_periods(
     Stores the orders recorded before `cutoff`, then replaces the `reloaded` months by all their
     rows and empties the `retired` ones. Returns the stored lines and net sales per month.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
     orders = dated_orders(source).select("order_id", "recorded_at", _order_month())
     sales = _lines(source).join(orders, "order_id")
-    warehouse.overwrite(MONTHLY_SALES, sales.where(_before("recorded_at", cutoff)), ["order_month"])
+    early = sales.where(_before("recorded_at", cutoff))
+    warehouse.fill_once(MONTHLY_SALES, lambda: early, ["order_month"])
 
     fresh = sales.where(F.col("order_month").isin(_first_days(reloaded)))
     warehouse.replace_partitions(MONTHLY_SALES, fresh, _first_days([*reloaded, *retired]))
@@ -75,32 +76,35 @@ def reload_periods(
 
 
 def upsert_customer_dimension(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: str = "2024-01-01"
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: str = "2024-01-01",
 ) -> DataFrame:
     """Keep the customer dimension at each customer's latest details, with keys that never move.
 
     Merges the changes received before `cutoff`, then the rest. Deleted customers are flagged, not
-    removed, because facts still point to them. Returns the stored dimension.
+    removed, because facts still point to them. Returns the stored customers.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     customers = _current_customers(source, open_warehouse(source, warehouse_dir))
     is_early = _before("received_at", cutoff)
     for batch in (is_early, ~is_early):
         customers.merge(customer_changes(source["customer_updates"].where(batch)))
-    return customers.read().select("customer_id", "customer_key", *CUSTOMER_ATTRIBUTES, "is_deleted")
+    members = customers.read().where(F.col("customer_key") != UNKNOWN_KEY)
+    return members.select("customer_id", "customer_key", *CUSTOMER_ATTRIBUTES, "is_deleted")
 
 
 def resolve_late_members(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load orders ahead of their customers' records, and fill those in later without a fact rewrite.
+    """Load orders ahead of their customers' records, and fill those in without a fact rewrite.
 
     Returns each placeholder customer with its orders, and its first details if they have arrived.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
     customers = _current_customers(source, warehouse)
-    first_placeholder = next_key(customers.read(), "customer_key")
     orders = source["shop_orders"].select("order_id", "customer_id", "order_date", "freight")
     customers.add_placeholders(orders)
     keyed = look_up_key(orders, "customer_id", customers.read(), "customer_id", "customer_key")
@@ -108,9 +112,8 @@ def resolve_late_members(
     changes = customer_changes(source["customer_updates"])
     customers.fill_placeholders(changes.first_values(CUSTOMER_ATTRIBUTES))
 
-    was_late = F.col("customer_key") >= first_placeholder
-    order_counts = warehouse[CUSTOMER_ORDERS].where(was_late).groupBy("customer_key").count()
-    return order_counts.join(customers.read(), "customer_key").select(
+    order_counts = warehouse[CUSTOMER_ORDERS].groupBy("customer_key").count()
+    return order_counts.join(customers.read().where("arrived_late"), "customer_key").select(
         "customer_id",
         "customer_key",
         F.col("count").alias("order_count"),
@@ -127,23 +130,26 @@ def merge_order_status(
 
     Returns every order's status and shipping date, and whether it was kept, updated or inserted.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
-    columns = ("order_id", "order_status", "shipped_date")
-    order_tables.store_order_status(warehouse, source["shop_orders"].select(*columns))
+    order_tables.store_order_status(warehouse, source["shop_orders"])
     order_tables.merge_status_messages(warehouse, source["order_feed"])
-    return warehouse[order_tables.ORDER_STATUS].select(*columns, "outcome")
+    stored = warehouse[order_tables.ORDER_STATUS]
+    return stored.select("order_id", "order_status", "shipped_date", "outcome")
 
 
 def refresh_sales_summary(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: str = "2024-12-01"
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: str = "2024-12-01",
 ) -> DataFrame:
     """Keep the daily sales summary that reports read equal to a rebuild, at a fraction of the work.
 
     Builds it from the orders recorded before `cutoff` and refreshes it with the rest. Returns the
     stored summary, in which `refreshed` marks the recomputed days and stores.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
     orders, is_early = dated_orders(source), _before("recorded_at", cutoff)
     order_tables.build_daily_sales(warehouse, source, orders.where(is_early))

@@ -10,7 +10,7 @@ from starmart.retail.models import IS_SHIPPED
 
 
 def evaluate_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give the basic figures of shipped sales per year and category: totals, counts and extremes."""
+    """Give the totals, counts, mean and extremes of shipped sales per year and category."""
     measures = [
         *("net", "line_count", "order_count", "customer_count"),
         *("avg_quantity", "min_price", "max_price"),
@@ -25,7 +25,8 @@ def ratio_measure(spark: SparkSession, source_dir: str) -> DataFrame:
     Each is a ratio of sums, so a large sale weighs more than a small one.
     """
     measures = ["avg_order_value", "net_per_unit", "discount_rate", "net"]
-    table = evaluate(open_model(spark, source_dir), measures, ["orders.order_year", "orders.store_id"])
+    by = ["orders.order_year", "orders.store_id"]
+    table = evaluate(open_model(spark, source_dir), measures, by)
     return with_shares(table, ["order_year"], {"year_share": "net"}).drop("net")
 
 
@@ -41,7 +42,8 @@ def drill_across(spark: SparkSession, source_dir: str) -> DataFrame:
     Joining the three facts instead would charge an order's freight once for every line.
     """
     measures = ["orders_placed", "freight", "line_count", "net", "slip_count"]
-    table = evaluate(open_model(spark, source_dir), measures, ["orders.store_id", "orders.order_year"])
+    by = ["orders.store_id", "orders.order_year"]
+    table = evaluate(open_model(spark, source_dir), measures, by)
     return table.withColumnRenamed("orders_placed", "order_count")
 
 

@@ -8,14 +8,13 @@ from starmart.functions.dates import DAY, MONTH, QUARTER, YEAR
 from starmart.functions.numbers import MONEY, or_zero, ratio
 from starmart.model.time_series import TimeSeries
 from starmart.operators.periods import PERIOD, Stretch, levels_over_time, period_span
-from starmart.plans.common import open_model
+from starmart.plans.common import open_model, open_source
 from starmart.retail.source import Status, dated_orders, has_status, with_line_totals
 from starmart.retail.stock import closing_levels
-from starmart.sources.files import FileSource
 
 
 def period_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track each store's progress through the month, quarter and year, on days without sales too."""
+    """Track each store's progress through the month, quarter and year, on idle days too."""
     model = open_model(spark, source_dir)
     series = TimeSeries(model, "order_calendar", DAY, "calendar_date", ["orders.store_id"])
     resets = {"month_to_date": MONTH, "quarter_to_date": QUARTER, "year_to_date": YEAR}
@@ -41,8 +40,8 @@ def same_day_last_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rolling_customers(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
-    """Follow each store's active customer base: its orders and distinct buyers of the last `days`."""
-    orders = FileSource(spark, source_dir)["shop_orders"]
+    """Follow each store's active customer base: its orders and buyers of the last `days` days."""
+    orders = open_source(spark, source_dir)["shop_orders"]
     activity = moving_activity(orders, ["store_id"], "customer_id", "order_date", days)
     return activity.toDF("store_id", "calendar_date", "order_count", "customer_count")
 
@@ -52,7 +51,7 @@ def closing_stock(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Stock adds up over products but not over time, so each shelf gives its last level only.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     quantity = F.col("quantity")
     return (
         closing_levels(source, QUARTER, "quarter_end")
@@ -73,7 +72,7 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     An order that was not rejected is open from its order date until the day it ships, and overdue
     from the day after it was promised.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     orders = dated_orders(source).where(~has_status(Status.REJECTED).eqNullSafe(True))
     opened, shipped = DAY.number("order_date"), DAY.number("shipped_date")
     overdue = F.greatest(opened, DAY.number("required_date") + 1)
@@ -82,6 +81,8 @@ def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
         "overdue_orders": Stretch(overdue, shipped, F.isnotnull("required_date").cast("int")),
         "open_net": Stretch(opened, shipped, F.col("net")),
     }
-    valued = with_line_totals(orders, source, keep_empty=True)
-    levels = levels_over_time(valued, ["store_id"], stretches, period_span(orders, "order_date", DAY))
-    return levels.select("store_id", DAY.first_day(F.col(PERIOD)).alias("calendar_date"), *stretches)
+    valued = with_line_totals(orders, source["order_items"], keep_empty=True)
+    span = period_span(orders, "order_date", DAY)
+    day = DAY.first_day(F.col(PERIOD)).alias("calendar_date")
+    levels = levels_over_time(valued, ["store_id"], stretches, span)
+    return levels.select("store_id", day, *stretches)

@@ -10,10 +10,9 @@ from starmart.model.joins import related_rows
 from starmart.model.measures import equals, where
 from starmart.model.reports import through_bridge
 from starmart.operators.history import attributes_on_day
-from starmart.plans.common import open_model
+from starmart.plans.common import open_model, open_source
 from starmart.retail.models import TAG_BRIDGE
 from starmart.retail.source import ORDER_DATES, customer_changes, dated_orders, with_line_totals
-from starmart.sources.files import FileSource
 
 
 def join_related(spark: SparkSession, source_dir: str, first_model_year: int = 2022) -> DataFrame:
@@ -34,7 +33,8 @@ def join_related(spark: SparkSession, source_dir: str, first_model_year: int = 2
         where("products.model_year", test=lambda year: year >= first_model_year),
         equals("staff.is_active", True),
     ]
-    return related_rows(open_model(spark, source_dir), "sales", columns, filters)
+    sales = related_rows(open_model(spark, source_dir), "sales", columns, filters)
+    return sales.withColumn("net", amount("net"))
 
 
 def inactive_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,13 +51,13 @@ def many_to_many_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Make the calendar table, over whole years so that period totals and comparisons have no gaps."""
-    orders = FileSource(spark, source_dir)["shop_orders"]
+    """Make the calendar table, over whole years so that totals and comparisons have no gaps."""
+    orders = open_source(spark, source_dir)["shop_orders"]
     return calendar_covering(orders, ORDER_DATES).drop("month_start")
 
 
 def role_calendars(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Slice sales by when they were ordered, due and shipped at once, each through its own calendar."""
+    """Slice sales by order, due and shipping date at once, each through its own calendar."""
     by = {
         "order_year": "order_calendar.calendar_year",
         "order_quarter": "order_calendar.quarter_no",
@@ -70,9 +70,9 @@ def role_calendars(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_historic_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit each year's sales to the state where the customer lived at the time, not lives now."""
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     daily = (
-        with_line_totals(dated_orders(source), source, keep_empty=False)
+        with_line_totals(dated_orders(source), source["order_items"], keep_empty=False)
         .groupBy("customer_id", "order_date")
         .agg(F.sum("net").alias("net"), F.count("*").alias("orders"))
     )

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import AMOUNT
 from starmart.model.joins import related_rows
-from starmart.plans.common import open_model, open_warehouse
+from starmart.plans.common import open_model, open_source, open_warehouse
 from starmart.profiling.sketches import HLL_BITS
 from starmart.retail.source import dated_orders, order_month
-from starmart.sources.files import FileSource
 
 CUSTOMER_SKETCHES = "customer_sketches"
 PERCENTILES = (25, 50, 75, 95)
 # A percentile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 500
 
 
 def approx_distinct_customers(
@@ -24,13 +23,16 @@ def approx_distinct_customers(
     Distinct counts cannot be added up, but the sketches stored here per store and month can be
     merged. Each takes 16 KB at most, and estimates are typically within 1%.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
     sketches = (
         dated_orders(source)
         .where(F.col("customer_id").isNotNull())
         .groupBy("store_id", order_month().alias("order_month"))
-        .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.hll_sketch_agg("customer_id", HLL_BITS).alias("sketch"),
+        )
     )
     warehouse.overwrite(CUSTOMER_SKETCHES, sketches)
     return (
@@ -48,10 +50,11 @@ def approx_distinct_customers(
 
 def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the quartiles and the 95th percentile of line value per category, for box plots."""
-    lines = related_rows(open_model(spark, source_dir), "sales", ["products.category_id", "sales.net"])
+    model = open_model(spark, source_dir)
+    lines = related_rows(model, "sales", ["products.category_id", "sales.net"])
     fractions = [percent / 100 for percent in PERCENTILES]
     quantiles = F.percentile_approx("net", fractions, QUANTILE_ACCURACY)
     return lines.groupBy("category_id").agg(
         F.count("*").alias("line_count"),
-        *(quantiles[no].cast(AMOUNT).alias(f"p{percent}") for no, percent in enumerate(PERCENTILES)),
+        *(quantiles[no].cast(AMOUNT).alias(f"p{rank}") for no, rank in enumerate(PERCENTILES)),
     )

@@ -16,10 +16,9 @@ from starmart.model.evaluation import evaluate
 from starmart.model.joins import related_rows
 from starmart.model.measures import is_known
 from starmart.operators.periods import PERIOD
-from starmart.plans.common import open_model
+from starmart.plans.common import open_model, open_source
 from starmart.retail.customers import buying_behaviour
 from starmart.retail.source import dated_orders, line_net
-from starmart.sources.files import FileSource
 
 EXPLAINING_ATTRIBUTES = {
     "store": "stores.store_name",
@@ -35,7 +34,7 @@ def fit_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Months without sales count as 0. Products first sold under three months ago have no trend yet.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     monthly = (
         source["order_items"]
         .where(F.col("product_id").isNotNull())
@@ -48,13 +47,16 @@ def fit_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def forecast_store_orders(
-    spark: SparkSession, source_dir: str, first_day: str = "2024-10-01", last_day: str = "2024-12-31"
+    spark: SparkSession,
+    source_dir: str,
+    first_day: str = "2024-10-01",
+    last_day: str = "2024-12-31",
 ) -> DataFrame:
     """Forecast each store's daily orders for staff planning, beside the orders that really came.
 
     Only orders before `first_day` are learnt from. A store without any is forecast at 0.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
     key = ["store_id", "calendar_date"]
     orders = (
@@ -77,7 +79,7 @@ def forecast_store_orders(
 def predict_late_shipment(
     spark: SparkSession, source_dir: str, first_day: str = "2024-01-01"
 ) -> DataFrame:
-    """Rate how likely each order from `first_day` on is to miss its promised day, so it can be chased.
+    """Rate each order from `first_day` on for the risk of shipping late, so it can be chased.
 
     Learns from orders placed and shipped before that day, using only what is known when an order
     is taken. `was_late` is what happened, null while unshipped.
@@ -90,7 +92,7 @@ def predict_late_shipment(
         "month": F.month("order_date"),
     }
     orders = (
-        dated_orders(FileSource(spark, source_dir))
+        dated_orders(open_source(spark, source_dir))
         .where(F.col("required_date").isNotNull())
         .withColumns({"was_late": F.col("shipped_date") > F.col("required_date"), **traits})
     )
@@ -103,8 +105,9 @@ def predict_late_shipment(
 
 def segment_customers(spark: SparkSession, source_dir: str, segments: int = 5) -> DataFrame:
     """Group customers who buy alike, as a new attribute to slice by. Segment 1 spends the most."""
-    customers = buying_behaviour(FileSource(spark, source_dir))
-    return assign_segments(customers, ["recency_days", "order_count", "net"], segments, "segment_no")
+    customers = buying_behaviour(open_source(spark, source_dir))
+    figures = ["recency_days", "order_count", "net"]
+    return assign_segments(customers, figures, segments, "segment_no")
 
 
 def explain_sales_change(spark: SparkSession, source_dir: str) -> DataFrame:

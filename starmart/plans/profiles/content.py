@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.common import open_warehouse
+from starmart.plans.common import open_source, open_warehouse
 from starmart.profiling import dictionaries, sketches, values
 from starmart.profiling.dictionaries import Dictionary
 from starmart.retail.source import ALL_TABLES
-from starmart.sources.files import FileSource
 
 LARGE_TABLES = ("products", "shop_customers", "shop_orders", "order_items")
 HAND_KEYED = {
@@ -26,12 +25,14 @@ DICTIONARIES = (
 )
 
 
-def profile_missing(spark: SparkSession, source_dir: str, report_dir: str | None = None) -> DataFrame:
+def profile_missing(
+    spark: SparkSession, source_dir: str, report_dir: str | None = None
+) -> DataFrame:
     """Count the nulls, blank texts and NaNs in every column, to see where a load needs defaults.
 
     The report is stored as `missing_values` and returned from there.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     reports = open_warehouse(source, report_dir)
     reports.overwrite("missing_values", values.missing_values(source.tables(*ALL_TABLES)))
     return reports["missing_values"]
@@ -39,39 +40,39 @@ def profile_missing(spark: SparkSession, source_dir: str, report_dir: str | None
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give the exact distinct count, range and mean of each column of the large tables."""
-    return values.column_statistics(FileSource(spark, source_dir).tables(*LARGE_TABLES))
+    return values.column_statistics(open_source(spark, source_dir).tables(*LARGE_TABLES))
 
 
 def profile_top_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show each text and integer column's ten commonest values, where placeholders stand out."""
-    return values.top_values(FileSource(spark, source_dir).tables(*LARGE_TABLES))
+    return values.top_values(open_source(spark, source_dir).tables(*LARGE_TABLES))
 
 
 def profile_value_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the shapes of hand-keyed values, such as 99.99.9999, that conversions must cope with."""
-    return values.value_patterns(FileSource(spark, source_dir).tables(*HAND_KEYED), HAND_KEYED)
+    return values.value_patterns(open_source(spark, source_dir).tables(*HAND_KEYED), HAND_KEYED)
 
 
 def find_dictionaries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the lookup tables, and the code columns that will need a dimension made for them."""
-    return dictionaries.list_dictionaries(FileSource(spark, source_dir).tables(*ALL_TABLES))
+    return dictionaries.list_dictionaries(open_source(spark, source_dir).tables(*ALL_TABLES))
 
 
 def dictionary_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the uses of each brand, category and store per table, so that dead entries show."""
-    return dictionaries.count_entry_uses(FileSource(spark, source_dir), DICTIONARIES)
+    return dictionaries.count_entry_uses(open_source(spark, source_dir), DICTIONARIES)
 
 
 def suggest_roles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sort all columns into keys, dates, measures and attributes, as a first draft of a model."""
-    return dictionaries.column_roles(FileSource(spark, source_dir).tables(*ALL_TABLES))
+    return dictionaries.column_roles(open_source(spark, source_dir).tables(*ALL_TABLES))
 
 
 def approx_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate every column's distinct values in one pass, without shuffling any of them."""
-    return sketches.approximate_distinct(FileSource(spark, source_dir).tables(*ALL_TABLES))
+    return sketches.approximate_distinct(open_source(spark, source_dir).tables(*ALL_TABLES))
 
 
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the ids that hold about 1% or more of a join column, since they will skew its joins."""
-    return sketches.hot_keys(FileSource(spark, source_dir).tables(*JOIN_COLUMNS), JOIN_COLUMNS)
+    return sketches.hot_keys(open_source(spark, source_dir).tables(*JOIN_COLUMNS), JOIN_COLUMNS)

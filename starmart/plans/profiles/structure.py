@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.common import open_warehouse
+from starmart.plans.common import open_source, open_warehouse
 from starmart.profiling import discovery, keys
 from starmart.profiling.keys import ForeignKey
 from starmart.retail.source import ALL_TABLES, FOREIGN_KEYS, SALES_TABLES
-from starmart.sources.files import FileSource
 
 CANDIDATE_KEYS = (
     ("shop_orders", ["order_id"]),
@@ -40,7 +39,7 @@ def profile_structure(
 
     The report is stored as `source_structure` and returned from there.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     reports = open_warehouse(source, report_dir)
     reports.overwrite("source_structure", keys.describe_structure(source.tables(*ALL_TABLES)))
     return reports["source_structure"]
@@ -51,7 +50,7 @@ def profile_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Each candidate comes with its null and duplicate counts, which say why it fails if it does.
     """
-    return keys.check_primary_keys(FileSource(spark, source_dir), CANDIDATE_KEYS)
+    return keys.check_primary_keys(open_source(spark, source_dir), CANDIDATE_KEYS)
 
 
 def discover_composite_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,31 +59,32 @@ def discover_composite_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     Exact copies of a row count once. A set that `has_nulls` cannot serve as a primary key.
     """
     names = ("staff", "order_items", "customer_updates", "stock_counts")
-    return discovery.minimal_keys(FileSource(spark, source_dir).tables(*names))
+    return discovery.minimal_keys(open_source(spark, source_dir).tables(*names))
 
 
 def profile_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count each foreign key's null and orphan rows, which a load will send to Unknown members."""
-    return keys.check_foreign_keys(FileSource(spark, source_dir).tables(*SALES_TABLES), FOREIGN_KEYS)
+    tables = open_source(spark, source_dir).tables(*SALES_TABLES)
+    return keys.check_foreign_keys(tables, FOREIGN_KEYS)
 
 
 def list_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every id that a foreign key holds and its parent lacks, for the source's owners to fix."""
-    return keys.orphan_values(FileSource(spark, source_dir).tables(*SALES_TABLES), FOREIGN_KEYS)
+    """List every id that a foreign key holds and its parent lacks, so the source can be fixed."""
+    return keys.orphan_values(open_source(spark, source_dir).tables(*SALES_TABLES), FOREIGN_KEYS)
 
 
 def discover_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Propose the edges of the database diagram from overlapping values, whatever columns are called."""
+    """Propose the edges of the database diagram from overlapping values, not from column names."""
     parents = [name for name in SALES_TABLES if name != "order_items"]
-    tables = FileSource(spark, source_dir).tables(*SALES_TABLES)
+    tables = open_source(spark, source_dir).tables(*SALES_TABLES)
     return discovery.suggest_foreign_keys(tables, parents)
 
 
 def relationship_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show which proposed relationships are safe to follow and which would multiply rows."""
-    return keys.measure_cardinality(FileSource(spark, source_dir), PROPOSED_RELATIONSHIPS)
+    return keys.measure_cardinality(open_source(spark, source_dir), PROPOSED_RELATIONSHIPS)
 
 
 def discover_hierarchies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find attributes that roll up into others almost without exception, as zip codes into cities."""
-    return discovery.suggest_hierarchies(FileSource(spark, source_dir), HIERARCHY_CANDIDATES)
+    """Find attributes that nearly always roll up into others, as zip codes do into cities."""
+    return discovery.suggest_hierarchies(open_source(spark, source_dir), HIERARCHY_CANDIDATES)

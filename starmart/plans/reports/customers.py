@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starmart.analytics.activity import cohort_retention
 from starmart.functions.numbers import ratio
 from starmart.operators.ranking import quantile_scores
+from starmart.plans.common import open_source
 from starmart.retail.customers import buying_behaviour
 from starmart.retail.source import dated_orders
-from starmart.sources.files import FileSource
 
 
 def report_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,12 +18,12 @@ def report_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
         "frequency_score": F.col("order_count"),
         "monetary_score": F.col("net"),
     }
-    return quantile_scores(buying_behaviour(FileSource(spark, source_dir)), metrics, bands=5)
+    return quantile_scores(buying_behaviour(open_source(spark, source_dir)), metrics, bands=5)
 
 
 def report_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show how well the customers won in each month are retained in the months after it."""
-    orders = FileSource(spark, source_dir)["shop_orders"]
+    orders = open_source(spark, source_dir)["shop_orders"]
     cohorts = cohort_retention(orders, "customer_id", "order_date")
     return cohorts.withColumnRenamed("active", "active_customers")
 
@@ -37,7 +37,7 @@ def report_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     is_shipped = F.col("shipped_date") >= F.col("order_date")
     days = F.when(is_shipped, F.datediff("shipped_date", "order_date")).alias("days")
     histogram = (
-        dated_orders(FileSource(spark, source_dir))
+        dated_orders(open_source(spark, source_dir))
         .groupBy("store_id", F.year("order_date").alias("order_year"), days)
         .agg(
             F.count("*").alias("orders"),

@@ -8,15 +8,15 @@ from starmart.functions.numbers import amount, or_zero, ratio
 from starmart.functions.parsing import parse_integer
 from starmart.operators.frames import union_all
 from starmart.operators.ranking import abc_classes
+from starmart.plans.common import open_source
 from starmart.retail.source import line_net
 from starmart.retail.stock import SHELF, latest_counts
-from starmart.sources.files import FileSource
 
 
 def report_abc(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class products by importance: A makes the first 80% of sales, B the next 15%, C the rest."""
     sold = (
-        FileSource(spark, source_dir)["order_items"]
+        open_source(spark, source_dir)["order_items"]
         .groupBy("product_id")
         .agg(amount(F.sum(line_net())).alias("net"))
         .where(F.col("product_id").isNotNull() & (F.col("net") > 0))
@@ -29,15 +29,15 @@ def report_basket_pairs(spark: SparkSession, source_dir: str, min_orders: int =
 
     Confidence is how often an order with the first has the second; lift is that over chance.
     """
-    lines = FileSource(spark, source_dir)["order_items"]
+    lines = open_source(spark, source_dir)["order_items"]
     return frequent_pairs(lines, "order_id", "product_id", min_orders).toDF(
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b", "confidence", "lift"
     )
 
 
 def report_stock_cover(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
-    """Estimate how long each shelf will last, at its sales rate of the `days` up to its last count."""
-    source = FileSource(spark, source_dir)
+    """Estimate how long each shelf will last, at its rate over the `days` up to its last count."""
+    source = open_source(spark, source_dir)
     first_count = source["stock_counts"].agg(F.to_date(F.min("counted_at"))).scalar()
     orders = source["shop_orders"].where(F.col("order_date") > F.date_sub(first_count, days))
     # At one row per shelf and day, the busiest shelf brings no more to the join than any other.
@@ -63,7 +63,7 @@ def report_returns(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Units claimed beyond that are shown as excess, since they point to keying errors or abuse.
     """
-    source = FileSource(spark, source_dir)
+    source = open_source(spark, source_dir)
     sale = ["order_id", "product_id"]
     claimed = parse_integer("quantity", signed=False).alias("claimed")
     slips = source["return_slips"].select("slip_id", *sale, claimed).dropna(subset="claimed")

@@ -9,7 +9,7 @@ from starmart.model.evaluation import evaluate
 from starmart.model.measures import distinct_count, total
 from starmart.model.relationships import Relationship
 from starmart.operators.dimensions import UNKNOWN_KEY, Lookup
-from starmart.sources.files import FileSource
+from starmart.plans.common import open_source
 
 CUSTOMER = Dimension(
     "customers",
@@ -54,7 +54,7 @@ def regional_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Lines whose order, customer or region cannot be traced stay in, under null.
     """
-    tables = STAR.build(FileSource(spark, source_dir))
+    tables = STAR.build(open_source(spark, source_dir))
     tables["customers"] = tables["customers"].where(f"customer_key <> {UNKNOWN_KEY}")
     by = {"order_year": "calendar.calendar_year", "region_name": "customers.region_name"}
     return evaluate(Model(tables, RELATIONSHIPS, MEASURES), ["net", "order_count"], by)

@@ -30,13 +30,14 @@ def report_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Precompute sales for every setting of a dashboard's year, channel and brand slicers."""
     slicers = ["orders.order_year", "orders.channel", "products.brand_id"]
-    return reports.cube(open_model(spark, source_dir), ["net", "line_count", "order_count"], slicers)
+    measures = ["net", "line_count", "order_count"]
+    return reports.cube(open_model(spark, source_dir), measures, slicers)
 
 
 def report_matrix(
     spark: SparkSession, source_dir: str, years: Sequence[int] = (2021, 2022, 2023, 2024)
 ) -> DataFrame:
-    """Make a cross-tab of sales by brand and category, with a column per year and one for all sales."""
+    """Make a cross-tab of sales by brand and category, with a column per year and a total."""
     rows = ["products.brand_id", "products.category_id"]
     return reports.matrix(open_model(spark, source_dir), "net", rows, "orders.order_year", years)
 
@@ -53,7 +54,7 @@ def report_top_n(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame
 
 
 def report_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each brand's weekly sales with empty weeks filled in, so that a line chart shows them."""
+    """Give each brand's weekly sales with empty weeks filled in, so that a chart shows them."""
     model = open_model(spark, source_dir)
     series = TimeSeries(model, "order_calendar", WEEK, "week_start", ["products.brand_id"])
     return series.trend("line_count", "net", "avg_line_net")
@@ -81,7 +82,7 @@ def team_sales(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFr
 
 
 def category_tree_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll sales up the category tree, where products hang at any level, to show each whole branch."""
+    """Roll sales up the category tree, where products hang at any level, to total each branch."""
     model = open_model(spark, source_dir)
     sold = evaluate(model, ["line_count", "net"], ["products.category_id"])
     categories = materialize(

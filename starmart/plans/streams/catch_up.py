@@ -33,7 +33,7 @@ def stream_ingest_feed(
 def stream_order_milestones(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep each order's step times and current status up to date, however its messages are ordered."""
+    """Keep each order's step times and status up to date, however its messages are ordered."""
     source = FileSource(spark, source_dir)
     milestones = OrderMilestones(open_warehouse(source, warehouse_dir))
     return milestones.catch_up(source.stream("order_feed")).drop(KEY_BLOCK)
@@ -42,7 +42,7 @@ def stream_order_milestones(
 def stream_store_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep a live report of orders and takings per store and hour, correcting past hours as needed."""
+    """Keep a live report of orders and takings per store and hour, correcting past hours too."""
     source = FileSource(spark, source_dir)
     sales = StoreSales(open_warehouse(source, warehouse_dir), source["stores"])
     report = sales.catch_up(source.stream("order_feed"))
@@ -52,7 +52,7 @@ def stream_store_sales(
 def stream_overdue_orders(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, allowed_hours: int = 72
 ) -> DataFrame:
-    """Raise an alert for each order not shipped or rejected within `allowed_hours` of being placed."""
+    """Raise an alert for each order still open `allowed_hours` after it was placed."""
     source = FileSource(spark, source_dir)
     watcher = OverdueOrders(open_warehouse(source, warehouse_dir), allowed_hours)
     alerts = watcher.catch_up(source.stream("order_feed"))

@@ -1,10 +1,11 @@
-"""Treating the columns of many tables as data, with one scan per table however wide it is."""
+"""Treating the columns of many tables as data, without a scan and a shuffle for each of them."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,10 +20,16 @@ NESTED = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 COLUMN_KEY = ["table_name", "column_name"]
 
 
+def session_of(tables: Tables) -> SparkSession:
+    """The session that some tables belong to."""
+    return next(iter(tables.values())).sparkSession
+
+
 @dataclass(frozen=True)
 class SourceColumn:
-    """A column of a source table, with the SQL snippets that profiles build on."""
+    """A column of a source table. In shuffles its `number` stands in for its two names."""
 
+    number: int
     table: str
     name: str
     position: int
@@ -33,85 +40,109 @@ class SourceColumn:
 
     @property
     def sql(self) -> str:
-        return identifier(self.name)
+        """The column in SQL, as JSON if it is nested, so that it can be grouped and hashed."""
+        return f"to_json({identifier(self.name)})" if self.is_a(*NESTED) else identifier(self.name)
 
-    @property
-    def as_text(self) -> str:
-        """The value as text that is equal exactly where the values are; -0.0 becomes 0.0."""
-        if self.is_a(*NESTED):
-            return f"to_json({self.sql})"
-        return f"CAST({self.sql}{' + 0' if self.is_a(*FLOATING) else ''} AS string)"
+
+Figures = Callable[[SourceColumn], Mapping[str, str]]
 
 
+@dataclass(frozen=True)
 class ColumnSet:
-    """The columns of some tables that meet a condition."""
+    """Some of the columns of some tables."""
+
+    tables: Tables
+    columns: Sequence[SourceColumn]
 
-    def __init__(self, tables: Tables, keep: Callable[[SourceColumn], bool] = lambda _: True):
-        self._tables = tables
-        self.spark = next(iter(tables.values())).sparkSession
-        columns = (
-            SourceColumn(name, field.name, position, field.dataType)
+    @classmethod
+    def of(cls, tables: Tables) -> "ColumnSet":
+        """All columns of the tables."""
+        numbers = count()
+        columns = [
+            SourceColumn(next(numbers), name, field.name, position, field.dataType)
             for name, table in tables.items()
             for position, field in enumerate(table.schema, start=1)
-        )
-        self._columns = list(filter(keep, columns))
+        ]
+        return cls(tables, columns)
 
     def __iter__(self) -> Iterator[SourceColumn]:
-        return iter(self._columns)
-
-    def __len__(self) -> int:
-        return len(self._columns)
+        return iter(self.columns)
 
     def where(self, keep: Callable[[SourceColumn], bool]) -> "ColumnSet":
-        """Those of these columns that meet a further condition."""
-        return ColumnSet(self._tables, lambda column: column in self._columns and keep(column))
+        """Those of these columns that meet a condition."""
+        return ColumnSet(self.tables, [column for column in self if keep(column)])
 
-    def summarize(self, figures: Callable[[SourceColumn], Mapping[str, str]]) -> DataFrame:
-        """One row per column with its `figures`, which are named SQL aggregates."""
+    def listed_in(self, names: Mapping[str, Sequence[str]]) -> "ColumnSet":
+        """Those of these columns that are named under their table."""
+        return self.where(lambda column: column.name in names.get(column.table, ()))
 
-        def record(column: SourceColumn) -> str:
-            fields = {
-                "table_name": string_literal(column.table),
-                "column_name": string_literal(column.name),
-                **figures(column),
-            }
-            return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+    def by_type(self) -> dict[T.DataType, "ColumnSet"]:
+        """These columns split by type, since values group much faster as they are than as text."""
+        return self._split(lambda column: column.data_type) or {T.StringType(): self}
 
-        return union_all(
-            table.selectExpr(f"array({', '.join(record(it) for _, it in columns)}) AS records")
-            for table, columns in self._by_table()
-        ).select(F.inline("records"))
+    def summarize(self, figures: Figures) -> DataFrame:
+        """One row per column with its `figures`, which are named SQL aggregates."""
+        return self._aggregate(figures)
 
-    def value_counts(self, value: Callable[[SourceColumn], str] | None = None) -> DataFrame:
-        """How many rows (`row_count`) hold each `value` of each column; null is one of them."""
-        return self.values(value).groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
+    def summarize_parts(self, figures: Figures, parts: int) -> DataFrame:
+        """Like `summarize`, but with a row for each of up to `parts` shares of a column's table."""
+        return self._aggregate(figures, F.pmod(F.spark_partition_id(), F.lit(parts)))
 
-    def values(self, value: Callable[[SourceColumn], str] | None = None) -> DataFrame:
-        """One row per cell: `column_no` and the `value`, by default as text.
+    def values(self) -> DataFrame:
+        """One row per filled cell: `column_no` and `value`. The columns must share a type."""
+        if not self.columns:
+            return literal_rows(session_of(self.tables), [], column_no="int", value="string")
 
-        A small number stands for the column so that its names do not travel through shuffles.
-        """
-        if not self._columns:
-            return literal_rows(self.spark, [], column_no="int", value="string")
+        def cells(name: str, own: ColumnSet) -> DataFrame:
+            pairs = ", ".join(f"{column.number}, {column.sql}" for column in own)
+            stacked = f"stack({len(own.columns)}, {pairs}) AS (column_no, value)"
+            return self.tables[name].selectExpr(stacked)
 
-        def cells(table: DataFrame, columns: list[tuple[int, SourceColumn]]) -> DataFrame:
-            pairs = ", ".join(f"{no}, {value(it) if value else it.as_text}" for no, it in columns)
-            return table.selectExpr(f"stack({len(columns)}, {pairs}) AS (column_no, value)")
+        by_table = self._split(lambda column: column.table)
+        all_cells = union_all(cells(name, own) for name, own in by_table.items())
+        return all_cells.where(F.col("value").isNotNull())
 
-        return union_all(cells(table, columns) for table, columns in self._by_table())
+    def value_counts(self) -> DataFrame:
+        """Each distinct row of `values`, with its `row_count`."""
+        return self.values().groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
 
     def names(self) -> DataFrame:
         """The `table_name` and `column_name` behind each `column_no`."""
-        rows = [(no, column.table, column.name) for no, column in enumerate(self)]
         return literal_rows(
-            self.spark, rows, column_no="int", table_name="string", column_name="string"
+            session_of(self.tables),
+            [(column.number, column.table, column.name) for column in self],
+            column_no="int",
+            table_name="string",
+            column_name="string",
         )
 
-    def named(self, rows: DataFrame) -> DataFrame:
-        """Rows with their `column_no` replaced by the names."""
-        others = [name for name in rows.columns if name != "column_no"]
-        return rows.join(self.names(), "column_no").select(*COLUMN_KEY, *others)
+    def sizes(self, *, filled_only: bool) -> DataFrame:
+        """`names` with each column's `size`: the rows of its table, or those that it fills."""
+        return self.summarize(
+            lambda column: {
+                "column_no": str(column.number),
+                "size": f"count({column.sql if filled_only else '*'})",
+            }
+        )
+
+    def _aggregate(self, figures: Figures, *groups: Column) -> DataFrame:
+        def record(column: SourceColumn) -> str:
+            fields = {
+                "table_name": string_literal(column.table),
+                "column_name": string_literal(column.name),
+                **figures(column),
+            }
+            return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+
+        def records(name: str, own: ColumnSet) -> DataFrame:
+            listed = F.expr(f"array({', '.join(map(record, own))}) AS records")
+            return self.tables[name].groupBy(*groups).agg(listed).select("records")
+
+        by_table = self._split(lambda column: column.table)
+        return union_all(records(*it) for it in by_table.items()).select(F.inline("records"))
 
-    def _by_table(self) -> Iterator[tuple[DataFrame, list[tuple[int, SourceColumn]]]]:
-        for name, columns in groupby(enumerate(self), key=lambda numbered: numbered[1].table):
-            yield self._tables[name], list(columns)
+    def _split(self, key: Callable[[SourceColumn], Hashable]) -> dict:
+        groups = defaultdict(list)
+        for column in self:
+            groups[key(column)].append(column)
+        return {value: ColumnSet(self.tables, columns) for value, columns in groups.items()}

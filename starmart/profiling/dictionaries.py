@@ -1,4 +1,4 @@
-"""Dictionaries (lookup tables and code columns), and which columns could be measures or dimensions."""
+"""Lookup tables and code columns, and which columns could be measures or dimensions."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.concurrency import in_parallel
 from starmart.functions.numbers import or_zero
 from starmart.functions.quoting import identifier
 from starmart.operators.frames import literal_rows, union_all
 from starmart.profiling.columns import (
     COLUMN_KEY,
-    NESTED,
     TIMESTAMPS,
     ColumnSet,
     SourceColumn,
     Tables,
+    session_of,
 )
 from starmart.profiling.keys import check_primary_keys
 
@@ -36,9 +37,8 @@ class Dictionary:
 def list_dictionaries(tables: Tables, max_values: int = MAX_DICTIONARY_VALUES) -> DataFrame:
     """Small, keyed, labelled tables that others use ('table'), and codes without one ('code')."""
     lookups = _lookup_tables(tables, max_values)
-    codes = few_valued(
-        ColumnSet(tables, lambda column: column.is_a(T.StringType, T.IntegerType)), max_values
-    )
+    columns = ColumnSet.of(tables).where(lambda column: column.is_a(T.StringType, T.IntegerType))
+    codes = few_valued(columns, max_values)
     uncovered = codes.where(F.col("value_count") > 0).join(lookups, "table_name", "left_anti")
     return union_all([lookups, uncovered.withColumn("kind", F.lit("code"))])
 
@@ -81,9 +81,9 @@ def column_roles(tables: Tables, max_values: int = MAX_DICTIONARY_VALUES) -> Dat
     def role_if_many_values(column: SourceColumn) -> str:
         return evident_role(column) or ("measure" if column.is_a(T.IntegralType) else "other")
 
-    columns = ColumnSet(tables)
+    columns = ColumnSet.of(tables)
     roles = literal_rows(
-        columns.spark,
+        session_of(tables),
         [(column.table, column.name, role_if_many_values(column)) for column in columns],
         table_name="string",
         column_name="string",
@@ -103,23 +103,24 @@ def few_valued(columns: ColumnSet, max_values: int) -> DataFrame:
     words = max_values // 32 + 1
 
     def bits_set(column: SourceColumn) -> dict[str, str]:
-        value = column.as_text if column.is_a(*NESTED) else column.sql
-        bit = f"if({column.sql} IS NULL, NULL, pmod(hash({value}), {64 * words}))"
+        bit = f"if({column.sql} IS NULL, NULL, pmod(hash({column.sql}), {64 * words}))"
         counts = (
             f"bit_count(bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit}), 0L)))"
             for word in range(words)
         )
         return {"at_least": " + ".join(counts)}
 
-    if len(columns):
+    if columns.columns:
         screened = columns.summarize(bits_set).where(F.col("at_least") > max_values)
         ruled_out = {tuple(row) for row in screened.select(*COLUMN_KEY).collect()}
         columns = columns.where(lambda column: (column.table, column.name) not in ruled_out)
-    counts = columns.values().groupBy("column_no").agg(F.count_distinct("value").alias("values"))
+    counts = union_all(
+        alike.value_counts().groupBy("column_no").count() for alike in columns.by_type().values()
+    )
     return (
         columns.names()
         .join(counts, "column_no", "left")
-        .select(*COLUMN_KEY, or_zero("values").alias("value_count"))
+        .select(*COLUMN_KEY, or_zero("count").alias("value_count"))
         .where(F.col("value_count") <= max_values)
     )
 
@@ -132,13 +133,13 @@ def _lookup_tables(tables: Tables, max_values: int) -> DataFrame:
     def has_label(name: str) -> bool:
         return any(isinstance(field.dataType, T.StringType) for field in tables[name].schema)
 
-    columns = ColumnSet(tables, lambda column: column.position == 1)
-    sizes = columns.summarize(lambda _: {"rows": "count(*)"})
-    small = {row.table_name for row in sizes.where(F.col("rows").between(1, max_values)).collect()}
-    candidates = [(it, tables[it].columns[:1]) for it in small if has_label(it) and users(it)]
+    spark = session_of(tables)
+    used = [name for name in tables if has_label(name) and users(name)]
+    sizes = dict(zip(used, in_parallel(spark, lambda name: tables[name].count(), used)))
+    candidates = [(it, tables[it].columns[:1]) for it in used if 1 <= sizes[it] <= max_values]
     keyed = check_primary_keys(tables, candidates).where("is_key").collect() if candidates else []
     return literal_rows(
-        columns.spark,
+        spark,
         [
             (it.table_name, it.key_columns, "table", it.row_count, ",".join(users(it.table_name)))
             for it in keyed

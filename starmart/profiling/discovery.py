@@ -1,9 +1,9 @@
 """Finding what a source does not declare: keys, foreign keys and drill-down hierarchies."""
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from itertools import permutations
+from collections.abc import Collection, Mapping, Sequence
+from itertools import compress, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,7 +11,7 @@ from starmart.concurrency import in_parallel
 from starmart.functions.numbers import ratio
 from starmart.functions.quoting import identifier
 from starmart.operators.frames import literal_rows, union_all
-from starmart.profiling.columns import COLUMN_KEY, ColumnSet, Tables
+from starmart.profiling.columns import ColumnSet, Tables, session_of
 
 Positions = frozenset[int]
 
@@ -37,7 +37,7 @@ def minimal_keys(tables: Tables) -> DataFrame:
             for key in (_search_keys(table) if rows else ())
         ]
 
-    spark = next(iter(tables.values())).sparkSession
+    spark = session_of(tables)
     return literal_rows(
         spark,
         [key for keys in in_parallel(spark, describe, tables) for key in keys],
@@ -76,37 +76,32 @@ def _test_candidates(
     table: DataFrame, candidates: Sequence[Positions]
 ) -> tuple[set[Positions], list[Positions]]:
     """The candidates that are not keys, and the sets of columns in which clashing rows agree."""
-    columns = [f"c{position}" for position in range(len(table.columns))]
-    used = sorted(frozenset().union(*candidates))
-    # Rows are grouped by their real values. Whether a group varies in a column is read from
-    # 64-bit hashes, which keeps the aggregate's state small and of fixed width.
-    hashes = [f"xxhash64({name} IS NULL, {name}) AS {name}_hash" for name in columns]
-    agrees = ", ".join(f"min({name}_hash) = max({name}_hash)" for name in columns)
-    grouped = ", ".join(
-        f"grouping({name}) = 0" if position in used else "false"
-        for position, name in enumerate(columns)
-    )
-    clashes = (
-        table.toDF(*columns)
-        .selectExpr("*", *hashes)
-        .groupingSets(
-            [[columns[position] for position in candidate] for candidate in candidates],
-            *(columns[position] for position in used),
-        )
-        .agg(F.expr(f"array({grouped}) AS candidate"), F.expr(f"array({agrees}) AS agrees"))
+    names = [f"c{position}" for position in range(len(table.columns))]
+    choices = [[position in it for position in range(len(names))] for it in candidates]
+    # A candidate's own columns are grouped by their real values. Whether a group varies in the
+    # others is read from 64-bit hashes, which keeps the aggregate's state of fixed width.
+    own = [f"if(candidate[{no}], {name}, NULL) AS {name}" for no, name in enumerate(names)]
+    others = [
+        f"if(candidate[{no}], 0, xxhash64({name} IS NULL, {name})) AS {name}_hash"
+        for no, name in enumerate(names)
+    ]
+    agrees = ", ".join(f"min({name}_hash) = max({name}_hash)" for name in names)
+    widest_first = Window.partitionBy("no").orderBy(F.size(F.array_remove("agrees", True)))
+    lessons = (
+        table.toDF(*names)
+        .select("*", F.posexplode(F.lit(choices)).alias("no", "candidate"))
+        .selectExpr("no", *own, *others)
+        .groupBy("no", *names)
+        .agg(F.expr(f"array({agrees}) AS agrees"))
         .where(F.array_contains("agrees", False))
-        .select("candidate", "agrees")
+        .select("no", "agrees")
         .distinct()
+        .withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") <= LESSONS_PER_CANDIDATE)
+        .collect()
     )
-    turn = "row_number() OVER (PARTITION BY candidate ORDER BY size(array_remove(agrees, true)))"
-    lessons = clashes.withColumn("turn", F.expr(turn)).where(F.col("turn") <= LESSONS_PER_CANDIDATE)
-    found = lessons.collect()
-    agreements = {_positions(row.agrees) for row in found}
-    return {_positions(row.candidate) for row in found}, sorted(agreements, key=len, reverse=True)
-
-
-def _positions(flags: Iterable[bool]) -> Positions:
-    return frozenset(position for position, flag in enumerate(flags) if flag)
+    agreements = {frozenset(compress(range(len(names)), row.agrees)) for row in lessons}
+    return {candidates[row.no] for row in lessons}, sorted(agreements, key=len, reverse=True)
 
 
 def suggest_foreign_keys(
@@ -117,12 +112,11 @@ def suggest_foreign_keys(
     Dense ids overlap by chance, so a pair is suggested only if nearly all child rows find a parent
     and they also use most of the parent. The counts behind each verdict are returned with it.
     """
-    columns = ColumnSet(tables, lambda column: column.is_a(T.LongType))
-    parent_nos = [no for no, it in enumerate(columns) if it.position == 1 and it.table in parents]
+    columns = ColumnSet.of(tables).where(lambda column: column.is_a(T.LongType))
+    parent_nos = [it.number for it in columns if it.position == 1 and it.table in parents]
     # A value has at most one holder per column, so these lists are as short as the schema.
     holders = (
-        columns.value_counts(lambda column: column.sql)
-        .where(F.col("value").isNotNull())
+        columns.value_counts()
         .groupBy("value")
         .agg(F.collect_list(F.struct("column_no", "row_count")).alias("holders"))
     )
@@ -134,13 +128,11 @@ def suggest_foreign_keys(
         .groupBy("column_no", "parent_no")
         .agg(F.count("*").alias("shared_values"), F.sum("row_count").alias("matched_rows"))
     )
-    sizes = columns.summarize(lambda column: {"filled_rows": f"count({column.sql})"}).join(
-        columns.names(), COLUMN_KEY
-    )
+    sizes = columns.sizes(filled_only=True)
     parent_sizes = sizes.selectExpr(
-        "column_no AS parent_no", "table_name AS parent_table", "filled_rows AS parent_rows"
+        "column_no AS parent_no", "table_name AS parent_table", "size AS parent_rows"
     )
-    matched, used = ratio("matched_rows", "filled_rows"), ratio("shared_values", "parent_rows")
+    matched, used = ratio("matched_rows", "size"), ratio("shared_values", "parent_rows")
     return (
         overlaps.join(sizes, "column_no")
         .join(parent_sizes, "parent_no")

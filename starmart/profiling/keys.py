@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from starmart.functions.numbers import or_zero, ratio
 from starmart.functions.quoting import identifier
 from starmart.operators.frames import all_of, literal_rows, named, union_all
-from starmart.profiling.columns import COLUMN_KEY, ColumnSet, Tables
+from starmart.profiling.columns import ColumnSet, Tables, session_of
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,9 @@ class ForeignKey:
     parent_column: str
 
 
-def check_primary_keys(tables: Tables, candidates: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+def check_primary_keys(
+    tables: Tables, candidates: Sequence[tuple[str, Sequence[str]]]
+) -> DataFrame:
     """Per (table, columns) candidate: whether it is a key, with the counts that say why."""
 
     def check(name: str, key: Sequence[str]) -> DataFrame:
@@ -54,10 +56,12 @@ def describe_structure(tables: Tables) -> DataFrame:
     A table's first column is its primary key if the data bears that out. A column refers to the
     table whose primary key has its name, the alphabetically first if there are several.
     """
-    spark = next(iter(tables.values())).sparkSession
     columns = literal_rows(
-        spark,
-        [(it.table, it.name, it.position, it.data_type.simpleString()) for it in ColumnSet(tables)],
+        session_of(tables),
+        [
+            (column.table, column.name, column.position, column.data_type.simpleString())
+            for column in ColumnSet.of(tables)
+        ],
         table_name="string",
         column_name="string",
         column_position="int",
@@ -117,7 +121,8 @@ def orphan_values(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
 
 def measure_cardinality(tables: Tables, pairs: Sequence[ForeignKey]) -> DataFrame:
     """Per pair, the child being the left side: its cardinality and the rows a join would give."""
-    left, right = (F.when(F.col("value").isNotNull(), F.col(it)) for it in ("in_child", "in_parent"))
+    is_filled = F.col("value").isNotNull()
+    left, right = F.when(is_filled, F.col("in_child")), F.when(is_filled, F.col("in_parent"))
     counted = _per_foreign_key(
         tables, pairs, left_max=F.max(left), right_max=F.max(right), joined_rows=F.sum(left * right)
     )

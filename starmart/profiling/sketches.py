@@ -1,4 +1,4 @@
-"""Approximate profiles. Each task sends on one sketch of fixed size per column, never its values."""
+"""Approximate profiles. A task sends on one sketch of fixed size per column, never its values."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -6,13 +6,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.profiling.columns import COLUMN_KEY, NESTED, ColumnSet, SourceColumn, Tables
+from starmart.profiling.columns import COLUMN_KEY, ColumnSet, SourceColumn, Tables
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_BITS = 14
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows. This many counters
 # per reportable value keep that under a quarter of the reporting threshold.
 COUNTERS_PER_HOT_VALUE = 30
+# Sketches are merged in this many tasks first, so that none has to take those of the whole scan.
+MERGING_TASKS = 256
 
 
 def approximate_distinct(tables: Tables) -> DataFrame:
@@ -20,14 +22,19 @@ def approximate_distinct(tables: Tables) -> DataFrame:
 
     def figures(column: SourceColumn) -> dict[str, str]:
         # The sketch takes few types and skips empty text, so it is fed hashes.
-        value = column.as_text if column.is_a(*NESTED) else column.sql
-        hashed = f"if({column.sql} IS NULL, NULL, xxhash64({value}))"
-        return {
-            "value_rows": f"count({column.sql})",
-            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {HLL_BITS}))",
-        }
+        hashed = f"if({column.sql} IS NULL, NULL, xxhash64({column.sql}))"
+        return {"rows": f"count({column.sql})", "sketch": f"hll_sketch_agg({hashed}, {HLL_BITS})"}
 
-    return ColumnSet(tables).summarize(figures)
+    columns = ColumnSet.of(tables)
+    estimates = (
+        columns.summarize_parts(figures, MERGING_TASKS)
+        .groupBy(*COLUMN_KEY)
+        .agg(
+            F.sum("rows").alias("value_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
+    return columns.names().drop("column_no").join(estimates, COLUMN_KEY, "left").fillna(0)
 
 
 def hot_keys(tables: Tables, chosen: Mapping[str, Sequence[str]], share: float = 0.01) -> DataFrame:
@@ -36,20 +43,22 @@ def hot_keys(tables: Tables, chosen: Mapping[str, Sequence[str]], share: float =
     Every value held by at least `share` of a column's filled rows is reported, and none held by
     less than half of that.
     """
-    threshold = 0.75 * share
-    counters = math.ceil(COUNTERS_PER_HOT_VALUE / share)
-    places = math.ceil(2 / share)
+    counters, places = math.ceil(COUNTERS_PER_HOT_VALUE / share), math.ceil(2 / share)
 
     def figures(column: SourceColumn) -> dict[str, str]:
-        sketch = f"approx_top_k(CAST({column.sql} AS bigint), {places}, {counters})"
+        sketch = f"approx_top_k_accumulate(CAST({column.sql} AS bigint), {counters})"
         return {
-            "leaders": f"{sketch} FILTER (WHERE {column.sql} IS NOT NULL)",
-            "column_rows": f"count({column.sql})",
+            "rows": f"count({column.sql})",
+            "sketch": f"{sketch} FILTER (WHERE {column.sql} IS NOT NULL)",
         }
 
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {places})"
     return (
-        ColumnSet(tables, lambda column: column.name in chosen.get(column.table, ()))
-        .summarize(figures)
+        ColumnSet.of(tables)
+        .listed_in(chosen)
+        .summarize_parts(figures, MERGING_TASKS)
+        .groupBy(*COLUMN_KEY)
+        .agg(F.expr(leaders).alias("leaders"), F.sum("rows").alias("column_rows"))
         .select(*COLUMN_KEY, F.inline("leaders").alias("key_value", "approx_rows"), "column_rows")
-        .where(F.col("approx_rows") >= F.col("column_rows") * threshold)
+        .where(F.col("approx_rows") >= F.col("column_rows") * 0.75 * share)
     )

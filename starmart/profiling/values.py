@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.numbers import ratio
 from starmart.functions.text import value_pattern
+from starmart.operators.frames import named, union_all
 from starmart.profiling.columns import (
     COLUMN_KEY,
     FLOATING,
@@ -32,90 +33,72 @@ def missing_values(tables: Tables) -> DataFrame:
         }
 
     missing = F.col("null_count") + F.col("blank_count") + F.col("nan_count")
-    counted = ColumnSet(tables).summarize(figures)
+    counted = ColumnSet.of(tables).summarize(figures)
     return counted.withColumn("missing_share", ratio(missing, "row_count"))
 
 
 def column_statistics(tables: Tables) -> DataFrame:
-    """Per column: the exact distinct count, the range and, for numbers, the mean. NaN is ignored."""
-    columns = ColumnSet(tables)
-    distinct = (
-        columns.values(lambda column: _unless_nan(column, column.as_text))
-        .groupBy("column_no")
-        .agg(F.count_distinct("value").alias("distinct_count"))
-    )
-    ranges = columns.summarize(_range_figures)
-    return (
-        ranges.join(columns.named(distinct), COLUMN_KEY, "left")
-        .fillna({"distinct_count": 0})
-        .select(*COLUMN_KEY, "distinct_count", *ranges.columns[len(COLUMN_KEY) :])
-    )
+    """Per column: the exact distinct count, the range and any mean. Nulls and NaN are ignored."""
+
+    def statistics(data_type: T.DataType, alike: ColumnSet) -> DataFrame:
+        counts = alike.value_counts()
+        if isinstance(data_type, FLOATING):
+            counts = counts.where(~F.isnan("value"))
+        figures = {"distinct_count": F.count("*"), **_range_figures(data_type)}
+        return counts.groupBy("column_no").agg(*named(figures))
+
+    columns = ColumnSet.of(tables)
+    found = union_all(statistics(*group) for group in columns.by_type().items())
+    described = columns.names().join(found, "column_no", "left")
+    return described.drop("column_no").fillna({"distinct_count": 0})
 
 
 def top_values(tables: Tables, limit: int = 10) -> DataFrame:
     """The most frequent values of each text and integer column; ties go to the lesser text."""
-    columns = ColumnSet(tables, lambda column: column.is_a(T.StringType, T.IntegralType))
+    columns = ColumnSet.of(tables).where(lambda column: column.is_a(T.StringType, T.IntegralType))
+    counts = union_all(
+        alike.value_counts().selectExpr("column_no", "string(value) AS value_text", "row_count")
+        for alike in columns.by_type().values()
+    )
     # Spark applies a filter on the row number inside every task before the shuffle, so only
     # `limit` rows per task and column reach this window.
-    by_frequency = Window.partitionBy("column_no").orderBy(F.desc("row_count"), "value")
-    leaders = (
-        columns.value_counts()
-        .where(F.col("value").isNotNull())
-        .withColumn("value_rank", F.row_number().over(by_frequency))
-        .where(F.col("value_rank") <= limit)
-    )
-    sizes = columns.summarize(lambda _: {"table_rows": "count(*)"})
+    by_frequency = Window.partitionBy("column_no").orderBy(F.desc("row_count"), "value_text")
+    share = ratio("row_count", "size").alias("row_share")
     return (
-        columns.named(leaders)
-        .join(sizes, COLUMN_KEY)
-        .select(
-            *COLUMN_KEY,
-            "value_rank",
-            F.col("value").alias("value_text"),
-            "row_count",
-            ratio("row_count", "table_rows").alias("row_share"),
-        )
+        counts.withColumn("value_rank", F.row_number().over(by_frequency))
+        .where(F.col("value_rank") <= limit)
+        .join(columns.sizes(filled_only=False), "column_no")
+        .select(*COLUMN_KEY, "value_rank", "value_text", "row_count", share)
     )
 
 
 def value_patterns(tables: Tables, chosen: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The shapes in which the chosen text columns are written, each with its share and an example."""
-    columns = ColumnSet(tables, lambda column: column.name in chosen.get(column.table, ()))
-    patterns = (
+    """The shapes in which the chosen text columns are written, with shares and examples."""
+    columns = ColumnSet.of(tables).listed_in(chosen)
+    share = ratio("row_count", "size").alias("row_share")
+    return (
         columns.values()
-        .where(F.col("value").isNotNull())
         .groupBy("column_no", value_pattern("value").alias("pattern"))
         .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
-    )
-    sizes = columns.summarize(lambda column: {"filled_rows": f"count({column.sql})"})
-    share = ratio("row_count", "filled_rows").alias("row_share")
-    return (
-        columns.named(patterns)
-        .join(sizes, COLUMN_KEY)
+        .join(columns.sizes(filled_only=True), "column_no")
         .select(*COLUMN_KEY, "pattern", "row_count", share, "example")
     )
 
 
-def _unless_nan(column: SourceColumn, sql: str) -> str:
-    return f"if(isnan({column.sql}), NULL, {sql})" if column.is_a(*FLOATING) else sql
-
-
-def _range_figures(column: SourceColumn) -> dict[str, str]:
-    numbers = dict.fromkeys(["min_number", "max_number", "mean_number"], "NULL")
-    texts = dict.fromkeys(["min_text", "max_text"], "NULL")
-    if column.is_a(T.NumericType):
-        value = _unless_nan(column, column.sql)
-        # Exact types are summed exactly; a plain sum of large ids would overflow.
-        addend = f"CAST({value} AS decimal(20,0))" if column.is_a(T.IntegralType) else value
-        numbers = {
-            "min_number": f"min({value})",
-            "max_number": f"max({value})",
-            "mean_number": f"try_divide(CAST(sum({addend}) AS double), count({value}))",
-        }
-    elif not column.is_a(*NESTED):
-        shown = "date_format({}, 'yyyy-MM-dd HH:mm:ss')" if column.is_a(*TIMESTAMPS) else "{}"
-        texts = {f"{end}_text": shown.format(f"{end}({column.sql})") for end in ("min", "max")}
+def _range_figures(data_type: T.DataType) -> dict[str, Column]:
+    """Aggregates over a column's value counts; those that do not apply to its type are null."""
+    value, rows, absent = F.col("value"), F.col("row_count"), F.lit(None)
+    numbers = dict.fromkeys(["min_number", "max_number", "mean_number"], absent)
+    texts = dict.fromkeys(["min_text", "max_text"], absent)
+    if isinstance(data_type, T.NumericType):
+        # Counting in decimal keeps exact types exact, where a sum of large ids would overflow.
+        mean = ratio(F.sum(value * rows.cast("decimal(18,0)")), F.sum(rows))
+        numbers = dict(zip(numbers, (F.min(value), F.max(value), mean)))
+    elif not isinstance(data_type, NESTED):
+        texts = dict(zip(texts, (F.min(value), F.max(value))))
+    if isinstance(data_type, TIMESTAMPS):
+        texts = {name: F.substring_index(end.cast("string"), ".", 1) for name, end in texts.items()}
     return {
-        **{name: f"CAST({sql} AS double)" for name, sql in numbers.items()},
-        **{name: f"CAST({sql} AS string)" for name, sql in texts.items()},
+        **{name: figure.cast("double") for name, figure in numbers.items()},
+        **{name: figure.cast("string") for name, figure in texts.items()},
     }

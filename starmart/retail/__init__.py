@@ -1 +1 @@
-"""The bicycle retail chain: its source database, star schema, semantic models and business rules."""
+"""The bicycle retail chain: its source, star schema, semantic models and business rules."""

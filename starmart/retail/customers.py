@@ -16,7 +16,7 @@ def buying_behaviour(source: Database) -> DataFrame:
     """
     orders = dated_orders(source).where(F.col("customer_id").isNotNull())
     customers = materialize(
-        with_line_totals(orders, source, keep_empty=True)
+        with_line_totals(orders, source["order_items"], keep_empty=True)
         .groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_order"),

@@ -151,14 +151,18 @@ def warehouse_model(warehouse: Database, sales_rows: str = "true") -> Model:
     Unknown members are not imported, so unresolved sales appear under null rather than a label.
     """
     imports = {"sales": Import("fact_sales", ("*", *DERIVED_AMOUNTS), sales_rows)}
-    relationships = []
+    links = {}
     for name, it in MODEL_DIMENSIONS.items():
         if it.name in warehouse:
             shown = [column for column in warehouse[it.name].columns if column not in NOT_IMPORTED]
             imports[name] = Import(it.name, shown, rows=f"{it.key} <> {UNKNOWN_KEY}")
-            relationships.append(Relationship(f"sales.{it.key}", f"{name}.{it.key}"))
+            links[f"sales.{it.key}"] = f"{name}.{it.key}"
     if DATES.name in warehouse:
         for name, date in ROLE_CALENDARS.items():
             imports[name] = Import(DATES.name)
-            relationships.append(Relationship(f"sales.{date}_key", f"{name}.date_key"))
+            links[f"sales.{date}_key"] = f"{name}.date_key"
+    relationships = [
+        Relationship(source, target, Cardinality.MANY_TO_ONE, active=True)
+        for source, target in links.items()
+    ]
     return import_model(warehouse, imports, relationships, WAREHOUSE_MEASURES, FIELDS)

@@ -18,9 +18,9 @@ DAILY_SALES_KEY = ("order_date", "store_id")
 
 
 def store_order_status(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Start the order status fact. Its `outcome` says what merges have since done to an order."""
+    """Start the order fact unless it exists. `outcome` says what merges last did to an order."""
     rows = with_key_block(orders.withColumn("outcome", F.lit("kept")), "order_id")
-    warehouse.overwrite(ORDER_STATUS, rows, [KEY_BLOCK])
+    warehouse.fill_once(ORDER_STATUS, lambda: rows, [KEY_BLOCK])
 
 
 def merge_status_messages(warehouse: Warehouse, messages: DataFrame) -> None:
@@ -30,12 +30,13 @@ def merge_status_messages(warehouse: Warehouse, messages: DataFrame) -> None:
     """
     valid = messages.where(F.col("order_id").isNotNull() & has_status(*Status))
     reports = valid.select("order_id", "event_at", F.col("order_status").alias("reported"))
-    stored = warehouse[ORDER_STATUS].drop(KEY_BLOCK)
+    latest = keep_last(reports, ["order_id"], ["event_at", "reported"])
+    latest = materialize(with_key_block(latest, "order_id"))
+    stored = warehouse.matching(ORDER_STATUS, latest, ["order_id"])
     status, reported, is_new = F.col("order_status"), F.col("reported"), F.col("outcome").isNull()
     advances = has_status(Status.PLACED, Status.IN_PROGRESS) & (reported > status)
     changed = (
-        keep_last(reports, ["order_id"], ["event_at", "reported"])
-        .join(stored, "order_id", "left")
+        latest.join(stored, ["order_id", KEY_BLOCK], "left")
         .where(status.isNull() | advances)
         .withColumns(
             {
@@ -46,12 +47,13 @@ def merge_status_messages(warehouse: Warehouse, messages: DataFrame) -> None:
         )
         .select(*stored.columns)
     )
-    warehouse.upsert(ORDER_STATUS, with_key_block(changed, "order_id"), ["order_id"], KEY_BLOCK)
+    warehouse.upsert(ORDER_STATUS, changed, ["order_id"], KEY_BLOCK)
 
 
 def build_daily_sales(warehouse: Warehouse, source: Database, orders: DataFrame) -> None:
-    """Store the sales of these dated orders per day and store."""
-    warehouse.overwrite(DAILY_SALES, _daily_sales(source, orders, False), ["order_year"])
+    """Start the summary with these dated orders' sales per day and store, unless it exists."""
+    summary = _daily_sales(orders, source["order_items"], refreshed=False)
+    warehouse.fill_once(DAILY_SALES, lambda: summary, ["order_year"])
 
 
 def refresh_daily_sales(warehouse: Warehouse, source: Database, new_orders: DataFrame) -> None:
@@ -59,15 +61,17 @@ def refresh_daily_sales(warehouse: Warehouse, source: Database, new_orders: Data
 
     Distinct customers cannot be added up, so each such group is redone from all its orders.
     """
-    with_lines = with_line_totals(new_orders, source, keep_empty=False)
-    touched = materialize(with_lines.select(*DAILY_SALES_KEY).distinct())
-    orders = join_null_safe(dated_orders(source), touched, DAILY_SALES_KEY, "left_semi")
-    warehouse.upsert(DAILY_SALES, _daily_sales(source, orders, True), DAILY_SALES_KEY, "order_year")
+    lines = source["order_items"]
+    touched = materialize(lines.join(new_orders, "order_id").select(*DAILY_SALES_KEY).distinct())
+    orders = dated_orders(source).select("order_id", "customer_id", *DAILY_SALES_KEY)
+    orders = materialize(join_null_safe(orders, touched, DAILY_SALES_KEY, "left_semi"))
+    summary = _daily_sales(orders, lines.join(orders, "order_id", "left_semi"), refreshed=True)
+    warehouse.upsert(DAILY_SALES, summary, DAILY_SALES_KEY, "order_year")
 
 
-def _daily_sales(source: Database, orders: DataFrame, refreshed: bool) -> DataFrame:
+def _daily_sales(orders: DataFrame, lines: DataFrame, *, refreshed: bool) -> DataFrame:
     return (
-        with_line_totals(orders, source, keep_empty=False)
+        with_line_totals(orders, lines, keep_empty=False)
         .groupBy(*DAILY_SALES_KEY)
         .agg(
             F.sum("line_count").alias("line_count"),

@@ -5,7 +5,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import AMOUNT, amount
+from starmart.functions.numbers import amount
 from starmart.operators.history import ChangeLog
 from starmart.profiling.keys import ForeignKey
 from starmart.sources.database import Database
@@ -40,13 +40,11 @@ ORDER_DATES = ("order_date", "required_date", "shipped_date")
 
 # Order lines have no key: a repeated row is a second sale. Their amounts come from their own
 # price, not today's, and a missing factor counts as 0.
-_GROSS = "coalesce(quantity, 0) * coalesce(list_price, 0.00)"
-_DISCOUNT = "coalesce(discount, 0.00)"
-LINE_NET = f"CAST({_GROSS} * (1 - {_DISCOUNT}) AS {AMOUNT})"
+LINE_NET = "coalesce(quantity * (list_price * (1 - coalesce(discount, 0.00))), 0)"
 # These are cheaper to work out when asked for than to store with every line.
 DERIVED_AMOUNTS = (
-    f"CAST({_GROSS} AS {AMOUNT}) AS gross",
-    f"CAST({_GROSS} * {_DISCOUNT} AS {AMOUNT}) AS discount_amount",
+    "coalesce(quantity * list_price, 0) AS gross",
+    "coalesce(quantity * (list_price * discount), 0) AS discount_amount",
 )
 
 
@@ -79,15 +77,13 @@ def dated_orders(source: Database) -> DataFrame:
     return source["shop_orders"].where(F.col("order_date").isNotNull())
 
 
-def with_line_totals(orders: DataFrame, source: Database, *, keep_empty: bool) -> DataFrame:
+def with_line_totals(orders: DataFrame, lines: DataFrame, *, keep_empty: bool) -> DataFrame:
     """Add each order's `line_count` and `net`; `keep_empty` keeps orders without lines, at 0.
 
     Lines are summed per order before the join, which then reuses their shuffle.
     """
-    totals = (
-        source["order_items"]
-        .groupBy("order_id")
-        .agg(F.count("*").alias("line_count"), F.sum(line_net()).alias("net"))
+    totals = lines.groupBy("order_id").agg(
+        F.count("*").alias("line_count"), F.sum(line_net()).alias("net")
     )
     joined = orders.join(totals, "order_id", "left" if keep_empty else "inner")
     return joined.fillna({"line_count": 0}).withColumn("net", amount("net"))

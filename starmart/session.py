@@ -17,6 +17,11 @@ SQL_DEFAULTS = {
     # A group with more rows than this is never handed to a single task.
     HOT_GROUP_ROWS: "100000",
 }
+# These take effect only when a session starts.
+STARTUP_DEFAULTS = {
+    # Lets Spark free each checkpoint once nothing refers to it, which a long stream depends on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -29,7 +34,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def create_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one, with the library's defaults applied."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    startup = {**STARTUP_DEFAULTS, **(settings or {})}
+    builder = SparkSession.builder.appName(name).config(map=startup)
     return configure(builder.getOrCreate())
 
 

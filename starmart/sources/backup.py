@@ -39,9 +39,13 @@ class Fingerprint:
 
 def fingerprint(rows: DataFrame) -> Fingerprint:
     """Count the rows and add up their hashes; unlike an XOR, a sum notices repeated rows."""
-    parts = ", ".join(map(_hashed_parts, rows.schema))
-    checksum = f"coalesce(sum(CAST(xxhash64({parts}) AS decimal(28,0))), 0)"
-    return Fingerprint(*rows.selectExpr("count(*)", f"CAST({checksum} AS string)").first())
+    hashes = rows.selectExpr(f"xxhash64({', '.join(map(_hashed_parts, rows.schema))}) AS hash")
+    # Summed 16 bits at a time, the hashes of any table fit in plain integers.
+    shifts = range(0, 64, 16)
+    sums = [f"coalesce(sum(shiftright(hash, {shift}) & 65535), 0)" for shift in shifts]
+    row_count, *totals = hashes.selectExpr("count(*)", *sums).first()
+    checksum = sum(total << shift for total, shift in zip(totals, shifts))
+    return Fingerprint(row_count, f"{checksum:x}")
 
 
 class Backup(Database):

@@ -61,7 +61,7 @@ class Storage:
             return json.loads(bytes(stream.readAllBytes()))
 
     def write_json(self, location: str, document: Any) -> None:
-        """Store a document under a draft name, then rename it, so that none is seen half written."""
+        """Store a document under a draft name and rename it, so none is seen half written."""
         system, path = self._locate(location)
         draft = self._path(path.getParent(), f".draft-{uuid.uuid4().hex}")
         with closing(system.create(draft, False)) as stream:

@@ -9,7 +9,7 @@ Rows change only through Spark's INSERT statements. A table has one writer at a
 """
 
 import hashlib
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -24,6 +24,9 @@ from starmart.scratch import materialize
 from starmart.sources.database import Database
 from starmart.sources.storage import Storage
 
+DEFINITIONS = "_tables"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Warehouse(Database):
     """Opens the warehouse at `location` for reading; writers start with `Warehouse.create`.
@@ -37,8 +40,8 @@ class Warehouse(Database):
         super().__init__(spark, self._storage.resolve(location))
         self.name = name or f"starmart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         self._definitions = {
-            table: self._storage.read_json(f"{self.location}/_tables/{table}")
-            for table in self._storage.list_names(f"{self.location}/_tables")
+            table: self._storage.read_json(f"{self.location}/{DEFINITIONS}/{table}")
+            for table in self._storage.list_names(f"{self.location}/{DEFINITIONS}")
         }
         if self._definitions:
             self._register_database()
@@ -81,25 +84,31 @@ class Warehouse(Database):
         self, table: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Create an empty table. One that exists with this definition keeps its rows."""
-        definition = {
-            "columns": {field.name: field.dataType.simpleString() for field in schema},
-            "partition_by": list(partition_by),
-        }
-        if table in self._definitions:
-            if self._definitions[table] != definition:
-                raise SchemaError(f"{table} exists with another definition than {definition}")
-            return
-        if self._storage.exists(f"{self.location}/{table}"):
-            raise LocationError(f"{self.location}/{table} exists and is not a warehouse table")
-        self._storage.write_json(f"{self.location}/_tables/{table}", definition)
-        self._definitions[table] = definition
-        self._register_table(table)
+        definition = _definition(schema, partition_by)
+        if self._definitions.get(table, definition) != definition:
+            raise SchemaError(f"{table} exists with another definition than {definition}")
+        self._define(table, definition)
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole content of a table, creating it if need be."""
-        self.create_table(table, rows.schema, partition_by)
+        """Make `rows` the whole content of a table, which takes on their columns."""
+        definition = _definition(rows.schema, partition_by)
+        if self._definitions.get(table, definition) != definition:
+            # The old files must go before the new definition comes, yet `rows` may need them.
+            rows = materialize(rows)
+            nothing = self.spark.createDataFrame([], self._schema(table)).where(F.lit(False))
+            self._insert_overwrite(table, nothing, "static")
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self._define(table, definition)
         self._insert_overwrite(table, self._arranged(table, rows), "static")
 
+    def fill_once(
+        self, table: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Give a table its first rows, unless an earlier run has done so to the end."""
+        if not self.read_state(f"{table}.filled"):
+            self.overwrite(table, build(), partition_by)
+            self.write_state(f"{table}.filled", True)
+
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if need be."""
         self.create_table(table, rows.schema, partition_by)
@@ -189,6 +198,15 @@ class Warehouse(Database):
         if self._storage.resolve(unquote(described["Location"])) != self.location:
             raise LocationError(f"database {self.name} already lives at {described['Location']}")
 
+    def _define(self, table: str, definition: dict) -> None:
+        if self._definitions.get(table) == definition:
+            return
+        if table not in self and self._storage.exists(f"{self.location}/{table}"):
+            raise LocationError(f"{self.location}/{table} exists and is not a warehouse table")
+        self._storage.write_json(f"{self.location}/{DEFINITIONS}/{table}", definition)
+        self._definitions[table] = definition
+        self._register_table(table)
+
     def _register_table(self, table: str) -> None:
         types = self._definitions[table]["columns"]
         columns = ", ".join(f"{identifier(name)} {kind}" for name, kind in types.items())
@@ -234,14 +252,17 @@ class Warehouse(Database):
         )
 
     def _empty_partitions(self, table: str, values: Collection[str | None]) -> None:
-        name, column = self.qualified(table), self._partition_column(table)
-        nulls = ", ".join("NULL" for _ in self._schema(table).names[1:])
+        column, types = self._partition_column(table), self._definitions[table]["columns"]
+        blanks = [f"CAST(NULL AS {types[it]}) AS {identifier(it)}" for it in types if it != column]
         for value in values:
-            literal = "NULL" if value is None else string_literal(value)
-            self.spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION ({identifier(column)} = {literal}) "
-                f"SELECT {nulls} WHERE false"
-            )
+            if value is None:
+                # Spark cannot name the null partition of a numeric column, except by its folder.
+                folder = f"{self.location}/{table}/{column}={NULL_PARTITION}"
+                target = f"DIRECTORY {string_literal(folder)} USING parquet"
+            else:
+                partition = f"{identifier(column)} = {string_literal(value)}"
+                target = f"{self.qualified(table)} PARTITION ({partition})"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {', '.join(blanks)} WHERE false")
 
     def _staged(self, table: str, folder: str) -> DataFrame:
         return self.spark.read.schema(self._schema(table)).parquet(folder)
@@ -254,6 +275,11 @@ class Warehouse(Database):
             self.write_state(f"{table}.staged", None)
 
 
+def _definition(schema: StructType, partition_by: Sequence[str]) -> dict:
+    columns = {field.name: field.dataType.simpleString() for field in schema}
+    return {"columns": columns, "partition_by": list(partition_by)}
+
+
 def _one_of(column: Column, values: Collection[Any]) -> Column:
     listed = column.isin([value for value in values if value is not None])
     return listed | column.isNull() if None in values else listed

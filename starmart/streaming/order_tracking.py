@@ -29,7 +29,7 @@ class OrderMilestones(FeedConsumer):
     journal = "order_messages"
 
     def absorb(self, messages: DataFrame) -> None:
-        steps = _steps(messages, *Status).select("message_id", "order_id", "order_status", "event_at")
+        steps = _steps(messages, *Status).select("message_id", *ORDER, "order_status", "event_at")
         steps = materialize(with_key_block(steps.distinct(), "order_id"))
         has_history = self.journal in self.warehouse
         self.warehouse.insert_missing(self.journal, steps, ["message_id"], KEY_BLOCK)

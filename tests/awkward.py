@@ -149,14 +149,15 @@ def _retail(dice: _Dice) -> dict[str, list]:
         ),
         "stock_counts": dice.with_copies(
             [
-                (it, dice.hot(stores), dice.link(products) or 1, dice.moment(), dice.one([-1, 0, 9]))
+                (it, dice.hot(stores), dice.link(products) or 1)
+                + (dice.moment(), dice.one([-1, 0, 9]))
                 for it in range(250)
             ]
         ),
         "order_feed": dice.with_copies(
             [
-                (it, dice.link(orders[::4]), dice.link(stores), dice.one([1, 1, *statuses]), price())
-                + (dice.moment(), dice.moment(), dice.one(PAYLOADS))
+                (it, dice.link(orders[::4]), dice.link(stores), dice.one([1, 1, *statuses]))
+                + (price(), dice.moment(), dice.moment(), dice.one(PAYLOADS))
                 for it in range(500)
             ]
         ),

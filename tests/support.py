@@ -23,6 +23,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_GROUP_ROWS: "3",
 }
+# The tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def local_session() -> SparkSession:
@@ -32,7 +34,7 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -81,7 +83,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """Require the same column names, types and rows; only floats may differ in their last digits."""
+    """Require the same column names, types and rows; floats may differ in their last digits."""
     found, expected = result.toArrow(), run_sql(sql, folder)
     assert [(it.name, it.type) for it in found.schema] == [
         (it.name, it.type) for it in expected.schema

@@ -64,7 +64,8 @@ def test_keys_of_degenerate_tables(spark):
 def test_duplicate_customers_equal_merged_sets(spark, folder):
     groups, holders = {}, {}
     for row in read(folder, "shop_customers").to_pylist():
-        email, phone = (row["email"] or "").strip(" ").lower(), re.sub("[^0-9]", "", row["phone"] or "")
+        email = (row["email"] or "").strip(" ").lower()
+        phone = re.sub("[^0-9]", "", row["phone"] or "")
         own = row["customer_id"]
         groups[own] = {own}
         for value in [email] * ("@" in email) + [phone] * (len(phone) >= 7):
@@ -130,8 +131,8 @@ def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, folder)
 
 
 def test_few_valued_columns_are_told_exactly_at_the_limit(spark):
-    rows = spark.range(5000).selectExpr("id % 50 AS at", "id % 51 AS above", "id", "int(NULL) AS no")
-    found = dictionaries.few_valued(ColumnSet({"t": rows}), 50)
+    rows = spark.range(5000).selectExpr("*", "id % 50 AS at", "id % 51 AS above", "int(NULL) AS no")
+    found = dictionaries.few_valued(ColumnSet.of({"t": rows}), 50)
     assert bag(found) == bag([("t", "at", 50), ("t", "no", 0)])
 
 

@@ -45,11 +45,13 @@ def test_json_must_be_one_whole_object(spark):
 
 def test_json_fields_are_not_coerced(spark):
     def field(read):
-        return lambda value: read(parsing.parse_json_object(F.format_string('{"a":%s}', value)), "$.a")
+        document = parsing.parse_json_object(F.format_string('{"a":%s}', "value"))
+        return lambda _: read(document, "$.a")
 
     others = dict.fromkeys(["2.0", "2e0", "2147483648", "null", "true", "[2]", "{}"])
     assert_maps(spark, field(parsing.json_integer), {"-2": -2, '"2"': None, **others})
-    assert_maps(spark, field(parsing.json_string), {'"\\u00e9"': "é", '""': "", "2": None, **others})
+    texts = {'"\\u00e9"': "é", '""': ""}
+    assert_maps(spark, field(parsing.json_string), {**texts, "2": None, **others})
 
 
 def test_tidying_removes_plain_spaces_only(spark):
@@ -67,8 +69,8 @@ def test_formats_take_halves_away_from_zero(spark):
 
 
 def test_exact_ratio_tells_a_half_from_almost_a_half(spark):
-    texts = [("1", "2000"), ("-1", "2000"), ("4999999.9999", "1e10"), ("2", "-3"), ("1e25", "0.0003")]
-    pairs = [tuple(map(Decimal, pair)) for pair in [*texts, ("1", "0")]]
+    halves = [("1", "2000"), ("-1", "2000"), ("4999999.9999", "1e10")]
+    pairs = [tuple(map(Decimal, it)) for it in [*halves, ("2", "-3"), ("1e25", "3e-4"), ("1", "0")]]
     rows = table(spark, "a decimal(38,4), b decimal(38,4)", pairs)
     for a, b, quotient in rows.select("*", exact_ratio(F.col("a"), F.col("b"), 3)).collect():
         with localcontext(prec=60):

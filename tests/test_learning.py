@@ -90,7 +90,8 @@ def test_a_planted_rise_and_fall_are_found_and_explained(spark):
         for store in "ABC":
             for brand in "xyz":
                 usual = dice.randrange(95, 105) * (2 if day.weekday() == 5 else 1)
-                factor = 9 if (day, store, brand) == (rise, "B", "y") else (day, store) != (fall, "C")
+                is_open = (day, store) != (fall, "C")
+                factor = 9 if (day, store, brand) == (rise, "B", "y") else int(is_open)
                 cells.append((day, store, brand, Decimal(usual * factor)))
     rows = table(spark, "day date, store string, brand string, net decimal(10,2)", cells)
     days = unusual_days(rows.groupBy("day").agg(F.sum("net").alias("net")), "day", "net", 6)

@@ -1,7 +1,7 @@
 """Loads that are repeated, stopped, resumed and fed out of order."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -10,7 +10,13 @@ from starmart.loading.full import LoadLog, load_star
 from starmart.loading.incremental import IncrementalFact
 from starmart.loading.star import Calendar, Dimension, Fact, Header, Star
 from starmart.loading.stored_dimension import StoredDimension
-from starmart.plans.loads.full_loads import source_to_report
+from starmart.plans.loads import updates
+from starmart.plans.loads.full_loads import (
+    audit_sales_fact,
+    create_warehouse,
+    load_warehouse,
+    source_to_report,
+)
 from starmart.retail import orders as order_tables
 from starmart.retail.source import customer_changes
 from starmart.sources.files import FileSource
@@ -79,6 +85,27 @@ def test_a_rerun_replaces_the_published_report(spark, awkward, tmp_path):
     assert bag(source_to_report(spark, *places)) == bag(source_to_report(spark, *places))
 
 
+def test_the_audit_names_the_month_that_lost_its_rows(spark, awkward, warehouse):
+    create_warehouse(spark, awkward, warehouse.location)
+    load_warehouse(spark, awkward, warehouse.location)
+    loaded, month = Warehouse(spark, warehouse.location), date(2024, 2, 1)
+    loaded.replace_partitions("fact_sales", loaded["fact_sales"].where("false"), [month])
+    audit = audit_sales_fact(spark, awkward, warehouse.location)
+    assert bag(audit.where("NOT balanced").select("order_month", "target_rows")) == {(month, 0): 1}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        updates.reload_periods,
+        updates.resolve_late_members,
+        updates.refresh_sales_summary,
+    ],
+)
+def test_an_update_job_can_run_again_on_its_warehouse(spark, awkward, tmp_path, job):
+    assert bag(job(spark, awkward, str(tmp_path))) == bag(job(spark, awkward, str(tmp_path)))
+
+
 def test_increments_add_each_line_once(spark, warehouse, monkeypatch):
     noon, evening = datetime(2024, 1, 1, 12, 0, 0, 500), datetime(2024, 1, 1, 18)
     recorded = [(1, noon), (2, noon), (3, noon), (4, evening), (5, evening)]
@@ -104,15 +131,14 @@ def test_increments_add_each_line_once(spark, warehouse, monkeypatch):
 def test_dimension_merges_commute_and_replays_change_nothing(source, warehouse):
     def merged(name, *batches):
         dimension = StoredDimension(warehouse, name, "customer_id", "key", ["city"])
-        if name not in warehouse:
-            dimension.initialize(source["shop_customers"])
+        dimension.initialize(source["shop_customers"])
         for batch in batches:
             dimension.merge(customer_changes(source["customer_updates"].where(batch)))
         return dimension.read()
 
     in_parts = merged("in_parts", "update_id % 2 = 1", "update_id % 2 = 0")
     assert bag(in_parts.drop("key")) == bag(merged("at_once", "true").drop("key"))
-    assert sorted(row.key for row in in_parts.collect()) == list(range(1, in_parts.count() + 1))
+    assert sorted(row.key for row in in_parts.collect()) == [-1, *range(1, in_parts.count())]
     assert bag(in_parts) == bag(merged("in_parts", "update_id % 2 = 1"))
 
 
@@ -123,7 +149,7 @@ def test_filling_placeholders_keeps_their_keys(spark, warehouse):
         dimension.add_placeholders(table(spark, "id bigint", [(9,), (2,), (2,), (5,), (None,)]))
     dimension.fill_placeholders(table(spark, "id bigint, city string", [(9, "By"), (5, "Cz")]))
     assert bag(dimension.read().select("key", "id", "city", "is_placeholder")) == bag(
-        [(1, 5, "Ax", False), (2, 2, None, True), (3, 9, "By", False)]
+        [(-1, None, "Unknown", False), (1, 5, "Ax", False), (2, 2, None, True), (3, 9, "By", False)]
     )
 
 

@@ -67,8 +67,10 @@ def model(spark):
 
 
 def test_each_measure_keeps_its_own_grain_and_relationship(model):
-    result = evaluate(model, ["net", "shipped_net", "freight", "clients"], ["calendar.calendar_year"])
-    assert bag(result) == bag([(2023, 50, 40, 12, 2), (2024, 22, 10, 8, 2), (None, None, 22, None, 0)])
+    measures = ["net", "shipped_net", "freight", "clients"]
+    assert bag(evaluate(model, measures, ["calendar.calendar_year"])) == bag(
+        [(2023, 50, 40, 12, 2), (2024, 22, 10, 8, 2), (None, None, 22, None, 0)]
+    )
 
 
 def test_ratios_divide_sums_and_survive_zero(model):

@@ -33,7 +33,8 @@ def test_rows_are_numbered_alike_in_any_layout(large):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sliced_windows_equal_plain_ones(large, keys):
     dice = random.Random(2)
-    cells = [(dice.choice([1, 1, 1, None, 2, 3]), n, dice.choice([None, -1, 5])) for n in range(120)]
+    groups, values = [1, 1, 1, None, 2, 3], [None, -1, 5]
+    cells = [(dice.choice(groups), time, dice.choice(values)) for time in range(120)]
     rows = table(large, "key int, time int, value int", cells)
 
     def calculate(windows):

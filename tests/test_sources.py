@@ -18,7 +18,7 @@ from starmart.sources.storage import Storage
 from starmart.sources.warehouse import Warehouse
 from tests.support import bag, table
 
-PIECES = ["", " ", ",", '"', '""', "\\", "\n", "\r", "\r\n", "\t", "\0", "#", "null", "\\N", "é", "🚲"]
+PIECES = [*' ,"\\\n\r\t\0#é🚲', "", '""', "\r\n", "null", "\\N"]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
@@ -81,7 +81,8 @@ def database(spark):
         'CREATE TABLE "notes" ("note" VARCHAR(9))',
         *(f"INSERT INTO \"heads\" VALUES (' é ', {it})" for it in ids),
         *(f'INSERT INTO "lines" VALUES {line}'.replace("None", "NULL") for line in lines),
-        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.database.readOnlyAccessUsers', 'reader')",
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY"
+        "('derby.database.readOnlyAccessUsers', 'reader')",
     ]
     with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
         for statement in statements:

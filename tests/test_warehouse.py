@@ -56,6 +56,12 @@ def test_overwrite_replaces_all_whatever_the_session_prefers(spark, warehouse):
     assert bag(warehouse["things"]) == bag([(9, "z", 1)])
 
 
+def test_overwrite_may_change_the_columns_and_the_layout(spark, source, warehouse):
+    for columns, layout in (("name string, size bigint", []), ("code string, kind int", ["kind"])):
+        warehouse.overwrite("things", table(spark, columns, [("z", 1)]), layout)
+        assert bag(Warehouse.create(source, warehouse.location)["things"]) == bag([("z", 1)])
+
+
 def test_only_named_partitions_are_replaced_or_emptied(spark, source, warehouse):
     untouched = files_in(f"{warehouse.location}/things/part=3")
     for _ in range(2):
