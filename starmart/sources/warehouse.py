@@ -96,10 +96,10 @@ class Warehouse(Database):
             # The old files must go before the new definition comes, yet `rows` may need them.
             rows = materialize(rows)
             nothing = self.spark.createDataFrame([], self._schema(table)).where(F.lit(False))
-            self._insert_overwrite(table, nothing, "static")
+            self._insert_overwrite(table, nothing, "STATIC")
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self._define(table, definition)
-        self._insert_overwrite(table, self._arranged(table, rows), "static")
+        self._insert_overwrite(table, self._arranged(table, rows), "STATIC")
 
     def fill_once(
         self, table: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
@@ -116,7 +116,7 @@ class Warehouse(Database):
 
     def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace just the partitions that `rows` fall into."""
-        self._insert_overwrite(table, self._arranged(table, rows), "dynamic")
+        self._insert_overwrite(table, self._arranged(table, rows), "DYNAMIC")
 
     def replace_partitions(self, table: str, rows: DataFrame, values: Collection[Any]) -> None:
         """Make `rows` the content of the named partitions; one that gets none is emptied."""
@@ -270,7 +270,7 @@ class Warehouse(Database):
     def _apply_staged(self, table: str) -> None:
         staged = self.read_state(f"{table}.staged")
         if staged:
-            self._insert_overwrite(table, self._staged(table, staged["folder"]), "dynamic")
+            self._insert_overwrite(table, self._staged(table, staged["folder"]), "DYNAMIC")
             self._empty_partitions(table, staged["emptied"])
             self.write_state(f"{table}.staged", None)
 
