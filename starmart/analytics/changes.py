@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import DAY
 from starmart.functions.numbers import amount, or_zero, ratio
 from starmart.operators.frames import with_overall
-from starmart.operators.periods import PERIOD, fill_gaps, period_span
+from starmart.operators.periods import PERIOD
 from starmart.scratch import materialize
 
 # A day is compared with the same weekday in this many weeks before and after it.
@@ -29,8 +29,8 @@ def unusual_days(daily: DataFrame, day: str, value: str, threshold: float = 3.0)
     comes with its `baseline`: those of its comparison days that are not unusual themselves.
     """
     daily = materialize(daily)
-    span = period_span(daily, day, DAY)
-    series = daily.select(F.lit(0).alias("series"), DAY.number(day).alias(PERIOD), value)
+    series = daily.select(DAY.number(day).alias(PERIOD), value)
+    calendar = series.agg(F.explode(F.sequence(F.min(PERIOD), F.max(PERIOD))).alias(PERIOD))
     root = F.signum(or_zero(value)) * F.sqrt(F.abs(or_zero(value)))
     weeks = (
         Window.partitionBy(F.pmod(PERIOD, F.lit(7)))
@@ -39,7 +39,7 @@ def unusual_days(daily: DataFrame, day: str, value: str, threshold: float = 3.0)
     )
     around = F.sort_array(F.collect_list(root).over(weeks))
     departures = materialize(
-        fill_gaps(series, ["series"], span["first"], span["last"])
+        calendar.join(series, PERIOD, "left")
         .withColumn("around", around)
         .withColumn("departure", root - F.expr("around[CAST(size(around) / 2 AS int)]"))
     )

@@ -92,11 +92,11 @@ def value_as_of(rows: DataFrame, changes: DataFrame, keys: Sequence[str], value:
 def _spread(rows: DataFrame, keys: Sequence[str], first: Column, last: Column) -> DataFrame:
     """Copy each row to the periods before the next one; a series' first row starts at `first`."""
     series = Window.partitionBy(*keys).orderBy(PERIOD)
-    opens_series = F.lag(PERIOD).over(series).isNull()
+    own_start = F.when(F.lag(PERIOD).over(series).isNotNull(), F.col(PERIOD))
     reach = rows.withColumns({"_first": first, "_last": last}).withColumns(
         {
-            "_first": F.when(opens_series, F.col("_first")).otherwise(F.col(PERIOD)),
-            "_last": F.least(F.lead(PERIOD).over(series) - 1, F.col("_last")),
+            "_first": F.greatest(own_start, "_first"),
+            "_last": F.least(F.lead(PERIOD).over(series) - 1, "_last"),
         }
     )
     periods = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last"))

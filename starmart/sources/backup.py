@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -60,6 +61,7 @@ class Backup(Database):
         self.name: str = manifest["name"]
         self.folder = f"{location}/{manifest['folder']}"
         self._entries: dict[str, dict] = manifest["tables"]
+        self._states: dict[str, Any] = manifest["states"]
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._entries)
@@ -71,6 +73,9 @@ class Backup(Database):
     def partition_columns(self, name: str) -> tuple[str, ...]:
         return tuple(self._entries[name]["partition_by"])
 
+    def states(self) -> dict[str, Any]:
+        return self._states
+
     def manifest(self) -> DataFrame:
         """What the backup says it holds, one row per table."""
         return literal_rows(
@@ -117,6 +122,9 @@ class Backup(Database):
             lambda table: restored.overwrite(table, self[table], self.partition_columns(table)),
             self,
         )
+        for state, value in self._states.items():
+            if value is not None:
+                restored.write_state(state, value)
         restored.write_state("restoring", None)
         return restored
 
@@ -165,6 +173,7 @@ class BackupTarget:
             "taken_at": datetime.now(timezone.utc).isoformat(),
             "folder": folder.rpartition("/")[2],
             "tables": dict(zip(names, entries)),
+            "states": database.states(),
         }
         self._storage.write_json(f"{self.location}/{MANIFEST}", manifest)
 

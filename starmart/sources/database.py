@@ -1,6 +1,7 @@
 """What every collection of tables has in common, whether files, a server or a warehouse."""
 
 from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,10 @@ class Database(Mapping[str, DataFrame]):
         """The columns by which a table is laid out in folders."""
         return ()
 
+    def states(self) -> dict[str, Any]:
+        """The bookmarks that say how far loads into these tables have come."""
+        return {}
+
     def protect_from(self, target: str) -> None:
         """Refuse a write location that overlaps this database."""
         if self.location is not None:

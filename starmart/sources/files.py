@@ -75,12 +75,14 @@ class FileSource(Database):
             self._opened[name] = self._open(name)
         return self._opened[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that are, or later arrive, in its folder."""
+    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
+        """A table as a stream of the files that are, or later arrive, in its folder.
+
+        A backlog is worked off in several batches, so that a stop loses the work of only one.
+        """
         schema = self._schemas.get(name) or self[name].schema
-        reader = self.spark.readStream.format(self._format).options(**self._options).schema(schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.format(self._format).schema(schema)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, **self._options)
         # As a glob, the path may name a single file as well as a folder.
         return reader.load(f"{self.location}/{{{name}.{self._format}}}")
 

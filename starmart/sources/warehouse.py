@@ -4,11 +4,13 @@
     <location>/_tables/<table>     the table's definition, so that any session can register it
     <location>/_state/<name>       bookmarks of loads and streams
     <location>/_staging/           rewritten partitions on their way into a table
+    <location>/_pending/<table>    which of those are complete and must still be moved in
 
 Rows change only through Spark's INSERT statements. A table has one writer at a time.
 """
 
 import hashlib
+import secrets
 from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any
 from urllib.parse import unquote
@@ -95,8 +97,7 @@ class Warehouse(Database):
         if self._definitions.get(table, definition) != definition:
             # The old files must go before the new definition comes, yet `rows` may need them.
             rows = materialize(rows)
-            nothing = self.spark.createDataFrame([], self._schema(table)).where(F.lit(False))
-            self._insert_overwrite(table, nothing, "STATIC")
+            self._insert_overwrite(table, self._no_rows(table), "STATIC")
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self._define(table, definition)
         self._insert_overwrite(table, self._arranged(table, rows), "STATIC")
@@ -112,7 +113,9 @@ class Warehouse(Database):
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table, creating it if need be."""
         self.create_table(table, rows.schema, partition_by)
-        self._arranged(table, rows).write.insertInto(self.qualified(table))
+        # Appends normally share a work folder, and so would commit what a killed one left in it.
+        own_folder = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        self._insert("INTO", table, self._arranged(table, rows), own_folder)
 
     def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace just the partitions that `rows` fall into."""
@@ -125,7 +128,7 @@ class Warehouse(Database):
         if strays := filled.difference(values):
             raise LoadError(f"rows for {table} fall outside the named partitions: {strays}")
         self.overwrite_partitions(table, rows)
-        self._empty_partitions(table, _as_texts(set(values) - filled))
+        self._empty_partitions(table, _partition_names(set(values) - filled))
 
     def insert_missing(
         self, table: str, rows: DataFrame, key: Sequence[str], partition_by: str
@@ -169,7 +172,8 @@ class Warehouse(Database):
         self._arranged(table, merged).write.parquet(folder)
         staged = self._staged(table, folder)
         emptied = set() if delete is None else touched - self._partitions_of(table, staged)
-        self.write_state(f"{table}.staged", {"folder": folder, "emptied": _as_texts(emptied)})
+        note = {"folder": folder, "emptied": _partition_names(emptied)}
+        self._storage.write_json(f"{self.location}/_pending/{table}", note)
         self._apply_staged(table)
         self._storage.discard(folder)
 
@@ -181,6 +185,10 @@ class Warehouse(Database):
         stored = self._read_partitions(table, self._partitions_of(table, wanted))
         return join_null_safe(stored, wanted.select(*key), key, "semi")
 
+    def states(self) -> dict[str, Any]:
+        names = self._storage.list_names(f"{self.location}/_state")
+        return {name: self.read_state(name) for name in names}
+
     def read_state(self, name: str) -> Any:
         """A stored bookmark, or None."""
         return self._storage.read_json(f"{self.location}/_state/{name}")
@@ -245,34 +253,38 @@ class Warehouse(Database):
         return ordered.hint("rebalance", *layout) if layout else ordered
 
     def _insert_overwrite(self, table: str, rows: DataFrame, mode: str) -> None:
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.qualified(table)} "
-            f"WITH ('partitionOverwriteMode' = '{mode}') SELECT * FROM {{rows}}",
-            rows=rows,
-        )
-
-    def _empty_partitions(self, table: str, values: Collection[str | None]) -> None:
-        column, types = self._partition_column(table), self._definitions[table]["columns"]
-        blanks = [f"CAST(NULL AS {types[it]}) AS {identifier(it)}" for it in types if it != column]
-        for value in values:
-            if value is None:
+        self._insert("OVERWRITE", table, rows, f"'partitionOverwriteMode' = '{mode}'")
+
+    def _insert(self, verb: str, table: str, rows: DataFrame, option: str) -> None:
+        statement = f"INSERT {verb} {self.qualified(table)} WITH ({option}) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=rows)
+
+    def _empty_partitions(self, table: str, names: Collection[str]) -> None:
+        column = self._partition_column(table)
+        for name in names:
+            partition = f"{identifier(column)} = {string_literal(name)}"
+            target = f"{self.qualified(table)} PARTITION ({partition})"
+            if name == NULL_PARTITION:
                 # Spark cannot name the null partition of a numeric column, except by its folder.
                 folder = f"{self.location}/{table}/{column}={NULL_PARTITION}"
                 target = f"DIRECTORY {string_literal(folder)} USING parquet"
-            else:
-                partition = f"{identifier(column)} = {string_literal(value)}"
-                target = f"{self.qualified(table)} PARTITION ({partition})"
-            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {', '.join(blanks)} WHERE false")
+            nothing = self._no_rows(table).drop(column)
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
+
+    def _no_rows(self, table: str) -> DataFrame:
+        fields = self._schema(table)
+        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+        return self.spark.range(0).select(*blanks)
 
     def _staged(self, table: str, folder: str) -> DataFrame:
         return self.spark.read.schema(self._schema(table)).parquet(folder)
 
     def _apply_staged(self, table: str) -> None:
-        staged = self.read_state(f"{table}.staged")
+        staged = self._storage.read_json(f"{self.location}/_pending/{table}")
         if staged:
             self._insert_overwrite(table, self._staged(table, staged["folder"]), "DYNAMIC")
             self._empty_partitions(table, staged["emptied"])
-            self.write_state(f"{table}.staged", None)
+            self._storage.write_json(f"{self.location}/_pending/{table}", None)
 
 
 def _definition(schema: StructType, partition_by: Sequence[str]) -> dict:
@@ -285,5 +297,5 @@ def _one_of(column: Column, values: Collection[Any]) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
-def _as_texts(values: Collection[Any]) -> list[str | None]:
-    return [None if value is None else str(value) for value in values]
+def _partition_names(values: Collection[Any]) -> list[str]:
+    return [NULL_PARTITION if value is None else str(value) for value in values]

@@ -3,18 +3,24 @@
 import pytest
 
 from tests.awkward import write_awkward_source, write_empty_source
-from tests.support import AS_IF_LARGE, data_folder, local_session, session_with
+from tests.support import AS_IF_LARGE, INTERPRETED, data_folder, local_session, session_with
 
 
 @pytest.fixture(scope="session")
-def spark():
+def compiled():
+    """A session that generates code, as one in production does."""
     return local_session()
 
 
+@pytest.fixture(scope="session")
+def spark(compiled):
+    return session_with(compiled, INTERPRETED)
+
+
 @pytest.fixture(scope="session")
 def large(spark):
     """A session in which small tables take the paths of large ones."""
-    return session_with(spark, AS_IF_LARGE)
+    return session_with(spark, INTERPRETED | AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

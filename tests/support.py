@@ -3,6 +3,7 @@
 import itertools
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -23,7 +24,11 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     HOT_GROUP_ROWS: "3",
 }
-# The tests run many tiny jobs, for which the JVM's optimizing compiler costs more than it saves.
+# Most tests run tiny jobs, for which generating and optimizing code costs more than it saves.
+INTERPRETED = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
@@ -40,6 +45,9 @@ def local_session() -> SparkSession:
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -93,11 +101,18 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert ours == theirs or all(map(_same, ours, theirs)), f"{ours} is not {theirs}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The text that `explain("formatted")` prints."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def check_side_by_side(spark: SparkSession, jobs: Iterable[Job], folder: str) -> dict[str, Future]:
     """Run jobs concurrently, which is much quicker, and hold each against its SQL if it has any."""
 
     def check(job: Job) -> None:
         result, sql = job(spark, folder), plain_sql(job)
+        assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
         if sql is None:
             result.collect()
         else:
@@ -117,14 +132,14 @@ class Stop(Exception):
     """Stands in for a crash."""
 
 
-def stop_at_call(monkeypatch, owner, method: str, call_no: int = 1) -> None:
-    """Make one call of a method, counted from 1, raise `Stop` instead of running."""
+def stop_at_call(monkeypatch, owner, method: str, call_no: int = 1, only=lambda _: True) -> None:
+    """Make one call of a method raise `Stop`, counting from 1 on the objects `only` picks."""
     original, calls = getattr(owner, method), itertools.count(1)
 
-    def stopping(*args, **kwargs):
-        if next(calls) == call_no:
+    def stopping(called, *args, **kwargs):
+        if only(called) and next(calls) == call_no:
             raise Stop
-        return original(*args, **kwargs)
+        return original(called, *args, **kwargs)
 
     monkeypatch.setattr(owner, method, stopping)
 

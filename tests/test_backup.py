@@ -124,6 +124,7 @@ def test_a_warehouse_comes_back_with_its_types_and_layout(source, target, tmp_pa
     warehouse.overwrite("nothing", source["staff"].limit(0))
     months = table(source.spark, "id int, month date", [(1, date(2024, 1, 1)), (2, None)])
     warehouse.overwrite("months", months, ["month"])
+    warehouse.write_state("lines.bookmark", {"runs": 3})
     backup = target.write(warehouse, "Analytics")
 
     stop_at_call(monkeypatch, Warehouse, "overwrite", call_no=2)
@@ -131,6 +132,7 @@ def test_a_warehouse_comes_back_with_its_types_and_layout(source, target, tmp_pa
         backup.restore(str(tmp_path / "restored"))
     restored = backup.restore(str(tmp_path / "restored"))
     assert list(restored) == list(warehouse)
+    assert restored.read_state("lines.bookmark") == {"runs": 3}
     for name in warehouse:
         assert restored[name].dtypes == warehouse[name].dtypes
         assert restored.partition_columns(name) == warehouse.partition_columns(name)

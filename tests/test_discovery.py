@@ -19,6 +19,12 @@ from starmart.retail.source import ALL_TABLES
 from tests.support import bag, run_sql, table
 
 
+@pytest.fixture
+def spark(compiled):
+    """These tests read the sample tables, where generated code pays off."""
+    return compiled
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def folder(request):
     return request.getfixturevalue(request.param)

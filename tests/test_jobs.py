@@ -9,7 +9,7 @@ JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def outcomes(request, spark, large):
+def outcomes(request, compiled, large, spark):
     folder = request.getfixturevalue(request.param)
     selected = {
         item.callspec.params["name"]
@@ -17,7 +17,7 @@ def outcomes(request, spark, large):
         if item.function is test_job_returns_what_its_sql_states
     }
     before = files_in(folder)
-    session = large if request.param == "awkward" else spark
+    session = {"sample": compiled, "awkward": large, "empty": spark}[request.param]
     results = check_side_by_side(session, (JOBS[name] for name in sorted(selected)), folder)
     assert files_in(folder) == before, "a job changed its source"
     return results

@@ -17,6 +17,12 @@ from starmart.plans.predictions import learning
 from tests.support import bag, data_folder, table
 
 
+@pytest.fixture
+def spark(compiled):
+    """These tests read the sample tables, where generated code pays off."""
+    return compiled
+
+
 def test_the_forecast_beats_last_years_mean(spark):
     folder, first = data_folder("sf0.1"), date(2024, 10, 1)
     result = learning.forecast_store_orders(spark, folder).toArrow().to_pandas()

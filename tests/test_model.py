@@ -82,6 +82,17 @@ def test_ratios_divide_sums_and_survive_zero(model):
     }
 
 
+def test_a_ratio_can_be_filtered_and_rerouted_as_a_whole(model):
+    kites = model.measure("unit_price").only(equals("product.name", "Kite")).via(SHIPPED)
+    by_year = evaluate(model, {"price": kites}, ["calendar.calendar_year"])
+    assert dict(by_year.collect()) == {2023: 20, 2024: None, None: 10}
+
+
+def test_a_request_can_switch_on_an_inactive_relationship(model):
+    years = related_rows(model, "line", ["calendar.calendar_year"], using=[SHIPPED])
+    assert bag(years) == {(2023,): 2, (2024,): 2, (None,): 2}
+
+
 def test_over_no_rows_counts_are_zero_and_the_rest_null(model):
     nothing = [equals("product.name", "Sled")]
     assert bag(evaluate(model, ["net", "clients", "unit_price"], filters=nothing)) == bag(

@@ -1,14 +1,20 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.loading.layout import KEY_BLOCK
 from starmart.plans.catalog import plain_sql
 from starmart.plans.streams import catch_up
+from starmart.sources.files import FileSource
 from starmart.sources.warehouse import Warehouse
+from starmart.streaming.order_tracking import OrderMilestones
 from tests.support import assert_matches_sql, stop_at_call
 
 
@@ -27,55 +33,95 @@ class Arrivals:
 
     def deliver(self, part: int) -> None:
         size = len(self._rows) // 3 + 1
-        pq.write_table(self._rows.slice(part * size, size), self._table / f"{part}.parquet")
-
-
-@pytest.mark.parametrize(
-    "job, order, stop",
-    [
-        (catch_up.stream_ingest_feed, None, ("insert_missing", 2)),
-        (catch_up.stream_order_milestones, None, ("upsert", 1)),
-        (catch_up.stream_store_sales, None, ("upsert", 2)),
-        (catch_up.stream_store_sales, [("event_at", "descending")], ("_insert_overwrite", 2)),
-        (catch_up.stream_overdue_orders, None, ("upsert", 2)),
-        (catch_up.stream_overdue_orders, [("event_at", "ascending")], ("_insert_overwrite", 2)),
-    ],
-)
-def test_a_feed_consumer_survives_a_stop_within_a_batch(
-    spark, awkward, tmp_path, monkeypatch, job, order, stop
-):
-    arrivals = Arrivals(awkward, tmp_path / "source", "order_feed", order)
-
-    def run():
-        return job(spark, arrivals.location, str(tmp_path / "warehouse"))
+        pq.write_table(self._rows.slice(part * size, size), self._table / ".arriving")
+        (self._table / ".arriving").rename(self._table / f"{part}.parquet")
 
+
+LATEST_FIRST, EARLIEST_FIRST = [("event_at", "descending")], [("event_at", "ascending")]
+# Each case has a job, an arrival order, and the call of a warehouse method at which it is stopped.
+STOPS = {
+    "ingest between its tables": (catch_up.stream_ingest_feed, None, "insert_missing", 2),
+    "milestones after the journal": (catch_up.stream_order_milestones, None, "upsert", 1),
+    "sales after the report": (catch_up.stream_store_sales, None, "upsert", 2),
+    "sales once staged": (catch_up.stream_store_sales, LATEST_FIRST, "_insert_overwrite", 2),
+    "alerts after the deadlines": (catch_up.stream_overdue_orders, None, "upsert", 2),
+    "alerts once staged": (catch_up.stream_overdue_orders, EARLIEST_FIRST, "_insert_overwrite", 2),
+}
+REPLAYS = {
+    "stream_sales_fact": "order_items",
+    "stream_ingest_feed": "order_feed",
+    "stream_order_milestones": "order_feed",
+    "stream_store_sales": "order_feed",
+    "stream_overdue_orders": "order_feed",
+}
+
+
+def stop_within_a_batch(spark, whole, folder, arm, job, order, method, call_no):
+    arrivals, warehouse = Arrivals(whole, folder / "source", "order_feed", order), folder / "stored"
+    run = partial(job, spark, arrivals.location, str(warehouse))
     arrivals.deliver(0)
     assert_matches_sql(run(), plain_sql(job), arrivals.location)
     arrivals.deliver(1)
-    stop_at_call(monkeypatch, Warehouse, *stop)
+    arm(method, call_no, lambda called: called.location.endswith(str(warehouse)))
     with pytest.raises(StreamingQueryException, match="Stop"):
         run()
     arrivals.deliver(2)
-    assert_matches_sql(run(), plain_sql(job), awkward)
-
-
-@pytest.mark.parametrize(
-    "job, name",
-    [
-        (catch_up.stream_sales_fact, "order_items"),
-        (catch_up.stream_ingest_feed, "order_feed"),
-        (catch_up.stream_order_milestones, "order_feed"),
-        (catch_up.stream_store_sales, "order_feed"),
-        (catch_up.stream_overdue_orders, "order_feed"),
-    ],
-)
-def test_a_finished_batch_can_be_delivered_again(spark, awkward, tmp_path, job, name):
-    arrivals, warehouse = Arrivals(awkward, tmp_path / "source", name), tmp_path / "warehouse"
+    assert_matches_sql(run(), plain_sql(job), whole)
+
+
+def deliver_a_batch_again(spark, whole, folder, job, name):
+    arrivals, warehouse = Arrivals(whole, folder / "source", name), folder / "stored"
+    run = partial(job, spark, arrivals.location, str(warehouse))
     arrivals.deliver(0)
-    job(spark, arrivals.location, str(warehouse))
+    run()
     # As after a stop between writing a batch and noting that it is done.
     for note in warehouse.glob("_streams/*/commits/*"):
         note.unlink()
     arrivals.deliver(1)
     arrivals.deliver(2)
-    assert_matches_sql(job(spark, arrivals.location, str(warehouse)), plain_sql(job), awkward)
+    assert_matches_sql(run(), plain_sql(job), whole)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, awkward, tmp_path_factory):
+    """All cases, run side by side because each mostly waits."""
+    results, arming = {}, threading.Lock()
+    with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(6) as pool:
+
+        def arm(*stop):
+            with arming:
+                stop_at_call(monkeypatch, Warehouse, *stop)
+
+        for case, details in STOPS.items():
+            given = spark, awkward, tmp_path_factory.mktemp("stop")
+            results[case] = pool.submit(stop_within_a_batch, *given, arm, *details)
+        for case, name in REPLAYS.items():
+            given = spark, awkward, tmp_path_factory.mktemp("replay"), getattr(catch_up, case)
+            results[case] = pool.submit(deliver_a_batch_again, *given, name)
+    return results
+
+
+@pytest.mark.parametrize("case", STOPS)
+def test_a_feed_consumer_survives_a_stop_within_a_batch(outcomes, case):
+    outcomes[case].result()
+
+
+@pytest.mark.parametrize("case", REPLAYS)
+def test_a_finished_batch_can_be_delivered_again(outcomes, case):
+    outcomes[case].result()
+
+
+def test_a_running_consumer_picks_up_files_as_they_arrive(spark, awkward, tmp_path):
+    arrivals = Arrivals(awkward, tmp_path / "source", "order_feed")
+    arrivals.deliver(0)
+    source = FileSource(spark, arrivals.location)
+    consumer = OrderMilestones(Warehouse.create(source, str(tmp_path / "warehouse")))
+    query = consumer.start(source.stream("order_feed", files_per_batch=1), every="1 second")
+    try:
+        for part in (1, 2):
+            arrivals.deliver(part)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = consumer.warehouse[consumer.table].drop(KEY_BLOCK)
+    assert_matches_sql(stored, plain_sql(catch_up.stream_order_milestones), awkward)

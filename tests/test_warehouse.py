@@ -95,6 +95,13 @@ def test_an_upsert_that_stops_while_swapping_files_loses_nothing(source, warehou
     assert bag(reopened["things"]) == bag([STORED[0], (2, "B", 1), *STORED[2:]])
 
 
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, warehouse):
+    leftover = f"{warehouse.location}/things/_temporary/0/task_202401010000_0001_m_000000/part=1"
+    table(spark, "id int, value string", [(7, "g")]).write.parquet(leftover)
+    warehouse.append("things", table(spark, COLUMNS, [(7, "g", 1)]), ["part"])
+    assert bag(warehouse["things"]) == bag([*STORED, (7, "g", 1)])
+
+
 def test_insert_missing_keeps_what_is_there(spark, warehouse):
     rows = table(spark, COLUMNS, [(1, "other", 1), (7, "g", 1)])
     for _ in range(2):
