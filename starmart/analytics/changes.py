@@ -126,7 +126,8 @@ def _date() -> Column:
 
 def _segments(cells: DataFrame, day: str, attributes: Sequence[str], max_detail: int) -> DataFrame:
     """Sums for every segment, described by `terms`; the whole day is the one without any."""
-    sets = [[day, *it] for size in range(max_detail + 1) for it in combinations(attributes, size)]
+    sizes = range(max_detail + 1)
+    sets = [[day, *chosen] for size in sizes for chosen in combinations(attributes, size)]
     terms = [
         F.when(F.grouping(name) == 0, F.format_string(f"{name} = %s", name)) for name in attributes
     ]

@@ -26,7 +26,7 @@ def assign_segments(
     members = materialize(members)
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in figures]
     moments = members.agg(
-        *(F.struct(F.avg(it), F.stddev_pop(it), F.min(it) < F.max(it)) for it in logs)
+        *(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)
     ).first()
     if not any(varies for _, _, varies in moments):
         return members.withColumn(label, F.lit(1))

@@ -109,8 +109,9 @@ class Fact:
     def build(self, source: Tables, built: Tables) -> DataFrame:
         """The fact's rows, given its dimensions and, if it is stored, its header in `built`."""
         rows, carried = add_date_keys(source[self.source].select(*self._inputs), self.dates), ()
-        for column, it in self.dimensions.items():
-            rows = look_up_key(rows, column, built[it.name], it.natural_key, it.key)
+        for column, dimension in self.dimensions.items():
+            members = built[dimension.name]
+            rows = look_up_key(rows, column, members, dimension.natural_key, dimension.key)
         if header := self.header:
             upper, carried = header.fact, header.carried
             headers = built[upper.name] if upper.name in built else upper.build(source, built)
@@ -149,7 +150,7 @@ class Star:
 
     def build(self, source: Database) -> dict[str, DataFrame]:
         """All tables of the star as DataFrames, for use without a warehouse."""
-        dimensions = in_parallel(source.spark, lambda it: it.build(source), self.dimensions)
+        dimensions = in_parallel(source.spark, lambda table: table.build(source), self.dimensions)
         built = {dimension.name: rows for dimension, rows in zip(self.dimensions, dimensions)}
         for fact in self.facts:
             built[fact.name] = fact.build(source, built)

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import ModelError
-from starmart.model.measures import Measure
+from starmart.model.measures import Aggregate, Measure
 from starmart.model.relationships import (
-    Cardinality,
     Relationship,
     name_of,
     require_one_active_per_pair,
@@ -40,9 +39,8 @@ class Model:
 
     def __post_init__(self) -> None:
         require_one_active_per_pair(self.relationships)
-        linked = {table_of(end) for it in self.relationships for end in (it.source, it.target)}
-        measured = {part.fact for measure in self.measures.values() for part in measure.parts}
-        if absent := (linked | measured).difference(self.tables):
+        used = {*map(table_of, self._keys), *(aggregate.fact for aggregate in self._aggregates)}
+        if absent := used.difference(self.tables):
             raise ModelError(f"the model has no table {', '.join(sorted(absent))}")
 
     def measure(self, name: str) -> Measure:
@@ -53,9 +51,8 @@ class Model:
 
     def hiding_internals(self) -> "Model":
         """This model with its keys and the columns behind its measures marked as hidden."""
-        keys = [end for it in self.relationships for end in (it.source, it.target)]
-        behind = [part.column for it in self.measures.values() for part in it.parts if part.column]
-        hidden = dict.fromkeys([*keys, *behind], Field(hidden=True))
+        behind = [aggregate.column for aggregate in self._aggregates if aggregate.column]
+        hidden = dict.fromkeys([*self._keys, *behind], Field(hidden=True))
         return replace(self, fields={**hidden, **self.fields})
 
     def outline(self) -> list[tuple[str, str, str]]:
@@ -65,23 +62,18 @@ class Model:
             shape = self.fields.get(address, Field())
             return "hidden" if shape.hidden else shape.caption or ""
 
-        def link(it: Relationship) -> tuple[str, str, str]:
-            state = "active" if it.active else "inactive"
-            return "relationship", f"{it.source} = {it.target}", f"{it.cardinality.value}, {state}"
-
-        columns = [f"{table}.{it}" for table, rows in self.tables.items() for it in rows.columns]
-        return [
-            *(("measure", name, shown(name)) for name in self.measures),
-            *map(link, self.relationships),
-            *(("column", address, shown(address)) for address in columns),
-        ]
+        lines = [("measure", name, shown(name)) for name in self.measures]
+        for link in self.relationships:
+            detail = f"{link.cardinality.value}, {'active' if link.active else 'inactive'}"
+            lines.append(("relationship", f"{link.source} = {link.target}", detail))
+        for table, rows in self.tables.items():
+            addresses = [f"{table}.{column}" for column in rows.columns]
+            lines += [("column", address, shown(address)) for address in addresses]
+        return lines
 
     def require_unique_keys(self) -> None:
         """Refuse a repeated key on a relationship's "one" side, where it would multiply facts."""
-        ones = {
-            it.target for it in self.relationships if it.cardinality != Cardinality.MANY_TO_MANY
-        }
-        ones |= {it.source for it in self.relationships if it.cardinality == Cardinality.ONE_TO_ONE}
+        ones = {column for link in self.relationships for column in link.unique_ends}
         if not ones:
             return
         candidates = [(table_of(column), [name_of(column)]) for column in sorted(ones)]
@@ -89,6 +81,14 @@ class Model:
         if faults := [f"{row.table_name}.{row.key_columns}" for row in repeated.collect()]:
             raise ModelError(f"keys repeat in {', '.join(faults)}")
 
+    @property
+    def _keys(self) -> list[str]:
+        return [end for link in self.relationships for end in (link.source, link.target)]
+
+    @property
+    def _aggregates(self) -> list[Aggregate]:
+        return [part for measure in self.measures.values() for part in measure.parts]
+
 
 class LazyTables(Mapping[str, DataFrame]):
     """Tables that are built on first use, so that a request opens only those it needs."""

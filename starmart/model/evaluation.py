@@ -72,7 +72,8 @@ def evaluate(
     if len(results) > 1:
         lined_up = {slot: F.max(slot) for slot in slots.values()}
         values = union_all(results).groupBy(*keys).agg(*named(lined_up))
-    return values.select(*keys, *named({name: _result(it, slots) for name, it in wanted.items()}))
+    finished = {name: _result(measure, slots) for name, measure in wanted.items()}
+    return values.select(*keys, *named(finished))
 
 
 def _aggregate(
@@ -82,8 +83,9 @@ def _aggregate(
     filters: Sequence[Condition],
     levels: Sequence[int] | None,
 ) -> DataFrame:
+    """The aggregates of one fact per group, each in the column that its slot names."""
     rows, distinct = _contributions(view, aggregates, groups, filters)
-    combined = {slot: _COMBINE[it.function](slot) for slot, it in aggregates.items()}
+    combined = _combined(aggregates)
     values = named(combined | {slot: F.count_distinct(slot) for slot in distinct})
     if levels is None:
         return rows.groupBy(*groups).agg(*values)
@@ -116,33 +118,35 @@ def _contributions(
 
     Also returns the slots that hold keys still to be counted distinctly, with the key's address.
     """
-    own = {slot: it for slot, it in aggregates.items() if _needs_only_own_row(it)}
-    context = [*groups.values(), *(it.column for slot, it in aggregates.items() if slot not in own)]
-    context += tested_columns(test for it in aggregates.values() for test in it.conditions)
+    own = {slot: part for slot, part in aggregates.items() if _needs_only_own_row(part)}
+    related = [part for slot, part in aggregates.items() if slot not in own]
+    conditions = [condition for part in aggregates.values() for condition in part.conditions]
+    context = [*groups.values(), *(part.column for part in related), *tested_columns(conditions)]
     origins = sorted({view.origin(column) for column in [*context, *tested_columns(filters)]})
 
-    rows = view.read(view.fact, [*origins, *(it.column for it in own.values() if it.column)])
-    rows = rows.withColumns({slot: _contribution(it) for slot, it in own.items()})
-    # When everything hangs on one key, as all order attributes hang on the order id, the fact is
-    # reduced to one row per key before it is joined. The join then reuses that shuffle.
-    reducible = all(slot in own or not it.is_additive for slot, it in aggregates.items())
-    unique_key = origins[0] if len(origins) == 1 and own and reducible else None
-    if unique_key:
-        rows = rows.groupBy(joined_column(unique_key)).agg(
-            *named({slot: _COMBINE[it.function](slot) for slot, it in own.items()})
-        )
-
-    contributions, distinct = {}, {}
-    for slot, it in aggregates.items():
+    rows = view.read(view.fact, [*origins, *(part.column for part in own.values() if part.column)])
+    rows = rows.withColumns({slot: _contribution(part) for slot, part in own.items()})
+    unique_key = None
+    if len(origins) == 1 and own and not any(part.is_additive for part in related):
+        # Everything hangs on one key, as all order attributes hang on the order id, so the fact is
+        # reduced to one row per key before it is joined. The join then reuses that shuffle.
+        (unique_key,) = origins
+        rows = rows.groupBy(joined_column(unique_key)).agg(*named(_combined(own)))
+
+    columns, distinct = {name: joined_column(column) for name, column in groups.items()}, {}
+    for slot, part in aggregates.items():
         if slot in own:
             value = F.col(slot)
-        elif it.function == "distinct" and it.column != unique_key:
-            value, distinct[slot] = joined_column(it.column), it.column
+        elif part.function == "distinct" and part.column != unique_key:
+            value, distinct[slot] = joined_column(part.column), part.column
         else:
-            value = _contribution(it)
-        contributions[slot] = F.when(all_met(it.conditions), value) if it.conditions else value
-    labels = {name: joined_column(column) for name, column in groups.items()}
-    return view.join(rows, context, filters).select(*named(labels | contributions)), distinct
+            value = _contribution(part)
+        columns[slot] = F.when(all_met(part.conditions), value) if part.conditions else value
+    return view.join(rows, context, filters).select(*named(columns)), distinct
+
+
+def _combined(aggregates: Mapping[str, Aggregate]) -> dict[str, Column]:
+    return {slot: _COMBINE[part.function](slot) for slot, part in aggregates.items()}
 
 
 def _needs_only_own_row(aggregate: Aggregate) -> bool:
@@ -164,7 +168,9 @@ def _bits(groups: Mapping[str, str]) -> dict[str, int]:
 def _copy_to_levels(rows: DataFrame, groups: Mapping[str, str], levels: Sequence[int]) -> DataFrame:
     """Each row once per level, with nulls in the columns that the level leaves out."""
     level = F.col(TOTAL_LEVEL)
-    kept = {it: F.when(level.bitwiseAND(bit) == 0, F.col(it)) for it, bit in _bits(groups).items()}
+    kept = {
+        name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _bits(groups).items()
+    }
     return rows.withColumn(TOTAL_LEVEL, F.explode(F.lit(list(levels)))).withColumns(kept)
 
 

@@ -44,7 +44,7 @@ def tested_columns(conditions: Iterable[Condition]) -> list[str]:
 
 def all_met(conditions: Iterable[Condition]) -> Column:
     """The conditions as one expression over joined rows."""
-    return all_of(it.test(*map(joined_column, it.columns)) for it in conditions)
+    return all_of(each.test(*map(joined_column, each.columns)) for each in conditions)
 
 
 @dataclass(frozen=True)

@@ -23,12 +23,12 @@ def where(*columns: str, test: Callable[..., Column]) -> Condition:
 
 def equals(column: str, value: object) -> Condition:
     """The condition that a column has a value."""
-    return where(column, test=lambda it: it == value)
+    return where(column, test=lambda actual: actual == value)
 
 
 def is_known(column: str) -> Condition:
     """The condition that a column is not null, which needs every link on the way to it."""
-    return where(column, test=lambda it: it.isNotNull())
+    return where(column, test=lambda actual: actual.isNotNull())
 
 
 @dataclass(frozen=True)

@@ -44,6 +44,13 @@ class Relationship:
     def target_table(self) -> str:
         return table_of(self.target)
 
+    @property
+    def unique_ends(self) -> tuple[str, ...]:
+        """The columns in which, by the declared cardinality, no value may repeat."""
+        if self.cardinality is Cardinality.ONE_TO_ONE:
+            return self.source, self.target
+        return (self.target,) if self.cardinality is Cardinality.MANY_TO_ONE else ()
+
 
 Route = tuple[Relationship, ...]
 
@@ -51,7 +58,9 @@ Route = tuple[Relationship, ...]
 def require_one_active_per_pair(relationships: Collection[Relationship]) -> None:
     """Refuse two active relationships between the same tables, as filters could take either."""
     pairs = Counter(
-        tuple(sorted((it.source_table, it.target_table))) for it in relationships if it.active
+        tuple(sorted((link.source_table, link.target_table)))
+        for link in relationships
+        if link.active
     )
     for (first, second), count in pairs.items():
         if count > 1:
@@ -70,8 +79,8 @@ def find_route(
     """
     if unknown := set(using).difference(relationships):
         raise ModelError(f"the model does not declare {unknown}")
-    switched = {it.target_table for it in using}
-    active = (it for it in relationships if it.active and it.target_table not in switched)
+    switched = {link.target_table for link in using}
+    active = (link for link in relationships if link.active and link.target_table not in switched)
     usable = [*using, *active]
 
     def extend(route: Route, visited: tuple[str, ...]) -> Iterator[Route]:

@@ -59,7 +59,7 @@ class TimeSeries:
 
     def with_earlier(self, measure: str, offsets: Mapping[str, int]) -> DataFrame:
         """The measure in every period, and so many periods earlier; null before the calendar."""
-        earlier = {name: F.lag(measure, it).over(self._series) for name, it in offsets.items()}
+        earlier = {name: F.lag(measure, back).over(self._series) for name, back in offsets.items()}
         return self._shown(self._dense([measure]).withColumns(earlier))
 
     def with_last_year(self, measure: str, same_date: str, same_weekday: str) -> DataFrame:
@@ -109,7 +109,7 @@ class TimeSeries:
 
     def _sparse(self, measures: Sequence[str]) -> DataFrame:
         by = {**output_names(self.by), PERIOD: self._period_column}
-        filters = [it for it in self.filters if not self._is_on_calendar(it)]
+        filters = [condition for condition in self.filters if not self._is_on_calendar(condition)]
         dated = is_known(self._period_column)
         return evaluate(self._model_with_periods(), measures, by, [*filters, dated])
 
@@ -123,7 +123,7 @@ class TimeSeries:
         return or_zero(value) if measure.is_additive or measure.is_count else value
 
     def _shown(self, rows: DataFrame) -> DataFrame:
-        if filters := [it for it in self.filters if self._is_on_calendar(it)]:
+        if filters := [condition for condition in self.filters if self._is_on_calendar(condition)]:
             model = self._model_with_periods()
             periods = related_rows(model, self.calendar, [self._period_column], filters)
             rows = rows.join(periods, PERIOD, "left_semi")

@@ -12,7 +12,10 @@ BROKEN_RULES = "broken_rules"
 
 def conform(rows: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
     """Produce exactly the warehouse columns in `mapping`, each from a source column or formula."""
-    formulas = {name: F.col(it) if isinstance(it, str) else it for name, it in mapping.items()}
+    formulas = {
+        name: F.col(origin) if isinstance(origin, str) else origin
+        for name, origin in mapping.items()
+    }
     return rows.select(*named(formulas))
 
 

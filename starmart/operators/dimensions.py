@@ -57,7 +57,8 @@ def add_unknown_member(dimension: DataFrame, key: str) -> DataFrame:
             return UNKNOWN_KEY
         return UNKNOWN_LABEL if isinstance(field.dataType, StringType) else None
 
-    columns = [F.lit(value(it)).cast(it.dataType).alias(it.name) for it in dimension.schema]
+    fields = dimension.schema
+    columns = [F.lit(value(field)).cast(field.dataType).alias(field.name) for field in fields]
     return dimension.union(dimension.sparkSession.range(1, numPartitions=1).select(*columns))
 
 

@@ -33,7 +33,8 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], first: Column, last: Column)
     is_own = F.col(PERIOD) == F.col("_own_period")
     values = [name for name in rows.columns if name not in (*keys, PERIOD)]
     spread = _spread(rows, keys, first, last)
-    return spread.select(*keys, PERIOD, *(F.when(is_own, F.col(it)).alias(it) for it in values))
+    own_values = {name: F.when(is_own, F.col(name)) for name in values}
+    return spread.select(*keys, PERIOD, *named(own_values))
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,15 @@ def levels_over_time(
     shuffle. No stretch may start before the span.
     """
     sizes = {
-        f"_{name}": F.when(it.end <= it.start, 0).otherwise(it.size) for name, it in levels.items()
+        f"_{name}": F.when(stretch.end <= stretch.start, 0).otherwise(stretch.size)
+        for name, stretch in levels.items()
     }
     sized = rows.withColumns(sizes)
     nothing = {name: F.lit(None).cast(sized.schema[f"_{name}"].dataType) for name in levels}
     steps = [
         F.struct(period.alias(PERIOD), *named({**nothing, name: step}))
-        for name, it in levels.items()
-        for period, step in ((it.start, F.col(f"_{name}")), (it.end, -F.col(f"_{name}")))
+        for name, stretch in levels.items()
+        for period, step in ((stretch.start, F.col(f"_{name}")), (stretch.end, -F.col(f"_{name}")))
     ]
     changes = (
         sized.select(*keys, F.inline(F.array(*steps)))

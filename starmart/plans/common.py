@@ -35,12 +35,12 @@ def open_model(spark: SparkSession, source_dir: str) -> Model:
 
 def star_contents(star: Star, database: Database) -> DataFrame:
     """Per stored dimension and fact: its rows, those with an Unknown key, and its main total."""
-    dimensions = [it for it in star.dimensions if isinstance(it, Dimension)]
+    dimensions = [table for table in star.dimensions if isinstance(table, Dimension)]
     totals = {fact.name: amount(F.sum(fact.control_totals[0])) for fact in star.facts}
 
     def describe(name: str) -> DataFrame:
         rows = database[name]
-        keys = F.array(*(it.key for it in dimensions if it.key in rows.columns))
+        keys = F.array(*(table.key for table in dimensions if table.key in rows.columns))
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),

@@ -38,8 +38,8 @@ def create_warehouse(
     """
     source = open_source(spark, source_dir)
     schemas = {
-        it.name: StructType([StructField(it.key, LongType()), *source[it.source].schema])
-        for it in MODEL_DIMENSIONS.values()
+        table.name: StructType([StructField(table.key, LongType()), *source[table.source].schema])
+        for table in MODEL_DIMENSIONS.values()
     }
     schemas["dim_date"] = StructType.fromDDL(DATE_COLUMNS)
     schemas["fact_sales"] = StructType.fromDDL(SALES_COLUMNS)

@@ -139,7 +139,8 @@ class ColumnSet:
             return self.tables[name].groupBy(*groups).agg(listed).select("records")
 
         by_table = self._split(lambda column: column.table)
-        return union_all(records(*it) for it in by_table.items()).select(F.inline("records"))
+        summaries = union_all(records(name, own) for name, own in by_table.items())
+        return summaries.select(F.inline("records"))
 
     def _split(self, key: Callable[[SourceColumn], Hashable]) -> dict:
         groups = defaultdict(list)

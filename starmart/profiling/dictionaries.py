@@ -89,7 +89,7 @@ def column_roles(tables: Tables, max_values: int = MAX_DICTIONARY_VALUES) -> Dat
         column_name="string",
         column_role="string",
     )
-    attributes = few_valued(columns.where(lambda it: evident_role(it) is None), max_values)
+    attributes = few_valued(columns.where(lambda column: not evident_role(column)), max_values)
     role = F.when(F.col("value_count").isNotNull(), "attribute").otherwise(F.col("column_role"))
     return roles.join(attributes, COLUMN_KEY, "left").select(*COLUMN_KEY, role.alias("column_role"))
 
@@ -136,14 +136,12 @@ def _lookup_tables(tables: Tables, max_values: int) -> DataFrame:
     spark = session_of(tables)
     used = [name for name in tables if has_label(name) and users(name)]
     sizes = dict(zip(used, in_parallel(spark, lambda name: tables[name].count(), used)))
-    candidates = [(it, tables[it].columns[:1]) for it in used if 1 <= sizes[it] <= max_values]
+    small = [name for name in used if 1 <= sizes[name] <= max_values]
+    candidates = [(name, tables[name].columns[:1]) for name in small]
     keyed = check_primary_keys(tables, candidates).where("is_key").collect() if candidates else []
     return literal_rows(
         spark,
-        [
-            (it.table_name, it.key_columns, "table", it.row_count, ",".join(users(it.table_name)))
-            for it in keyed
-        ],
+        [(name, key, "table", rows, ",".join(users(name))) for name, key, rows, *_ in keyed],
         table_name="string",
         column_name="string",
         kind="string",

@@ -68,8 +68,8 @@ def _search_keys(table: DataFrame) -> set[Positions]:
 def _including_one_of(candidates: Collection[Positions], needed: Positions) -> set[Positions]:
     """The minimal sets that contain a candidate and at least one needed column."""
     kept = {candidate for candidate in candidates if candidate & needed}
-    grown = {it | {position} for it in candidates if not it & needed for position in needed}
-    return kept | {it for it in grown if not any(smaller <= it for smaller in kept)}
+    grown = {failed | {position} for failed in set(candidates) - kept for position in needed}
+    return kept | {larger for larger in grown if not any(smaller <= larger for smaller in kept)}
 
 
 def _test_candidates(
@@ -77,7 +77,7 @@ def _test_candidates(
 ) -> tuple[set[Positions], list[Positions]]:
     """The candidates that are not keys, and the sets of columns in which clashing rows agree."""
     names = [f"c{position}" for position in range(len(table.columns))]
-    choices = [[position in it for position in range(len(names))] for it in candidates]
+    choices = [[no in candidate for no in range(len(names))] for candidate in candidates]
     # A candidate's own columns are grouped by their real values. Whether a group varies in the
     # others is read from 64-bit hashes, which keeps the aggregate's state of fixed width.
     own = [f"if(candidate[{no}], {name}, NULL) AS {name}" for no, name in enumerate(names)]
@@ -113,7 +113,8 @@ def suggest_foreign_keys(
     and they also use most of the parent. The counts behind each verdict are returned with it.
     """
     columns = ColumnSet.of(tables).where(lambda column: column.is_a(T.LongType))
-    parent_nos = [it.number for it in columns if it.position == 1 and it.table in parents]
+    parent_keys = columns.where(lambda column: column.position == 1 and column.table in parents)
+    parent_nos = [column.number for column in parent_keys]
     # A value has at most one holder per column, so these lists are as short as the schema.
     holders = (
         columns.value_counts()
@@ -155,7 +156,7 @@ def suggest_hierarchies(
 
     `strength` is the share of rows that agree with their child value's most frequent parent.
     """
-    pairs = [(name, *pair) for name, it in attributes.items() for pair in permutations(it, 2)]
+    pairs = [(name, *pair) for name in attributes for pair in permutations(attributes[name], 2)]
 
     def cells(name: str) -> DataFrame:
         own = [

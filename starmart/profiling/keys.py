@@ -67,7 +67,7 @@ def describe_structure(tables: Tables) -> DataFrame:
         column_position="int",
         data_type="string",
     )
-    checked = check_primary_keys(tables, [(name, it.columns[:1]) for name, it in tables.items()])
+    checked = check_primary_keys(tables, [(name, tables[name].columns[:1]) for name in tables])
     verdicts = checked.agg(
         F.collect_list(F.struct("table_name", "key_columns", "row_count", "is_key"))
     ).scalar()
@@ -79,7 +79,7 @@ def describe_structure(tables: Tables) -> DataFrame:
         return verdict["is_key"] & (verdict["key_columns"] == F.col("column_name"))
 
     own = F.filter("_verdicts", is_own)[0]
-    parents = F.filter("_verdicts", lambda it: is_key_named_alike(it) & ~is_own(it))
+    parents = F.filter("_verdicts", lambda verdict: is_key_named_alike(verdict) & ~is_own(verdict))
     return columns.withColumn("_verdicts", verdicts).select(
         *columns.columns,
         own["row_count"].alias("row_count"),

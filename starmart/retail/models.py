@@ -51,7 +51,10 @@ RELATIONSHIPS = (
     Relationship("orders.store_id", "stores.store_id"),
     Relationship("orders.staff_id", "staff.staff_id"),
     Relationship("orders.order_date", "calendar.calendar_date"),
-    *(Relationship(f"orders.{day}", f"{it}.calendar_date") for it, day in ROLE_CALENDARS.items()),
+    *(
+        Relationship(f"orders.{date}", f"{calendar}.calendar_date")
+        for calendar, date in ROLE_CALENDARS.items()
+    ),
     BY_REQUIRED_DATE,
     BY_SHIPPED_DATE,
     BY_STAFF_HOME_STORE,
@@ -152,11 +155,11 @@ def warehouse_model(warehouse: Database, sales_rows: str = "true") -> Model:
     """
     imports = {"sales": Import("fact_sales", ("*", *DERIVED_AMOUNTS), sales_rows)}
     links = {}
-    for name, it in MODEL_DIMENSIONS.items():
-        if it.name in warehouse:
-            shown = [column for column in warehouse[it.name].columns if column not in NOT_IMPORTED]
-            imports[name] = Import(it.name, shown, rows=f"{it.key} <> {UNKNOWN_KEY}")
-            links[f"sales.{it.key}"] = f"{name}.{it.key}"
+    for name, dimension in MODEL_DIMENSIONS.items():
+        if dimension.name in warehouse:
+            shown = warehouse[dimension.name].drop(*NOT_IMPORTED).columns
+            imports[name] = Import(dimension.name, shown, rows=f"{dimension.key} <> {UNKNOWN_KEY}")
+            links[f"sales.{dimension.key}"] = f"{name}.{dimension.key}"
     if DATES.name in warehouse:
         for name, date in ROLE_CALENDARS.items():
             imports[name] = Import(DATES.name)

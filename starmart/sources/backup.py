@@ -67,8 +67,7 @@ class Backup(Database):
         return iter(self._entries)
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = T.StructType.fromJson(self._entries[name]["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(self._schema(name)).parquet(f"{self.folder}/{name}")
 
     def partition_columns(self, name: str) -> tuple[str, ...]:
         return tuple(self._entries[name]["partition_by"])
@@ -81,8 +80,8 @@ class Backup(Database):
         return literal_rows(
             self.spark,
             [
-                (self.name, name, len(it["schema"]["fields"]), it["row_count"], it["checksum"])
-                for name, it in self._entries.items()
+                (self.name, name, len(self._schema(name)), entry["row_count"], entry["checksum"])
+                for name, entry in self._entries.items()
             ],
             backup_name="string",
             table_name="string",
@@ -128,6 +127,9 @@ class Backup(Database):
         restored.write_state("restoring", None)
         return restored
 
+    def _schema(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(self._entries[name]["schema"])
+
     def _inspect(self, name: str) -> tuple[str, int, int | None, str]:
         expected = Fingerprint(self._entries[name]["row_count"], self._entries[name]["checksum"])
         if not self._storage.exists(f"{self.folder}/{name}"):
