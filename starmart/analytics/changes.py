@@ -19,6 +19,9 @@ SIGMA_PER_MEDIAN_DEVIATION = 1.4826
 SIGMA_PER_MEAN_DEVIATION = 1.2533
 # What is left of a segment's merit for each further attribute needed to describe it.
 DETAIL_DISCOUNT = 0.9
+# A change in which no segment has this much merit is put down to all segments alike.
+MIN_MERIT = 0.15
+ALL_SEGMENTS = "across the board"
 
 
 def unusual_days(daily: DataFrame, day: str, value: str, threshold: float = 3.0) -> DataFrame:
@@ -71,7 +74,7 @@ def explain_days(
 
     A segment has merit to the extent that its share of the day's change exceeds its share of
     normal business. The best segment of each attribute combination competes, and one that merely
-    narrows or widens a better one is left out.
+    narrows, widens or renames a better one is left out.
     """
     days = materialize(days)
     compared = days.select(
@@ -96,16 +99,15 @@ def explain_days(
         .withColumn("expected", ratio("usual", F.size("baseline")))
         .drop("usual", "baseline")
     )
-    wholes = segments.where(F.size("terms") == 0).select(
+    is_whole = F.size("terms") == 0
+    wholes = segments.where(is_whole).select(
         day, F.col("actual").alias("day_actual"), F.col("expected").alias("day_expected")
     )
     explained = ratio(F.expr("actual - expected"), F.expr("day_actual - day_expected"))
     excess = explained - or_zero(ratio("expected", "day_expected"))
-    candidates = (
-        segments.where(F.size("terms") > 0)
-        .join(wholes, day)
-        .withColumn("explained_share", explained)
-        .withColumn("merit", excess * F.pow(DETAIL_DISCOUNT, F.size("terms")))
+    merit = F.when(is_whole, MIN_MERIT).otherwise(excess * F.pow(DETAIL_DISCOUNT, F.size("terms")))
+    candidates = segments.join(wholes, day).withColumns(
+        {"explained_share": explained, "merit": merit}
     )
     return _best_distinct(candidates, day, reasons).select(
         day,
@@ -113,7 +115,7 @@ def explain_days(
         "day_expected",
         "score",
         "reason_no",
-        F.array_join("terms", ", ").alias("segment"),
+        F.when(is_whole, ALL_SEGMENTS).otherwise(F.array_join("terms", ", ")).alias("segment"),
         F.col("actual").alias("segment_actual"),
         F.col("expected").alias("segment_expected"),
         "explained_share",
@@ -143,16 +145,20 @@ def _best_distinct(candidates: DataFrame, day: str, reasons: int) -> DataFrame:
     best_first = (F.desc("merit"), "terms")
     in_combination = Window.partitionBy(day, "combination").orderBy(*best_first)
     in_day = Window.partitionBy(day).orderBy(*best_first)
-    better = F.collect_list("terms").over(in_day.rowsBetween(Window.unboundedPreceding, -1))
+    ahead = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    better = F.collect_list(F.struct("terms", "actual", "expected")).over(ahead)
 
-    def is_nested(other: Column) -> Column:
-        return F.size(F.array_intersect(other, "terms")) == F.least(F.size(other), F.size("terms"))
+    def says_the_same(other: Column) -> Column:
+        shared = F.size(F.array_intersect(other["terms"], "terms"))
+        is_nested = shared == F.least(F.size(other["terms"]), F.size("terms"))
+        same_sums = (other["actual"] == F.col("actual")) & (other["expected"] == F.col("expected"))
+        return is_nested | same_sums
 
     return (
         candidates.withColumn("_place", F.row_number().over(in_combination))
         .where(F.col("_place") == 1)
         .withColumn("_better", better)
-        .where(~F.exists("_better", is_nested))
+        .where(~F.exists("_better", says_the_same))
         .withColumn("reason_no", F.row_number().over(in_day))
         .where(F.col("reason_no") <= reasons)
     )

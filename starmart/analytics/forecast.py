@@ -26,6 +26,9 @@ PRIOR_EVENTS = 20
 # A single date, such as a holiday or a yearly promotion, gets an index of its own only if it
 # departs from its season by this many standard deviations.
 SPECIAL_DAY_SIGMAS = 4
+# No day counts for more than this many of its year's busy days, so that a bulk order or a
+# misdated import does not pass for growth.
+FREAK_DAY_FACTOR = 5
 
 
 def forecast_counts(events: DataFrame, series: str, day: str, first: date, last: date) -> DataFrame:
@@ -63,10 +66,12 @@ def _history(events: DataFrame, series: str, day: str, start: Column) -> DataFra
     """
     sparse = events.groupBy(series, DAY.number(day).alias(PERIOD)).agg(F.count("*").alias("actual"))
     year = Window.partitionBy(series, "age")
+    ceiling = FREAK_DAY_FACTOR * (F.ceil(F.percentile("actual", 0.9).over(year)) + 1)
     return materialize(
         fill_gaps(sparse, [series], F.col(PERIOD), start - 1)
         .fillna({"actual": 0})
         .withColumn("age", F.floor((start - 1 - F.col(PERIOD)) / YEAR_DAYS))
+        .withColumn("actual", F.least("actual", ceiling))
         .withColumn("level", F.avg("actual").over(year).cast("decimal(28,9)"))
         .withColumn("days_known", F.count("*").over(Window.partitionBy(series)))
         .where((F.col("age") == 0) | ((F.col("age") + 1) * YEAR_DAYS <= F.col("days_known")))

@@ -55,8 +55,9 @@ def abc_classes(
 def quantile_scores(members: DataFrame, metrics: Mapping[str, Column], bands: int) -> DataFrame:
     """Add a score from 1 to `bands` for each metric, by the share of members with a lower value.
 
-    Equal values get equal scores. Only the value at which each band starts goes back to the
-    members, so they are neither sorted nor joined. They are read twice; pass stored rows.
+    Values that are equal to four decimals get equal scores. Only the value at which each band
+    starts goes back to the members, so they are neither sorted nor joined. They are read more than
+    once and should be materialized.
     """
     values = [metric.cast(AMOUNT) for metric in metrics.values()]
     histogram = (

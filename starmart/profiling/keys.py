@@ -120,11 +120,18 @@ def orphan_values(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
 
 
 def measure_cardinality(tables: Tables, pairs: Sequence[ForeignKey]) -> DataFrame:
-    """Per pair, the child being the left side: its cardinality and the rows a join would give."""
+    """Per pair, the child being the left side: its cardinality and the rows a join would give.
+
+    `joined_rows` is null where even a bigint could not count them.
+    """
     is_filled = F.col("value").isNotNull()
     left, right = F.when(is_filled, F.col("in_child")), F.when(is_filled, F.col("in_parent"))
     counted = _per_foreign_key(
-        tables, pairs, left_max=F.max(left), right_max=F.max(right), joined_rows=F.sum(left * right)
+        tables,
+        pairs,
+        left_max=F.max(left),
+        right_max=F.max(right),
+        joined_rows=F.sum(left.cast("decimal(18,0)") * right),
     )
     many_left, many_right = F.col("left_max") > 1, F.col("right_max") > 1
     cardinality = (
@@ -139,7 +146,7 @@ def measure_cardinality(tables: Tables, pairs: Sequence[ForeignKey]) -> DataFram
         "left_max",
         "right_max",
         cardinality.alias("cardinality"),
-        "joined_rows",
+        F.col("joined_rows").try_cast("bigint"),
     )
 
 

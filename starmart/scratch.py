@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,11 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(spark))
+        current = context.getCheckpointDir()
+        if current is None or (named and urlparse(named).path.rstrip("/") + "/" not in current):
+            context.setCheckpointDir(named or _local_folder(spark))
         return context.getCheckpointDir()
 
 

@@ -47,7 +47,7 @@ class OrderMilestones(FeedConsumer):
 class OverdueOrders(FeedConsumer):
     """Alerts for orders that were neither shipped nor rejected in time.
 
-    The clock is the latest event time seen. A batch reviews the orders it mentions, which lets a
+    The clock is the latest event time seen. A batch rechecks the orders it mentions, which lets a
     late message withdraw an alert, and those whose deadline the clock has just passed.
     """
 
@@ -64,15 +64,15 @@ class OverdueOrders(FeedConsumer):
         latest = F.greatest(F.max("event_at"), local_timestamp(before))
         (now,) = messages.agg(latest.cast("string")).first()
 
-        reviewed = self._update_deadlines(messages)
+        rechecked = self._update_deadlines(messages)
         if before is not None:
             days = (F.to_date(local_timestamp(clock)) for clock in (before, now))
             just_due = self.warehouse[self.deadlines].where(F.col("due_date").between(*days))
-            reviewed = reviewed.unionByName(just_due).distinct()
+            rechecked = rechecked.unionByName(just_due).distinct()
         due_at = F.col("due_at")
         in_time = (F.col("closed_at") <= due_at).eqNullSafe(True)
-        alerts = reviewed.where((due_at < local_timestamp(now)) & ~in_time).drop("due_date")
-        self.warehouse.upsert(self.table, alerts, ORDER, KEY_BLOCK, delete=reviewed)
+        alerts = rechecked.where((due_at < local_timestamp(now)) & ~in_time).drop("due_date")
+        self.warehouse.upsert(self.table, alerts, ORDER, KEY_BLOCK, delete=rechecked)
         self.warehouse.write_state(clock_state, now)
 
     def _update_deadlines(self, messages: DataFrame) -> DataFrame:

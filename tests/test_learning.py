@@ -50,6 +50,14 @@ def test_the_forecast_ignores_the_future_and_the_layout(spark, large, awkward):
     assert forecast(spark, F.lit(True)) == forecast(large, F.col("order_date") < first)
 
 
+def test_one_freak_day_does_not_inflate_the_forecast(spark):
+    steady = spark.range(7300).selectExpr("date_add(DATE '2022-01-01', int(id div 10)) AS day")
+    freak = spark.range(4000).selectExpr("DATE '2023-06-01' AS day")
+    events = steady.union(freak).withColumn("store", F.lit(1))
+    forecast = forecast_counts(events, "store", "day", date(2024, 1, 1), date(2024, 1, 28))
+    assert forecast.agg(F.avg("forecast")).first()[0] == pytest.approx(10, rel=0.05)
+
+
 def test_late_shipment_scores_rank_well_and_are_calibrated(spark, large, sample):
     scored = learning.predict_late_shipment(spark, sample)
     assert bag(scored) == bag(learning.predict_late_shipment(large, sample))
@@ -90,18 +98,22 @@ def test_equal_members_share_a_segment_even_if_kinds_are_few(spark):
 
 def test_a_planted_rise_and_fall_are_found_and_explained(spark):
     dice = random.Random(1)
-    rise, fall = date(2024, 2, 14), date(2024, 4, 2)
+    rise, fall, holiday = date(2024, 2, 14), date(2024, 4, 2), date(2024, 5, 3)
     cells = []
     for day in (date(2024, 1, 1) + timedelta(offset) for offset in range(150)):
         for store in "ABC":
             for brand in "xyz":
                 usual = dice.randrange(95, 105) * (2 if day.weekday() == 5 else 1)
-                is_open = (day, store) != (fall, "C")
+                is_open = day != holiday and (day, store) != (fall, "C")
                 factor = 9 if (day, store, brand) == (rise, "B", "y") else int(is_open)
                 cells.append((day, store, brand, Decimal(usual * factor)))
     rows = table(spark, "day date, store string, brand string, net decimal(10,2)", cells)
     days = unusual_days(rows.groupBy("day").agg(F.sum("net").alias("net")), "day", "net", 6)
-    explained = explain_days(rows, days, "day", "net", ["store", "brand"]).where("reason_no = 1")
+    explained = explain_days(rows, days, "day", "net", ["store", "brand"])
     assert bag(explained.select("day", "segment", F.round("explained_share", 1))) == bag(
-        [(rise, "store = B, brand = y", 1.0), (fall, "store = C", 1.0)]
+        [
+            (rise, "store = B, brand = y", 1.0),
+            (fall, "store = C", 1.0),
+            (holiday, "across the board", 1.0),
+        ]
     )
