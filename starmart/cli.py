@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import BackupError, StarmartError
@@ -36,8 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.output and "source" in args:
             Storage(spark).require_apart(args.output, args.source)
         result = args.carry_out(spark, args)
-    except StarmartError as refusal:
-        parser.exit(1, f"starmart: {refusal}\n")
+    except (StarmartError, AnalysisException) as refusal:
+        parser.exit(1, f"starmart: {str(refusal).splitlines()[0]}\n")
     if args.output:
         result.write.parquet(args.output)
     else:

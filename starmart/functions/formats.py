@@ -1,4 +1,4 @@
-"""Display formats for report columns. They give the same text in every locale."""
+"""Display formats for report columns. They give the same text in every locale and time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from starmart.functions.text import UNKNOWN_LABEL
 
 def as_day(day: Column) -> Column:
     """A date like 31.12.2024."""
-    return F.date_format(day, "dd.MM.yyyy")
+    return F.format_string("%02d.%02d.%04d", F.dayofmonth(day), F.month(day), F.year(day))
 
 
 def as_money(value: Column) -> Column:

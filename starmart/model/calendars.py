@@ -21,6 +21,8 @@ def calendar_covering(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
     year = F.col("year")
     day_numbers = F.sequence(DAY.number(YEAR.first_day(year)), DAY.number(YEAR.last_day(year)))
     day = DAY.first_day(F.col("day"))
+    # Formatting goes through the session's time zone, which mid-month cannot change the month.
+    month_name = F.date_format(F.date_add(F.trunc(day, "month"), 14), "MMMM")
     iso_weekday = F.weekday(day) + 1
     return (
         span.select(F.explode(F.sequence("first", "last")).alias("year"))
@@ -31,7 +33,7 @@ def calendar_covering(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
             F.year(day).alias("calendar_year"),
             F.quarter(day).alias("quarter_no"),
             F.month(day).alias("month_no"),
-            F.date_format(day, "MMMM").alias("month_name"),
+            month_name.alias("month_name"),
             F.trunc(day, "month").alias("month_start"),
             F.dayofmonth(day).alias("day_no"),
             F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),

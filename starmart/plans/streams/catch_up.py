@@ -7,6 +7,7 @@ from starmart.functions.numbers import amount, or_zero
 from starmart.loading.layout import KEY_BLOCK
 from starmart.operators.frames import union_all
 from starmart.plans.common import open_warehouse
+from starmart.retail.source import STREAMED_TABLES
 from starmart.sources.files import FileSource
 from starmart.streaming.ingest import FeedIngest
 from starmart.streaming.order_tracking import OrderMilestones, OverdueOrders
@@ -21,7 +22,7 @@ def stream_ingest_feed(
 
     Returns each message once, with its payload's fields or the reason it was rejected.
     """
-    source = FileSource(spark, source_dir)
+    source = FileSource(spark, source_dir, schemas=STREAMED_TABLES)
     ingest = FeedIngest(open_warehouse(source, warehouse_dir))
     staged = ingest.catch_up(source.stream("order_feed"))
     return union_all([staged, ingest.warehouse[ingest.quarantine]]).select(
@@ -34,7 +35,7 @@ def stream_order_milestones(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep each order's step times and status up to date, however its messages are ordered."""
-    source = FileSource(spark, source_dir)
+    source = FileSource(spark, source_dir, schemas=STREAMED_TABLES)
     milestones = OrderMilestones(open_warehouse(source, warehouse_dir))
     return milestones.catch_up(source.stream("order_feed")).drop(KEY_BLOCK)
 
@@ -43,7 +44,7 @@ def stream_store_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep a live report of orders and takings per store and hour, correcting past hours too."""
-    source = FileSource(spark, source_dir)
+    source = FileSource(spark, source_dir, schemas=STREAMED_TABLES)
     sales = StoreSales(open_warehouse(source, warehouse_dir), source["stores"])
     report = sales.catch_up(source.stream("order_feed"))
     return report.select("hour_start", "store_id", "store_name", "order_count", "amount")
@@ -53,7 +54,7 @@ def stream_overdue_orders(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, allowed_hours: int = 72
 ) -> DataFrame:
     """Raise an alert for each order still open `allowed_hours` after it was placed."""
-    source = FileSource(spark, source_dir)
+    source = FileSource(spark, source_dir, schemas=STREAMED_TABLES)
     watcher = OverdueOrders(open_warehouse(source, warehouse_dir), allowed_hours)
     alerts = watcher.catch_up(source.stream("order_feed"))
     return alerts.select("order_id", "placed_at", "due_at", "closed_at")
@@ -66,7 +67,7 @@ def stream_sales_fact(
 
     Returns the stored fact's lines, units and net sales per order month and category.
     """
-    source = FileSource(spark, source_dir)
+    source = FileSource(spark, source_dir, schemas=STREAMED_TABLES)
     warehouse = open_warehouse(source, warehouse_dir)
     sales = SalesFactStream(warehouse, source, source.stream("order_items"))
     sales.start().awaitTermination()

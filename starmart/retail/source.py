@@ -36,6 +36,18 @@ FOREIGN_KEYS = (
     ForeignKey("order_items", "product_id", "products", "product_id"),
 )
 
+# A stream may start before its first file has arrived, so these tables' columns are declared.
+STREAMED_TABLES = {
+    "order_feed": """
+        message_id bigint, order_id bigint, store_id bigint, order_status int, amount decimal(12,2),
+        event_at timestamp_ntz, received_at timestamp_ntz, payload string
+    """,
+    "order_items": """
+        order_id bigint, line_no int, product_id bigint, quantity int, list_price decimal(10,2),
+        discount decimal(4,2), line_note string
+    """,
+}
+
 ORDER_DATES = ("order_date", "required_date", "shipped_date")
 
 # Order lines have no key: a repeated row is a second sale. Their amounts come from their own

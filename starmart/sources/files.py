@@ -56,12 +56,15 @@ class FileSource(Database):
         spark: SparkSession,
         location: str,
         file_format: str = "parquet",
-        schemas: Mapping[str, StructType] | None = None,
+        schemas: Mapping[str, StructType | str] | None = None,
         options: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, location)
         self._format = file_format
-        self._schemas = dict(schemas or {})
+        self._schemas = {
+            name: StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            for name, schema in (schemas or {}).items()
+        }
         self._options = {**READ_OPTIONS[file_format], **(options or {})}
         self._opened: dict[str, DataFrame] = {}
 

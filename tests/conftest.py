@@ -18,9 +18,9 @@ def spark(compiled):
 
 
 @pytest.fixture(scope="session")
-def large(spark):
+def large(compiled):
     """A session in which small tables take the paths of large ones."""
-    return session_with(spark, INTERPRETED | AS_IF_LARGE)
+    return session_with(compiled, INTERPRETED | AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

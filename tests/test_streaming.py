@@ -72,6 +72,7 @@ def stop_within_a_batch(spark, whole, folder, arm, job, order, method, call_no):
 def deliver_a_batch_again(spark, whole, folder, job, name):
     arrivals, warehouse = Arrivals(whole, folder / "source", name), folder / "stored"
     run = partial(job, spark, arrivals.location, str(warehouse))
+    assert run().isEmpty()
     arrivals.deliver(0)
     run()
     # As after a stop between writing a batch and noting that it is done.
