@@ -14,6 +14,8 @@ from starmart.scratch import materialize
 
 HASHED_FEATURES = 2**15
 COMBINATIONS_PER_TASK = 250_000
+# Iteration ends once the loss improves by less than this fraction.
+TOLERANCE = 1e-4
 # Far coarser than the noise that the order of floating-point sums leaves in the coefficients.
 SCORE_DECIMALS = 6
 
@@ -44,8 +46,9 @@ def score_risk(
     )
     tasks = math.ceil(distinct / COMBINATIONS_PER_TASK)
     in_fixed_order = combinations.repartition(tasks, *traits).sortWithinPartitions(*traits, "label")
-    model = LogisticRegression(weightCol="count", regParam=1 / rows, standardization=False).fit(
-        hasher.transform(in_fixed_order)
+    regression = LogisticRegression(
+        weightCol="count", regParam=1 / rows, standardization=False, tol=TOLERANCE
     )
+    model = regression.fit(hasher.transform(in_fixed_order))
     probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
     return model.transform(hasher.transform(cases)).select(*cases.columns, probability.alias(score))
