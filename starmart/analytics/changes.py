@@ -106,7 +106,9 @@ def explain_days(
     explained = ratio(F.expr("actual - expected"), F.expr("day_actual - day_expected"))
     excess = explained - or_zero(ratio("expected", "day_expected"))
     merit = F.when(is_whole, MIN_MERIT).otherwise(excess * F.pow(DETAIL_DISCOUNT, F.size("terms")))
-    candidates = segments.join(wholes, day).withColumns(
+    # With at most one row per calendar day this side is bounded. Shuffling by day instead would
+    # bring all of a busy day's segments to one task before the best ones are picked.
+    candidates = segments.join(F.broadcast(wholes), day).withColumns(
         {"explained_share": explained, "merit": merit}
     )
     return _best_distinct(candidates, day, reasons).select(

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def named(expressions: Mapping[str, Column]) -> list[Column]:
@@ -40,6 +41,12 @@ def with_overall(rows: DataFrame, over: DataFrame, **aggregates: Column) -> Data
     return rows.withColumn("_overall", overall).select("*", "_overall.*").drop("_overall")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame, built without starting Python workers."""
+    blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*blanks)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], **types: str) -> DataFrame:
     """A few rows of metadata as a DataFrame, built without starting Python workers."""
     records = json.dumps([dict(zip(types, row, strict=True)) for row in rows])

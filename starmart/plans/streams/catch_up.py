@@ -11,7 +11,7 @@ from starmart.retail.source import STREAMED_TABLES
 from starmart.sources.files import FileSource
 from starmart.streaming.ingest import FeedIngest
 from starmart.streaming.order_tracking import OrderMilestones, OverdueOrders
-from starmart.streaming.sales_fact import SalesFactStream
+from starmart.streaming.sales_fact import LiveSalesFact
 from starmart.streaming.store_sales import StoreSales
 
 
@@ -68,11 +68,9 @@ def stream_sales_fact(
     Returns the stored fact's lines, units and net sales per order month and category.
     """
     source = FileSource(spark, source_dir, schemas=STREAMED_TABLES)
-    warehouse = open_warehouse(source, warehouse_dir)
-    sales = SalesFactStream(warehouse, source, source.stream("order_items"))
-    sales.start().awaitTermination()
-    by_month_and_category = sales.read().groupBy("order_month", "category_id")
-    return by_month_and_category.agg(
+    fact = LiveSalesFact(open_warehouse(source, warehouse_dir), source)
+    sales = fact.catch_up(source.stream("order_items"))
+    return sales.groupBy("order_month", "category_id").agg(
         F.count("*").alias("line_count"),
         or_zero(F.sum("quantity")).alias("units"),
         amount(F.sum("net")).alias("net"),

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from starmart.errors import LoadError, LocationError, SchemaError
 from starmart.functions.quoting import identifier, string_literal
-from starmart.operators.frames import join_null_safe, union_all
+from starmart.operators.frames import join_null_safe, no_rows, union_all
 from starmart.scratch import materialize
 from starmart.sources.database import Database
 from starmart.sources.storage import Storage
@@ -97,7 +97,7 @@ class Warehouse(Database):
         if self._definitions.get(table, definition) != definition:
             # The old files must go before the new definition comes, yet `rows` may need them.
             rows = materialize(rows)
-            self._insert_overwrite(table, self._no_rows(table), "STATIC")
+            self._insert_overwrite(table, no_rows(self.spark, self._schema(table)), "STATIC")
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self._define(table, definition)
         self._insert_overwrite(table, self._arranged(table, rows), "STATIC")
@@ -268,14 +268,9 @@ class Warehouse(Database):
                 # Spark cannot name the null partition of a numeric column, except by its folder.
                 folder = f"{self.location}/{table}/{column}={NULL_PARTITION}"
                 target = f"DIRECTORY {string_literal(folder)} USING parquet"
-            nothing = self._no_rows(table).drop(column)
+            nothing = no_rows(self.spark, self._schema(table)).drop(column)
             self.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=nothing)
 
-    def _no_rows(self, table: str) -> DataFrame:
-        fields = self._schema(table)
-        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-        return self.spark.range(0).select(*blanks)
-
     def _staged(self, table: str, folder: str) -> DataFrame:
         return self.spark.read.schema(self._schema(table)).parquet(folder)
 

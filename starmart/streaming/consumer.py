@@ -1,32 +1,21 @@
-"""The frame shared by all consumers of the till feed."""
+"""The frame shared by all continuous loads."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from starmart.operators.frames import no_rows
 from starmart.sources.warehouse import Warehouse
 
 
-def scheduled(
-    stream: DataFrame, warehouse: Warehouse, name: str, every: str | None
-) -> DataStreamWriter:
-    """A writer that keeps its progress in the warehouse, so that a restart carries on from there.
+class StreamConsumer(ABC):
+    """Keeps warehouse tables, the main one being `table`, up to date from a stream.
 
-    It runs a batch `every` so often, such as "1 minute", or else takes what is there and stops.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{warehouse.location}/_streams/{name}"
-    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
-
-
-class FeedConsumer(ABC):
-    """Keeps warehouse tables up to date from a stream of till messages.
-
-    Messages come days late and none may be dropped, so no watermark could ever free a state store.
+    Rows come days late and none may be dropped, so no watermark could ever free a state store.
     What must be remembered is kept in partitioned warehouse tables instead, of which a batch reads
-    only the parts it concerns.
+    only the parts it concerns. The stream's progress is kept in the warehouse too.
     """
 
     table: str
@@ -35,23 +24,26 @@ class FeedConsumer(ABC):
         self.warehouse = warehouse
 
     @abstractmethod
-    def absorb(self, messages: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Apply one batch. Applying it again, after a stop at any point, must give the same."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start consuming; see `scheduled` for `every`."""
-        writer = scheduled(feed, self.warehouse, self.table, every)
-        return writer.foreachBatch(lambda messages, _: self.absorb(messages)).start()
-
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch `every` so often, such as "1 minute", or else take what is there and stop."""
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            stream.writeStream.foreachBatch(self.absorb)
+            .option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.table}")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Consume all that has arrived, stop, and return the main table, empty if nothing has."""
-        self.start(feed).awaitTermination()
+        self.start(stream).awaitTermination()
         if self.table not in self.warehouse:
-            self.absorb(self.warehouse.spark.createDataFrame([], feed.schema))
+            self.absorb(no_rows(self.warehouse.spark, stream.schema), batch_no=0)
         return self.warehouse[self.table]
 
     def _with_remembered(self, table: str, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
         """Materialized rows of a batch, together with the rows that `table` has for their keys."""
-        if table not in self.warehouse:
-            return arrived
         return arrived.unionByName(self.warehouse.matching(table, arrived, key))

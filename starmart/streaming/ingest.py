@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import json_integer, json_string, parse_json_object
 from starmart.retail.source import Status, has_status
 from starmart.scratch import materialize
-from starmart.streaming.consumer import FeedConsumer
+from starmart.streaming.consumer import StreamConsumer
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumns(fields).drop("_document")
 
 
-class FeedIngest(FeedConsumer):
+class FeedIngest(StreamConsumer):
     """Stores each message once: parsed in staging, or with its raw payload in quarantine.
 
     Copies of a message have the same event time, so only that month is searched for them.
@@ -36,8 +36,8 @@ class FeedIngest(FeedConsumer):
     table = "staged_messages"
     quarantine = "quarantined_messages"
 
-    def absorb(self, messages: DataFrame) -> None:
-        parsed = parse_messages(messages.distinct())
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        parsed = parse_messages(batch.distinct())
         parsed = materialize(parsed.withColumn("event_month", F.trunc("event_at", "month")))
         is_sound = F.col("reject_reason").isNull()
         outputs = {

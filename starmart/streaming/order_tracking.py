@@ -8,7 +8,7 @@ from starmart.loading.layout import KEY_BLOCK, with_key_block
 from starmart.retail.source import Status, has_status
 from starmart.scratch import materialize
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.consumer import FeedConsumer
+from starmart.streaming.consumer import StreamConsumer
 
 ORDER = ["order_id"]
 MILESTONES = {
@@ -19,7 +19,7 @@ MILESTONES = {
 }
 
 
-class OrderMilestones(FeedConsumer):
+class OrderMilestones(StreamConsumer):
     """An accumulating fact: when each order first reached each step, and where it stands now.
 
     Messages are journalled once each, and the orders in a batch are recomputed from the journal.
@@ -28,8 +28,8 @@ class OrderMilestones(FeedConsumer):
     table = "fact_order_milestones"
     journal = "order_messages"
 
-    def absorb(self, messages: DataFrame) -> None:
-        steps = _steps(messages, *Status).select("message_id", *ORDER, "order_status", "event_at")
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        steps = _steps(batch, *Status).select("message_id", *ORDER, "order_status", "event_at")
         steps = materialize(with_key_block(steps.distinct(), "order_id"))
         has_history = self.journal in self.warehouse
         self.warehouse.insert_missing(self.journal, steps, ["message_id"], KEY_BLOCK)
@@ -44,7 +44,7 @@ class OrderMilestones(FeedConsumer):
         self.warehouse.upsert(self.table, milestones, ORDER, KEY_BLOCK)
 
 
-class OverdueOrders(FeedConsumer):
+class OverdueOrders(StreamConsumer):
     """Alerts for orders that were neither shipped nor rejected in time.
 
     The clock is the latest event time seen. A batch rechecks the orders it mentions, which lets a
@@ -58,13 +58,13 @@ class OverdueOrders(FeedConsumer):
         super().__init__(warehouse)
         self._allowed_hours = allowed_hours
 
-    def absorb(self, messages: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
         clock_state = f"{self.table}.clock"
         before = self.warehouse.read_state(clock_state)
         latest = F.greatest(F.max("event_at"), local_timestamp(before))
-        (now,) = messages.agg(latest.cast("string")).first()
+        (now,) = batch.agg(latest.cast("string")).first()
 
-        rechecked = self._update_deadlines(messages)
+        rechecked = self._update_deadlines(batch)
         if before is not None:
             days = (F.to_date(local_timestamp(clock)) for clock in (before, now))
             just_due = self.warehouse[self.deadlines].where(F.col("due_date").between(*days))

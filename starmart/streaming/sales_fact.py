@@ -1,39 +1,42 @@
 """Loading order lines into the sales fact as their files arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
+from starmart.errors import LoadError
 from starmart.retail.source import line_net, order_month
 from starmart.sources.database import Database
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.consumer import scheduled
+from starmart.streaming.consumer import StreamConsumer
 
 
-class SalesFactStream:
+class LiveSalesFact(StreamConsumer):
     """Appends each arriving line once, with its order's date and its product's category.
 
-    Lines have no key by which a replay could be recognised, so this uses Spark's file sink, whose
-    own log makes each batch visible exactly once. The lookups hold no state.
+    Lines have no key by which a replay could be recognised. Each batch therefore writes partitions
+    of its own within the order months, and a repeated batch overwrites just those.
     """
 
     table = "fact_sales_live"
 
-    def __init__(self, warehouse: Warehouse, source: Database, lines: DataFrame):
-        self._warehouse = warehouse
-        self._folder = f"{warehouse.location}/{self.table}"
-        self._rows = (
-            lines.select("order_id", "line_no", "product_id", "quantity", line_net().alias("net"))
-            .join(source["products"].select("product_id", "category_id"), "product_id", "left")
-            .join(source["shop_orders"].select("order_id", "order_date"), "order_id", "left")
-            .withColumn("order_month", order_month())
+    def __init__(self, warehouse: Warehouse, source: Database):
+        super().__init__(warehouse)
+        self._orders = source["shop_orders"].select("order_id", "order_date")
+        self._products = source["products"].select("product_id", "category_id")
+
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        last_batch = f"{self.table}.batch"
+        if batch_no < (self.warehouse.read_state(last_batch) or 0):
+            raise LoadError(f"{self.table} is ahead of its stream, whose progress must be lost")
+        self.warehouse.write_state(last_batch, batch_no)
+
+        # Arriving lines belong to recent orders, so their id range spares a scan of all the others.
+        low, high = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        rows = (
+            batch.select("order_id", "line_no", "product_id", "quantity", line_net().alias("net"))
+            .join(self._products, "product_id", "left")
+            .join(self._orders.where(F.col("order_id").between(low, high)), "order_id", "left")
+            .withColumns({"order_month": order_month(), "batch_no": F.lit(batch_no)})
         )
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start loading; see `scheduled` for `every`."""
-        clustered = self._rows.hint("rebalance", "order_month")
-        writer = scheduled(clustered, self._warehouse, self.table, every)
-        return writer.format("parquet").partitionBy("order_month").start(self._folder)
-
-    def read(self) -> DataFrame:
-        """The lines of all finished batches."""
-        return self._warehouse.spark.read.schema(self._rows.schema).parquet(self._folder)
+        self.warehouse.create_table(self.table, rows.schema, ["order_month", "batch_no"])
+        self.warehouse.overwrite_partitions(self.table, rows)

@@ -10,13 +10,13 @@ from starmart.operators.frames import join_null_safe
 from starmart.retail.source import Status, has_status
 from starmart.scratch import materialize
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.consumer import FeedConsumer
+from starmart.streaming.consumer import StreamConsumer
 
 ORDER = ["order_id"]
 CELL = ["event_month", "hour_start", "store_id"]
 
 
-class StoreSales(FeedConsumer):
+class StoreSales(StreamConsumer):
     """Counts each order once, in the hour and store of its earliest 'placed' message.
 
     A late message can move an order to an earlier hour, so both the cell it leaves and the one it
@@ -31,8 +31,8 @@ class StoreSales(FeedConsumer):
         super().__init__(warehouse)
         self._stores = stores.select("store_id", "store_name")
 
-    def absorb(self, messages: DataFrame) -> None:
-        winners = counted = materialize(_earliest(_placements(messages)))
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        winners = counted = materialize(_earliest(_placements(batch)))
         cells = None
         if self.placements in self.warehouse:
             contenders = materialize(self._with_remembered(self.placements, winners, ORDER))

@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.errors import LoadError
 from starmart.loading.layout import KEY_BLOCK
 from starmart.plans.catalog import plain_sql
 from starmart.plans.streams import catch_up
 from starmart.sources.files import FileSource
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.order_tracking import OrderMilestones
+from starmart.streaming.sales_fact import LiveSalesFact
 from tests.support import assert_matches_sql, stop_at_call
 
 
@@ -112,6 +114,14 @@ def test_a_finished_batch_can_be_delivered_again(outcomes, case):
     outcomes[case].result()
 
 
+def test_a_sales_stream_that_lost_its_progress_is_refused(spark, awkward, tmp_path):
+    source = FileSource(spark, awkward)
+    fact = LiveSalesFact(Warehouse.create(source, str(tmp_path)), source)
+    fact.absorb(source["order_items"], batch_no=5)
+    with pytest.raises(LoadError):
+        fact.absorb(source["order_items"], batch_no=0)
+
+
 def test_a_running_consumer_picks_up_files_as_they_arrive(spark, awkward, tmp_path):
     arrivals = Arrivals(awkward, tmp_path / "source", "order_feed")
     arrivals.deliver(0)
