@@ -6,7 +6,8 @@ WITH lines AS (
 )
 SELECT 'Full Backup of Retail_Analytics' AS backup_name, *
 FROM (
-    SELECT 'fact_sales' AS table_name, count(*) AS row_count, coalesce(sum(net), 0) AS net FROM lines
+    SELECT 'fact_sales' AS table_name, count(*) AS row_count, coalesce(sum(net), 0) AS net
+    FROM lines
     UNION ALL SELECT 'dim_product', count(*) + 1, NULL FROM products
     UNION ALL SELECT 'dim_store', count(*) + 1, NULL FROM stores
 )

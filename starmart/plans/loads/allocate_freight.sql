@@ -10,7 +10,9 @@ sums AS (
     FROM shop_orders LEFT JOIN lines USING (order_id)
     GROUP BY order_id, product_id, freight
 ),
-weights AS (SELECT *, if(max(units) OVER (PARTITION BY order_id) = 0, 1, units) AS weight FROM sums),
+weights AS (
+    SELECT *, if(max(units) OVER (PARTITION BY order_id) = 0, 1, units) AS weight FROM sums
+),
 parts AS (
     SELECT *, sum(weight) OVER (PARTITION BY order_id) AS whole,
            (cents * weight % whole + whole) % whole AS remainder,

@@ -14,11 +14,13 @@ effective AS (
                  AND state_code IS NOT DISTINCT FROM lag(state_code) OVER history)
 ),
 periods AS (
-    SELECT *, lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST) AS ends
+    SELECT *,
+           lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST) AS ends
     FROM effective
 )
 SELECT customer_id,
-       row_number() OVER (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST)::INT AS version_no,
+       row_number() OVER (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST)::INT
+           AS version_no,
        city, state_code, changed_at AS valid_from, ends AS valid_to, ends IS NULL AS is_current
 FROM periods
 WHERE is_open

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.functions.quoting import string_literal
-from starmart.loading.full import LoadLog, load_star
+from starmart.loading.full import LoadLog, load_star, reload_partitions
 from starmart.model.evaluation import evaluate
 from starmart.model.reports import relationship_coverage
 from starmart.operators.audit import compare_rows, reconcile
@@ -17,6 +17,7 @@ from starmart.profiling.columns import ColumnSet
 from starmart.retail.models import MODEL_DIMENSIONS, warehouse_model
 from starmart.retail.source import Status, line_net, order_month
 from starmart.retail.star import CATEGORY, CUSTOMER, PLAIN_PRODUCT, RETAIL_STAR, STORE, sales_star
+from starmart.scratch import materialize
 
 DATE_COLUMNS = "date_key int, calendar_date date"
 SALES_COLUMNS = """
@@ -71,12 +72,13 @@ def load_warehouse(
 
 
 def audit_sales_fact(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, repair: bool = False
 ) -> DataFrame:
     """Compare the stored sales fact with the source row by row, to see which months need a reload.
 
     A warehouse without a finished load gets one first. A month is `balanced` if neither side has a
-    row that the other lacks; equal totals alone could hide two errors that cancel out.
+    row that the other lacks; equal totals alone could hide two errors that cancel out. With
+    `repair`, the other months are then reloaded; the result still shows what was found.
     """
     source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
@@ -85,7 +87,12 @@ def audit_sales_fact(
     months = source["shop_orders"].select("order_id", order_month().alias("order_month"))
     expected = source["order_items"].join(months, "order_id", "left").withColumn("net", line_net())
     sides = (rows.select(*AUDITED_COLUMNS) for rows in (expected, warehouse["fact_sales"]))
-    return reconcile(compare_rows(*sides), ["order_month"], {"net": F.col("net")})
+    findings = reconcile(compare_rows(*sides), ["order_month"], {"net": F.col("net")})
+    if repair:
+        findings = materialize(findings)
+        faulty_months = [row.order_month for row in findings.where("NOT balanced").collect()]
+        reload_partitions(RETAIL_STAR, source, warehouse, faulty_months)
+    return findings
 
 
 def load_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

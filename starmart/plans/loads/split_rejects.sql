@@ -6,6 +6,8 @@ WITH checked AS (
                      if(quantity > 0, NULL, 'quantity'),
                      if(i.list_price > 0, NULL, 'price'),
                      if(discount < 0 OR discount > 1, 'discount', NULL)) AS broken
-    FROM order_items i LEFT JOIN shop_orders o USING (order_id) LEFT JOIN products p USING (product_id)
+    FROM order_items i
+    LEFT JOIN shop_orders o USING (order_id)
+    LEFT JOIN products p USING (product_id)
 )
 SELECT * EXCLUDE (broken), broken = '' AS accepted, nullif(broken, '') AS broken_rules FROM checked

@@ -1,6 +1,7 @@
 WITH dates AS (SELECT unnest([order_date, required_date, shipped_date]) AS day FROM shop_orders),
 days AS (
-    SELECT unnest(generate_series(make_date(year(min(day)), 1, 1), make_date(year(max(day)), 12, 31),
+    SELECT unnest(generate_series(make_date(year(min(day)), 1, 1),
+                                  make_date(year(max(day)), 12, 31),
                                   INTERVAL 1 DAY))::DATE AS day
     FROM dates
 )

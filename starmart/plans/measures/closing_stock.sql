@@ -1,4 +1,6 @@
-WITH counts AS (SELECT *, counted_at::DATE AS count_date FROM stock_counts WHERE quantity IS NOT NULL),
+WITH counts AS (
+    SELECT *, counted_at::DATE AS count_date FROM stock_counts WHERE quantity IS NOT NULL
+),
 quarters AS (
     SELECT store_id,
            last_day(unnest(generate_series(date_trunc('quarter', min(count_date)),

@@ -4,7 +4,9 @@ WITH lines AS (
            gross * (1 - coalesce(discount, 0)) AS net
     FROM order_items
 ),
-pieces AS (SELECT product_id, lower(trim(unnest(string_split(tags, ';')), ' ')) AS tag FROM products),
+pieces AS (
+    SELECT product_id, lower(trim(unnest(string_split(tags, ';')), ' ')) AS tag FROM products
+),
 tagged AS (SELECT DISTINCT * FROM pieces WHERE tag <> '')
 SELECT false AS is_total, tag, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
        sum(net) AS net

@@ -25,5 +25,6 @@ SELECT *, sum(net) OVER months AS month_to_date, sum(net) OVER quarters AS quart
        sum(net) OVER years AS year_to_date
 FROM daily
 WINDOW months AS (PARTITION BY store_id, date_trunc('month', calendar_date) ORDER BY calendar_date),
-       quarters AS (PARTITION BY store_id, date_trunc('quarter', calendar_date) ORDER BY calendar_date),
+       quarters AS (PARTITION BY store_id, date_trunc('quarter', calendar_date)
+                    ORDER BY calendar_date),
        years AS (PARTITION BY store_id, year(calendar_date) ORDER BY calendar_date)

@@ -11,7 +11,9 @@ sums AS (
     WHERE order_date IS NOT NULL
     GROUP BY ALL
 ),
-rates AS (SELECT *, (2000 * abs(top) + abs(bottom)) // nullif(2 * abs(bottom), 0) AS tenths FROM sums)
+rates AS (
+    SELECT *, (2000 * abs(top) + abs(bottom)) // nullif(2 * abs(bottom), 0) AS tenths FROM sums
+)
 SELECT strftime(order_date, '%d.%m.%Y') AS order_day, coalesce(store_name, 'Unknown') AS store_name,
        if(cents < 0, '-', '') || format('{:,}.{:02d}', abs(cents) // 100, abs(cents) % 100)
            AS net_sales,

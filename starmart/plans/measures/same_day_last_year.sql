@@ -16,5 +16,7 @@ SELECT d.product_id, d.order_date, d.net,
        if(year(d.same_date) < d.first_year, NULL, coalesce(a.net, 0)) AS same_date_net,
        if(year(d.same_weekday) < d.first_year, NULL, coalesce(b.net, 0)) AS same_weekday_net
 FROM daily d
-LEFT JOIN daily a ON a.product_id IS NOT DISTINCT FROM d.product_id AND a.order_date = d.same_date
-LEFT JOIN daily b ON b.product_id IS NOT DISTINCT FROM d.product_id AND b.order_date = d.same_weekday
+LEFT JOIN daily a
+       ON a.product_id IS NOT DISTINCT FROM d.product_id AND a.order_date = d.same_date
+LEFT JOIN daily b
+       ON b.product_id IS NOT DISTINCT FROM d.product_id AND b.order_date = d.same_weekday

@@ -28,7 +28,8 @@ typed AS (
     SELECT table_name, column_name, value,
            regexp_matches(data_type, 'int|double|decimal') AS is_number,
            if(is_number, try_cast(value AS DOUBLE), NULL) AS number,
-           if(is_number AND data_type <> 'double', try_cast(value AS DECIMAL(30, 2)), NULL) AS exact,
+           if(is_number AND data_type <> 'double', try_cast(value AS DECIMAL(30, 2)), NULL)
+               AS exact,
            CASE WHEN data_type = 'timestamp_ntz' THEN value[:19] WHEN NOT is_number THEN value END
                AS shown
     FROM cells JOIN source_columns USING (table_name, column_name)

@@ -1,4 +1,6 @@
-WITH contents AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL),
+WITH contents AS (
+    SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL
+),
 counted AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM contents)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
        a.orders AS orders_a, b.orders AS orders_b, pair_orders / orders_a AS confidence,

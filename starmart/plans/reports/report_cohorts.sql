@@ -8,7 +8,8 @@ WITH visits AS (
 grid AS (
     SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
            unnest(generate_series(0, date_diff('month', cohort_month,
-                                               (SELECT max(order_month) FROM visits)))) AS months_since
+                                               (SELECT max(order_month) FROM visits))))
+               AS months_since
     FROM visits
     GROUP BY cohort_month
 )

@@ -12,7 +12,10 @@ customers AS (
     GROUP BY customer_id
 )
 SELECT *,
-       1 + (5 * (rank() OVER (ORDER BY -recency_days) - 1) // count(*) OVER ())::INT AS recency_score,
-       1 + (5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT AS frequency_score,
-       1 + (5 * (rank() OVER (ORDER BY net) - 1) // count(*) OVER ())::INT AS monetary_score
+       1 + (5 * (rank() OVER (ORDER BY -recency_days) - 1) // count(*) OVER ())::INT
+           AS recency_score,
+       1 + (5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INT
+           AS frequency_score,
+       1 + (5 * (rank() OVER (ORDER BY net) - 1) // count(*) OVER ())::INT
+           AS monetary_score
 FROM customers

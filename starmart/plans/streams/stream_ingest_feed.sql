@@ -3,7 +3,8 @@ WITH checked AS (
            CASE
                WHEN order_id IS NULL THEN 'no_order'
                WHEN order_status IS NULL OR order_status NOT BETWEEN 1 AND 4 THEN 'bad_status'
-               WHEN json_type(try_cast(payload AS JSON)) IS DISTINCT FROM 'OBJECT' THEN 'bad_payload'
+               WHEN json_type(try_cast(payload AS JSON)) IS DISTINCT FROM 'OBJECT'
+                   THEN 'bad_payload'
            END AS reject_reason
     FROM order_feed
 ),

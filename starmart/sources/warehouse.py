@@ -15,13 +15,13 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import LoadError, LocationError, SchemaError
 from starmart.functions.quoting import identifier, string_literal
-from starmart.operators.frames import join_null_safe, no_rows, union_all
+from starmart.operators.frames import join_null_safe, no_rows, one_of, union_all
 from starmart.scratch import materialize
 from starmart.sources.database import Database
 from starmart.sources.storage import Storage
@@ -238,7 +238,7 @@ class Warehouse(Database):
         return {value for (value,) in values.collect()}
 
     def _read_partitions(self, table: str, values: Collection[Any]) -> DataFrame:
-        return self[table].where(_one_of(F.col(self._partition_column(table)), values))
+        return self[table].where(one_of(self._partition_column(table), values))
 
     def _schema(self, table: str) -> StructType:
         return self.spark.table(self.qualified(table)).schema
@@ -287,10 +287,5 @@ def _definition(schema: StructType, partition_by: Sequence[str]) -> dict:
     return {"columns": columns, "partition_by": list(partition_by)}
 
 
-def _one_of(column: Column, values: Collection[Any]) -> Column:
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed
-
-
 def _partition_names(values: Collection[Any]) -> list[str]:
     return [NULL_PARTITION if value is None else str(value) for value in values]

@@ -85,13 +85,14 @@ def test_a_rerun_replaces_the_published_report(spark, awkward, tmp_path):
     assert bag(source_to_report(spark, *places)) == bag(source_to_report(spark, *places))
 
 
-def test_the_audit_names_the_month_that_lost_its_rows(spark, awkward, warehouse):
+def test_the_audit_names_and_repairs_months_that_lost_their_rows(spark, awkward, warehouse):
     create_warehouse(spark, awkward, warehouse.location)
     load_warehouse(spark, awkward, warehouse.location)
     loaded, month = Warehouse(spark, warehouse.location), date(2024, 2, 1)
-    loaded.replace_partitions("fact_sales", loaded["fact_sales"].where("false"), [month])
-    audit = audit_sales_fact(spark, awkward, warehouse.location)
-    assert bag(audit.where("NOT balanced").select("order_month", "target_rows")) == {(month, 0): 1}
+    loaded.replace_partitions("fact_sales", loaded["fact_sales"].where("false"), [month, None])
+    faults = audit_sales_fact(spark, awkward, warehouse.location, repair=True).where("NOT balanced")
+    assert bag(faults.select("order_month", "target_rows")) == bag([(month, 0), (None, 0)])
+    assert audit_sales_fact(spark, awkward, warehouse.location).where("NOT balanced").isEmpty()
 
 
 @pytest.mark.parametrize(
