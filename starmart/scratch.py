@@ -38,6 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table in a scratch folder.
+
+    That is compressed, can be read column by column and has a true size, by which Spark decides
+    whether a join may broadcast it before it shuffles the other side.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _local_folder(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise LocationError(f"set {CHECKPOINT_DIR} to a folder that all executors share")

@@ -1,4 +1,4 @@
-"""Folders and small JSON documents on any file system that Spark can reach."""
+"""Folders and small files on any file system that Spark can reach."""
 
 import json
 import os
@@ -54,18 +54,22 @@ class Storage:
 
     def read_json(self, location: str) -> Any:
         """The stored document, or None if there is none."""
+        return json.loads(self.read_bytes(location)) if self.exists(location) else None
+
+    def write_json(self, location: str, document: Any) -> None:
+        self.write_bytes(location, json.dumps(document, indent=2).encode())
+
+    def read_bytes(self, location: str) -> bytes:
         system, path = self._locate(location)
-        if not system.exists(path):
-            return None
         with closing(system.open(path)) as stream:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
 
-    def write_json(self, location: str, document: Any) -> None:
-        """Store a document under a draft name and rename it, so none is seen half written."""
+    def write_bytes(self, location: str, content: bytes) -> None:
+        """Store a file under a draft name and rename it, so none is seen half written."""
         system, path = self._locate(location)
         draft = self._path(path.getParent(), f".draft-{uuid.uuid4().hex}")
         with closing(system.create(draft, False)) as stream:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
         rename = self._hadoop.Options.Rename
         options = self._new_array(rename, 1)
         options[0] = rename.OVERWRITE
