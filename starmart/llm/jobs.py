@@ -1,17 +1,34 @@
 """Ready-made jobs: each runs one corpus operator over a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.byte_bpe import ByteBpe
 from starmart.llm.corpus import read_table
+from starmart.llm.embedding_dedup import link_near_vectors
+from starmart.llm.jaccard_join import link_similar_texts
 from starmart.llm.language_model import score_texts, train_model
+from starmart.llm.licenses import scan_licenses
 from starmart.llm.line_dedup import remove_repeated_chunks
 from starmart.llm.mixing import mix_sources, weights_in_turn
+from starmart.llm.pieces import PieceModel, encode_documents
 from starmart.llm.quality import MEASURES, apply_quality_rules
+from starmart.llm.segments import TokenizerFile, tokenizer_path
+from starmart.llm.token_store import write_token_store
+from starmart.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
 from starmart.scratch import scratch_folder
+from starmart.sources.storage import Storage
 
 SOURCE_WEIGHTS = weights_in_turn([1, 2, 3])
+BYTE_BPE_FILE, END_ID = "byte_bpe_50k.json", 0
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 FOLDS = 10
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -20,6 +37,26 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the vectors that point nearly the same way, and keep the first of each group."""
+    return link_near_vectors(read_table(spark, corpus_dir, "embeddings"))
+
+
+def token_files(
+    spark: SparkSession,
+    corpus_dir: str,
+    store_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as compressed token ids, and prove each by reading it back."""
+    store_dir = store_dir or scratch_folder(spark, "tokens")
+    Storage(spark).require_apart(store_dir, corpus_dir)
+    file = TokenizerFile.read(spark, tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
+    documents = read_table(spark, corpus_dir, "documents")
+    store = write_token_store(documents, store_dir, ByteBpe(file, END_ID))
+    return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def text_likelihood(spark: SparkSession, corpus_dir: str, order: int = 2) -> DataFrame:
     """Score every document by an n-gram model learnt from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
@@ -39,6 +76,24 @@ def text_likelihood(spark: SparkSession, corpus_dir: str, order: int = 2) -> Dat
     )
 
 
+def similar_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their five-word shingles, with their links."""
+    return link_similar_texts(read_table(spark, corpus_dir, "documents"))
+
+
+def piece_round_trip(
+    spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode it again, with a digest of both."""
+    model = PieceModel(spark, tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
+    return encode_documents(read_table(spark, corpus_dir, "documents"), model).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Say which documents are too short, too repetitive or mostly their source's boilerplate."""
     documents = read_table(spark, corpus_dir, "documents").select("doc_id", "source", "text")
@@ -49,4 +104,32 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Give every document's text without the runs of lines that occur earlier in the corpus."""
-    return remove_repeated_chunks(read_table(spark, corpus_dir, "documents").select("doc_id", "text"))
+    documents = read_table(spark, corpus_dir, "documents")
+    return remove_repeated_chunks(documents.select("doc_id", "text"))
+
+
+def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Allow or block every page by the URL rules, or else by a model of what those rules decide."""
+    pages = read_table(spark, corpus_dir, "pages").select("page_id", "url")
+    model = train_url_model(label_by_rules(pages, URL_RULES))
+    judged = judge_urls(pages, URL_RULES, model)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def license_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Label every document with the licenses that it names or quotes, and its best match's score."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    named = F.filter("spans", lambda span: span["exact"])
+    return scan_licenses(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["first_word"]).alias("first_word"),
+        F.array_max(named["first_word"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.score"), F.lit(0.0)).alias("score"),
+    )
