@@ -10,9 +10,6 @@ SQL_DEFAULTS = {
     # A best-selling product or a walk-in customer can hold a large share of a fact. Split its
     # join partition even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ids and prices compress so well that even small files and shuffles are worth splitting.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A JSON object that repeats a key is still well formed; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A group with more rows than this is never handed to a single task.
