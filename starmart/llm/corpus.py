@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import named
+from starmart.operators.frames import join_null_safe, named
 from starmart.session import configure
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -44,6 +44,15 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*named(own | results))
 
 
+def annotated(texts: DataFrame, notes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join texts to small rows about them, null keys included.
+
+    Such notes grow with the corpus, so they are not broadcast. Hashing each partition of them
+    spares the sort of the texts that a merge join would need.
+    """
+    return join_null_safe(texts, notes.hint("shuffle_hash"), keys, how)
+
+
 def without_lines(text: Column, line_numbers: Column) -> Column:
     """A text without some of its lines, counted from 0. Null line numbers leave it as it is."""
 

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.corpus import annotated, packed, unpacked
 from starmart.llm.links import LINK_REPORT, classify, least_members, report_links
 from starmart.llm.minhash import least_shingles, overlaps, shingle_sets
 from starmart.llm.words import mix
@@ -98,8 +99,9 @@ def link_similar_texts(documents: DataFrame, forest: Forest = Forest()) -> DataF
 
 def drop_similar_texts(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The rows, with all their columns, whose id `link_similar_texts` keeps."""
-    dropped = stored(link_similar_texts(documents, forest).where("not kept").select("doc_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    dropped = link_similar_texts(documents, forest).where("not kept").select("doc_id")
+    keyed = packed(documents, doc_id=F.col("doc_id"))
+    return unpacked(annotated(keyed, dropped, ["doc_id"], "left_anti"))
 
 
 def match_depth(sketches: DataFrame, forest: Forest) -> int:
@@ -190,8 +192,7 @@ def _verify(texts: DataFrame, visits: DataFrame, forest: Forest) -> DataFrame:
         return report_links(nodes, copies, left[linked], right[linked])
 
     return (
-        texts.withColumnRenamed("id", "node")
-        .join(visits, ["node", "text_hash"])
+        annotated(texts.withColumnRenamed("id", "node"), visits, ["node", "text_hash"], "inner")
         .dropDuplicates(["node", "text_hash"])
         .select("node", "copies", "text", "block", F.explode("meets").alias("met"))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})

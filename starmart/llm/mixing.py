@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import packed, unpacked, word_count
+from starmart.llm.corpus import annotated, packed, unpacked, word_count
 from starmart.operators.frames import join_null_safe
 from starmart.operators.windows import SlicedWindows, number_rows
 from starmart.scratch import materialize
@@ -54,7 +54,7 @@ class Mix:
         keyed = packed(self.documents, **_identity())
         if not self.sizes.where(F.col("rows") > 1).isEmpty():
             keyed = keyed.dropDuplicates(_DOCUMENT)
-        used = join_null_safe(keyed, uses, _DOCUMENT, "inner").select("row", F.inline("uses"))
+        used = annotated(keyed, uses, _DOCUMENT, "inner").select("row", F.inline("uses"))
         return unpacked(used, epoch=F.col("epoch"), mix_start=F.col("mix_start"))
 
 
@@ -90,7 +90,7 @@ def mix_sources(
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
     sources = _with_targets(sources, budget, max_epochs)
 
-    queued = join_null_safe(sizes.where("size > 0"), sources.where("target > 0"), ["source"], "inner")
+    queued = join_null_safe(sizes, sources, ["source"], "inner").where("size > 0 and target > 0")
     turns = queued.select(
         *_DOCUMENT,
         "size",
