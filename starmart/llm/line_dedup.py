@@ -1,9 +1,9 @@
 """Removing runs of lines that a corpus repeats, by content-defined chunking.
 
-A chunk ends wherever a rolling hash over the last few line hashes hits a chosen residue. That
+A chunk ends wherever a rolling hash over the last few line hashes has a local minimum. That
 depends on nearby lines only, so a passage is cut alike wherever it stands in a document. Chunks are
 first matched by hash, which shuffles no text. Only those whose hash repeats are then compared byte
-by byte, so a collision can never cost a document its lines.
+by byte, so a collision can never cost a document its lines. The corpus is shuffled once.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import WORD, let, packed, unpacked, without_lines
-from starmart.operators.frames import join_null_safe
+from starmart.llm.corpus import WORD, annotated, let, packed, unpacked, without_lines
+from starmart.operators.frames import all_of, join_null_safe
 from starmart.scratch import stored
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -20,18 +20,18 @@ _DOCUMENT = ["doc_id", "text_hash"]
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks of `average_lines`, cut by a hash of `window` lines.
+    """Chunks have at least `min_lines` lines and average about twice that.
 
-    Only those with `min_lines` or more lines that are not blank can be removed.
+    The rolling hash covers `window` lines. Only a chunk with `min_lines` lines that are not blank
+    can be removed.
     """
 
-    average_lines: int = 3
-    window: int = 2
     min_lines: int = 2
+    window: int = 2
 
     def __post_init__(self):
-        if min(self.average_lines, self.window, self.min_lines) < 1:
-            raise ValueError("chunk sizes and the window must be at least one line")
+        if min(self.window, self.min_lines) < 1:
+            raise ValueError("chunks and the window must have at least one line")
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -43,20 +43,17 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     null id comes first, and texts that share an id are ordered by their hash.
     """
     keyed = packed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
-    texts = keyed.select(*_DOCUMENT, "row.text")
-    suspects = _suspects(texts, chunking)
+    suspects = _suspects(keyed.select(*_DOCUMENT, "row.text"), chunking)
     repeats = join_null_safe(
-        suspects, _first_occurrences(texts, suspects), [*_DOCUMENT, "start"], "left_anti"
+        suspects, _first_occurrences(keyed, suspects), [*_DOCUMENT, "start"], "left_anti"
     )
     numbers = F.sequence("start", F.col("start") + F.col("size") - 1)
-    removals = stored(
-        repeats.groupBy(*_DOCUMENT).agg(
-            F.flatten(F.collect_list(numbers)).alias("numbers"), F.count("*").alias("chunks")
-        )
+    removals = repeats.groupBy(*_DOCUMENT).agg(
+        F.flatten(F.collect_list(numbers)).alias("numbers"), F.count("*").alias("chunks")
     )
     return unpacked(
-        join_null_safe(keyed, removals, _DOCUMENT, "left"),
-        text=without_lines(F.col("row.text"), F.col("numbers")),
+        annotated(keyed, removals, _DOCUMENT, "left"),
+        text=without_lines(_text_of_whole_row(), F.col("numbers")),
         n_chunks_removed=F.coalesce("chunks", F.lit(0)),
         n_lines_removed=F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long"),
     )
@@ -65,12 +62,17 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 def line_chunks(lines: Column, chunking: Chunking) -> Column:
     """The chunks of an array of lines, as their `start` from 0 and their `size` in lines."""
 
-    def ends(hashes: Column) -> Column:
+    def rolled(hashes: Column) -> Column:
+        return F.transform(hashes, lambda _, no: _rolling_hash(hashes, no + 1, chunking.window))
+
+    def ends(marks: Column) -> Column:
         def closes(end: Column) -> Column:
-            hit = F.pmod(_rolling_hash(hashes, end, chunking.window), chunking.average_lines) == 0
-            return hit | (end == F.size(hashes))
+            rivals = [step for step in range(1 - chunking.min_lines, chunking.min_lines) if step]
+            is_least = all_of(marks[end - 1] < F.get(marks, end - 1 + step) for step in rivals)
+            leaves_room = end.between(chunking.min_lines, F.size(marks) - chunking.min_lines)
+            return (leaves_room & is_least) | (end == F.size(marks))
 
-        return F.filter(F.sequence(F.lit(1), F.size(hashes)), closes)
+        return F.filter(F.sequence(F.lit(1), F.size(marks)), closes)
 
     def spans(all_ends: Column) -> Column:
         def span(end: Column, number: Column) -> Column:
@@ -79,7 +81,8 @@ def line_chunks(lines: Column, chunking: Chunking) -> Column:
 
         return F.transform(all_ends, span)
 
-    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), spans)
+    line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
+    return let(let(let(line_hashes, rolled), ends), spans)
 
 
 def _rolling_hash(hashes: Column, end: Column, window: int) -> Column:
@@ -92,6 +95,11 @@ def _rolling_hash(hashes: Column, end: Column, window: int) -> Column:
     return rolled
 
 
+def _text_of_whole_row() -> Column:
+    """Keeps Spark from pruning the row, so that comparing and removing share one shuffle of it."""
+    return let(F.col("row"), lambda row: row["text"])
+
+
 def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
@@ -118,7 +126,7 @@ def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return stored(chunks.join(repeated, "hash", "left_semi").drop("hash").distinct())
 
 
-def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _first_occurrences(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
     """The first place of each distinct content. Copies are merged before they are shuffled."""
     listed = stored(
         suspects.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "size")).alias("chunks"))
@@ -131,8 +139,8 @@ def _first_occurrences(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         )
 
     return (
-        join_null_safe(texts, listed, _DOCUMENT, "inner")
-        .select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), with_contents)))
+        annotated(keyed, listed, _DOCUMENT, "inner")
+        .select(*_DOCUMENT, F.inline(let(F.split(_text_of_whole_row(), "\n"), with_contents)))
         .groupBy(F.col("content").cast("binary"))
         .agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"))
         .select("first.*")
