@@ -1,4 +1,4 @@
-"""Quality rules: stripping the lines that a host repeats, and measuring what a text repeats itself."""
+"""Quality rules: stripping the lines that a host repeats, and measuring repeats within a text."""
 
 import string
 from dataclasses import dataclass
@@ -9,10 +9,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import packed, unpacked, without_lines
+from starmart.llm.corpus import annotated, packed, unpacked, without_lines
 from starmart.llm.words import Hashed, hash_windows, hash_words, is_space, mix
 from starmart.llm.workers import ranges, text_bytes, text_function
-from starmart.operators.frames import join_null_safe
 from starmart.scratch import materialize, stored
 
 SYMBOLS = b"#*$%&|<>"
@@ -54,7 +53,7 @@ def apply_quality_rules(
     counts once per distinct document of a host. Exact copies are one document, so a good text is
     not emptied just because it was copied; that is left to deduplication.
 
-    Every row comes back, with the `MEASURES` of its original text, `base_failed`, `n_lines_removed`,
+    Every row comes back, with its original text's `MEASURES`, `base_failed`, `n_lines_removed`,
     `n_words_removed`, `depleted` and `kept`; these replace columns of the same name. Null hosts are
     one host. Null and empty texts stay as they are and fail for lack of words, and blank lines are
     never removed. `doc_id` only spreads the work, so it may be null or repeated.
@@ -68,7 +67,7 @@ def apply_quality_rules(
     )
     removals = _removals(keyed, rules)
     judged = (
-        join_null_safe(keyed.drop("host"), removals, ["doc_id", "content"], "left")
+        annotated(keyed.drop("host"), removals, ["doc_id", "content"], "left")
         .fillna({"n_words_removed": 0})
         .withColumn("measures", measure_text(spark, F.col("row.text")))
     )
@@ -103,7 +102,7 @@ def _removals(keyed: DataFrame, rules: QualityRules) -> DataFrame:
     hash_lines = text_function(
         keyed.sparkSession, _hash_lines, "array<struct<line long, numbers array<int>, words long>>"
     )
-    hashed = stored(keyed.select("doc_id", "content", "host", hash_lines("row.text").alias("lines")))
+    hashed = stored(keyed.withColumn("lines", hash_lines("row.text")).drop("row"))
     lines = hashed.select("doc_id", "content", "host", F.inline("lines"))
 
     by_share = F.count_distinct("content") * rules.max_host_share
