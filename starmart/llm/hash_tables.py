@@ -38,11 +38,13 @@ class Tally:
 
     def blocks(self, shards: int) -> Iterator[tuple[int, bytes]]:
         """The summed entries, as one block for each shard that gets any."""
-        tally, compressor = self.summed(), zstandard.ZstdCompressor(level=1)
+        tally, compressor = self.summed(), zstandard.ZstdCompressor()
         shape = bytes([len(tally.words), len(tally.counts)])
         for shard, part in _by_shard(combine(tally.words), shards):
             entries = np.vstack([tally.words[:, part], tally.counts[:, part]])
-            yield shard, shape + compressor.compress(entries.tobytes())
+            # Entries with the same first word compress far better side by side.
+            grouped = entries.take(np.argsort(entries[0]), axis=1)
+            yield shard, shape + compressor.compress(grouped.tobytes())
 
     @staticmethod
     def of_blocks(blocks: Sequence[bytes]) -> "Tally":
