@@ -1,10 +1,10 @@
 """Token ids from a byte-level BPE file of the tokenizers library."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.errors import SchemaError
-from starmart.llm.segments import ENCODING_BYTES, SegmentEncoder, TokenizerFile
-from starmart.llm.workers import text_slices
+from starmart.llm.segments import ENCODING_BYTES, SPANS_A_CUT, SegmentEncoder, TokenizerFile
+from starmart.llm.workers import bounds_of, text_slices
 
 _SEGMENTS_PER_CALL = 256
 
@@ -52,7 +52,7 @@ def _load(settings: ByteBpe) -> Tokenizer:
         tokenizer.normalizer is not None
         or not (isinstance(splitter, ByteLevel) and splitter.use_regex)
         or splitter.add_prefix_space
-        or any(" " in token.content or token.rstrip for token in added)
+        or any(SPANS_A_CUT.search(token.content) or token.lstrip or token.rstrip for token in added)
     ):
         raise SchemaError("the tokenizer must be byte-level, with no token that spans words")
     tokenizer.no_truncation()
@@ -64,12 +64,33 @@ def _load(settings: ByteBpe) -> Tokenizer:
 @lru_cache(2)
 def _encoder(settings: ByteBpe) -> SegmentEncoder:
     tokenizer = _load(settings)
-
-    def encode_segments(segments: list[str]) -> Iterator[list[int]]:
+    token_bytes = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, no in tokenizer.get_vocab().items():
+        token_bytes[no] = len(token)
+    for no, token in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[no] = len(token.content.encode())
+
+    def encode_segments(segments: list[str]) -> Iterator[bytes]:
+        """Encode many segments as one text, and part the ids again by the bytes they stand for."""
         for batch in batched(segments, _SEGMENTS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(list(batch), add_special_tokens=False):
-                yield encoding.ids
+            encoded = tokenizer.encode_batch_fast(_glued(batch), add_special_tokens=False)
+            ids = np.array([no for text in encoded for no in text.ids], "<i4")
+            ends = bounds_of([len(segment.encode()) for segment in batch])
+            cuts = np.searchsorted(bounds_of(token_bytes[ids]), ends) * ids.itemsize
+            packed = ids.tobytes()
+            yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))
 
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return SegmentEncoder(encode_segments)
+
+
+def _glued(segments: Sequence[str]) -> list[str]:
+    """Segments in order, joined wherever a text would have been cut between them anyway."""
+    texts = [segments[0]]
+    for before, segment in pairwise(segments):
+        if segment[0] in " \n" and before[-1].isalnum():
+            texts[-1] += segment
+        else:
+            texts.append(segment)
+    return texts

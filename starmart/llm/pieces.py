@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
+from struct import pack
 
 import ahocorasick
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starmart.errors import SchemaError
-from starmart.llm.segments import ENCODING_BYTES, SegmentEncoder, TokenizerFile
+from starmart.llm.segments import ENCODING_BYTES, SPANS_A_CUT, SegmentEncoder, TokenizerFile
 from starmart.llm.workers import ship_package, text_function
 
 SPACE_MARK = "▁"
@@ -148,11 +149,11 @@ class PrefixTable:
 
 
 def _require_supported(model: SentencePieceProcessor, table: PrefixTable) -> None:
-    spans_words = any(" " in piece.lstrip(" ") for piece in table.pieces.values())
+    spans_words = any(map(SPANS_A_CUT.search, table.pieces.values()))
     has_bytes = model.is_byte(model.piece_to_id("<0x00>"))
     trial = table.encode(model.normalize(_TRIAL_TEXT).replace(SPACE_MARK, " "))
     if spans_words or not has_bytes or trial != model.encode(_TRIAL_TEXT):
-        raise SchemaError("the model must be BPE, split at white space, with byte fallback")
+        raise SchemaError("the model must be BPE, split into words, with byte fallback")
 
 
 @lru_cache(2)
@@ -167,7 +168,10 @@ def _table(file: TokenizerFile) -> PrefixTable:
 
 @lru_cache(2)
 def _encoder(file: TokenizerFile) -> SegmentEncoder:
-    return SegmentEncoder(partial(map, _table(file).encode))
+    def encode_segments(segments: list[str]) -> Iterator[bytes]:
+        return (pack(f"<{len(ids)}i", *ids) for ids in map(_table(file).encode, segments))
+
+    return SegmentEncoder(encode_segments)
 
 
 def _encode(file: TokenizerFile, texts: pa.Array) -> pa.Array:

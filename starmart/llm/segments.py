@@ -1,15 +1,15 @@
 """Tokenizing texts by their distinct segments, so that a worker encodes each word only once.
 
-A text is cut wherever a space follows a character that is not white space. Neither byte-level nor
-whitespace-split BPE has a token across such a place, so the ids of the segments, end to end, are
-exactly the ids of the text.
+A text is cut where a space or line break follows a character that is not white space, and where a
+full stop or comma follows an ASCII letter. Neither byte-level nor whitespace-split BPE has a token
+across such a place, so the ids of the segments, end to end, are exactly the ids of the text.
 """
 
 import hashlib
 import os
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from starmart.llm.workers import text_bytes
 from starmart.sources.storage import Storage
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
+# A tokenizer with a token that matches this cannot be run by segments.
+SPANS_A_CUT = re.compile(r"[^\x00-\x20][ \n]|[A-Za-z][.,]")
 # Larger slices than usual, since more of their words then repeat and are looked up once.
 ENCODING_BYTES = 8 << 20
 
@@ -48,9 +50,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class SegmentEncoder:
-    """Encodes whole texts through a function that encodes segments."""
+    """Encodes whole texts through a function that gives segments' ids as 32-bit little-endian."""
 
-    def __init__(self, encode_segments: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_segments: Callable[[list[str]], Iterable[bytes]]):
         self._encode_segments = encode_segments
         self._known: dict[bytes, bytes] = {}
 
@@ -70,21 +72,24 @@ class SegmentEncoder:
         new = [place for place, ids in enumerate(found) if ids is None]
         encoded = self._encode_segments([segments[place].decode(errors="replace") for place in new])
         for place, ids in zip(new, encoded, strict=True):
-            found[place] = pack(f"<{len(ids)}i", *ids)
+            found[place] = ids
             if len(segments[place]) <= _REMEMBERED_BYTES:
-                self._known[segments[place]] = found[place]
+                self._known[segments[place]] = ids
         return found
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The segments of all texts, without copying them, and the bounds of each text among them."""
     data, bounds = text_bytes(texts)
-    spaces = np.flatnonzero(data == 0x20)
+    spaces = np.flatnonzero((data == 0x20) | (data == 0x0A))
     last, second_last, third_last = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
     # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3, as does U+2581.
     may_follow_space = (last <= 0x20) | (second_last == 0xC2) | (third_last & 0xFC == 0xE0)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[~may_follow_space]] = is_cut[bounds] = True
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    lowered = data[stops - 1] | 0x20
+    is_cut[stops[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
