@@ -86,11 +86,11 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode every document into SentencePiece ids and decode it again, with a digest of both."""
     model = PieceModel(spark, tokenizer_path(PIECE_MODEL_FILE, tokenizer_dir))
-    return encode_documents(read_table(spark, corpus_dir, "documents"), model).select(
+    return encode_documents(read_table(spark, corpus_dir, "documents"), model, decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -117,7 +117,7 @@ def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Label every document with the licenses that it names or quotes, and its best match's score."""
+    """Label every document with the licenses that it names or quotes, and score its best match."""
 
     def labels(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starmart.errors import SchemaError
+from starmart.llm.corpus import packed, unpacked
 from starmart.llm.segments import ENCODING_BYTES, SPANS_A_CUT, SegmentEncoder, TokenizerFile
 from starmart.llm.workers import ship_package, text_function
 
@@ -33,7 +34,7 @@ _TRIAL_TEXT = "Unbelievably,  antidisestablishmentarians reinterpreted 1234567 a
 
 
 class PieceModel:
-    """A SentencePiece BPE model with byte fallback, as functions of columns. Neither shuffles."""
+    """A SentencePiece BPE model with byte fallback, as functions of columns. None shuffles."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -51,20 +52,26 @@ class PieceModel:
         file = self._file
 
         def decode(id_lists: pa.Array) -> pa.Array:
-            arrays = (row.values.drop_null().to_numpy() if row.is_valid else [] for row in id_lists)
-            return pa.array(map(_processor(file).decode, arrays), pa.string())
+            return _decode(file, id_lists)
 
         return F.arrow_udf(decode, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and what they are `decoded` to, in one visit to Python."""
+        both, returns = partial(_round_trip, self._file), "ids array<int>, decoded string"
+        return text_function(self._spark, both, returns, ENCODING_BYTES)(text)
 
-def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each row's `text` and their number, `n_tokens`.
+
+def encode_documents(documents: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:
+    """Add the `ids` of each row's `text`, their `n_tokens` and, if asked, the `decoded` text.
 
     A null or empty text has no ids, and a long one is encoded whole. Every row is encoded on its
     own, repeated ones too. Other columns pass through unless they have the name of a result.
     """
-    encoded = documents.withColumn("ids", model.encode("text"))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    coded = model.round_trip("text") if decode else F.struct(model.encode("text").alias("ids"))
+    rows = packed(documents, coded=coded)
+    results = {name: F.col("coded")[name] for name in rows.schema["coded"].dataType.names}
+    return unpacked(rows, **results, n_tokens=F.size(results["ids"]).cast("long"))
 
 
 class PrefixTable:
@@ -139,7 +146,7 @@ class PrefixTable:
         """
         symbols, steps = list(self.pieces[piece]), []
         while True:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+            scores = [self._scores.get("".join(pair), -math.inf) for pair in pairwise(symbols)]
             best = max(scores, default=-math.inf)
             steps.append((symbols[0], symbols[-1], best))
             if best == -math.inf:
@@ -178,6 +185,16 @@ def _encode(file: TokenizerFile, texts: pa.Array) -> pa.Array:
     return _encoder(file).encode(pa.array(_normalised(file, texts), pa.large_binary()))
 
 
+def _decode(file: TokenizerFile, id_lists: pa.Array) -> pa.Array:
+    arrays = (row.values.drop_null().to_numpy() if row.is_valid else [] for row in id_lists)
+    return pa.array(map(_processor(file).decode, arrays), pa.string())
+
+
+def _round_trip(file: TokenizerFile, texts: pa.Array) -> pa.Array:
+    ids = _encode(file, texts)
+    return pa.StructArray.from_arrays([ids, _decode(file, ids)], ["ids", "decoded"])
+
+
 def _normalised(file: TokenizerFile, texts: pa.Array) -> Iterator[bytes]:
     normalise, mark = _processor(file).normalize, SPACE_MARK.encode()
     for text in texts.cast(pa.large_binary()).to_pylist():
