@@ -38,7 +38,7 @@ _LABEL_BYTES = _DIGITS * _DIGIT.itemsize
 class Forest:
     """Link texts at a similarity of `threshold` or more; find such a pair with chance `recall`.
 
-    A block holds about `block_texts` texts or `block_shingles` shingles, whichever is reached first.
+    A block holds about `block_texts` texts or `block_shingles` shingles, whichever comes first.
     """
 
     threshold: float = 0.8

@@ -47,7 +47,7 @@ NOTICES = (
             "This program is free software: you can redistribute it and/or modify it under the "
             f"terms of the GNU {name} Public License as published by the Free Software Foundation",
         )
-        for label, name in [("gpl", "General"), ("lgpl", "Lesser General"), ("agpl", "Affero General")]
+        for label, name in dict(gpl="General", lgpl="Lesser General", agpl="Affero General").items()
     ),
     Template(
         "isc",

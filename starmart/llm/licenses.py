@@ -1,6 +1,6 @@
 """Finding license wordings in texts by diagonal voting, in DataFrame functions alone.
 
-Every run of k words in a text is hashed and joined to the same runs in the templates. Each hit votes
+Every run of k words in a text is hashed and joined to the same runs in the templates. A hit votes
 for a diagonal: its place in the text less its place in the template. A verbatim notice puts all its
 votes on one diagonal, and each added or dropped word moves the rest to a neighbouring one, so close
 diagonals are merged. The words that a merged band spans are then verified against the template by
@@ -191,7 +191,7 @@ def _verified(bands: DataFrame) -> DataFrame:
 
 
 def _best_spans(spans: DataFrame) -> DataFrame:
-    """Related licenses have nearly the same notice, so only the best of overlapping spans counts."""
+    """Related licenses have nearly the same notice, so of overlapping spans only the best stays."""
     in_order = Window.partitionBy(*_DOCUMENT, "exact").orderBy("first_word", "template", "band")
     reached = F.max("last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     rivals = Window.partitionBy(*_DOCUMENT, "exact", "overlap").orderBy(

@@ -31,7 +31,7 @@ def report_links(
         apart = root[ends] != root[partners]
         ends, partners = root[ends[apart]], root[partners[apart]]
     linked = n_links > 0
-    return pa.table({"node": nodes[linked], "other": nodes[root[linked]], "n_links": n_links[linked]})
+    return pa.table({"node": nodes, "other": nodes[root], "n_links": n_links}).filter(linked)
 
 
 def least_members(edges: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
     store.json        id type, tokenizer and dictionary hashes, totals; written last
     data-*/dictionary one zstandard dictionary, trained on serialized id arrays
     data-*/shards/    MAGIC, the dictionary's SHA-256, then one frame per document
-    data-*/index/     Parquet: doc_id, start, n_tokens, and the shard, offset and length of its frame
+    data-*/index/     Parquet: doc_id, start, n_tokens, and its frame's shard, offset and length
 
 A short document gives a compressor too little to learn from; the shared dictionary makes up for
 that. Shards cover ascending ranges of `doc_id`. Each task attempt writes under a name of its own,
-and the index names only the shards of attempts that Spark accepted, so a lost executor does no harm.
+and the index names only the shards of attempts that Spark accepted, so lost executors do no harm.
 """
 
 import hashlib
@@ -42,7 +42,7 @@ _BUFFER_BYTES = 1 << 20
 
 @dataclass(frozen=True)
 class Compression:
-    """The dictionary is trained on at most `sample_documents` texts of up to `sample_text_bytes`."""
+    """The dictionary learns from at most `sample_documents` texts of up to `sample_text_bytes`."""
 
     level: int = 3
     dictionary_bytes: int = 112_640
@@ -128,7 +128,8 @@ def write_token_store(
     sizes = dict(sorted(frames.groupBy("shard").sum("n_tokens").collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=0))
     index = frames.join(literal_rows(spark, firsts, shard="string", first="long"), "shard")
-    index.withColumn("start", F.expr("first + start")).drop("first").write.parquet(f"{folder}/index")
+    index = index.withColumn("start", F.expr("first + start")).drop("first")
+    index.write.parquet(f"{folder}/index")
     manifest = {
         "folder": folder.rpartition("/")[2],
         "id_type": id_type.str,
@@ -150,7 +151,8 @@ def _train_dictionary(
     # Thinning first spares each task from sending a full sample of its own to the final choice.
     share = 4 * compression.sample_documents / max(texts.count(), 1)
     lot = F.pmod(F.xxhash64("doc_id"), 2**53)
-    drawn = short.where(lot < share * 2**53).orderBy(lot, "text").limit(compression.sample_documents)
+    thinned = short.where(lot < share * 2**53)
+    drawn = thinned.orderBy(lot, "text").limit(compression.sample_documents)
     sample = pa.array([row.text for row in drawn.collect()], pa.string())
     serialized = [ids.astype(id_type).tobytes() for ids in tokenizer.encode(sample)]
     try:

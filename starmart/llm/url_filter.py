@@ -1,4 +1,4 @@
-"""Judging URLs by rules, and by a logistic regression where no rule applies. No Python runs on rows.
+"""Judging URLs by rules, and elsewhere by a logistic regression, in DataFrame functions alone.
 
 The model sees a URL as the set of hashed character n-grams of its host and its path. Its weights
 are one array of fixed size, so scoring is a column expression with no join or shuffle.
@@ -136,7 +136,7 @@ def best_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _gram_hashes(host: Column, path: Column, sizes: Sequence[int]) -> Column:
-    """The distinct n-grams of both parts, with marks at their ends, hashed apart from each other."""
+    """The distinct n-grams of both parts, with marks at their ends, each hashed with its part."""
 
     def of_part(name: str, part: Column) -> Column:
         marked = F.concat(F.lit("^"), part, F.lit("$"))
