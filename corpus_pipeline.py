@@ -43,8 +43,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's SentencePiece `ids`, and whether decoding them gives its text back."""
     model = PieceModel(spark, tokenizer_path(PIECE_MODEL_FILE))
-    restored = (model.decode("ids") == or_empty("text")).alias("round_trips")
-    return encode_documents(docs, model).select("doc_id", "source", "n_tokens", "ids", restored)
+    restored = (F.col("decoded") == or_empty("text")).alias("round_trips")
+    encoded = encode_documents(docs, model, decode=True)
+    return encoded.select("doc_id", "source", "n_tokens", "ids", restored)
 
 
 STAGES = [
