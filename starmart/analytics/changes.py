@@ -1,6 +1,6 @@
 """Finding unusual days in a measure, and the segments that account for each."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import DAY
 from starmart.functions.numbers import amount, or_zero, ratio
-from starmart.operators.frames import with_overall
+from starmart.functions.text import UNKNOWN_CODE
+from starmart.operators.frames import union_all, with_overall
 from starmart.operators.periods import PERIOD
 from starmart.scratch import materialize
 
@@ -19,9 +20,7 @@ SIGMA_PER_MEDIAN_DEVIATION = 1.4826
 SIGMA_PER_MEAN_DEVIATION = 1.2533
 # What is left of a segment's merit for each further attribute needed to describe it.
 DETAIL_DISCOUNT = 0.9
-# A change in which no segment has this much merit is put down to all segments alike.
-MIN_MERIT = 0.15
-ALL_SEGMENTS = "across the board"
+ALL_SEGMENTS, OTHER_SEGMENTS = "across the board", "everything else"
 
 
 def unusual_days(daily: DataFrame, day: str, value: str, threshold: float = 3.0) -> DataFrame:
@@ -67,23 +66,80 @@ def explain_days(
     day: str,
     value: str,
     attributes: Sequence[str],
+    names: Mapping[str, DataFrame] | None = None,
     max_detail: int = 3,
-    reasons: int = 3,
+    min_merit: float = 0.1,
 ) -> DataFrame:
-    """For each of `unusual_days`, the segments of up to `max_detail` attributes that explain it.
+    """Split the whole change on each of `unusual_days` among the segments that explain it.
 
-    A segment has merit to the extent that its share of the day's change exceeds its share of
-    normal business. The best segment of each attribute combination competes, and one that merely
-    narrows, widens or renames a better one is left out.
+    A segment has up to `max_detail` attributes. Its merit is 0 if it only changed in step with the
+    rest of the business, and near 1 if nothing else changed. Every segment of `min_merit` is a
+    reason, unless it merely narrows, widens or renames a better one. A row counts for the best
+    reason that it falls under, and a last reason takes the rest, so the shares add up to 1.
+
+    `names` gives, for attributes that are ids, a table of each id and the name to show beside it.
     """
     days = materialize(days)
+    cells = materialize(_cells(rows, days, day, value, attributes))
+    members = cells.withColumn("terms", F.explode(_descriptions(attributes, max_detail)))
+    sums = [amount(F.sum(name)).alias(name) for name in ("actual", "usual")]
+    wholes = materialize(
+        cells.groupBy(day).agg(*sums).toDF(day, "day_actual", "day_usual").join(days, day)
+    )
+
+    def measured(segments: DataFrame) -> DataFrame:
+        # With at most one row per calendar day this side is bounded. Shuffling by day instead would
+        # bring all of a busy day's segments to one task before the best ones are picked.
+        expected = {f"{it}expected": ratio(f"{it}usual", F.size("baseline")) for it in ("", "day_")}
+        share = ratio(F.expr("actual - expected"), F.expr("day_actual - day_expected"))
+        with_day = segments.join(F.broadcast(wholes), day).withColumns(expected)
+        return with_day.withColumn("explained_share", share)
+
+    usual_share = or_zero(ratio("expected", "day_expected"))
+    excess = ratio(F.col("explained_share") - usual_share, 1 - usual_share)
+    merit = excess * F.pow(DETAIL_DISCOUNT, F.size("terms"))
+    candidates = measured(members.groupBy(day, "terms").agg(*sums)).withColumn("merit", merit)
+    reasons = materialize(_distinct(candidates.where(F.col("merit") >= min_merit), day))
+
+    claims = members.join(reasons, [day, "terms"]).withColumn("reason", F.struct("rank", "terms"))
+    shares = (
+        union_all([cells, claims])
+        .groupBy(*cells.columns)
+        .agg(F.min("reason").alias("reason"))
+        .groupBy(day, F.col("reason.rank").alias("rank"), F.col("reason.terms").alias("terms"))
+        .agg(*sums)
+    )
+    in_day = Window.partitionBy(day).orderBy(F.asc_nulls_last("rank"))
+    rest = F.when(F.col("reason_no") == 1, ALL_SEGMENTS).otherwise(OTHER_SEGMENTS)
+    return (
+        measured(shares)
+        .join(_captions(reasons, names or {}), "terms", "left")
+        .withColumn("reason_no", F.row_number().over(in_day))
+        .select(
+            *(day, "day_actual", "day_expected", "score", "reason_no"),
+            F.coalesce("caption", rest).alias("segment"),
+            F.col("actual").alias("segment_actual"),
+            F.col("expected").alias("segment_expected"),
+            "explained_share",
+        )
+    )
+
+
+def _date() -> Column:
+    return DAY.first_day(F.col(PERIOD))
+
+
+def _cells(
+    rows: DataFrame, days: DataFrame, day: str, value: str, attributes: Sequence[str]
+) -> DataFrame:
+    """Per unusual day and combination of all attributes: the sums on it and on its baseline."""
     compared = days.select(
         F.col(day).alias("_unusual"), F.explode(F.array_append("baseline", F.col(day))).alias(day)
     )
     # At most one value per calendar day; as literals they reach the scan, ahead of any join.
     needed = [row[day] for row in compared.select(day).distinct().collect()]
     on_the_day = F.col(day) == F.col("_unusual")
-    cells = (
+    return (
         rows.where(F.col(day).isin(needed))
         .join(compared, day)
         .groupBy(F.col("_unusual"), *attributes)
@@ -93,60 +149,20 @@ def explain_days(
         )
         .withColumnRenamed("_unusual", day)
     )
-    segments = materialize(
-        _segments(cells, day, attributes, max_detail)
-        .join(days, day)
-        .withColumn("expected", ratio("usual", F.size("baseline")))
-        .drop("usual", "baseline")
-    )
-    is_whole = F.size("terms") == 0
-    wholes = segments.where(is_whole).select(
-        day, F.col("actual").alias("day_actual"), F.col("expected").alias("day_expected")
-    )
-    explained = ratio(F.expr("actual - expected"), F.expr("day_actual - day_expected"))
-    excess = explained - or_zero(ratio("expected", "day_expected"))
-    merit = F.when(is_whole, MIN_MERIT).otherwise(excess * F.pow(DETAIL_DISCOUNT, F.size("terms")))
-    # With at most one row per calendar day this side is bounded. Shuffling by day instead would
-    # bring all of a busy day's segments to one task before the best ones are picked.
-    candidates = segments.join(F.broadcast(wholes), day).withColumns(
-        {"explained_share": explained, "merit": merit}
-    )
-    return _best_distinct(candidates, day, reasons).select(
-        day,
-        "day_actual",
-        "day_expected",
-        "score",
-        "reason_no",
-        F.when(is_whole, ALL_SEGMENTS).otherwise(F.array_join("terms", ", ")).alias("segment"),
-        F.col("actual").alias("segment_actual"),
-        F.col("expected").alias("segment_expected"),
-        "explained_share",
-    )
-
 
-def _date() -> Column:
-    return DAY.first_day(F.col(PERIOD))
 
-
-def _segments(cells: DataFrame, day: str, attributes: Sequence[str], max_detail: int) -> DataFrame:
-    """Sums for every segment, described by `terms`; the whole day is the one without any."""
-    sizes = range(max_detail + 1)
-    sets = [[day, *chosen] for size in sizes for chosen in combinations(attributes, size)]
+def _descriptions(attributes: Sequence[str], max_detail: int) -> Column:
+    """The terms of every segment that a row falls under."""
     terms = [
-        F.when(F.grouping(name) == 0, F.format_string(f"{name} = %s", name)) for name in attributes
+        F.struct(F.lit(name).alias("attribute"), F.col(name).cast("string").alias("value"))
+        for name in attributes
     ]
-    return cells.groupingSets(sets, day, *attributes).agg(
-        F.grouping_id().alias("combination"),
-        F.array_compact(F.array(*terms)).alias("terms"),
-        amount(F.sum("actual")).alias("actual"),
-        amount(F.sum("usual")).alias("usual"),
-    )
+    sizes = range(1, max_detail + 1)
+    return F.array(*(F.array(*chosen) for size in sizes for chosen in combinations(terms, size)))
 
 
-def _best_distinct(candidates: DataFrame, day: str, reasons: int) -> DataFrame:
-    best_first = (F.desc("merit"), "terms")
-    in_combination = Window.partitionBy(day, "combination").orderBy(*best_first)
-    in_day = Window.partitionBy(day).orderBy(*best_first)
+def _distinct(candidates: DataFrame, day: str) -> DataFrame:
+    in_day = Window.partitionBy(day).orderBy(F.desc("merit"), "terms")
     ahead = in_day.rowsBetween(Window.unboundedPreceding, -1)
     better = F.collect_list(F.struct("terms", "actual", "expected")).over(ahead)
 
@@ -157,10 +173,21 @@ def _best_distinct(candidates: DataFrame, day: str, reasons: int) -> DataFrame:
         return is_nested | same_sums
 
     return (
-        candidates.withColumn("_place", F.row_number().over(in_combination))
-        .where(F.col("_place") == 1)
-        .withColumn("_better", better)
+        candidates.withColumn("_better", better)
         .where(~F.exists("_better", says_the_same))
-        .withColumn("reason_no", F.row_number().over(in_day))
-        .where(F.col("reason_no") <= reasons)
+        .select(day, "terms", F.row_number().over(in_day).alias("rank"))
     )
+
+
+def _captions(reasons: DataFrame, names: Mapping[str, DataFrame]) -> DataFrame:
+    """Each segment's terms as text, such as "store = 7 (Harbour), channel = web"."""
+    terms = reasons.select("terms").distinct().select("terms", F.posexplode("terms"))
+    text = F.format_string("%s = %s", "col.attribute", F.coalesce("col.value", F.lit(UNKNOWN_CODE)))
+    terms = terms.withColumn("text", text)
+    for attribute, members in names.items():
+        is_member = (F.col("col.attribute") == attribute) & F.expr("col.value = string(id)")
+        named = F.coalesce(F.expr("text || ' (' || name || ')'"), "text")
+        terms = terms.join(members.toDF("id", "name"), is_member, "left")
+        terms = terms.withColumn("text", named).drop("id", "name")
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "text")))["text"]
+    return terms.groupBy("terms").agg(F.array_join(in_order, ", ").alias("caption"))

@@ -1,10 +1,11 @@
 """Daily forecasts for many count series that share a calendar.
 
-    forecast = level * growth * weekday index * day-of-year index
+    count = level * growth * weekday index * day-of-year index + one-off events
 
 The level is each series' own mean over its last year. Growth and the indices are pooled over all
 series, since a single one is too noisy to show them. Each index is a ratio of sums of whole
-numbers, pulled towards 1 where evidence is thin, so the result is finite and repeatable.
+numbers, pulled towards 1 where evidence is thin, so the result is finite and repeatable. A spike
+that other years do not show at that date, such as a misdated import, is one-off and not forecast.
 """
 
 from datetime import date
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import DAY
-from starmart.functions.numbers import or_zero
+from starmart.functions.numbers import or_zero, ratio
 from starmart.operators.frames import with_overall
 from starmart.operators.periods import PERIOD, fill_gaps
 from starmart.scratch import materialize
@@ -26,9 +27,11 @@ PRIOR_EVENTS = 20
 # A single date, such as a holiday or a yearly promotion, gets an index of its own only if it
 # departs from its season by this many standard deviations.
 SPECIAL_DAY_SIGMAS = 4
-# No day counts for more than this many of its year's busy days, so that a bulk order or a
-# misdated import does not pass for growth.
-FREAK_DAY_FACTOR = 5
+# A day with more than this many times the count of its year's busy days is a spike. It repeats if
+# another year has one within so many days of its date, as a sale on a fixed weekday does.
+SPIKE_FACTOR, REPEAT_REACH = 5, 7
+
+_EXACT = "decimal(28,9)"
 
 
 def forecast_counts(events: DataFrame, series: str, day: str, first: date, last: date) -> DataFrame:
@@ -37,11 +40,9 @@ def forecast_counts(events: DataFrame, series: str, day: str, first: date, last:
     Only series with such a history appear.
     """
     start = DAY.number(F.lit(first))
-    history = _history(events.where(F.col(day) < first), series, day, start)
-    by_week = _index(F.sum("actual"), F.sum("level")).alias("by_week")
-    weekdays = materialize(history.groupBy("weekday").agg(by_week))
+    history = daily_history(events, series, day, first)
 
-    comparable = F.when(F.col("days_known") >= 2 * YEAR_DAYS, F.col("actual"))
+    comparable = F.when(F.col("days_known") >= 2 * YEAR_DAYS, F.col("regular"))
     last_year, year_before = (
         or_zero(F.sum(F.when(F.col("age") == age, comparable))) for age in (0, 1)
     )
@@ -50,39 +51,71 @@ def forecast_counts(events: DataFrame, series: str, day: str, first: date, last:
         with_overall(levels, history, growth=_index(last_year, year_before))
         .withColumn(PERIOD, F.explode(F.sequence(start, DAY.number(F.lit(last)))))
         .withColumns(_calendar_places())
-        .join(weekdays, "weekday", "left")
-        .join(_day_of_year_indices(history.join(weekdays, "weekday")), "day_of_year", "left")
-        .fillna(1.0, ["by_week", "by_year"])
+        .transform(_with_indices, history)
     )
     forecast = F.expr("level * growth * by_week * by_year").alias("forecast")
     return horizon.select(series, DAY.first_day(F.col(PERIOD)).alias(day), forecast)
 
 
-def _history(events: DataFrame, series: str, day: str, start: Column) -> DataFrame:
-    """Every day since a series began, with its `actual` count and the mean `level` of its year.
+def daily_history(events: DataFrame, series: str, day: str, first: date) -> DataFrame:
+    """Every day from a series' start to `first`: its `regular` and `one_off` events, and `level`.
 
-    Years are counted back from `start` by `age`. A partial oldest year is dropped, because its mean
-    would reflect the season rather than the level.
+    Years are counted back by `age`, and the level is the mean of a day's year. The mean of a
+    partial oldest year would reflect its season, so it is adjusted by the indices of the others.
     """
-    sparse = events.groupBy(series, DAY.number(day).alias(PERIOD)).agg(F.count("*").alias("actual"))
-    year = Window.partitionBy(series, "age")
-    ceiling = FREAK_DAY_FACTOR * (F.ceil(F.percentile("actual", 0.9).over(year)) + 1)
-    return materialize(
+    start, year = DAY.number(F.lit(first)), Window.partitionBy(series, "age")
+    sparse = events.where(F.col(day) < first).groupBy(series, DAY.number(day).alias(PERIOD)).count()
+    days = materialize(
         fill_gaps(sparse, [series], F.col(PERIOD), start - 1)
-        .fillna({"actual": 0})
+        .fillna({"count": 0})
         .withColumn("age", F.floor((start - 1 - F.col(PERIOD)) / YEAR_DAYS))
-        .withColumn("actual", F.least("actual", ceiling))
-        .withColumn("level", F.avg("actual").over(year).cast("decimal(28,9)"))
-        .withColumn("days_known", F.count("*").over(Window.partitionBy(series)))
-        .where((F.col("age") == 0) | ((F.col("age") + 1) * YEAR_DAYS <= F.col("days_known")))
         .withColumns(_calendar_places())
+        .transform(_split_off_one_offs, series, start)
+        .withColumn("level", F.avg("regular").over(year).cast(_EXACT))
+    )
+    is_partial = (F.col("age") > 0) & ((F.col("age") + 1) * YEAR_DAYS > F.col("days_known"))
+    season = F.avg(F.expr("by_week * by_year").cast(_EXACT)).over(year)
+    level = F.when(is_partial, ratio("level", season).cast(_EXACT)).otherwise(F.col("level"))
+    adjusted = _with_indices(days, days.where(~is_partial)).withColumn("level", level)
+    return materialize(adjusted.select(*days.columns))
+
+
+def _split_off_one_offs(days: DataFrame, series: str, start: Column) -> DataFrame:
+    whole, year = Window.partitionBy(series), Window.partitionBy(series, "age")
+    count, period = F.col("count"), F.col(PERIOD)
+    is_spike = count > SPIKE_FACTOR * (F.percentile(count, 0.9).over(year) + 1)
+
+    def is_anniversary(spike: Column) -> Column:
+        apart = F.abs(spike - period) + REPEAT_REACH
+        return (apart >= YEAR_DAYS) & (apart % YEAR_DAYS <= 2 * REPEAT_REACH)
+
+    is_one_off = F.col("is_spike") & ~F.exists("spikes", is_anniversary)
+    usual = F.round(F.median(count).over(year)).cast("bigint")
+    return (
+        days.withColumns({"is_spike": is_spike, "usual": usual})
+        .withColumn("spikes", F.collect_list(F.when(F.col("is_spike"), period)).over(whole))
+        .withColumn("days_known", start - F.min(period).over(whole))
+        .withColumn("regular", F.when(is_one_off, F.col("usual")).otherwise(count))
+        .withColumn("one_off", count - F.col("regular"))
+        .drop("count", "is_spike", "usual", "spikes")
+    )
+
+
+def _with_indices(days: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the indices `by_week` and `by_year`, as some history shows them."""
+    by_week = _index(F.sum("regular"), F.sum("level")).alias("by_week")
+    weekdays = materialize(history.groupBy("weekday").agg(by_week))
+    return (
+        days.join(weekdays, "weekday", "left")
+        .join(_day_of_year_indices(history.join(weekdays, "weekday")), "day_of_year", "left")
+        .fillna(1.0, ["by_week", "by_year"])
     )
 
 
 def _day_of_year_indices(history: DataFrame) -> DataFrame:
     days = history.groupBy(F.col("day_of_year").alias("observed_on")).agg(
-        F.sum("actual").alias("actual"),
-        F.sum(F.expr("CAST(level * by_week AS decimal(28,9))")).alias("expected"),
+        F.sum("regular").alias("actual"),
+        F.sum(F.expr("level * by_week").cast(_EXACT)).alias("expected"),
     )
     offset = F.col("offset")
     nearby = (

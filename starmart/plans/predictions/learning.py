@@ -21,10 +21,10 @@ from starmart.retail.customers import buying_behaviour
 from starmart.retail.source import dated_orders, line_net
 
 EXPLAINING_ATTRIBUTES = {
-    "store": "stores.store_name",
+    "store": "stores.store_id",
     "channel": "orders.channel",
-    "brand": "brands.brand_name",
-    "category": "categories.category_name",
+    "brand": "brands.brand_id",
+    "category": "categories.category_id",
     "customer_state": "customers.state_code",
 }
 
@@ -110,17 +110,30 @@ def segment_customers(spark: SparkSession, source_dir: str, segments: int = 5) -
     return assign_segments(customers, figures, segments, "segment_no")
 
 
-def explain_sales_change(spark: SparkSession, source_dir: str) -> DataFrame:
+def explain_sales_change(
+    spark: SparkSession,
+    source_dir: str,
+    threshold: float = 3.0,
+    max_detail: int = 3,
+    min_merit: float = 0.1,
+) -> DataFrame:
     """Point out days of unusually high or low sales, each with the segments that best explain it.
 
-    A day is held against the same weekday in the weeks around it. A segment is a combination of up
-    to three of store, channel, brand, category and customer state; `explained_share` is its part of
-    the day's departure from normal.
+    A day is held against the same weekday in the weeks around it, and is unusual `threshold`
+    deviations away. A segment combines up to `max_detail` of store, channel, brand, category and
+    customer state; `explained_share` is its part of the day's departure from normal. All segments
+    of `min_merit` are listed, and then what they leave unexplained.
     """
     model = open_model(spark, source_dir)
     day = "orders.order_date"
-    days = unusual_days(evaluate(model, ["net"], [day], [is_known(day)]), "order_date", "net")
+    daily = evaluate(model, ["net"], [day], [is_known(day)])
+    days = unusual_days(daily, "order_date", "net", threshold)
     lines = related_rows(
         model, "sales", {"order_date": day, "net": "sales.net", **EXPLAINING_ATTRIBUTES}
-    ).withColumns({name: tidy_label(name) for name in EXPLAINING_ATTRIBUTES})
-    return explain_days(lines, days, "order_date", "net", list(EXPLAINING_ATTRIBUTES))
+    ).withColumns({name: tidy_code(name) for name in ("channel", "customer_state")})
+    names = {
+        name: model.tables[table].select(f"{name}_id", tidy_label(f"{name}_name"))
+        for name, table in {"store": "stores", "brand": "brands", "category": "categories"}.items()
+    }
+    attributes = list(EXPLAINING_ATTRIBUTES)
+    return explain_days(lines, days, "order_date", "net", attributes, names, max_detail, min_merit)

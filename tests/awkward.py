@@ -72,18 +72,24 @@ class _Dice(random.Random):
 def write_awkward_source(folder: Path, seed: int = 1) -> str:
     """Write the retail and wholesale tables into a folder."""
     dice = _Dice(seed)
-    return _write(folder, {**_retail(dice), **_wholesale(dice)})
+    tables = {**_retail(dice), **_wholesale(dice)}
+    return write_tables(folder, tables | _later_extract(dice, tables))
 
 
 def write_empty_source(folder: Path) -> str:
     """Write the same tables without any rows."""
-    return _write(folder, dict.fromkeys([*_retail(_Dice(0)), *_wholesale(_Dice(0))], []))
+    tables = {**_retail(_Dice(0)), **_wholesale(_Dice(0))}
+    return write_tables(folder, dict.fromkeys(tables | _later_extract(_Dice(0), tables), []))
 
 
-def _write(folder: Path, tables) -> str:
+def write_tables(folder: Path, tables) -> str:
+    """Write tables of the sample's types. A row is a full tuple, or a dict of some columns."""
     for name, rows in tables.items():
         schema = pq.read_schema(f"{data_folder('sf0.001')}/{name}.parquet")
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        records = [
+            row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True))
+            for row in rows
+        ]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -171,6 +177,25 @@ def _retail(dice: _Dice) -> dict[str, list]:
     }
 
 
+def _later_extract(dice: _Dice, tables) -> dict[str, list]:
+    def drifted(rows):
+        """Most rows as they were; some gone, and some with one value taken from another row."""
+        for row in dice.sample(rows, len(rows) * 9 // 10):
+            place = dice.randrange(1, len(row))
+            donor = dice.choice(rows) if dice.random() < 0.3 else row
+            yield *row[:place], donor[place], *row[place + 1 :]
+
+    def snapshot(name):
+        newcomers = [(it, *dice.choice(tables[name])[1:]) for it in (-1, 77777, 99999)]
+        return [*drifted(tables[name]), *newcomers]
+
+    return {
+        "products_later": snapshot("products"),
+        "shop_orders_later": snapshot("shop_orders"),
+        "order_items_revised": [*drifted([it for it in tables["order_items"] if it[0] % 7 == 0])],
+    }
+
+
 def _wholesale(dice: _Dice) -> dict[str, list]:
     regions, nations, customers, orders = range(3), range(6), range(20), range(60)
     prices = [1.005, 2.675, -0.125, 10.0, 1e10, 9999999999.994, float("nan"), float("inf")]

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.analytics.changes import explain_days, unusual_days
-from starmart.analytics.forecast import forecast_counts
+from starmart.analytics.forecast import daily_history, forecast_counts
 from starmart.analytics.risk import score_risk
 from starmart.analytics.segments import assign_segments
 from starmart.plans.predictions import learning
+from tests.awkward import write_empty_source, write_tables
 from tests.support import bag, data_folder, table
 
 
@@ -58,6 +59,21 @@ def test_one_freak_day_does_not_inflate_the_forecast(spark):
     assert forecast.agg(F.avg("forecast")).first()[0] == pytest.approx(10, rel=0.05)
 
 
+def test_the_forecast_learns_from_every_order(spark, sample):
+    orders, first = spark.read.parquet(f"{sample}/shop_orders.parquet"), date(2024, 10, 1)
+    history = daily_history(orders, "store_id", "order_date", first)
+    learnt = history.agg(F.sum(F.col("regular") + F.col("one_off"))).first()[0]
+    assert learnt == orders.where(F.col("order_date") < first).count()
+
+
+def test_a_large_yearly_promotion_is_forecast_in_full(spark):
+    steady = spark.range(5480).selectExpr("date_add(DATE '2022-07-02', int(id div 10)) AS day")
+    sales = spark.range(600).selectExpr("make_date(2022 + int(id % 2), 11, 11) AS day")
+    events, day = steady.union(sales).withColumn("store", F.lit(1)), date(2024, 11, 11)
+    forecast = forecast_counts(events, "store", "day", date(2024, 1, 1), day)
+    assert forecast.where(F.col("day") == day).first().forecast == pytest.approx(310, rel=0.25)
+
+
 def test_late_shipment_scores_rank_well_and_are_calibrated(spark, large, sample):
     scored = learning.predict_late_shipment(spark, sample)
     assert bag(scored) == bag(learning.predict_late_shipment(large, sample))
@@ -113,7 +129,35 @@ def test_a_planted_rise_and_fall_are_found_and_explained(spark):
     assert bag(explained.select("day", "segment", F.round("explained_share", 1))) == bag(
         [
             (rise, "store = B, brand = y", 1.0),
+            (rise, "everything else", 0.0),
             (fall, "store = C", 1.0),
+            (fall, "everything else", 0.0),
             (holiday, "across the board", 1.0),
         ]
     )
+
+
+def test_the_job_names_both_of_two_shut_stores_and_explains_the_whole_change(spark, tmp_path):
+    shut, names = date(2024, 3, 5), {1: "Twin", 2: "Twin", 3: "Harbour", 4: "Hill", 5: "Park"}
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(120)]
+    sales = [(day, store) for day in days for store in names if day != shut or store not in (2, 3)]
+    tables = {
+        "stores": [{"store_id": no, "store_name": name} for no, name in names.items()],
+        "shop_orders": [
+            dict(order_id=no, order_date=day, store_id=store, channel=["web", " WEB"][no % 2])
+            for no, (day, store) in enumerate(sales)
+        ],
+        "order_items": [
+            {"order_id": no, "line_no": 1, "quantity": 100 + store, "list_price": Decimal(1)}
+            for no, (_, store) in enumerate(sales)
+        ],
+    }
+    write_empty_source(tmp_path)
+    explained = learning.explain_sales_change(spark, write_tables(tmp_path, tables))
+    assert bag(explained.select("order_date", "segment", "explained_share")) == bag(
+        [
+            (shut, "store = 3 (Harbour)", 103 / 205),
+            (shut, "store = 2 (Twin)", 102 / 205),
+            (shut, "everything else", 0),
+        ]
+    )
