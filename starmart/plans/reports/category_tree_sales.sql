@@ -16,3 +16,7 @@ SELECT category_id, category_name, parent_id,
        count(net) AS branch_lines, coalesce(sum(net), 0) AS branch_net
 FROM categories JOIN branches USING (category_id) LEFT JOIN sales USING (member)
 GROUP BY category_id, category_name, parent_id
+UNION ALL
+SELECT NULL, NULL, NULL, count(*), sum(net), count(*), sum(net)
+FROM lines LEFT JOIN products USING (product_id) ANTI JOIN categories USING (category_id)
+HAVING count(*) > 0

@@ -82,15 +82,20 @@ def team_sales(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFr
 
 
 def category_tree_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Roll sales up the category tree, where products hang at any level, to total each branch."""
+    """Roll sales up the category tree, where products hang at any level, to total each branch.
+
+    Sales without a known category have a row of their own, under null.
+    """
     model = open_model(spark, source_dir)
-    sold = evaluate(model, ["line_count", "net"], ["products.category_id"])
+    sold = evaluate(model, ["line_count", "net"], ["categories.category_id"])
     categories = materialize(
         model.tables["categories"]
-        .join(sold, "category_id", "left")
+        .join(sold, "category_id", "full")
         .withColumns({"own_lines": or_zero("line_count"), "own_net": amount("net")})
         .drop("line_count", "net")
     )
     amounts = {"branch_lines": F.col("own_lines"), "branch_net": F.col("own_net")}
-    branches = subtree_totals(categories, "category_id", "parent_id", amounts)
-    return categories.join(branches, "category_id")
+    in_tree = categories.where("category_id IS NOT NULL")
+    branches = subtree_totals(in_tree, "category_id", "parent_id", amounts)
+    outside = categories.where("category_id IS NULL").withColumns(amounts)
+    return in_tree.join(branches, "category_id").unionByName(outside)

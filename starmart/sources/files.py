@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.errors import SchemaError
@@ -84,23 +85,26 @@ class FileSource(Database):
         A backlog is worked off in several batches, so that a stop loses the work of only one.
         """
         schema = self._schemas.get(name) or self[name].schema
-        reader = self.spark.readStream.format(self._format).schema(schema)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, **self._options)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # As a glob, the path may name a single file as well as a folder.
-        return reader.load(f"{self.location}/{{{name}.{self._format}}}")
+        return self._load(reader, f"{self.location}/{{{name}.{self._format}}}", schema)
 
     def _open(self, name: str) -> DataFrame:
         path = f"{self.location}/{name}.{self._format}"
-        reader = self.spark.read.format(self._format).options(**self._options)
         declared = self._schemas.get(name)
         if self._format in SELF_DESCRIBING:
-            stored = reader.load(path)
+            stored = self.spark.read.load(path, self._format, **self._options)
             if declared is None:
                 return stored
             _require_fit(name, stored.schema, declared)
         elif declared is None:
             raise SchemaError(f"{name} is stored as {self._format} and needs a declared schema")
-        return reader.schema(declared).load(path)
+        return self._load(self.spark.read, path, declared)
+
+    def _load(self, reader, path: str, schema: StructType) -> DataFrame:
+        if self._format == "json":
+            return _strict_records(reader.text(path), schema, self._options)
+        return reader.load(path, self._format, schema, **self._options)
 
 
 def export_table(rows: DataFrame, location: str, name: str, file_format: str) -> None:
@@ -111,6 +115,15 @@ def export_table(rows: DataFrame, location: str, name: str, file_format: str) ->
     writer.save(f"{location}/{name}.{file_format}")
 
 
+def _strict_records(lines: DataFrame, schema: StructType, options: Mapping[str, str]) -> DataFrame:
+    """Spark's JSON reader skips undeclared fields, so a renamed column would read as nulls."""
+    undeclared = F.array_except(F.json_object_keys("value"), F.lit(schema.names))
+    refusal = F.concat(F.lit("a record has undeclared fields: "), F.array_join(undeclared, ", "))
+    checked = F.when(F.array_size(undeclared) > 0, F.raise_error(refusal)).otherwise(F.col("value"))
+    record = F.from_json(checked, schema, dict(options))
+    return lines.where(F.col("value").rlike(r"\S")).select(F.inline(F.array(record)))
+
+
 def _require_fit(name: str, stored: StructType, declared: StructType) -> None:
     """Spark would read an absent column as nulls, which hides a changed source."""
     types = {field.name: field.dataType.simpleString() for field in stored}

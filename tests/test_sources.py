@@ -36,19 +36,20 @@ def test_an_export_reads_back_exactly(spark, tmp_path, file_format):
 
 
 @pytest.mark.parametrize(
-    "file_format, content",
+    "file_format, content, error",
     [
-        ("csv", "id,name\nseven,x\n"),
-        ("csv", "id,name\n1,x,surplus\n"),
-        ("csv", "name,id\n1,2\n"),
-        ("json", '{"id": "seven"}\n'),
-        ("json", '{"id": 1, "na\n'),
+        ("csv", "id,name\nseven,x\n", "FAILED_READ_FILE"),
+        ("csv", "id,name\n1,x,surplus\n", "FAILED_READ_FILE"),
+        ("csv", "name,id\n1,2\n", "FAILED_READ_FILE"),
+        ("json", '{"id": "seven"}\n', "MALFORMED_RECORD"),
+        ("json", '{"id": 1, "na\n', "MALFORMED_RECORD"),
+        ("json", '{"id": 1}\n{"ident": 2, "label": "b"}\n', "undeclared fields: ident, label"),
     ],
 )
-def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, file_format, content):
+def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, file_format, content, error):
     (tmp_path / f"things.{file_format}").write_text(content)
     schemas = {"things": StructType.fromDDL("id int, name string")}
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         FileSource(spark, str(tmp_path), file_format, schemas)["things"].collect()
 
 
