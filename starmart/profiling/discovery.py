@@ -12,12 +12,15 @@ from starmart.functions.numbers import ratio
 from starmart.functions.quoting import identifier
 from starmart.operators.frames import literal_rows, union_all
 from starmart.profiling.columns import ColumnSet, Tables, session_of
+from starmart.scratch import materialize
 
 Positions = frozenset[int]
 
 # A failed candidate reports at most this many ways in which its rows agree, the widest first.
 # That only steers the search: a set it fails to rule out is tested on all rows in a later pass.
 LESSONS_PER_CANDIDATE = 100
+# Candidates are first refuted on this many rows, in one task and without a shuffle.
+SCREENED_ROWS = 20_000
 
 
 def minimal_keys(tables: Tables) -> DataFrame:
@@ -34,7 +37,7 @@ def minimal_keys(tables: Tables) -> DataFrame:
                 len(key),
                 any(filled[position] < rows for position in key),
             )
-            for key in (_search_keys(table) if rows else ())
+            for key in (_keys_of(table, rows) if rows else ())
         ]
 
     spark = session_of(tables)
@@ -48,14 +51,20 @@ def minimal_keys(tables: Tables) -> DataFrame:
     )
 
 
-def _search_keys(table: DataFrame) -> set[Positions]:
+def _keys_of(table: DataFrame, rows: int) -> set[Positions]:
+    """What fails on some rows fails on all, so only the sets that survive a screen are shuffled."""
+    single_columns = {frozenset([position]) for position in range(len(table.columns))}
+    survivors = _search_keys(materialize(table.limit(SCREENED_ROWS)).coalesce(1), single_columns)
+    return survivors if rows <= SCREENED_ROWS else _search_keys(table, survivors)
+
+
+def _search_keys(table: DataFrame, candidates: set[Positions]) -> set[Positions]:
     """Alternate between testing the smallest sets that could be keys and learning from failures.
 
     Two different rows that agree in some columns prove that every key includes one of the other
     columns. A few such lessons rule out most of the 2^n sets without testing them.
     """
     everything = frozenset(range(len(table.columns)))
-    candidates = {frozenset([position]) for position in everything}
     proven = {everything}
     while untested := sorted(candidates - proven, key=sorted):
         failed, agreements = _test_candidates(table, untested)

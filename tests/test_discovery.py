@@ -56,6 +56,12 @@ def test_minimal_keys_equal_those_from_trying_every_set(spark, folder):
     assert bag(discover_composite_keys(spark, folder)) == bag(expected)
 
 
+def test_keys_that_pass_a_screen_are_still_proved_on_all_rows(spark, awkward, monkeypatch):
+    unscreened = bag(discover_composite_keys(spark, awkward))
+    monkeypatch.setattr(discovery, "SCREENED_ROWS", 20)
+    assert bag(discover_composite_keys(spark, awkward)) == unscreened
+
+
 def test_keys_of_degenerate_tables(spark):
     tables = {
         "copies": table(spark, "a int, b int", [(1, None)] * 3),
