@@ -7,7 +7,7 @@ The manifest is written last and in one step. Until then a new backup does not c
 it replaces stays readable. Tables are copied independently, so the source must be at rest.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
@@ -15,12 +15,13 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.concurrency import in_parallel
 from starmart.errors import BackupError
-from starmart.functions.quoting import identifier
+from starmart.functions.checksums import HASH_SHIFTS, hash_sums, row_hash
 from starmart.operators.frames import literal_rows
 from starmart.sources.database import Database
 from starmart.sources.storage import Storage
@@ -29,6 +30,8 @@ from starmart.sources.warehouse import Warehouse
 MANIFEST = "manifest.json"
 FOLDER_LABEL = "tables"
 
+_HASH = "_row_hash"
+
 
 @dataclass(frozen=True)
 class Fingerprint:
@@ -39,14 +42,9 @@ class Fingerprint:
 
 
 def fingerprint(rows: DataFrame) -> Fingerprint:
-    """Count the rows and add up their hashes; unlike an XOR, a sum notices repeated rows."""
-    hashes = rows.selectExpr(f"xxhash64({', '.join(map(_hashed_parts, rows.schema))}) AS hash")
-    # Summed 16 bits at a time, the hashes of any table fit in plain integers.
-    shifts = range(0, 64, 16)
-    sums = [f"coalesce(sum(shiftright(hash, {shift}) & 65535), 0)" for shift in shifts]
-    row_count, *totals = hashes.selectExpr("count(*)", *sums).first()
-    checksum = sum(total << shift for total, shift in zip(totals, shifts))
-    return Fingerprint(row_count, f"{checksum:x}")
+    """Count the rows and add up their hashes."""
+    hashes = rows.select(row_hash(rows.schema).alias(_HASH))
+    return _as_fingerprint(hashes.agg(*_totals()).first().asDict())
 
 
 class Backup(Database):
@@ -196,20 +194,26 @@ class BackupTarget:
 
     def _copy(self, database: Database, table: str, folder: str) -> dict:
         rows = database[table]
-        rows.write.parquet(f"{folder}/{table}")
-        copy = self.spark.read.schema(rows.schema).parquet(f"{folder}/{table}")
+        # The source's fingerprint is taken on the way, so that the copy cannot vouch for itself.
+        read = Observation()
+        hashed = rows.withColumn(_HASH, row_hash(rows.schema)).observe(read, *_totals())
+        hashed.drop(_HASH).write.parquet(f"{folder}/{table}")
+        copied = fingerprint(self.spark.read.schema(rows.schema).parquet(f"{folder}/{table}"))
+        # A retried task can be observed twice, so a mismatch is confirmed by reading the source.
+        if copied != _as_fingerprint(read.get) and copied != fingerprint(rows):
+            raise BackupError(f"the copy of {table} differs from its source")
         return {
-            **asdict(fingerprint(copy)),
+            **asdict(copied),
             "partition_by": database.partition_columns(table),
             "schema": rows.schema.jsonValue(),
         }
 
 
-def _hashed_parts(field: T.StructField) -> str:
-    """Spark's hash skips nulls and merges 0.0 with -0.0, so both are spelled out for it."""
-    column = identifier(field.name)
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
-        return f"{column} IS NULL, to_json({column}), CAST({column} AS string)"
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        return f"{column} IS NULL, {column}, {column} = 0 AND CAST({column} AS string) = '-0.0'"
-    return f"{column} IS NULL, {column}"
+def _totals() -> list[Column]:
+    sums = (total.alias(f"sum_{shift}") for total, shift in zip(hash_sums(_HASH), HASH_SHIFTS))
+    return [F.count("*").alias("row_count"), *sums]
+
+
+def _as_fingerprint(totals: Mapping[str, int]) -> Fingerprint:
+    checksum = sum(totals[f"sum_{shift}"] << shift for shift in HASH_SHIFTS)
+    return Fingerprint(totals["row_count"], f"{checksum:x}")
