@@ -12,6 +12,7 @@ Rows change only through Spark's INSERT statements. A table has one writer at a
 import hashlib
 import secrets
 from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import date, datetime
 from typing import Any
 from urllib.parse import unquote
 
@@ -124,7 +125,7 @@ class Warehouse(Database):
     def replace_partitions(self, table: str, rows: DataFrame, values: Collection[Any]) -> None:
         """Make `rows` the content of the named partitions; one that gets none is emptied."""
         rows = materialize(rows)
-        filled = self._partitions_of(table, rows)
+        filled = self.partitions_of(table, rows)
         if strays := filled.difference(values):
             raise LoadError(f"rows for {table} fall outside the named partitions: {strays}")
         self.overwrite_partitions(table, rows)
@@ -150,8 +151,7 @@ class Warehouse(Database):
         """Drop the keys in `delete`, and store `rows` in place of those with the same key.
 
         Only the partitions concerned are rewritten, so a key must always fall into the same one
-        and `delete` must carry the partition column. They are staged before the table changes,
-        since they hold the only copy of the rows that are carried over.
+        and `delete` must carry the partition column.
         """
         if table not in self:
             self.append(table, rows, [partition_by])
@@ -161,17 +161,25 @@ class Warehouse(Database):
         if delete is not None:
             changes = union_all([changes, delete.select(*dict.fromkeys([*key, partition_by]))])
         changes = materialize(changes)
-        touched = self._partitions_of(table, changes)
+        touched = self.partitions_of(table, changes)
         if not touched:
             return
 
         stored = self._read_partitions(table, touched)
         carried = join_null_safe(stored, changes.select(*key), key, "anti")
         merged = carried.unionByName(changes.where("_keep").drop("_keep"))
+        self.rewrite(table, merged, () if delete is None else touched)
+
+    def rewrite(self, table: str, rows: DataFrame, may_empty: Collection[Any] = ()) -> None:
+        """Replace a table, or the partitions that `rows` fall into, by rows computed from it.
+
+        They are staged before the table changes, since they hold the only copy of what is carried
+        over. Partitions in `may_empty` that get no row are emptied.
+        """
         folder = self._storage.new_folder(f"{self.location}/_staging", table)
-        self._arranged(table, merged).write.parquet(folder)
+        self._arranged(table, rows).write.parquet(folder)
         staged = self._staged(table, folder)
-        emptied = set() if delete is None else touched - self._partitions_of(table, staged)
+        emptied = set(may_empty) - self.partitions_of(table, staged) if may_empty else ()
         note = {"folder": folder, "emptied": _partition_names(emptied)}
         self._storage.write_json(f"{self.location}/_pending/{table}", note)
         self._apply_staged(table)
@@ -180,11 +188,22 @@ class Warehouse(Database):
     def matching(self, table: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows with the keys in `wanted`, read from just the partitions it names.
 
-        `wanted` has one row per key and is read twice, so it should be materialized.
+        The range of the first key column reaches the scan too. `wanted` has one row per key and is
+        read twice, so it should be materialized.
         """
-        stored = self._read_partitions(table, self._partitions_of(table, wanted))
+        lead, partition = F.col(key[0]), F.struct(self._partition_column(table))
+        extent = wanted.agg(F.collect_set(partition), F.min(lead), F.max(lead))
+        partitions, low, high = extent.first()
+        stored = self._read_partitions(table, [value for (value,) in partitions])
+        if isinstance(low, (int, date)) and not isinstance(low, datetime):
+            stored = stored.where(lead.between(low, high) | lead.isNull())
         return join_null_safe(stored, wanted.select(*key), key, "semi")
 
+    def partitions_of(self, table: str, rows: DataFrame) -> set[Any]:
+        """The partitions that `rows` fall into: one value for each folder, however many rows."""
+        values = rows.select(self._partition_column(table)).distinct()
+        return {value for (value,) in values.collect()}
+
     def states(self) -> dict[str, Any]:
         names = self._storage.list_names(f"{self.location}/_state")
         return {name: self.read_state(name) for name in names}
@@ -232,11 +251,6 @@ class Warehouse(Database):
             raise SchemaError(f"{table} must be partitioned by exactly one column")
         return columns[0]
 
-    def _partitions_of(self, table: str, rows: DataFrame) -> set[Any]:
-        """The partitions that `rows` fall into: one value for each folder, however many rows."""
-        values = rows.select(self._partition_column(table)).distinct()
-        return {value for (value,) in values.collect()}
-
     def _read_partitions(self, table: str, values: Collection[Any]) -> DataFrame:
         return self[table].where(one_of(self._partition_column(table), values))
 
@@ -260,8 +274,8 @@ class Warehouse(Database):
         rows.sparkSession.sql(statement, rows=rows)
 
     def _empty_partitions(self, table: str, names: Collection[str]) -> None:
-        column = self._partition_column(table)
         for name in names:
+            column = self._partition_column(table)
             partition = f"{identifier(column)} = {string_literal(name)}"
             target = f"{self.qualified(table)} PARTITION ({partition})"
             if name == NULL_PARTITION:

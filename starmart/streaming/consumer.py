@@ -1,7 +1,6 @@
 """The frame shared by all continuous loads."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,8 @@ class StreamConsumer(ABC):
 
     Rows come days late and none may be dropped, so no watermark could ever free a state store.
     What must be remembered is kept in partitioned warehouse tables instead, of which a batch reads
-    only the parts it concerns. The stream's progress is kept in the warehouse too.
+    only the parts it concerns, and to which it appends only what it changes. The stream's progress
+    is kept in the warehouse too.
     """
 
     table: str
@@ -42,8 +42,8 @@ class StreamConsumer(ABC):
         self.start(stream).awaitTermination()
         if self.table not in self.warehouse:
             self.absorb(no_rows(self.warehouse.spark, stream.schema), batch_no=0)
-        return self.warehouse[self.table]
+        return self.read()
 
-    def _with_remembered(self, table: str, arrived: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Materialized rows of a batch, together with the rows that `table` has for their keys."""
-        return arrived.unionByName(self.warehouse.matching(table, arrived, key))
+    def read(self) -> DataFrame:
+        """The main table as it stands."""
+        return self.warehouse[self.table]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import local_timestamp
 from starmart.loading.layout import KEY_BLOCK, with_key_block
+from starmart.loading.versioned import VersionedTable
 from starmart.retail.source import Status, has_status
 from starmart.scratch import materialize
 from starmart.sources.warehouse import Warehouse
@@ -28,11 +29,18 @@ class OrderMilestones(StreamConsumer):
     table = "fact_order_milestones"
     journal = "order_messages"
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._milestones = VersionedTable(warehouse, self.table, ORDER, KEY_BLOCK)
+
+    def read(self) -> DataFrame:
+        return self._milestones.read()
+
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         steps = _steps(batch, *Status).select("message_id", *ORDER, "order_status", "event_at")
         steps = materialize(with_key_block(steps.distinct(), "order_id"))
         has_history = self.journal in self.warehouse
-        self.warehouse.insert_missing(self.journal, steps, ["message_id"], KEY_BLOCK)
+        self.warehouse.insert_missing(self.journal, steps, [*ORDER, "message_id"], KEY_BLOCK)
         if has_history:
             orders = materialize(steps.select(*ORDER, KEY_BLOCK).distinct())
             steps = self.warehouse.matching(self.journal, orders, ORDER)
@@ -41,22 +49,27 @@ class OrderMilestones(StreamConsumer):
             F.max(F.struct("event_at", "order_status"))["order_status"].alias("current_status"),
             F.count("*").alias("message_count"),
         )
-        self.warehouse.upsert(self.table, milestones, ORDER, KEY_BLOCK)
+        self._milestones.upsert(milestones)
 
 
 class OverdueOrders(StreamConsumer):
     """Alerts for orders that were neither shipped nor rejected in time.
 
     The clock is the latest event time seen. A batch rechecks the orders it mentions, which lets a
-    late message withdraw an alert, and those whose deadline the clock has just passed.
+    late message withdraw an alert, and those that a schedule by month lists as just due.
     """
 
     table = "overdue_orders"
-    deadlines = "order_deadlines"
+    schedule = "orders_by_due_date"
 
     def __init__(self, warehouse: Warehouse, allowed_hours: int = 72):
         super().__init__(warehouse)
         self._allowed_hours = allowed_hours
+        self._alerts = VersionedTable(warehouse, self.table, ORDER, KEY_BLOCK)
+        self._times = VersionedTable(warehouse, "order_deadlines", ORDER, KEY_BLOCK)
+
+    def read(self) -> DataFrame:
+        return self._alerts.read()
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         clock_state = f"{self.table}.clock"
@@ -64,36 +77,43 @@ class OverdueOrders(StreamConsumer):
         latest = F.greatest(F.max("event_at"), local_timestamp(before))
         (now,) = batch.agg(latest.cast("string")).first()
 
-        rechecked = self._update_deadlines(batch)
+        rechecked = self._update_times(batch)
+        pending = self._not_closed_in_time(rechecked).where(F.col("due_at") >= local_timestamp(now))
+        due = F.to_date("due_at").alias("due_date"), F.trunc("due_at", "month").alias("due_month")
+        entries = pending.select(*ORDER, KEY_BLOCK, *due)
+        self.warehouse.insert_missing(self.schedule, entries, ["due_date", *ORDER], "due_month")
         if before is not None:
-            days = (F.to_date(local_timestamp(clock)) for clock in (before, now))
-            just_due = self.warehouse[self.deadlines].where(F.col("due_date").between(*days))
+            just_due = self._times.matching(materialize(self.due_between(before, now)))
             rechecked = rechecked.unionByName(just_due).distinct()
-        due_at = F.col("due_at")
-        in_time = (F.col("closed_at") <= due_at).eqNullSafe(True)
-        alerts = rechecked.where((due_at < local_timestamp(now)) & ~in_time).drop("due_date")
-        self.warehouse.upsert(self.table, alerts, ORDER, KEY_BLOCK, delete=rechecked)
+        alerts = self._not_closed_in_time(rechecked).where(F.col("due_at") < local_timestamp(now))
+        self._alerts.upsert(alerts, delete=rechecked)
         self.warehouse.write_state(clock_state, now)
 
-    def _update_deadlines(self, messages: DataFrame) -> DataFrame:
+    def due_between(self, first: str, last: str) -> DataFrame:
+        """The orders that were still open when last heard of and fall due on the days of a span."""
+        days = [F.to_date(local_timestamp(time)) for time in (first, last)]
+        in_months = F.col("due_month").between(*(F.trunc(day, "month") for day in days))
+        listed = self.warehouse[self.schedule].where(in_months & F.col("due_date").between(*days))
+        return listed.select(*ORDER, KEY_BLOCK).distinct()
+
+    def _update_times(self, messages: DataFrame) -> DataFrame:
         """Store and return what is now known of the orders in a batch."""
         steps = _steps(messages, Status.PLACED, Status.REJECTED, Status.SHIPPED)
         arrived = steps.groupBy(*ORDER).agg(
             _first_time(Status.PLACED).alias("placed_at"),
             _first_time(Status.REJECTED, Status.SHIPPED).alias("closed_at"),
         )
-        known = materialize(self._with_deadline(with_key_block(arrived, "order_id")))
-        if self.deadlines in self.warehouse:
+        known = materialize(with_key_block(arrived, "order_id"))
+        if self._times.exists():
             earliest = (F.min(name).alias(name) for name in ("placed_at", "closed_at"))
-            both = self._with_remembered(self.deadlines, known, ORDER)
-            known = materialize(self._with_deadline(both.groupBy(*ORDER, KEY_BLOCK).agg(*earliest)))
-        self.warehouse.upsert(self.deadlines, known, ORDER, KEY_BLOCK)
+            both = known.unionByName(self._times.matching(known))
+            known = materialize(both.groupBy(*ORDER, KEY_BLOCK).agg(*earliest))
+        self._times.upsert(known)
         return known
 
-    def _with_deadline(self, orders: DataFrame) -> DataFrame:
-        """`due_date` repeats the deadline in a type by which Parquet scans can skip rows."""
+    def _not_closed_in_time(self, orders: DataFrame) -> DataFrame:
         due_at = F.col("placed_at") + F.make_dt_interval(hours=F.lit(self._allowed_hours))
-        return orders.withColumns({"due_at": due_at, "due_date": F.to_date(due_at)})
+        return orders.withColumn("due_at", due_at).where("(closed_at <= due_at) IS NOT TRUE")
 
 
 def _steps(messages: DataFrame, *statuses: Status) -> DataFrame:

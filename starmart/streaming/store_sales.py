@@ -5,55 +5,62 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import MONEY, or_zero
 from starmart.loading.layout import KEY_BLOCK, with_key_block
+from starmart.loading.versioned import VersionedTable
 from starmart.operators.cleaning import keep_first
-from starmart.operators.frames import join_null_safe
 from starmart.retail.source import Status, has_status
 from starmart.scratch import materialize
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.consumer import StreamConsumer
 
 ORDER = ["order_id"]
-CELL = ["event_month", "hour_start", "store_id"]
+CELL = ["event_date", "hour_start", "store_id"]
+MONTH = "event_month"
 
 
 class StoreSales(StreamConsumer):
     """Counts each order once, in the hour and store of its earliest 'placed' message.
 
     A late message can move an order to an earlier hour, so both the cell it leaves and the one it
-    enters are recomputed. The report is written before the orders are remembered: a batch that is
-    repeated in between still sees where they came from.
+    enters are recomputed. Orders are remembered both by cell and by id. The latter is written last,
+    so a batch that is repeated in between still sees where they came from.
     """
 
     table = "hourly_store_sales"
-    placements = "order_placements"
 
     def __init__(self, warehouse: Warehouse, stores: DataFrame):
         super().__init__(warehouse)
         self._stores = stores.select("store_id", "store_name")
+        self._report = VersionedTable(warehouse, self.table, CELL, MONTH)
+        self._by_cell = VersionedTable(warehouse, "placements_by_hour", [*CELL, *ORDER], MONTH)
+        self._by_id = VersionedTable(warehouse, "order_placements", ORDER, KEY_BLOCK)
+
+    def read(self) -> DataFrame:
+        return self._report.read()
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         winners = counted = materialize(_earliest(_placements(batch)))
-        cells = None
-        if self.placements in self.warehouse:
-            contenders = materialize(self._with_remembered(self.placements, winners, ORDER))
-            winners, cells = _earliest(contenders), materialize(contenders.select(*CELL).distinct())
-            counted = winners.unionByName(self._placed_in(cells).join(contenders, ORDER, "anti"))
+        contenders = cells = None
+        if self._by_id.exists():
+            contenders = materialize(winners.unionByName(self._by_id.matching(winners)))
+            winners = _earliest(contenders)
+        self._by_cell.upsert(winners.select(*CELL, *ORDER, "amount", MONTH), delete=contenders)
+        if contenders is not None:
+            cells = materialize(contenders.select(*CELL, MONTH).distinct())
+            counted = self.placed_in(cells)
         report = (
-            counted.groupBy(*CELL)
+            counted.groupBy(*CELL, MONTH)
             .agg(
                 F.count("*").alias("order_count"),
                 or_zero(F.sum("amount")).cast(MONEY).alias("amount"),
             )
             .join(self._stores, "store_id", "left")
         )
-        self.warehouse.upsert(self.table, report, CELL, "event_month", delete=cells)
-        self.warehouse.upsert(self.placements, winners, ORDER, KEY_BLOCK)
+        self._report.upsert(report, delete=cells)
+        self._by_id.upsert(winners)
 
-    def _placed_in(self, cells: DataFrame) -> DataFrame:
-        """The remembered orders of some cells; their days let the scan skip all other files."""
-        days = [day for (day,) in cells.select(F.to_date("hour_start")).distinct().collect()]
-        nearby = self.warehouse[self.placements].where(F.col("event_date").isin(days))
-        return join_null_safe(nearby, cells, CELL, "semi")
+    def placed_in(self, cells: DataFrame) -> DataFrame:
+        """The remembered orders of some cells, read from just their months and days."""
+        return self._by_cell.matching(cells, CELL)
 
 
 def _placements(messages: DataFrame) -> DataFrame:

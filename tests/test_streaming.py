@@ -1,7 +1,9 @@
 """Streams give the same result whatever the arrival order, batch boundaries and restarts."""
 
+import re
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -13,11 +15,13 @@ from starmart.errors import LoadError
 from starmart.loading.layout import KEY_BLOCK
 from starmart.plans.catalog import plain_sql
 from starmart.plans.streams import catch_up
+from starmart.retail.source import STREAMED_TABLES
 from starmart.sources.files import FileSource
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.order_tracking import OrderMilestones
+from starmart.streaming.order_tracking import OrderMilestones, OverdueOrders
 from starmart.streaming.sales_fact import LiveSalesFact
-from tests.support import assert_matches_sql, stop_at_call
+from starmart.streaming.store_sales import StoreSales
+from tests.support import assert_matches_sql, files_in, plan_of, stop_at_call, table
 
 
 class Arrivals:
@@ -43,11 +47,11 @@ LATEST_FIRST, EARLIEST_FIRST = [("event_at", "descending")], [("event_at", "asce
 # Each case has a job, an arrival order, and the call of a warehouse method at which it is stopped.
 STOPS = {
     "ingest between its tables": (catch_up.stream_ingest_feed, None, "insert_missing", 2),
-    "milestones after the journal": (catch_up.stream_order_milestones, None, "upsert", 1),
-    "sales after the report": (catch_up.stream_store_sales, None, "upsert", 2),
-    "sales once staged": (catch_up.stream_store_sales, LATEST_FIRST, "_insert_overwrite", 2),
-    "alerts after the deadlines": (catch_up.stream_overdue_orders, None, "upsert", 2),
-    "alerts once staged": (catch_up.stream_overdue_orders, EARLIEST_FIRST, "_insert_overwrite", 2),
+    "milestones after the journal": (catch_up.stream_order_milestones, None, "append", 2),
+    "sales before the report": (catch_up.stream_store_sales, LATEST_FIRST, "append", 2),
+    "sales after the report": (catch_up.stream_store_sales, None, "append", 3),
+    "alerts after the deadlines": (catch_up.stream_overdue_orders, None, "append", 2),
+    "alerts after the schedule": (catch_up.stream_overdue_orders, EARLIEST_FIRST, "append", 3),
 }
 REPLAYS = {
     "stream_sales_fact": "order_items",
@@ -134,5 +138,33 @@ def test_a_running_consumer_picks_up_files_as_they_arrive(spark, awkward, tmp_pa
             query.processAllAvailable()
     finally:
         query.stop()
-    stored = consumer.warehouse[consumer.table].drop(KEY_BLOCK)
+    stored = consumer.read().drop(KEY_BLOCK)
     assert_matches_sql(stored, plain_sql(catch_up.stream_order_milestones), awkward)
+
+
+def test_one_message_writes_a_few_rows_and_dates_are_found_by_partition(spark, awkward, tmp_path):
+    source = FileSource(spark, awkward)
+    warehouse = Warehouse.create(source, str(tmp_path))
+    sales, alerts = StoreSales(warehouse, source["stores"]), OverdueOrders(warehouse)
+
+    def absorb(numbers):
+        times = ((no, datetime(2024, 1, 1) + timedelta(hours=8 * no)) for no in numbers)
+        placed = [(no, no << 14, 1, 1, None, time, time, None) for no, time in times]
+        for consumer in (sales, alerts, OrderMilestones(warehouse)):
+            consumer.absorb(table(spark, STREAMED_TABLES["order_feed"], placed), 0)
+        return {path for path in files_in(tmp_path) if path.endswith(".parquet")}
+
+    before, after = absorb(range(300)), absorb([300])
+    assert len(list(tmp_path.glob("order_placements/key_block=*"))) == 5
+    assert before < after
+    # One row in each table: seven for the new order, and an alert for the one that fell due.
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) == 8
+
+    cell = date(2024, 2, 1), datetime(2024, 2, 1), 1, date(2024, 2, 1)
+    columns = "event_date date, hour_start timestamp_ntz, store_id bigint, event_month date"
+    lookups = {
+        "event_month": sales.placed_in(table(spark, columns, [cell])),
+        "due_month": alerts.due_between("2024-04-10", "2024-04-11"),
+    }
+    for month, rows in lookups.items():
+        assert re.search(rf"PartitionFilters: \[.*{month}", plan_of(rows)) and not rows.isEmpty()
