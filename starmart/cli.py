@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import BackupError, StarmartError
 from starmart.loading.extract import extract_database
+from starmart.model.definition import Model
+from starmart.model.dictionary import data_dictionary
 from starmart.model.evaluation import evaluate
-from starmart.operators.frames import literal_rows
 from starmart.plans.catalog import all_jobs
-from starmart.plans.common import open_model, open_source
+from starmart.plans.common import open_database
+from starmart.retail.models import source_model, warehouse_model
 from starmart.session import create_session
 from starmart.sources.backup import Backup, BackupTarget
 from starmart.sources.jdbc import JdbcSource
 from starmart.sources.storage import Storage
 from starmart.sources.warehouse import Warehouse
 
-SHOWN_ROWS = 200
+SHOWN_ROWS = 300
+SOURCE_HELP = "the folder of a source or a warehouse"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,15 +62,15 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command(_run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("source", help="the source's folder")
+    run.add_argument("source", help=SOURCE_HELP)
     run.add_argument("arguments", nargs="*", type=_keyword, metavar="name=value")
-    command(_model).add_argument("source", help="the source's folder")
+    command(_model).add_argument("source", help=SOURCE_HELP)
     query = command(_query)
-    query.add_argument("source", help="the source's folder")
+    query.add_argument("source", help=SOURCE_HELP)
     query.add_argument("measures", nargs="+")
     query.add_argument("--by", nargs="+", default=[], metavar="table.column")
     backup = command(_backup)
-    backup.add_argument("source", help="the folder of a source or a warehouse")
+    backup.add_argument("source", help=SOURCE_HELP)
     backup.add_argument("target")
     backup.add_argument("--name", required=True)
     backup.add_argument("--overwrite", action="store_true", help="replace the target's backup")
@@ -103,19 +106,24 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the measures, relationships and columns of the retail model."""
-    outline = open_model(spark, args.source).outline()
-    return literal_rows(spark, outline, kind="string", name="string", detail="string")
+    return data_dictionary(spark, _model_at(spark, args.source))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Evaluate measures of the retail model."""
-    return evaluate(open_model(spark, args.source), args.measures, args.by)
+    return evaluate(_model_at(spark, args.source), args.measures, args.by)
+
+
+def _model_at(spark: SparkSession, location: str) -> Model:
+    """The model on the star of a loaded warehouse, or else the one straight on a source."""
+    database = open_database(spark, location)
+    return warehouse_model(database) if "fact_sales" in database else source_model(database)
 
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take a full, named backup of all tables of a database."""
     target = BackupTarget(spark, args.target)
-    backup = target.write(open_source(spark, args.source), args.name, overwrite=args.overwrite)
+    backup = target.write(open_database(spark, args.source), args.name, overwrite=args.overwrite)
     for folder in target.superseded_folders():
         print(f"no longer part of the backup: {folder}")
     return backup.manifest()

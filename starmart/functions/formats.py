@@ -16,6 +16,21 @@ def as_money(value: Column) -> Column:
     return F.format_number(F.round(value, 2), 2)
 
 
+def as_count(value: Column) -> Column:
+    """A whole number like 1,234."""
+    return F.format_number(value, 0)
+
+
+def as_digits(value: Column) -> Column:
+    """A year or another number that is no quantity, without digit grouping."""
+    return value.cast("string")
+
+
+def as_yes_no(flag: Column) -> Column:
+    """A flag as 'Yes', 'No' or 'Unknown'."""
+    return as_label(F.when(flag, "Yes").when(~flag, "No"))
+
+
 def as_percent(fraction: Column) -> Column:
     """A fraction like 7.5%, without digit grouping."""
     return F.concat((fraction * 100).cast("decimal(38,1)").cast("string"), F.lit("%"))

@@ -1,13 +1,10 @@
-"""Refreshing a star, whole or by period. A load can be repeated, and resumed after a stop."""
+"""Loading a whole star. A load can be repeated, and resumed after a stop."""
 
 import threading
-from collections.abc import Collection
-from typing import Any
 
 from starmart.concurrency import in_parallel
-from starmart.loading.star import Calendar, Dimension, Star
+from starmart.loading.star import Calendar, Dictionary, Dimension, Star
 from starmart.operators.audit import require_same_totals
-from starmart.operators.frames import one_of
 from starmart.sources.database import Database
 from starmart.sources.warehouse import Warehouse
 
@@ -65,7 +62,7 @@ def load_star(
     log = log or LoadLog(warehouse)
     log.begin(resume)
 
-    def load_dimension(dimension: Dimension | Calendar) -> None:
+    def load_dimension(dimension: Dimension | Dictionary | Calendar) -> None:
         if dimension.name not in log.finished:
             warehouse.overwrite(dimension.name, dimension.build(source))
             log.record(dimension.name)
@@ -78,17 +75,3 @@ def load_star(
             require_same_totals(fact.name, expected, stored, fact.control_totals)
             log.record(fact.name)
     log.end()
-
-
-def reload_partitions(
-    star: Star, source: Database, warehouse: Warehouse, periods: Collection[Any]
-) -> None:
-    """Redo some periods of the star's facts from the source, and leave all else as it is.
-
-    Keys come from the stored dimensions, so a member that is new since the last full load stays
-    Unknown until the next one.
-    """
-    for fact in star.facts:
-        (period,) = fact.partition_by
-        rows = fact.build(source, warehouse).where(one_of(period, periods))
-        warehouse.replace_partitions(fact.name, rows, periods)

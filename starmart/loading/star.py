@@ -1,16 +1,25 @@
 """A star schema, declared once and then built in memory or loaded into a warehouse."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import ChainMap, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import in_parallel
-from starmart.model.calendars import calendar_covering
-from starmart.operators.dimensions import Lookup, follow_lookups, to_dimension
+from starmart.model.calendars import calendar_of, years_spanned
+from starmart.operators.dimensions import (
+    IS_DELETED,
+    Lookup,
+    add_unknown_member,
+    assign_keys,
+    follow_lookups,
+    merge_members,
+)
 from starmart.operators.facts import add_date_keys, attach_header, look_up_key
+from starmart.operators.frames import one_of, union_all, within_range_of
 from starmart.sources.database import Database
 
 Tables = Mapping[str, DataFrame]
@@ -20,7 +29,10 @@ Needs = Iterator[tuple[str, str]]
 
 @dataclass(frozen=True)
 class Dimension:
-    """One member per row of a source table, with its `attributes`, or all its columns if None."""
+    """One member per row of a source table, with its `attributes`, or all its columns if None.
+
+    With `flags_deleted`, a member that has left the source is marked `is_deleted` by an update.
+    """
 
     name: str
     source: str
@@ -28,16 +40,19 @@ class Dimension:
     key: str
     attributes: Sequence[str] | None = None
     lookups: Sequence[Lookup] = ()
+    flags_deleted: bool = False
 
     def members(self, source: Tables) -> DataFrame:
         """The source rows with their dictionaries flattened in, not yet keyed."""
-        rows = source[self.source]
-        if self.attributes is not None:
-            rows = rows.select(self.natural_key, *self.attributes)
-        return follow_lookups(rows, self.lookups, source)
+        return follow_lookups(self._own_columns(source), self.lookups, source)
 
     def build(self, source: Tables) -> DataFrame:
-        return to_dimension(self.members(source), [self.natural_key], self.key)
+        keyed = assign_keys(self._own_columns(source), [self.natural_key], self.key)
+        return add_unknown_member(follow_lookups(keyed, self.lookups, source), self.key)
+
+    def updated(self, source: Tables, stored: DataFrame) -> DataFrame | None:
+        """The stored table in line with the source, its keys unchanged; None if it already is."""
+        return merge_members(stored, self.members(source), self.natural_key, self.key)
 
     def needs(self) -> Needs:
         looked_up = {name for lookup in self.lookups for name in lookup.columns}
@@ -48,20 +63,61 @@ class Dimension:
             for column in (lookup.key, *lookup.columns.values()):
                 yield lookup.table, column
 
+    def _own_columns(self, source: Tables) -> DataFrame:
+        rows = source[self.source]
+        if self.attributes is not None:
+            rows = rows.select(self.natural_key, *self.attributes)
+        if self.flags_deleted and IS_DELETED not in rows.columns:
+            rows = rows.withColumn(IS_DELETED, F.lit(False))
+        return rows
+
+
+@dataclass(frozen=True)
+class Dictionary:
+    """A lookup table kept as it is, so that reports also know the entries that nothing uses."""
+
+    name: str
+    source: str
+
+    def build(self, source: Tables) -> DataFrame:
+        return source[self.source]
+
+    def updated(self, source: Tables, stored: DataFrame) -> DataFrame | None:
+        rows = self.build(source)
+        return None if rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty() else rows
+
+    def needs(self) -> Needs:
+        return iter(())
+
 
 @dataclass(frozen=True)
 class Calendar:
-    """The date dimension, covering some date columns of a source table."""
+    """The date dimension: all years that some date columns of a source table span, and Unknown.
+
+    `other_dates` names a date column in further tables. They add only the years in which they fall,
+    so that one mistyped year does not add thousands.
+    """
 
     name: str
     source: str
     dates: Sequence[str]
+    other_dates: Mapping[str, str] = field(default_factory=dict)
 
     def build(self, source: Tables) -> DataFrame:
-        return calendar_covering(source[self.source], self.dates)
+        others = (
+            source[table].select(F.year(day).alias("year"))
+            for table, day in self.other_dates.items()
+        )
+        years = union_all([years_spanned(source[self.source], self.dates), *others]).distinct()
+        return add_unknown_member(calendar_of(years), "date_key")
+
+    def updated(self, source: Tables, stored: DataFrame) -> DataFrame | None:
+        added = self.build(source).join(stored, "date_key", "left_anti")
+        return None if added.isEmpty() else stored.unionByName(added)
 
     def needs(self) -> Needs:
-        return ((self.source, column) for column in self.dates)
+        yield from ((self.source, column) for column in self.dates)
+        yield from self.other_dates.items()
 
 
 @dataclass(frozen=True)
@@ -82,8 +138,9 @@ class Fact:
     """One row per row of a source table.
 
     It keeps `columns` as they are, swaps each column in `dimensions` for a surrogate key, and holds
-    a calendar key for each of `dates`. `formulas` are SQL over any of those source columns. After
-    a load, the row count and the sums of `control_totals` must equal the source's.
+    a calendar key for each of `dates`. `formulas` are SQL over those source columns and any that
+    the header carries. After a load, the row count and the sums of `control_totals` must equal the
+    source's.
     """
 
     name: str
@@ -103,8 +160,9 @@ class Fact:
         return [*(dimension.key for dimension in self.dimensions.values()), *self.dates, *inherited]
 
     def source_rows(self, source: Tables) -> DataFrame:
-        """The source rows with their formulas and without any join, for checking a load."""
-        return self._with_formulas(source[self.source])
+        """The source rows' control totals, worked out without any join, for checking a load."""
+        totals = (f"{self.formulas.get(name, name)} AS {name}" for name in self.control_totals)
+        return source[self.source].selectExpr(*totals)
 
     def build(self, source: Tables, built: Tables) -> DataFrame:
         """The fact's rows, given its dimensions and, if it is stored, its header in `built`."""
@@ -114,19 +172,30 @@ class Fact:
             rows = look_up_key(rows, column, members, dimension.natural_key, dimension.key)
         if header := self.header:
             upper, carried = header.fact, header.carried
-            headers = built[upper.name] if upper.name in built else upper.build(source, built)
-            headers = headers.select(header.key, *upper.keys, *carried)
+            headers = self._headers(source, built).select(header.key, *upper.keys, *carried)
             rows = attach_header(rows, header.on, headers, header.key, upper.keys)
         # Formulas come last, so that the joins do not shuffle their wide decimals.
-        return self._with_formulas(rows).select(*self.keys, *self.columns, *self.formulas, *carried)
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in self.formulas.items()})
+        return rows.select(*self.keys, *self.columns, *self.formulas, *carried)
+
+    def build_periods(self, source: Tables, built: Tables, periods: Collection[Any]) -> DataFrame:
+        """The rows of some partitions. Lines are read only in the key range of their headers."""
+        (period,), header = self.partition_by, self.header
+        # Lines without a header fall into the null period, and may have any key.
+        if header and period in header.carried and None not in periods:
+            headers = self._headers(source, built).where(one_of(period, periods))
+            lines = within_range_of(source[self.source], header.on, headers, header.key)
+            source = ChainMap({self.source: lines}, source)
+        return self.build(source, built).where(one_of(period, periods))
 
     def needs(self) -> Needs:
         yield from ((self.source, column) for column in self._inputs)
         if self.header:
             yield from self.header.fact.needs()
 
-    def _with_formulas(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: F.expr(sql) for name, sql in self.formulas.items()})
+    def _headers(self, source: Tables, built: Tables) -> DataFrame:
+        upper = self.header.fact
+        return built[upper.name] if upper.name in built else upper.build(source, built)
 
     @property
     def _inputs(self) -> list[str]:
@@ -137,9 +206,13 @@ class Fact:
 class Star:
     """Dimensions, which are independent of each other, and facts, headers before their lines."""
 
-    dimensions: Sequence[Dimension | Calendar]
+    dimensions: Sequence[Dimension | Dictionary | Calendar]
     facts: Sequence[Fact]
 
+    @property
+    def table_names(self) -> set[str]:
+        return {table.name for table in (*self.dimensions, *self.facts)}
+
     def needs(self) -> dict[str, set[str]]:
         """The source tables and columns without which the star cannot be built."""
         needed = defaultdict(set)

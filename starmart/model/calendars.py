@@ -13,32 +13,38 @@ SATURDAY = 6
 
 def calendar_covering(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
     """One row for each day of the whole years that some date columns span."""
+    return calendar_of(years_spanned(rows, dates))
+
+
+def years_spanned(rows: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Each `year` from the first to the last that some date columns hold."""
     days = F.array(*dates)
     span = rows.agg(
         YEAR.number(F.min(F.array_min(days))).alias("first"),
         YEAR.number(F.max(F.array_max(days))).alias("last"),
     )
+    return span.select(F.explode(F.sequence("first", "last")).alias("year"))
+
+
+def calendar_of(years: DataFrame) -> DataFrame:
+    """One row for each day of each `year`."""
     year = F.col("year")
     day_numbers = F.sequence(DAY.number(YEAR.first_day(year)), DAY.number(YEAR.last_day(year)))
     day = DAY.first_day(F.col("day"))
     # Formatting goes through the session's time zone, which mid-month cannot change the month.
     month_name = F.date_format(F.date_add(F.trunc(day, "month"), 14), "MMMM")
     iso_weekday = F.weekday(day) + 1
-    return (
-        span.select(F.explode(F.sequence("first", "last")).alias("year"))
-        .select(F.explode(day_numbers).alias("day"))
-        .select(
-            date_key(day).alias("date_key"),
-            day.alias(CALENDAR_DATE),
-            F.year(day).alias("calendar_year"),
-            F.quarter(day).alias("quarter_no"),
-            F.month(day).alias("month_no"),
-            month_name.alias("month_name"),
-            F.trunc(day, "month").alias("month_start"),
-            F.dayofmonth(day).alias("day_no"),
-            F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
-            F.weekofyear(day).alias("iso_week"),
-            iso_weekday.alias("iso_weekday"),
-            (iso_weekday >= SATURDAY).alias("is_weekend"),
-        )
+    return years.select(F.explode(day_numbers).alias("day")).select(
+        date_key(day).alias("date_key"),
+        day.alias(CALENDAR_DATE),
+        F.year(day).alias("calendar_year"),
+        F.quarter(day).alias("quarter_no"),
+        F.month(day).alias("month_no"),
+        month_name.alias("month_name"),
+        F.trunc(day, "month").alias("month_start"),
+        F.dayofmonth(day).alias("day_no"),
+        F.extract(F.lit("YEAROFWEEK"), day).alias("iso_year"),
+        F.weekofyear(day).alias("iso_week"),
+        iso_weekday.alias("iso_weekday"),
+        (iso_weekday >= SATURDAY).alias("is_weekend"),
     )

@@ -30,12 +30,16 @@ class Field:
 
 @dataclass(frozen=True)
 class Model:
-    """Tables with their relationships and measures. `fields` is keyed by column or measure."""
+    """Tables with their relationships and measures.
+
+    `fields` is keyed by table, column or measure. `origins` says where tables were loaded from.
+    """
 
     tables: Mapping[str, DataFrame]
     relationships: Sequence[Relationship] = ()
     measures: Mapping[str, Measure] = field(default_factory=dict)
     fields: Mapping[str, Field] = field(default_factory=dict)
+    origins: Mapping[str, "Import"] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_one_active_per_pair(self.relationships)
@@ -55,28 +59,14 @@ class Model:
         hidden = dict.fromkeys([*self._keys, *behind], Field(hidden=True))
         return replace(self, fields={**hidden, **self.fields})
 
-    def outline(self) -> list[tuple[str, str, str]]:
-        """The model's documentation, as (kind, name, detail) for everything that it declares."""
-
-        def shown(address: str) -> str:
-            shape = self.fields.get(address, Field())
-            return "hidden" if shape.hidden else shape.caption or ""
-
-        lines = [("measure", name, shown(name)) for name in self.measures]
-        for link in self.relationships:
-            detail = f"{link.cardinality.value}, {'active' if link.active else 'inactive'}"
-            lines.append(("relationship", f"{link.source} = {link.target}", detail))
-        for table, rows in self.tables.items():
-            addresses = [f"{table}.{column}" for column in rows.columns]
-            lines += [("column", address, shown(address)) for address in addresses]
-        return lines
-
     def require_unique_keys(self) -> None:
         """Refuse a repeated key on a relationship's "one" side, where it would multiply facts."""
         ones = {column for link in self.relationships for column in link.unique_ends}
         if not ones:
             return
-        candidates = [(table_of(column), [name_of(column)]) for column in sorted(ones)]
+        # Tables that are imported alike, as calendars in several roles are, need only one check.
+        alike = {(id(self.tables[table_of(it)]), name_of(it)): table_of(it) for it in sorted(ones)}
+        candidates = [(table, [key]) for (_, key), table in alike.items()]
         repeated = check_primary_keys(self.tables, candidates).where(F.col("duplicated_keys") > 0)
         if faults := [f"{row.table_name}.{row.key_columns}" for row in repeated.collect()]:
             raise ModelError(f"keys repeat in {', '.join(faults)}")
@@ -123,10 +113,12 @@ def import_model(
     fields: Mapping[str, Field] | None = None,
 ) -> Model:
     """Load a model from a database and check its declared cardinalities against the data."""
-    tables = {
-        name: database[part.table].where(part.rows).selectExpr(*part.columns)
-        for name, part in imports.items()
-    }
-    model = Model(tables, relationships, measures, fields or {}).hiding_internals()
+
+    @cache
+    def read(table: str, rows: str, *columns: str) -> DataFrame:
+        return database[table].where(rows).selectExpr(*columns)
+
+    tables = {name: read(part.table, part.rows, *part.columns) for name, part in imports.items()}
+    model = Model(tables, relationships, measures, fields or {}, imports).hiding_internals()
     model.require_unique_keys()
     return model

@@ -124,7 +124,8 @@ def _contributions(
     context = [*groups.values(), *(part.column for part in related), *tested_columns(conditions)]
     origins = sorted({view.origin(column) for column in [*context, *tested_columns(filters)]})
 
-    rows = view.read(view.fact, [*origins, *(part.column for part in own.values() if part.column)])
+    summed = [part.column for part in own.values() if part.column]
+    rows = view.read(view.fact, [*origins, *summed], filters)
     rows = rows.withColumns({slot: _contribution(part) for slot, part in own.items()})
     unique_key = None
     if len(origins) == 1 and own and not any(part.is_additive for part in related):

@@ -12,7 +12,7 @@ from starmart.functions.quoting import identifier
 from starmart.model.definition import Model
 from starmart.model.measures import Condition
 from starmart.model.relationships import Relationship, Route, find_route, name_of, table_of
-from starmart.operators.frames import all_of
+from starmart.operators.frames import all_of, one_of
 
 Columns = Sequence[str] | Mapping[str, str]
 
@@ -67,9 +67,15 @@ class FactView:
         """Whether fact rows that agree in `key` must agree in `column`."""
         return column == key or any(step.source == key for step in self.route(column))
 
-    def read(self, table: str, columns: Iterable[str]) -> DataFrame:
-        """Some columns of one table, under their aliases."""
-        return self.model.tables[table].selectExpr(
+    def read(
+        self, table: str, columns: Iterable[str], filters: Sequence[Condition] = ()
+    ) -> DataFrame:
+        """Some columns of one table under their aliases, from the partitions `filters` allow."""
+        rows = self.model.tables[table]
+        for link in self.model.relationships:
+            if link.partitions and link.source_table == table:
+                rows = rows.where(self._allowed_partitions(link, filters))
+        return rows.selectExpr(
             *(
                 f"{identifier(name_of(column))} AS {identifier(alias_of(column))}"
                 for column in sorted(set(columns))
@@ -103,6 +109,16 @@ class FactView:
 
         return flatten(self.fact, rows).where(all_met(filters))
 
+    def _allowed_partitions(self, link: Relationship, filters: Sequence[Condition]) -> Column:
+        own = [it for it in filters if {self.route(column) for column in it.columns} == {(link,)}]
+        if not own:
+            return F.lit(True)
+        partition, counterpart = link.partitions
+        members = self.read(link.target_table, [counterpart, *tested_columns(own)])
+        # One value per partition. Unmatched rows lie in the null one, and a filter may let them by.
+        values = members.where(all_met(own)).select(joined_column(counterpart)).distinct().collect()
+        return one_of(name_of(partition), [None, *(value for (value,) in values)])
+
 
 def related_rows(
     model: Model,
@@ -117,5 +133,5 @@ def related_rows(
     """
     view, names = FactView(model, fact, using), output_names(columns)
     origins = map(view.origin, [*names.values(), *tested_columns(filters)])
-    joined = view.join(view.read(fact, origins), names.values(), filters)
+    joined = view.join(view.read(fact, origins, filters), names.values(), filters)
     return joined.select(*(joined_column(column).alias(name) for name, column in names.items()))

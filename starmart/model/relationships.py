@@ -29,12 +29,15 @@ class Relationship:
     """An equality between a `source` column, on the fact's side, and a `target` column.
 
     An inactive relationship is followed only where a measure or a request names it.
+    `partitions` pairs the source's partition column with the target's column of the same value,
+    which lets a filter on the target skip partitions.
     """
 
     source: str
     target: str
     cardinality: Cardinality = Cardinality.MANY_TO_ONE
     active: bool = True
+    partitions: tuple[str, str] | None = None
 
     @property
     def source_table(self) -> str:

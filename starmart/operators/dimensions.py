@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmart.functions.text import UNKNOWN_LABEL
+from starmart.operators.snapshots import CHANGE_KIND, DELETED, INSERTED, changes_between
 from starmart.operators.windows import number_rows
+from starmart.scratch import materialize
 
 UNKNOWN_KEY = -1
+IS_DELETED = "is_deleted"
 
 
 @dataclass(frozen=True)
@@ -76,3 +79,30 @@ def code_dimension(codes: DataFrame, key: str, count: str) -> DataFrame:
 def next_key(dimension: DataFrame, key: str) -> int:
     """The first surrogate key that a dimension has not used."""
     return dimension.agg(F.greatest(F.max(key), F.lit(0))).first()[0] + 1
+
+
+def merge_members(
+    dimension: DataFrame, members: DataFrame, natural_key: str, key: str
+) -> DataFrame | None:
+    """A dimension with the values of a later snapshot of its members, or None if nothing changed.
+
+    No key moves, and new members get the next ones. A member that the snapshot lacks stays as it
+    was, because facts still point to it; it is marked if the dimension has `is_deleted`.
+    """
+    known, kind = dimension.where(F.col(key) != UNKNOWN_KEY), F.col(CHANGE_KIND)
+    changes = changes_between(known.select(*members.columns), members, natural_key)
+    if IS_DELETED in members.columns:
+        changes = changes.where((kind != DELETED) | ~F.col(IS_DELETED))
+        changes = changes.withColumn(IS_DELETED, F.col(IS_DELETED) | (kind == DELETED))
+    else:
+        changes = changes.where(kind != DELETED)
+    changes = materialize(changes)
+    if changes.isEmpty():
+        return None
+    new = changes.where(kind == INSERTED).select(*members.columns)
+    changed = changes.select(*members.columns).join(known.select(natural_key, key), natural_key)
+    return (
+        dimension.join(changes, natural_key, "left_anti")
+        .unionByName(changed)
+        .unionByName(assign_keys(new, [natural_key], key, next_key(dimension, key)))
+    )

@@ -27,6 +27,15 @@ def one_of(column: str, values: Collection[Any]) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def within_range_of(rows: DataFrame, column: str, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer `column` lies in the range of the others' `key`.
+
+    The bounds are literals, so a scan of rows stored roughly in key order skips most of its files.
+    """
+    low, high = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(column).between(low, high))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

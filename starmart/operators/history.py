@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import DAY
 from starmart.operators.cleaning import keep_first, keep_last
+from starmart.operators.dimensions import IS_DELETED, UNKNOWN_KEY
 from starmart.operators.frames import union_all
 from starmart.operators.periods import PERIOD, value_as_of
 from starmart.operators.windows import GroupWindows, per_group
+from starmart.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,22 @@ class ChangeLog:
         first = keep_first(self.values(attributes), [self.member], [self.time, self.sequence])
         return first.select(self.member, *attributes)
 
+    def applied_to(self, initial: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """All members with their latest attributes, and `is_deleted` if a delete came last."""
+        order = self.time, self.sequence
+        latest = self.rows.groupBy(self.member).agg(
+            F.max(F.when(~self.is_delete, F.struct(*order, *attributes))).alias("_values"),
+            F.max(F.struct(*order, self.is_delete.alias("deletes"))).alias("_last"),
+        )
+        values = F.col("_values")
+        current = {
+            name: F.when(values.isNull(), F.col(name)).otherwise(values[name])
+            for name in attributes
+        }
+        current[IS_DELETED] = F.col("_last.deletes").eqNullSafe(True)
+        everyone = initial.join(latest, self.member, "full")
+        return everyone.withColumns(current).drop("_values", "_last")
+
 
 def build_history(initial: DataFrame, log: ChangeLog, attributes: Sequence[str]) -> DataFrame:
     """One row for each period in which a member's attributes stayed the same (type 2).
@@ -85,9 +103,7 @@ def attributes_on_day(
     `daily` has at most one row per member and day. Changes are reduced to that grain too, so even
     the busiest member's timeline is no longer than the calendar.
     """
-    changed_on = F.col(log.time).cast("date")
-    after_midnight = (F.col(log.time) > changed_on).cast("int")
-    changes = log.values(attributes).withColumn(PERIOD, DAY.number(changed_on) + after_midnight)
+    changes = log.values(attributes).withColumn(PERIOD, _next_midnight(log.time))
     decisive = keep_last(changes, [log.member, PERIOD], [log.time, log.sequence])
     # Initial values have no period, which sorts them before every change.
     states = union_all([decisive, initial.select(log.member, *attributes)]).select(
@@ -95,3 +111,28 @@ def attributes_on_day(
     )
     matched = value_as_of(daily.withColumn(PERIOD, DAY.number(day)), states, [log.member], "_state")
     return matched.select(*daily.columns, "_state.*")
+
+
+def look_up_version(
+    rows: DataFrame, member: str, day: str, history: DataFrame, key: str
+) -> DataFrame:
+    """Add the `key` of the version in a keyed history that was valid when each row's `day` began.
+
+    Rows never meet versions: both are reduced to one per member and day, and sorted together.
+    """
+    opens, closes = _next_midnight("valid_from"), _next_midnight("valid_to")
+    sees_a_midnight = ~(opens >= closes).eqNullSafe(True)
+    versions = history.where(sees_a_midnight & (F.col(key) != UNKNOWN_KEY)).select(
+        member, opens.alias(PERIOD), F.struct(key, closes.alias("closes")).alias("_version")
+    )
+    days = rows.select(member, day).dropna().distinct().withColumn(PERIOD, DAY.number(day))
+    is_closed = (F.col("_version.closes") <= F.col(PERIOD)).eqNullSafe(True)
+    valid = value_as_of(days, versions, [member], "_version").where(~is_closed)
+    keys = materialize(valid.select(member, day, f"_version.{key}"))
+    return rows.join(keys, [member, day], "left").fillna({key: UNKNOWN_KEY})
+
+
+def _next_midnight(time: str) -> Column:
+    """The number of the first day that begins at or after a time."""
+    day = F.col(time).cast("date")
+    return DAY.number(day) + (F.col(time) > day).cast("int")

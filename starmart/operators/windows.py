@@ -41,17 +41,19 @@ class GroupWindows:
         order: Order,
         sums: Expressions | None = None,
         previous: Expressions | None = None,
+        maxima: Expressions | None = None,
     ) -> DataFrame:
         """Walk each group in `order`, which must leave no ties.
 
         `sums` become totals up to and including each row, with null read as 0. `previous` become
-        the values on the row before, null on the first.
+        the values on the row before, null on the first. `maxima` become the greatest value so far.
         """
         ordered = Window.partitionBy(*self.keys).orderBy(*order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumns(
             {name: F.sum(or_zero(value)).over(so_far) for name, value in (sums or {}).items()}
             | {name: F.lag(value).over(ordered) for name, value in (previous or {}).items()}
+            | {name: F.max(value).over(so_far) for name, value in (maxima or {}).items()}
         )
 
 
@@ -72,8 +74,9 @@ class SlicedWindows(GroupWindows):
         order: Order,
         sums: Expressions | None = None,
         previous: Expressions | None = None,
+        maxima: Expressions | None = None,
     ) -> DataFrame:
-        sums, previous = sums or {}, previous or {}
+        sums, previous, maxima = sums or {}, previous or {}, maxima or {}
         piece = ["_slice", *self.keys]
         within = Window.partitionBy(*piece).orderBy(*order)
         sliced = rows.repartitionByRange(*self.keys, *order).withColumn(
@@ -82,7 +85,7 @@ class SlicedWindows(GroupWindows):
         # The ranges come from a random sample, so they must be fixed before they are used twice.
         local = materialize(
             GroupWindows(piece)
-            .running(sliced, order, sums, previous)
+            .running(sliced, order, sums, previous, maxima)
             .withColumn("_opens", F.lag(F.lit(False), default=True).over(within))
             .withColumn("_closes", F.lead(F.lit(False), default=True).over(within))
         )
@@ -92,6 +95,7 @@ class SlicedWindows(GroupWindows):
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: or_zero(F.sum(name).over(earlier)) for name in sums}
         carried |= {name: F.lag(value).over(slices) for name, value in previous.items()}
+        carried |= {name: F.max(name).over(earlier) for name in maxima}
         carries = local.where("_closes").select(*piece, F.struct(*named(carried)).alias("_carry"))
 
         carry = F.col("_carry")
@@ -100,6 +104,7 @@ class SlicedWindows(GroupWindows):
         }
         for name in previous:
             results[name] = F.when(F.col("_opens"), carry[name]).otherwise(F.col(name))
+        results |= {name: F.greatest(name, carry[name]) for name in maxima}
         joined = join_null_safe(local, carries, piece, "left")
         return joined.withColumns(results).drop("_slice", "_opens", "_closes", "_carry")
 

@@ -9,6 +9,7 @@ from starmart.model.definition import Model
 from starmart.operators.dimensions import UNKNOWN_KEY
 from starmart.operators.frames import union_all
 from starmart.retail.models import source_model
+from starmart.retail.warehouse import as_source, loaded_star
 from starmart.scratch import scratch_folder
 from starmart.sources.database import Database
 from starmart.sources.files import FileSource
@@ -16,20 +17,27 @@ from starmart.sources.storage import Storage
 from starmart.sources.warehouse import DEFINITIONS, Warehouse
 
 
-def open_source(spark: SparkSession, location: str) -> Database:
-    """The database in a folder: an extracted or restored one, or else plain Parquet tables."""
+def open_database(spark: SparkSession, location: str) -> Database:
+    """The database in a folder: a loaded, extracted or restored one, or plain Parquet tables."""
     if Storage(spark).exists(f"{location}/{DEFINITIONS}"):
         return Warehouse(spark, location)
     return FileSource(spark, location)
 
 
+def open_source(spark: SparkSession, location: str) -> Database:
+    """The tables that jobs read. A loaded warehouse can stand in for the source that it holds."""
+    database = open_database(spark, location)
+    is_star = isinstance(database, Warehouse) and loaded_star(database)
+    return as_source(database) if is_star else database
+
+
 def open_warehouse(source: Database, location: str | None) -> Warehouse:
     """The warehouse at `location`, or a new one in the cluster's scratch space."""
     return Warehouse.create(source, location or scratch_folder(source.spark, "warehouse"))
 
 
 def open_model(spark: SparkSession, source_dir: str) -> Model:
-    """The retail model on the source in a folder."""
+    """The retail model on the source, or the loaded warehouse, in a folder."""
     return source_model(open_source(spark, source_dir))
 
 

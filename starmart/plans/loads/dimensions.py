@@ -3,15 +3,13 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.functions.text import tidy_code, tidy_label, usable_email, usable_phone
+from starmart.functions.text import tidy_label, usable_email, usable_phone
 from starmart.operators.dimensions import code_dimension, to_dimension
 from starmart.operators.hierarchy import flatten_hierarchy
-from starmart.operators.history import build_history
 from starmart.operators.matching import match_records
 from starmart.plans.common import open_source
-from starmart.retail.source import Status, customer_changes, has_status
+from starmart.retail.staging import customer_history, order_codes
 from starmart.retail.star import CUSTOMER, PRODUCT
 
 PRODUCT_LABELS = ("product_name", "brand_name", "category_name", "parent_category_name")
@@ -28,12 +26,7 @@ def build_code_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Codes are tidied first, so spellings that differ in case or outer spaces become one member.
     """
-    names = (F.when(has_status(status), status.name.replace("_", " ")) for status in Status)
-    codes = open_source(spark, source_dir)["shop_orders"].select(
-        tidy_code(F.coalesce(*names)).alias("status_name"),
-        tidy_code("channel").alias("channel"),
-        tidy_code("payment_method").alias("payment_method"),
-    )
+    codes = open_source(spark, source_dir)["shop_orders"].select(order_codes()).select("codes.*")
     return code_dimension(codes, "code_key", "order_count")
 
 
@@ -53,9 +46,7 @@ def build_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record where each customer lived when: one version per stay, from the log of changes."""
-    source = open_source(spark, source_dir)
-    changes = customer_changes(source["customer_updates"])
-    return build_history(source["shop_customers"], changes, ["city", "state_code"])
+    return customer_history(open_source(spark, source_dir))
 
 
 def flatten_staff_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:

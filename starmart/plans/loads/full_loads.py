@@ -7,24 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.functions.quoting import string_literal
-from starmart.loading.full import LoadLog, load_star, reload_partitions
 from starmart.model.evaluation import evaluate
 from starmart.model.reports import relationship_coverage
-from starmart.operators.audit import compare_rows, reconcile
 from starmart.operators.frames import union_all
 from starmart.plans.common import open_source, open_warehouse, star_contents
 from starmart.profiling.columns import ColumnSet
 from starmart.retail.models import MODEL_DIMENSIONS, warehouse_model
-from starmart.retail.source import Status, line_net, order_month
+from starmart.retail.source import Status
 from starmart.retail.star import CATEGORY, CUSTOMER, PLAIN_PRODUCT, RETAIL_STAR, STORE, sales_star
-from starmart.scratch import materialize
+from starmart.retail.warehouse import load
 
 DATE_COLUMNS = "date_key int, calendar_date date"
 SALES_COLUMNS = """
     order_id bigint, product_key bigint, store_key bigint, staff_key bigint, customer_key bigint,
     order_date_key int, shipped_date_key int, quantity int, net decimal(38,4)
 """
-AUDITED_COLUMNS = ("order_month", "order_id", "line_no", "quantity", "list_price", "net")
 DIMENSION_CAPTIONS = {"products": "Product", "stores": "Store", "customers": "Customer"}
 SALES_REPORT = "sales_by_year_state_category"
 
@@ -67,34 +64,10 @@ def load_warehouse(
     """
     source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
-    load_star(RETAIL_STAR, source, warehouse, resume=resume)
+    load(source, warehouse, RETAIL_STAR, resume)
     return star_contents(RETAIL_STAR, warehouse)
 
 
-def audit_sales_fact(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, repair: bool = False
-) -> DataFrame:
-    """Compare the stored sales fact with the source row by row, to see which months need a reload.
-
-    A warehouse without a finished load gets one first. A month is `balanced` if neither side has a
-    row that the other lacks; equal totals alone could hide two errors that cancel out. With
-    `repair`, the other months are then reloaded; the result still shows what was found.
-    """
-    source = open_source(spark, source_dir)
-    warehouse = open_warehouse(source, warehouse_dir)
-    if not LoadLog(warehouse).complete:
-        load_star(RETAIL_STAR, source, warehouse, resume=True)
-    months = source["shop_orders"].select("order_id", order_month().alias("order_month"))
-    expected = source["order_items"].join(months, "order_id", "left").withColumn("net", line_net())
-    sides = (rows.select(*AUDITED_COLUMNS) for rows in (expected, warehouse["fact_sales"]))
-    findings = reconcile(compare_rows(*sides), ["order_month"], {"net": F.col("net")})
-    if repair:
-        findings = materialize(findings)
-        faulty_months = [row.order_month for row in findings.where("NOT balanced").collect()]
-        reload_partitions(RETAIL_STAR, source, warehouse, faulty_months)
-    return findings
-
-
 def load_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load a model of shipped sales from the warehouse, and show how well its relationships hold.
 
@@ -102,13 +75,14 @@ def load_model(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     """
     source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
-    load_star(sales_star(PLAIN_PRODUCT, [STORE, CUSTOMER]), source, warehouse)
+    load(source, warehouse, sales_star(PLAIN_PRODUCT, [STORE, CUSTOMER]))
     model = warehouse_model(warehouse, sales_rows=f"order_status = {Status.SHIPPED.value}")
     return union_all(
         relationship_coverage(model, relationship, "net").select(
             F.lit(DIMENSION_CAPTIONS[relationship.target_table]).alias("dimension_name"), "*"
         )
         for relationship in model.relationships
+        if relationship.source_table == "sales" and relationship.target_table in DIMENSION_CAPTIONS
     )
 
 
@@ -127,7 +101,7 @@ def source_to_report(
     warehouse, reports = open_warehouse(source, warehouse_dir), open_warehouse(source, report_dir)
     product = replace(PLAIN_PRODUCT, attributes=("product_name", "category_id"), lookups=[CATEGORY])
     store = replace(STORE, attributes=("store_name", "state_code"))
-    load_star(sales_star(product, [store], calendar=True), source, warehouse)
+    load(source, warehouse, sales_star(product, [store], calendar=True))
     by = {
         "order_year": "order_calendar.calendar_year",
         "state_code": "stores.state_code",

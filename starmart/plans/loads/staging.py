@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import in_parallel
-from starmart.functions.parsing import parse_date, parse_integer, parse_money
-from starmart.functions.text import tidy_code
 from starmart.operators.audit import Usage, coverage
 from starmart.operators.cleaning import (
     BROKEN_RULES,
     check_rules,
-    conform,
     flag_known,
     keep_last,
     split_checked,
@@ -18,6 +15,7 @@ from starmart.operators.cleaning import (
 from starmart.operators.frames import union_all
 from starmart.plans.common import open_source, open_warehouse
 from starmart.retail.source import Status, has_status
+from starmart.retail.staging import typed_slips
 from starmart.scratch import materialize
 
 
@@ -26,16 +24,7 @@ def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Text that is no valid date, count or amount becomes null, so one typo never stops a load.
     """
-    mapping = {
-        "slip_id": "slip_id",
-        "order_id": "order_id",
-        "product_id": "product_id",
-        "return_date": parse_date("returned_on"),
-        "units": parse_integer("quantity"),
-        "refund_amount": parse_money("refund"),
-        "return_reason": tidy_code("reason"),
-    }
-    return conform(open_source(spark, source_dir)["return_slips"], mapping).distinct()
+    return typed_slips(open_source(spark, source_dir))
 
 
 def split_rejects(

@@ -1,7 +1,8 @@
 """Keeping stored tables current without loading them again in full.
 
-On an empty warehouse each job first stores its table as it stood at a cutoff. On later runs it
-finds the table there and only updates it.
+On a warehouse that `load_warehouse` has filled, increments, period reloads and customer merges
+maintain its star. Otherwise each job keeps a table of its own: it first stores that as it stood at
+a cutoff, and on later runs finds it there and only updates it.
 """
 
 from collections.abc import Sequence
@@ -13,20 +14,25 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import local_timestamp
 from starmart.functions.numbers import amount
 from starmart.loading.incremental import LOAD_NO, IncrementalFact
+from starmart.loading.star import Star
 from starmart.loading.stored_dimension import StoredDimension
+from starmart.loading.update import update_dimensions, update_star
 from starmart.operators.dimensions import UNKNOWN_KEY
 from starmart.operators.facts import look_up_key
+from starmart.operators.frames import union_all, within_range_of
 from starmart.plans.common import open_source, open_warehouse
 from starmart.retail import orders as order_tables
 from starmart.retail.source import customer_changes, dated_orders, line_net, order_month
-from starmart.sources.database import Database
+from starmart.retail.staging import CUSTOMER_ATTRIBUTES
+from starmart.retail.star import CUSTOMER, ORDERS, SALES
+from starmart.retail.warehouse import add_new_orders, for_update, loaded_star
+from starmart.sources.database import Database, Overlay
 from starmart.sources.warehouse import Warehouse
 
 MONTHLY_SALES = "fact_monthly_lines"
 INCREMENTAL_SALES = "fact_loaded_lines"
 CUSTOMER_ORDERS = "fact_customer_orders"
 CURRENT_CUSTOMERS = "dim_current_customer"
-CUSTOMER_ATTRIBUTES = ("email", "city", "state_code")
 
 
 def load_increment(
@@ -42,11 +48,8 @@ def load_increment(
     """
     source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
-    fact = IncrementalFact(warehouse, INCREMENTAL_SALES, "order_id", "recorded_at", ["order_month"])
-    orders = source["shop_orders"].select("order_id", "recorded_at", _order_month())
-    for cutoff in cutoffs:
-        fact.load(orders.where(_before("recorded_at", cutoff)), _lines(source))
-    by_run_and_month = warehouse[INCREMENTAL_SALES].groupBy(LOAD_NO, "order_month")
+    add = _add_to_star if loaded_star(warehouse) else _add_to_own_fact
+    by_run_and_month = add(source, warehouse, cutoffs).groupBy(LOAD_NO, "order_month")
     return by_run_and_month.agg(F.count_distinct("order_id").alias("order_count"), *_line_totals())
 
 
@@ -61,16 +64,21 @@ def reload_periods(
     """Correct a few months of the stored sales fact without rewriting the others.
 
     Stores the orders recorded before `cutoff`, then replaces the `reloaded` months by all their
-    rows and empties the `retired` ones. Returns the stored lines and net sales per month.
+    rows and empties the `retired` ones. In a loaded star no month is retired, since its next update
+    would bring that back. Returns the stored lines and net sales per month.
     """
     source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
+    if star := loaded_star(warehouse):
+        update_star(star, for_update(source), warehouse, _first_days(reloaded))
+        return warehouse[SALES.name].groupBy("order_month").agg(*_line_totals())
+
     orders = dated_orders(source).select("order_id", "recorded_at", _order_month())
-    sales = _lines(source).join(orders, "order_id")
-    early = sales.where(_before("recorded_at", cutoff))
+    early = _lines(source).join(orders.where(_before("recorded_at", cutoff)), "order_id")
     warehouse.fill_once(MONTHLY_SALES, lambda: early, ["order_month"])
 
-    fresh = sales.where(F.col("order_month").isin(_first_days(reloaded)))
+    chosen = orders.where(F.col("order_month").isin(_first_days(reloaded)))
+    fresh = within_range_of(_lines(source), "order_id", chosen, "order_id").join(chosen, "order_id")
     warehouse.replace_partitions(MONTHLY_SALES, fresh, _first_days([*reloaded, *retired]))
     return warehouse[MONTHLY_SALES].groupBy("order_month").agg(*_line_totals())
 
@@ -87,11 +95,17 @@ def upsert_customer_dimension(
     removed, because facts still point to them. Returns the stored customers.
     """
     source = open_source(spark, source_dir)
-    customers = _current_customers(source, open_warehouse(source, warehouse_dir))
-    is_early = _before("received_at", cutoff)
-    for batch in (is_early, ~is_early):
-        customers.merge(customer_changes(source["customer_updates"].where(batch)))
-    members = customers.read().where(F.col("customer_key") != UNKNOWN_KEY)
+    warehouse = open_warehouse(source, warehouse_dir)
+    if loaded_star(warehouse):
+        just_customers = Star([ORDERS.dimensions["customer_id"]], facts=[])
+        update_dimensions(just_customers, for_update(source), warehouse)
+        stored = warehouse[CUSTOMER.name]
+    else:
+        customers, is_early = _current_customers(source, warehouse), _before("received_at", cutoff)
+        for batch in (is_early, ~is_early):
+            customers.merge(customer_changes(source["customer_updates"].where(batch)))
+        stored = customers.read()
+    members = stored.where(F.col("customer_key") != UNKNOWN_KEY)
     return members.select("customer_id", "customer_key", *CUSTOMER_ATTRIBUTES, "is_deleted")
 
 
@@ -157,6 +171,27 @@ def refresh_sales_summary(
     return warehouse[order_tables.DAILY_SALES].drop("order_year")
 
 
+def _add_to_star(
+    source: Database, warehouse: Warehouse, cutoffs: Sequence[str | None]
+) -> DataFrame:
+    def run(cutoff: str | None) -> DataFrame:
+        seen = source["shop_orders"].where(_before("recorded_at", cutoff))
+        return add_new_orders(Overlay(source, {"shop_orders": lambda: seen}), warehouse)
+
+    added = union_all(run(it).withColumn(LOAD_NO, F.lit(no)) for no, it in enumerate(cutoffs, 1))
+    return warehouse[SALES.name].join(added, "order_id")
+
+
+def _add_to_own_fact(
+    source: Database, warehouse: Warehouse, cutoffs: Sequence[str | None]
+) -> DataFrame:
+    fact = IncrementalFact(warehouse, INCREMENTAL_SALES, "order_id", "recorded_at", ["order_month"])
+    orders = source["shop_orders"].select("order_id", "recorded_at", _order_month())
+    for cutoff in cutoffs:
+        fact.load(orders.where(_before("recorded_at", cutoff)), _lines(source))
+    return warehouse[INCREMENTAL_SALES]
+
+
 def _current_customers(source: Database, warehouse: Warehouse) -> StoredDimension:
     customers = StoredDimension(
         warehouse, CURRENT_CUSTOMERS, "customer_id", "customer_key", CUSTOMER_ATTRIBUTES

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.common import open_source, open_warehouse
 from starmart.profiling import dictionaries, sketches, values
 from starmart.profiling.dictionaries import Dictionary
+from starmart.profiling.delays import arrival_delays, with_implied_arrival
 from starmart.retail.source import ALL_TABLES
 
 LARGE_TABLES = ("products", "shop_customers", "shop_orders", "order_items")
@@ -76,3 +77,21 @@ def approx_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the ids that hold about 1% or more of a join column, since they will skew its joins."""
     return sketches.hot_keys(open_source(spark, source_dir).tables(*JOIN_COLUMNS), JOIN_COLUMNS)
+
+
+def profile_arrival_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure how late each log table's rows arrive, to size reload windows and increments."""
+    source = open_source(spark, source_dir)
+
+    def times(table: str, key: str, event: str, arrival: str = "NULL") -> DataFrame:
+        return source[table].selectExpr(key, f"{event} AS event", f"{arrival} AS arrival")
+
+    updates = times("customer_updates", "update_id", "changed_at", "received_at").distinct()
+    counts = times("stock_counts", "count_id", "counted_at").drop("arrival").distinct()
+    logs = {
+        "customer_updates": updates,
+        "shop_orders": times("shop_orders", "order_id", "order_date", "recorded_at"),
+        "stock_counts": with_implied_arrival(counts, "count_id"),
+        "order_feed": times("order_feed", "message_id", "event_at", "received_at").distinct(),
+    }
+    return arrival_delays(logs)

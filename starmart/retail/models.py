@@ -1,11 +1,12 @@
 """The chain's semantic models: one straight on the source, one on the analytical database."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.formats import as_day, as_label, as_money, as_percent
+from starmart.functions.formats import as_day, as_label
 from starmart.functions.numbers import AMOUNT, MONEY, or_zero
 from starmart.functions.text import split_codes
 from starmart.model.calendars import calendar_covering
@@ -23,8 +24,9 @@ from starmart.model.measures import (
 )
 from starmart.model.relationships import Cardinality, Relationship
 from starmart.operators.dimensions import UNKNOWN_KEY
+from starmart.retail.fields import COLUMN_FIELDS, MEASURE_FIELDS, TABLE_FIELDS
 from starmart.retail.source import DERIVED_AMOUNTS, ORDER_DATES, Status, line_net
-from starmart.retail.star import CUSTOMER, DATES, PRODUCT, STAFF, STORE
+from starmart.retail.star import CUSTOMER, DATES, ORDER_CODES, PRODUCT, STAFF, STORE
 from starmart.sources.database import Database
 
 # Each significant date has a calendar of its own, so that a report can slice by several at once.
@@ -101,20 +103,47 @@ SOURCE_MEASURES = {
     "freight": total("orders.freight", MONEY),
     "slip_count": distinct_count("returns.slip_id"),
 }
-WAREHOUSE_MEASURES = {**LINE_MEASURES, "customer_count": distinct_count("sales.customer_id")}
+WAREHOUSE_MEASURES = {
+    **LINE_MEASURES,
+    "units": total("sales.quantity"),
+    "customer_count": distinct_count("sales.customer_id"),
+    "fulfilled_net": NET.only(equals("sales.order_status", Status.SHIPPED.value)),
+    "rejected_net": NET.only(equals("sales.order_status", Status.REJECTED.value)),
+    "orders_placed": row_count("orders"),
+    "freight": total("orders.freight", MONEY),
+    "slip_count": row_count("returns"),
+    "returned_units": total("returns.units"),
+    "refunds": total("returns.refund_amount", MONEY),
+    # A level: it adds up over stores and products, so ask for it by month.
+    "closing_units": total("stock.quantity"),
+}
 
 FIELDS = {
     "orders.order_date": Field("order_day", "Order day", as_day),
     "stores.store_name": Field("store_name", "Store", as_label),
-    "net": Field("net_sales", "Net sales", as_money),
-    "gross": Field("gross_sales", "Gross sales", as_money),
-    "avg_order_value": Field("avg_order_value", "Average order value", as_money),
-    "shown_discount_rate": Field("discount_rate", "Discount rate", as_percent),
+    **MEASURE_FIELDS,
+    **TABLE_FIELDS,
 }
 
 MODEL_DIMENSIONS = {"products": PRODUCT, "stores": STORE, "staff": STAFF, "customers": CUSTOMER}
 # Contact details and free text are of no use for slicing and stay in the warehouse.
 NOT_IMPORTED = ("phone", "email", "street", "description")
+# The facts beside the sales. Each is imported with its keys and these columns.
+OTHER_FACTS = {
+    "orders": ("fact_orders", ["order_id", "freight", "days_to_ship", "order_month"]),
+    "returns": (
+        "fact_returns",
+        ["units", "refund_amount", "return_reason", "was_sold", "days_to_return", "return_month"],
+    ),
+    "stock": ("fact_stock", ["quantity", "count_date", "stock_month"]),
+}
+# Each fact's date on the shared calendar, and the column that holds its month.
+MAIN_DATES = {
+    "sales": ("order_date_key", "order_month"),
+    "orders": ("order_date_key", "order_month"),
+    "returns": ("return_date_key", "return_month"),
+    "stock": ("month_end_key", "stock_month"),
+}
 
 
 def source_model(source: Database) -> Model:
@@ -149,23 +178,58 @@ def source_model(source: Database) -> Model:
 
 
 def warehouse_model(warehouse: Database, sales_rows: str = "true") -> Model:
-    """The model on a loaded star, with the dimensions it has and the sales meeting `sales_rows`.
+    """The model on a loaded star, with the tables it has and the sales meeting `sales_rows`.
 
     Unknown members are not imported, so unresolved sales appear under null rather than a label.
     """
     imports = {"sales": Import("fact_sales", ("*", *DERIVED_AMOUNTS), sales_rows)}
-    links = {}
-    for name, dimension in MODEL_DIMENSIONS.items():
+    keys = {"sales": _keys_of(warehouse["fact_sales"])}
+    for name, (table, columns) in OTHER_FACTS.items():
+        if table in warehouse:
+            keys[name] = _keys_of(warehouse[table])
+            imports[name] = Import(table, [*keys[name], *columns])
+
+    links = []
+    for name, dimension in {**MODEL_DIMENSIONS, "order_codes": ORDER_CODES}.items():
         if dimension.name in warehouse:
-            shown = warehouse[dimension.name].drop(*NOT_IMPORTED).columns
-            imports[name] = Import(dimension.name, shown, rows=f"{dimension.key} <> {UNKNOWN_KEY}")
-            links[f"sales.{dimension.key}"] = f"{name}.{dimension.key}"
+            key, shown = dimension.key, warehouse[dimension.name].drop(*NOT_IMPORTED, "codes")
+            imports[name] = Import(dimension.name, shown.columns, rows=f"{key} <> {UNKNOWN_KEY}")
+            facts = (fact for fact in keys if key in keys[fact])
+            links += [Relationship(f"{fact}.{key}", f"{name}.{key}") for fact in facts]
     if DATES.name in warehouse:
-        for name, date in ROLE_CALENDARS.items():
-            imports[name] = Import(DATES.name)
-            links[f"sales.{date}_key"] = f"{name}.date_key"
-    relationships = [
-        Relationship(source, target, Cardinality.MANY_TO_ONE, active=True)
-        for source, target in links.items()
+        days = Import(DATES.name, rows=f"date_key <> {UNKNOWN_KEY}")
+        imports |= dict.fromkeys(["calendar", *ROLE_CALENDARS], days)
+        links += [link for fact in keys for link in _date_links(fact, keys[fact])]
+
+    measures = {name: it for name, it in WAREHOUSE_MEASURES.items() if it.parts[0].fact in keys}
+    return _with_column_fields(import_model(warehouse, imports, links, measures, FIELDS))
+
+
+def _keys_of(fact: DataFrame) -> list[str]:
+    return [column for column in fact.columns if column.endswith("_key")]
+
+
+def _date_links(fact: str, keys: list[str]) -> list[Relationship]:
+    main, month = MAIN_DATES[fact]
+    roles = {"calendar": main, **{name: f"{date}_key" for name, date in ROLE_CALENDARS.items()}}
+    return [
+        Relationship(
+            f"{fact}.{key}",
+            f"{calendar}.date_key",
+            partitions=(f"{fact}.{month}", f"{calendar}.month_start") if key == main else None,
+        )
+        for calendar, key in roles.items()
+        if key in keys
     ]
-    return import_model(warehouse, imports, relationships, WAREHOUSE_MEASURES, FIELDS)
+
+
+def _with_column_fields(model: Model) -> Model:
+    """Show each column under its usual heading. Ids and storage columns are hidden."""
+    fields = {}
+    for table, rows in model.tables.items():
+        for column in rows.columns:
+            if column in COLUMN_FIELDS:
+                fields[f"{table}.{column}"] = COLUMN_FIELDS[column]
+            elif column.endswith(("_id", "_key", "_month")):
+                fields[f"{table}.{column}"] = Field(hidden=True)
+    return replace(model, fields=fields | model.fields)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import amount
 from starmart.loading.layout import KEY_BLOCK, with_key_block
 from starmart.operators.cleaning import keep_last
-from starmart.operators.frames import join_null_safe
+from starmart.operators.frames import join_null_safe, within_range_of
 from starmart.retail.source import Status, dated_orders, has_status, with_line_totals
 from starmart.scratch import materialize
 from starmart.sources.database import Database
@@ -59,12 +59,14 @@ def build_daily_sales(warehouse: Warehouse, source: Database, orders: DataFrame)
 def refresh_daily_sales(warehouse: Warehouse, source: Database, new_orders: DataFrame) -> None:
     """Recompute just the days and stores to which new orders bring lines.
 
-    Distinct customers cannot be added up, so each such group is redone from all its orders.
+    Distinct customers cannot be added up, so each such group is redone from all its orders. Lines
+    are read only in the range of those orders' ids.
     """
-    lines = source["order_items"]
+    lines = within_range_of(source["order_items"], "order_id", new_orders, "order_id")
     touched = materialize(lines.join(new_orders, "order_id").select(*DAILY_SALES_KEY).distinct())
     orders = dated_orders(source).select("order_id", "customer_id", *DAILY_SALES_KEY)
     orders = materialize(join_null_safe(orders, touched, DAILY_SALES_KEY, "left_semi"))
+    lines = within_range_of(source["order_items"], "order_id", orders, "order_id")
     summary = _daily_sales(orders, lines.join(orders, "order_id", "left_semi"), refreshed=True)
     warehouse.upsert(DAILY_SALES, summary, DAILY_SALES_KEY, "order_year")
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from starmart.loading.star import Calendar, Dimension, Fact, Header, Star
+from starmart.loading.star import Calendar, Dictionary, Dimension, Fact, Header, Star
 from starmart.operators.dimensions import Lookup
 from starmart.retail.source import LINE_NET, ORDER_DATES
 
@@ -33,6 +33,11 @@ CUSTOMER = Dimension("dim_customer", "shop_customers", "customer_id", "customer_
 STORE = Dimension("dim_store", "stores", "store_id", "store_key")
 STAFF = Dimension("dim_staff", "staff", "staff_id", "staff_key")
 DATES = Calendar("dim_date", "shop_orders", ORDER_DATES)
+DICTIONARIES = Dictionary("dim_brand", "brands"), Dictionary("dim_category", "categories")
+ORDER_CODES = Dimension("dim_order_code", "order_codes", "codes", "code_key")
+CUSTOMER_HISTORY = Dimension(
+    "dim_customer_history", "customer_versions", "version", "customer_version_key"
+)
 
 
 def sales_star(
@@ -46,12 +51,25 @@ def sales_star(
 
     `order_fact` adds `fact_orders`, the grain at which freight adds up.
     """
-    orders = Fact(
+    orders = _orders(order_dimensions)
+    sales = _sales(product, orders)
+    dimensions = (product, *order_dimensions, *([DATES] if calendar else []))
+    return Star(dimensions, (orders, sales) if order_fact else (sales,))
+
+
+def returns_star() -> Star:
+    """`fact_returns` alone, with just the keys of its dimensions."""
+    product, *others = (replace(it, attributes=()) for it in (PLAIN_PRODUCT, CUSTOMER, STORE))
+    return Star([product, *others], [_returns(product, _orders(others, ["order_date"]))])
+
+
+def _orders(dimensions: Sequence[Dimension], details: Sequence[str] = ()) -> Fact:
+    return Fact(
         "fact_orders",
         source="shop_orders",
         # The customer's id stays beside its key, so that unknown customers can be told apart.
-        columns=("order_id", "customer_id", "order_status", "freight"),
-        dimensions={dimension.natural_key: dimension for dimension in order_dimensions},
+        columns=("order_id", "customer_id", "order_status", "freight", *details),
+        dimensions={dimension.natural_key: dimension for dimension in dimensions},
         dates={f"{date}_key": date for date in ORDER_DATES},
         formulas={
             "days_to_ship": "datediff(shipped_date, order_date)",
@@ -60,10 +78,13 @@ def sales_star(
         partition_by=("order_month",),
         control_totals=("freight",),
     )
-    sales = Fact(
+
+
+def _sales(product: Dimension, orders: Fact, details: Sequence[str] = ()) -> Fact:
+    return Fact(
         "fact_sales",
         source="order_items",
-        columns=("order_id", "line_no", "quantity", "list_price", "discount"),
+        columns=("order_id", "line_no", "quantity", "list_price", "discount", *details),
         dimensions={"product_id": product},
         formulas={"net": LINE_NET},
         header=Header(
@@ -75,8 +96,62 @@ def sales_star(
         partition_by=("order_month",),
         control_totals=("net", "quantity"),
     )
-    dimensions = (product, *order_dimensions, *([DATES] if calendar else []))
-    return Star(dimensions, (orders, sales) if order_fact else (sales,))
 
 
-RETAIL_STAR = sales_star(PRODUCT, (STORE, STAFF, CUSTOMER), order_fact=True, calendar=True)
+def _returns(product: Dimension, orders: Fact) -> Fact:
+    return Fact(
+        "fact_returns",
+        source="returns",
+        columns=(
+            *("slip_id", "order_id", "product_id", "return_date"),
+            *("units", "refund_amount", "return_reason", "was_sold"),
+        ),
+        dimensions={"product_id": product},
+        dates={"return_date_key": "return_date"},
+        formulas={
+            "days_to_return": "datediff(return_date, order_date)",
+            "return_month": "trunc(return_date, 'month')",
+        },
+        header=Header(orders, on="order_id", key="order_id", carried=("order_date",)),
+        partition_by=("return_month",),
+        control_totals=("refund_amount", "units"),
+    )
+
+
+def _stock(product: Dimension, store: Dimension) -> Fact:
+    return Fact(
+        "fact_stock",
+        source="month_end_stock",
+        columns=("quantity", "count_date"),
+        dimensions={"product_id": product, "store_id": store},
+        dates={"month_end_key": "month_end"},
+        formulas={"stock_month": "trunc(month_end, 'month')"},
+        partition_by=("stock_month",),
+        control_totals=("quantity",),
+    )
+
+
+def _whole_star(extended: bool) -> Star:
+    """The star that is kept up to date.
+
+    Its facts hold the source's ids beside their keys, so an id that no dimension knows is not lost,
+    and any report on the source can be run on them too.
+    """
+    product, store, *people = (
+        replace(it, flags_deleted=True) for it in (PRODUCT, STORE, STAFF, CUSTOMER)
+    )
+    of_orders = [store, *people, *([ORDER_CODES] if extended else [])]
+    details = ("store_id", "staff_id", "channel", "payment_method", *ORDER_DATES, "recorded_at")
+    orders = _orders(of_orders, details)
+    dimensions = [product, *of_orders, *DICTIONARIES]
+    facts = [orders, _sales(product, orders, ["product_id"])]
+    if not extended:
+        return Star([*dimensions, DATES], facts)
+    dates = replace(DATES, other_dates={"returns": "return_date", "stock_counts": "counted_at"})
+    facts += [_returns(product, orders), _stock(product, store)]
+    return Star([*dimensions, dates, CUSTOMER_HISTORY], facts)
+
+
+RETAIL_STAR, EXTENDED_STAR = _whole_star(extended=False), _whole_star(extended=True)
+ORDERS, SALES = RETAIL_STAR.facts
+RETURNS, STOCK = EXTENDED_STAR.facts[2:]

@@ -1,6 +1,7 @@
 """What every collection of tables has in common, whether files, a server or a warehouse."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,3 +52,23 @@ class Database(Mapping[str, DataFrame]):
             absent += [f"{table}.{name}" for name in sorted(needed[table]) if name not in columns]
         if absent:
             raise SchemaError(f"the database lacks {', '.join(absent)}")
+
+
+class Overlay(Database):
+    """A database with some tables added or replaced. Each is built when it is first used."""
+
+    def __init__(self, base: Database, builders: Mapping[str, Callable[[], DataFrame]]):
+        super().__init__(base.spark, base.location)
+        self._base = base
+        self._builders = {name: cache(build) for name, build in builders.items()}
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted({*self._base, *self._builders}))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in self._builders:
+            return self._builders[name]()
+        try:
+            return self._base[name]
+        except KeyError:
+            raise SchemaError(f"the database lacks {name}") from None

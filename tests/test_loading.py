@@ -11,14 +11,10 @@ from starmart.loading.incremental import IncrementalFact
 from starmart.loading.star import Calendar, Dimension, Fact, Header, Star
 from starmart.loading.stored_dimension import StoredDimension
 from starmart.plans.loads import updates
-from starmart.plans.loads.full_loads import (
-    audit_sales_fact,
-    create_warehouse,
-    load_warehouse,
-    source_to_report,
-)
+from starmart.plans.loads.drift import audit_sales_fact
+from starmart.plans.loads.full_loads import create_warehouse, load_warehouse, source_to_report
 from starmart.retail import orders as order_tables
-from starmart.retail.source import customer_changes
+from starmart.retail.source import SALES_TABLES, customer_changes
 from starmart.sources.files import FileSource
 from starmart.sources.warehouse import Warehouse
 from tests.support import Stop, bag, files_in, stop_at_call, table
@@ -85,14 +81,20 @@ def test_a_rerun_replaces_the_published_report(spark, awkward, tmp_path):
     assert bag(source_to_report(spark, *places)) == bag(source_to_report(spark, *places))
 
 
-def test_the_audit_names_and_repairs_months_that_lost_their_rows(spark, awkward, warehouse):
-    create_warehouse(spark, awkward, warehouse.location)
-    load_warehouse(spark, awkward, warehouse.location)
+def test_the_audit_names_and_repairs_months_that_lost_their_rows(
+    spark, awkward, warehouse, tmp_path_factory
+):
+    unchanged = tmp_path_factory.mktemp("unchanged")
+    for name in SALES_TABLES:
+        (unchanged / f"{name}.parquet").symlink_to(f"{awkward}/{name}.parquet")
+    places = str(unchanged), warehouse.location
+    create_warehouse(spark, *places)
+    load_warehouse(spark, *places)
     loaded, month = Warehouse(spark, warehouse.location), date(2024, 2, 1)
     loaded.replace_partitions("fact_sales", loaded["fact_sales"].where("false"), [month, None])
-    faults = audit_sales_fact(spark, awkward, warehouse.location, repair=True).where("NOT balanced")
+    faults = audit_sales_fact(spark, *places, repair=True).where("NOT balanced")
     assert bag(faults.select("order_month", "target_rows")) == bag([(month, 0), (None, 0)])
-    assert audit_sales_fact(spark, awkward, warehouse.location).where("NOT balanced").isEmpty()
+    assert audit_sales_fact(spark, *places).where("NOT balanced").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from starmart.errors import LocationError
+from starmart.operators.facts import look_up_key
 from starmart.plans.catalog import all_jobs
 from starmart.scratch import materialize, scratch_folder
-from tests.support import plan_of
+from starmart.sources.warehouse import Warehouse
+from tests.support import plan_of, session_with
 
 JOBS = all_jobs()
 
@@ -35,6 +37,32 @@ def test_totals_and_comparisons_scan_the_lines_once(large, awkward, name):
     assert scans(plan_of(JOBS[name](large, awkward))).count("order_items") == 1
 
 
+@pytest.mark.parametrize(
+    "name, writer", [("reload_periods", "replace_partitions"), ("refresh_sales_summary", "upsert")]
+)
+def test_a_partial_reload_reads_a_range_of_the_lines(spark, awkward, monkeypatch, name, writer):
+    plans = []
+    monkeypatch.setattr(Warehouse, writer, lambda _, table, rows, *__: plans.append(plan_of(rows)))
+    JOBS[name](spark, awkward)
+    [pushed] = re.findall(r"order_items\.parquet\]\nPushedFilters: (.*)", plans[0])
+    assert "GreaterThanOrEqual(order_id" in pushed and "LessThanOrEqual(order_id" in pushed
+
+
+def test_a_hot_key_of_a_dimension_lookup_is_split_over_tasks(compiled):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    spark = session_with(compiled, scaled_down)
+    hot = "if(id % 3 = 0, 0, id) AS hot"
+    lines = spark.range(90_000, numPartitions=8).selectExpr(hot, "rand(1)")
+    keyed = look_up_key(lines, "hot", spark.range(9000).selectExpr("id", "id AS key"), "id", "key")
+    assert len(keyed.collect()) == 90_000
+    assert "skew=true" in plan_of(keyed)
+
+
 def test_intermediate_results_are_stored_reliably(spark):
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
     assert scratch_folder(spark, "work").startswith(spark.sparkContext.getCheckpointDir())
