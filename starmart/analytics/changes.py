@@ -72,10 +72,10 @@ def explain_days(
 ) -> DataFrame:
     """Split the whole change on each of `unusual_days` among the segments that explain it.
 
-    A segment has up to `max_detail` attributes. Its merit is 0 if it only changed in step with the
-    rest of the business, and near 1 if nothing else changed. Every segment of `min_merit` is a
-    reason, unless it merely narrows, widens or renames a better one. A row counts for the best
-    reason that it falls under, and a last reason takes the rest, so the shares add up to 1.
+    A segment has up to `max_detail` attributes. Its merit is how far its share of the day's change
+    exceeds its share of normal business. Every segment of `min_merit` is a reason, unless it merely
+    narrows, widens or renames a better one. A row counts for the best reason that it falls under,
+    and a last reason takes the rest, so the shares add up to 1.
 
     `names` gives, for attributes that are ids, a table of each id and the name to show beside it.
     """
@@ -95,8 +95,7 @@ def explain_days(
         with_day = segments.join(F.broadcast(wholes), day).withColumns(expected)
         return with_day.withColumn("explained_share", share)
 
-    usual_share = or_zero(ratio("expected", "day_expected"))
-    excess = ratio(F.col("explained_share") - usual_share, 1 - usual_share)
+    excess = F.col("explained_share") - or_zero(ratio("expected", "day_expected"))
     merit = excess * F.pow(DETAIL_DISCOUNT, F.size("terms"))
     candidates = measured(members.groupBy(day, "terms").agg(*sums)).withColumn("merit", merit)
     reasons = materialize(_distinct(candidates.where(F.col("merit") >= min_merit), day))

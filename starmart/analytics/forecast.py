@@ -97,13 +97,17 @@ def _split_off_one_offs(days: DataFrame, series: str, start: Column) -> DataFram
         .withColumn("days_known", start - F.min(period).over(whole))
         .withColumn("regular", F.when(is_one_off, F.col("usual")).otherwise(count))
         .withColumn("one_off", count - F.col("regular"))
+        .withColumn("is_ordinary", ~F.col("is_spike") | is_one_off)
         .drop("count", "is_spike", "usual", "spikes")
     )
 
 
 def _with_indices(days: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the indices `by_week` and `by_year`, as some history shows them."""
-    by_week = _index(F.sum("regular"), F.sum("level")).alias("by_week")
+    """Add the indices `by_week` and `by_year`, as some history shows them.
+
+    A yearly spike belongs to its date alone, and says nothing about its weekday or season.
+    """
+    by_week = _index(_ordinary_sum("regular"), _ordinary_sum("level")).alias("by_week")
     weekdays = materialize(history.groupBy("weekday").agg(by_week))
     return (
         days.join(weekdays, "weekday", "left")
@@ -113,23 +117,26 @@ def _with_indices(days: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def _day_of_year_indices(history: DataFrame) -> DataFrame:
+    history = history.withColumn("expected", F.expr("level * by_week").cast(_EXACT))
     days = history.groupBy(F.col("day_of_year").alias("observed_on")).agg(
         F.sum("regular").alias("actual"),
-        F.sum(F.expr("level * by_week").cast(_EXACT)).alias("expected"),
+        F.sum("expected").alias("expected"),
+        _ordinary_sum("regular").alias("ordinary_actual"),
+        _ordinary_sum("expected").alias("ordinary_expected"),
     )
     offset = F.col("offset")
     nearby = (
         days.withColumn("offset", F.explode(F.sequence(F.lit(-SEASON_REACH), F.lit(SEASON_REACH))))
         .groupBy(F.pmod(F.col("observed_on") + offset, F.lit(366)).alias("day_of_year"))
         .agg(
-            _index(F.sum("actual"), F.sum("expected")).alias("season"),
+            _index(F.sum("ordinary_actual"), F.sum("ordinary_expected")).alias("season"),
             F.sum(F.when(offset == 0, F.col("actual"))).alias("actual"),
             F.sum(F.when(offset == 0, F.col("expected"))).alias("expected"),
         )
     )
     in_season = F.col("expected") * F.col("season")
     is_special = F.abs(F.col("actual") - in_season) > SPECIAL_DAY_SIGMAS * F.sqrt(in_season)
-    special = F.when(is_special, _index(F.col("actual"), in_season)).otherwise(1.0)
+    special = F.when(is_special, _index(F.col("actual"), in_season, prior=1)).otherwise(1.0)
     return nearby.select("day_of_year", (F.col("season") * special).alias("by_year"))
 
 
@@ -140,5 +147,9 @@ def _calendar_places() -> dict[str, Column]:
     return {"weekday": F.weekday(day), "day_of_year": F.dayofyear(in_leap_year) - 1}
 
 
-def _index(actual: Column, expected: Column) -> Column:
-    return (actual + PRIOR_EVENTS).cast("double") / (expected + PRIOR_EVENTS).cast("double")
+def _ordinary_sum(name: str) -> Column:
+    return or_zero(F.sum(F.when(F.col("is_ordinary"), F.col(name))))
+
+
+def _index(actual: Column, expected: Column, prior: int = PRIOR_EVENTS) -> Column:
+    return (actual + prior).cast("double") / (expected + prior).cast("double")
