@@ -1,7 +1,7 @@
 """The chain's semantic models: one straight on the source, one on the analytical database."""
 
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from starmart.operators.dimensions import UNKNOWN_KEY
 from starmart.retail.fields import COLUMN_FIELDS, MEASURE_FIELDS, TABLE_FIELDS
 from starmart.retail.source import DERIVED_AMOUNTS, ORDER_DATES, Status, line_net
 from starmart.retail.star import CUSTOMER, DATES, ORDER_CODES, PRODUCT, STAFF, STORE
+from starmart.scratch import materialize
 from starmart.sources.database import Database
 
 # Each significant date has a calendar of its own, so that a report can slice by several at once.
@@ -153,8 +154,14 @@ def source_model(source: Database) -> Model:
         lines = source["order_items"].selectExpr("*", *DERIVED_AMOUNTS)
         return lines.withColumns({"net": line_net(), "units": or_zero("quantity")})
 
+    @cache
+    def extreme_dates() -> DataFrame:
+        ends = (F.struct(*(end(it).alias(it) for it in ORDER_DATES)) for end in (F.min, F.max))
+        both = source["shop_orders"].agg(F.array(*ends).alias("ends"))
+        return materialize(both.select(F.inline("ends")))
+
     def calendar(*dates: str) -> DataFrame:
-        return calendar_covering(source["shop_orders"], dates)
+        return calendar_covering(extreme_dates(), dates)
 
     def tags() -> DataFrame:
         tag = F.explode(split_codes("tags", ";")).alias("tag")

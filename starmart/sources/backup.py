@@ -1,7 +1,7 @@
 """Full, named backups of a database, and checking and restoring them.
 
     <target>/manifest.json            the backup's name and each table's schema and fingerprint
-    <target>/tables-<id>/<table>/     the rows, as Parquet
+    <target>/tables-<id>/<table>/     the rows, as Parquet in the table's own partition layout
 
 The manifest is written last and in one step. Until then a new backup does not count, and the one
 it replaces stays readable. Tables are copied independently, so the source must be at rest.
@@ -114,11 +114,11 @@ class Backup(Database):
         if len(restored) and restored.read_state("restoring") != self.folder:
             raise BackupError(f"{location} already holds a database")
         restored.write_state("restoring", self.folder)
-        in_parallel(
-            self.spark,
-            lambda table: restored.overwrite(table, self[table], self.partition_columns(table)),
-            self,
-        )
+
+        def copy_back(table: str) -> None:
+            restored.overwrite(table, self[table], self.partition_columns(table), clustered=True)
+
+        in_parallel(self.spark, copy_back, self)
         for state, value in self._states.items():
             if value is not None:
                 restored.write_state(state, value)
@@ -193,18 +193,18 @@ class BackupTarget:
         return folders
 
     def _copy(self, database: Database, table: str, folder: str) -> dict:
-        rows = database[table]
+        rows, layout = database[table], database.partition_columns(table)
         # The source's fingerprint is taken on the way, so that the copy cannot vouch for itself.
         read = Observation()
         hashed = rows.withColumn(_HASH, row_hash(rows.schema)).observe(read, *_totals())
-        hashed.drop(_HASH).write.parquet(f"{folder}/{table}")
+        hashed.drop(_HASH).write.partitionBy(*layout).parquet(f"{folder}/{table}")
         copied = fingerprint(self.spark.read.schema(rows.schema).parquet(f"{folder}/{table}"))
         # A retried task can be observed twice, so a mismatch is confirmed by reading the source.
         if copied != _as_fingerprint(read.get) and copied != fingerprint(rows):
             raise BackupError(f"the copy of {table} differs from its source")
         return {
             **asdict(copied),
-            "partition_by": database.partition_columns(table),
+            "partition_by": layout,
             "schema": rows.schema.jsonValue(),
         }
 

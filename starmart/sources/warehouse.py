@@ -92,8 +92,13 @@ class Warehouse(Database):
             raise SchemaError(f"{table} exists with another definition than {definition}")
         self._define(table, definition)
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole content of a table, which takes on their columns."""
+    def overwrite(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), clustered: bool = False
+    ) -> None:
+        """Make `rows` the whole content of a table, which takes on their columns.
+
+        Rows that are already `clustered` by partition are written without a shuffle.
+        """
         definition = _definition(rows.schema, partition_by)
         if self._definitions.get(table, definition) != definition:
             # The old files must go before the new definition comes, yet `rows` may need them.
@@ -101,7 +106,7 @@ class Warehouse(Database):
             self._insert_overwrite(table, no_rows(self.spark, self._schema(table)), "STATIC")
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self._define(table, definition)
-        self._insert_overwrite(table, self._arranged(table, rows), "STATIC")
+        self._insert_overwrite(table, self._arranged(table, rows, clustered), "STATIC")
 
     def fill_once(
         self, table: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
@@ -257,14 +262,14 @@ class Warehouse(Database):
     def _schema(self, table: str) -> StructType:
         return self.spark.table(self.qualified(table)).schema
 
-    def _arranged(self, table: str, rows: DataFrame) -> DataFrame:
+    def _arranged(self, table: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Rows in the table's column order, clustered so that partitions get well-sized files.
 
         Rebalancing merges small partitions into one task and splits a large one over many.
         """
         ordered = rows.select(*map(identifier, self._schema(table).names))
         layout = self.partition_columns(table)
-        return ordered.hint("rebalance", *layout) if layout else ordered
+        return ordered.hint("rebalance", *layout) if layout and not clustered else ordered
 
     def _insert_overwrite(self, table: str, rows: DataFrame, mode: str) -> None:
         self._insert("OVERWRITE", table, rows, f"'partitionOverwriteMode' = '{mode}'")
