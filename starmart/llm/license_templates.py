@@ -36,6 +36,8 @@ NOTICES = (
     Template("cc-by", "Creative Commons Attribution 4.0 International License"),
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nc", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
     Template("cc-by-sa", "CC BY-SA"),
