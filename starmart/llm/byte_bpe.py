@@ -12,9 +12,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.errors import SchemaError
-from starmart.llm.segments import ENCODING_BYTES, SPANS_A_CUT, SegmentEncoder, TokenizerFile
+from starmart.llm.segments import SPANS_A_CUT, SegmentEncoder, TokenizerFile
 from starmart.llm.workers import bounds_of, text_slices
 
+# Larger slices than usual, since more of their words then repeat and are looked up once.
+_SLICE_BYTES = 8 << 20
 _SEGMENTS_PER_CALL = 256
 
 
@@ -37,7 +39,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text. A null or empty one has only the end id."""
-        for part in text_slices(texts, ENCODING_BYTES):
+        for part in text_slices(texts, _SLICE_BYTES):
             encoded = _encoder(self).encode(part)
             ends = encoded.offsets.to_numpy()[1:]
             ids = np.insert(encoded.values.to_numpy(), ends, self.end_id)

@@ -23,11 +23,12 @@ from sentencepiece import SentencePieceProcessor
 
 from starmart.errors import SchemaError
 from starmart.llm.corpus import packed, unpacked
-from starmart.llm.segments import ENCODING_BYTES, SPANS_A_CUT, SegmentEncoder, TokenizerFile
+from starmart.llm.segments import SPANS_A_CUT, SegmentEncoder, TokenizerFile
 from starmart.llm.workers import ship_package, text_function
 
 SPACE_MARK = "▁"
 
+_SLICE_BYTES = 2 << 20
 _REMEMBERED_PAIRS = 1_000_000
 # Long and repetitive enough for a unigram model to split it otherwise than by merges.
 _TRIAL_TEXT = "Unbelievably,  antidisestablishmentarians reinterpreted 1234567 aaaaaaa thethethe"
@@ -45,7 +46,7 @@ class PieceModel:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin or end ids. A null or empty text has none."""
         encode = partial(_encode, self._file)
-        return text_function(self._spark, encode, "array<int>", ENCODING_BYTES)(text)
+        return text_function(self._spark, encode, "array<int>", _SLICE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Null ids are skipped, and a null array gives no text."""
@@ -59,7 +60,7 @@ class PieceModel:
     def round_trip(self, text: Column | str) -> Column:
         """A struct of a text's `ids` and what they are `decoded` to, in one visit to Python."""
         both, returns = partial(_round_trip, self._file), "ids array<int>, decoded string"
-        return text_function(self._spark, both, returns, ENCODING_BYTES)(text)
+        return text_function(self._spark, both, returns, _SLICE_BYTES)(text)
 
 
 def encode_documents(documents: DataFrame, model: PieceModel, decode: bool = False) -> DataFrame:

@@ -22,8 +22,6 @@ from starmart.sources.storage import Storage
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # A tokenizer with a token that matches this cannot be run by segments.
 SPANS_A_CUT = re.compile(r"[^\x00-\x20][ \n]|[A-Za-z][.,]")
-# Larger slices than usual, since more of their words then repeat and are looked up once.
-ENCODING_BYTES = 8 << 20
 
 # Together these hold a worker's memo to about 150 MB.
 _REMEMBERED_SEGMENTS, _REMEMBERED_BYTES = 1_000_000, 32
