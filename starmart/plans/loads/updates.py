@@ -16,7 +16,7 @@ from starmart.functions.numbers import amount
 from starmart.loading.incremental import LOAD_NO, IncrementalFact
 from starmart.loading.star import Star
 from starmart.loading.stored_dimension import StoredDimension
-from starmart.loading.update import update_dimensions, update_star
+from starmart.loading.update import update_dimensions
 from starmart.operators.dimensions import UNKNOWN_KEY
 from starmart.operators.facts import look_up_key
 from starmart.operators.frames import union_all, within_range_of
@@ -25,7 +25,7 @@ from starmart.retail import orders as order_tables
 from starmart.retail.source import customer_changes, dated_orders, line_net, order_month
 from starmart.retail.staging import CUSTOMER_ATTRIBUTES
 from starmart.retail.star import CUSTOMER, ORDERS, SALES
-from starmart.retail.warehouse import add_new_orders, for_update, loaded_star
+from starmart.retail.warehouse import add_new_orders, for_update, loaded_star, update_months
 from starmart.sources.database import Database, Overlay
 from starmart.sources.warehouse import Warehouse
 
@@ -69,8 +69,8 @@ def reload_periods(
     """
     source = open_source(spark, source_dir)
     warehouse = open_warehouse(source, warehouse_dir)
-    if star := loaded_star(warehouse):
-        update_star(star, for_update(source), warehouse, _first_days(reloaded))
+    if loaded_star(warehouse):
+        update_months(source, warehouse, _first_days(reloaded))
         return warehouse[SALES.name].groupBy("order_month").agg(*_line_totals())
 
     orders = dated_orders(source).select("order_id", "recorded_at", _order_month())

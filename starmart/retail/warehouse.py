@@ -1,5 +1,7 @@
 """The chain's one warehouse: what it holds, keeping it current, and reading it like the source."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from starmart.loading.full import LoadLog, load_star
 from starmart.loading.star import Dictionary, Dimension, Star
 from starmart.loading.update import update_star
 from starmart.operators.dimensions import IS_DELETED, UNKNOWN_KEY
+from starmart.operators.frames import one_of, union_all, within_range_of
 from starmart.retail.source import order_month
 from starmart.retail.staging import staged, with_current_customers
 from starmart.retail.star import EXTENDED_STAR, ORDERS, RETAIL_STAR, RETURNS, SALES
@@ -46,6 +49,19 @@ def for_update(source: Database) -> Database:
     return with_current_customers(staged(source))
 
 
+def update_months(source: Database, warehouse: Warehouse, months: Iterable[date | None]) -> None:
+    """Update some months, and any that an order moved to or from, lest it be lost or doubled."""
+    facts = (warehouse[fact.name].select("order_id", "order_month") for fact in (ORDERS, SALES))
+    dated = source["shop_orders"].select("order_id", order_month().alias("order_month"))
+    places, reached, new = union_all([dated, *facts]), set(), set(months)
+    while new:
+        reached |= new
+        orders = materialize(places.where(one_of("order_month", new)).select("order_id").distinct())
+        nearby = within_range_of(places, "order_id", orders, "order_id")
+        new = warehouse.partitions_of(ORDERS.name, nearby.join(orders, "order_id")) - reached
+    update_star(loaded_star(warehouse), for_update(source), warehouse, reached)
+
+
 def add_new_orders(source: Database, warehouse: Warehouse) -> DataFrame:
     """Update the months that orders recorded since the last run fall into; returns the new ids.
 
@@ -61,7 +77,7 @@ def add_new_orders(source: Database, warehouse: Warehouse) -> DataFrame:
     if not headless_lines.join(recent, "order_id", "left_semi").isEmpty():
         months.add(None)
     if months:
-        update_star(loaded_star(warehouse), for_update(source), warehouse, months)
+        update_months(source, warehouse, months)
         warehouse.write_state(RECORDED_UP_TO, recent.agg(latest).first()[0])
     return new
 

@@ -139,6 +139,7 @@ def test_period_reloads_and_customer_merges_maintain_the_star(spark, changed):
     places = changed(
         customer_updates=[(no, no, "U", moment, moment, None, "New", None) for no in (5, 20)],
         order_items=[line(month, quantity=100) for month in range(1, 9)],
+        shop_orders=[*ORIGINAL["shop_orders"][:7], order(8, order_date=date(2024, 2, 20))],
     )
     customers = updates.upsert_customer_dimension(spark, *places)
     assert bag(customers.select("customer_key", "customer_id", "city")) == bag(
@@ -146,7 +147,9 @@ def test_period_reloads_and_customer_merges_maintain_the_star(spark, changed):
     )
     updates.reload_periods(spark, *places, reloaded=["2024-02"])
     stored = Warehouse(spark, places[1])
-    assert bag(stored["fact_sales"].where("quantity = 100").select("order_id")) == bag([(2,)])
+    # Order 8 has moved into February, so August must be reloaded too.
+    reloaded = stored["fact_sales"].where("quantity = 100 OR order_id = 8")
+    assert bag(reloaded.selectExpr("order_id", "month(order_month)")) == bag([(2, 2), (8, 2)])
     assert stored["dim_customer"].where("city = 'New' AND NOT is_deleted").count() == 2
 
 
