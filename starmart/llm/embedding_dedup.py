@@ -20,7 +20,7 @@ from starmart.llm.corpus import let
 from starmart.llm.links import LINK_REPORT, classify, least_members, report_links
 from starmart.llm.workers import ship_package
 from starmart.operators.windows import number_rows
-from starmart.scratch import materialize
+from starmart.scratch import materialize, stored
 
 _KEY_BITS = 63
 # Keeps rounding from letting a vector into a core that it just misses.
@@ -127,7 +127,7 @@ def _compare_neighbours(rows: pa.Table, search: ProjectionSearch) -> pa.Table:
 def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     """Rows of `node` and `n_links` that add up to each vector's links within its component."""
     placed = materialize(_with_core(members, search.threshold))
-    shapes = materialize(
+    shapes = stored(
         placed.groupBy("class_id").agg(
             F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
             F.ceil(F.count_if("in_core") / search.tile_vectors).alias("core_parts"),
@@ -137,11 +137,12 @@ def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     shaped = placed.join(shapes, "class_id")
     within_core = shaped.where("in_core").selectExpr("node", "core_copies - copies as n_links")
 
-    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+    def compare(rows: pa.Table) -> pa.Table:
         [(_, units)] = _unit_matrices(rows["vector"].combine_chunks())
-        low, high = (np.flatnonzero(rows["part"].to_numpy() == no.as_py()) for no in key[1:])
+        tile, parts = rows["tile"][0].as_py(), rows["part"].to_numpy()
+        low, high = (np.flatnonzero(parts == tile[side]) for side in ("low", "high"))
         close = units[low] @ units[high].T >= search.threshold
-        left, right = np.nonzero(np.triu(close, 1) if key[1] == key[2] else close)
+        left, right = np.nonzero(np.triu(close, 1) if tile["low"] == tile["high"] else close)
         nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         return report_links(nodes, copies, low[left], high[right])
 
@@ -150,11 +151,13 @@ def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     lot = F.xxhash64("node")
     part = F.when(in_core, rim_parts + F.pmod(lot, core_parts)).otherwise(F.pmod(lot, rim_parts))
     met = F.sequence(F.lit(0), rim_parts - 1 + F.when(in_core, 0).otherwise(core_parts))
+    sides = F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")
     with_rim = (
         shaped.where(rim_parts > 0)
         .select(*members.columns, part.alias("part"), F.explode(met).alias("met"))
-        .withColumns({"low": F.least("part", "met"), "high": F.greatest("part", "met")})
-        .groupBy("class_id", "low", "high")
+        # As one key, a tile cannot reuse the join's partitioning, where a component is one task.
+        .withColumn("tile", F.struct("class_id", *sides))
+        .groupBy("tile")
         .applyInArrow(compare, LINK_REPORT)
     )
     return within_core.unionByName(with_rim.drop("other"))
@@ -162,7 +165,7 @@ def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     """Mark the vectors within half the threshold angle of their component's mean direction."""
-    centres = materialize(
+    centres = stored(
         members.select("class_id", F.posexplode(_unit(F.col("vector"))).alias("axis", "value"))
         .groupBy("class_id", "axis")
         .agg(F.sum("value").alias("value"))
