@@ -14,7 +14,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import ascii_lower, or_empty, packed, unpacked
+from starmart.llm.corpus import ascii_lower, let, or_empty, packed, unpacked
 from starmart.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -56,13 +56,16 @@ class UrlModel:
 
     def block_chance(self, host: Column, path: Column) -> Column:
         """The probability that a URL should be blocked."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
-        margin = F.aggregate(
-            _gram_hashes(host, path, self.gram_sizes),
-            F.lit(self.intercept),
-            # This is the bucket that HashingTF gives a long.
-            lambda total, gram: total + weights[F.pmod(F.hash(gram), len(self.weights))],
-        )
+
+        def summed(weights: Column) -> Column:
+            return F.aggregate(
+                _gram_hashes(host, path, self.gram_sizes),
+                F.lit(self.intercept),
+                # This is the bucket that HashingTF gives a long.
+                lambda total, gram: total + weights[F.pmod(F.hash(gram), len(self.weights))],
+            )
+
+        margin = let(F.from_json(F.lit(json.dumps(self.weights)), "array<double>"), summed)
         return 1 / (1 + F.exp(-margin))
 
 
