@@ -68,12 +68,28 @@ def test_storage_removes_only_its_own_folders(spark, tmp_path):
     assert tmp_path.exists()
 
 
-@pytest.fixture(scope="module")
-def database(spark):
-    """An in-process database whose ids have wide gaps, a hot value and nulls."""
+def read_only_database(spark, statements):
+    """An in-process database made by some statements, to be read in tasks of ten rows."""
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
+    restriction = (
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY"
+        "('derby.database.readOnlyAccessUsers', 'reader')"
+    )
+    with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
+        for statement in [*statements, restriction]:
+            connection.createStatement().execute(statement)
+    return JdbcSource(spark, url, "APP", {"user": "reader"}, rows_per_task=10)
+
+
+def most_rows_in_a_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture(scope="module")
+def database(spark):
+    """A database whose ids have wide gaps, a hot value and nulls."""
     ids = [*range(-20, 40), *range(2**62, 2**62 + 30), -(2**62)]
     lines = [(it, 0) for it in ids] + [(7, n) for n in range(60)] + [(None, n) for n in range(25)]
     statements = [
@@ -82,20 +98,29 @@ def database(spark):
         'CREATE TABLE "notes" ("note" VARCHAR(9))',
         *(f"INSERT INTO \"heads\" VALUES (' é ', {it})" for it in ids),
         *(f'INSERT INTO "lines" VALUES {line}'.replace("None", "NULL") for line in lines),
-        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY"
-        "('derby.database.readOnlyAccessUsers', 'reader')",
     ]
-    with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
-        for statement in statements:
-            connection.createStatement().execute(statement)
-    return JdbcSource(spark, url, "APP", {"user": "reader"}, rows_per_task=10), lines
+    return read_only_database(spark, statements), lines
 
 
 def test_a_database_table_is_read_whole_by_evenly_loaded_tasks(database):
     source, lines = database
     assert bag(source["lines"]) == bag(lines)
-    per_task = source["lines"].groupBy(F.spark_partition_id()).count()
-    assert per_task.agg(F.max("count")).first()[0] <= 10
+    assert most_rows_in_a_task(source["lines"]) <= 10
+
+
+def test_a_table_without_integers_is_split_on_dates_and_decimals(spark):
+    days = [date(1900, 1, 1), *(date(2024, 2, day) for day in range(1, 30)), date.max]
+    prices = [None, Decimal("99999999.99"), *(Decimal(cents) / 100 for cents in range(-15, 15))]
+    cells = [(day, prices[2]) for day in days]
+    cells += [(hot_day, price) for hot_day in (None, days[5]) for price in prices]
+    values = ", ".join(f"('{day}', {price})" for day, price in cells)
+    statements = [
+        'CREATE TABLE "prices" ("day" DATE, "price" DECIMAL(10, 2))',
+        f'INSERT INTO "prices" VALUES {values}'.replace("'None'", "NULL").replace("None", "NULL"),
+    ]
+    rows = read_only_database(spark, statements)["prices"]
+    assert bag(rows) == bag(cells)
+    assert most_rows_in_a_task(rows) <= 10
 
 
 def test_a_database_is_extracted_with_its_declared_keys(database, tmp_path):
