@@ -10,6 +10,9 @@ The forest follows Bawa, Condie and Ganesan (2005).
 4. Candidates are verified on their whole shingle sets. For that, texts that share nodes are dealt
    into bounded blocks, and two blocks meet in a tile if they share a node. A text travels once per
    tile instead of once per pair, and a group of any size is spread over many tasks.
+5. A group too large for one block is first held against its centre, the shingles that most of its
+   texts have. Jaccard distance is a metric, so the texts within half the allowed distance of the
+   centre are all linked to each other. Such a core is only counted, which takes linear work.
 """
 
 from collections.abc import Iterator
@@ -25,13 +28,16 @@ from pyspark.sql import functions as F
 
 from starmart.llm.corpus import annotated, packed, unpacked
 from starmart.llm.links import LINK_REPORT, classify, least_members, report_links
-from starmart.llm.minhash import least_shingles, overlaps, shingle_sets
+from starmart.llm.minhash import least_shingles, majority, overlaps, shingle_sets, similarities
 from starmart.llm.words import mix
 from starmart.llm.workers import text_bytes, text_function
+from starmart.operators.frames import join_null_safe
 from starmart.scratch import materialize, stored
 
 _DIGIT, _DIGITS = np.dtype(">u2"), 8
 _LABEL_BYTES = _DIGITS * _DIGIT.itemsize
+# Keeps rounding from letting a text into a core that it just misses.
+_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -91,7 +97,7 @@ def link_similar_texts(documents: DataFrame, forest: Forest = Forest()) -> DataF
     )
 
     matches = _matches(distinct, forest, match_depth(distinct, forest))
-    reports = materialize(_verify(texts, _tile_visits(matches, distinct, forest), forest))
+    reports = materialize(_links(texts.withColumnRenamed("id", "node"), matches, distinct, forest))
     members = sketches.select("id", F.when(linkable, F.col("fingerprint")).alias("fingerprint"))
     members = members.join(distinct.select("fingerprint", "node", "copies"), "fingerprint", "left")
     return classify(members, least_members(reports), reports).withColumnRenamed("id", "doc_id")
@@ -159,23 +165,83 @@ def _matches(distinct: DataFrame, forest: Forest, depth: int) -> DataFrame:
     return stored(leaves.join(stored(branches.where("n > 1").drop("n")), "branch"))
 
 
-def _tile_visits(matches: DataFrame, distinct: DataFrame, forest: Forest) -> DataFrame:
-    """Each text with candidates, its own `block`, and the blocks that it `meets` them in.
+def _links(texts: DataFrame, matches: DataFrame, distinct: DataFrame, forest: Forest) -> DataFrame:
+    """Link reports on all candidates: counted within each core, and verified in tiles elsewhere.
 
-    Texts with the same least leader go together. That only saves traffic: whatever the blocks are,
-    every candidate pair meets in exactly one tile.
+    Texts with the same least leader, their `home`, go together. That only saves work: whatever the
+    homes are, every candidate pair either lies in one core or meets in exactly one tile.
     """
     homes = matches.groupBy("node").agg(F.min("leader").alias("home"))
     homed = stored(homes.join(distinct.select("node", "text_hash", "size", "copies"), "node"))
+    cores = _cores(texts, stored(_dealt(homed, ["home"], forest).where("parts > 1")), forest)
+    marked = homed.join(cores.select("node", "core"), "node", "left")
+    blocks = stored(_dealt(marked, ["home", "core"], forest))
+
+    totals = cores.groupBy("core").agg(F.min("node").alias("other"), F.sum("copies").alias("total"))
+    counted = cores.join(stored(totals), "core").withColumn("n_links", F.expr("total - copies"))
+    verified = _verify(texts, _tile_visits(matches, blocks), forest)
+    return verified.unionByName(counted.select(verified.columns))
+
+
+def _dealt(nodes: DataFrame, group: list[str], forest: Forest) -> DataFrame:
+    """Deal each group's texts into as many `parts` as keep each `part` within a `block`'s size."""
     load = F.greatest(F.count("*") / forest.block_texts, F.sum("size") / forest.block_shingles)
-    parts = stored(homed.groupBy("home").agg(F.ceil(load).alias("parts")))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
-    blocks = stored(homed.join(parts, "home").withColumn("block", block))
-
-    placed = matches.join(blocks.select("node", "block"), "node")
-    present = placed.groupBy("branch").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-    meets = F.array_distinct(F.flatten(F.collect_set("blocks")))
-    met = matches.join(stored(present), "branch").groupBy("node").agg(meets.alias("meets"))
+    parts = stored(nodes.groupBy(*group).agg(F.ceil(load).alias("parts")))
+    return (
+        join_null_safe(nodes, parts, group, "inner")
+        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("block", F.xxhash64("part", *group))
+    )
+
+
+def _cores(texts: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
+    """The texts close enough to their home's centre to be in its `core`, which has the home's id.
+
+    The centre is taken from one block. Any centre gives exact links; a poor one gives a small core.
+    """
+
+    def centre_of(rows: pa.Table) -> pa.Table:
+        centre = majority(shingle_sets(rows["text"].combine_chunks(), forest.shingle_words))
+        return rows.select(["home", "parts"])[:1].append_column("centre", [[centre.tobytes()]])
+
+    def near_centre(rows: pa.Table, centres: pa.Table) -> pa.Table:
+        members = rows.select(["node", "copies", "home"])
+        if not (rows and centres):
+            return members[:0]
+        sets = shingle_sets(rows["text"].combine_chunks(), forest.shingle_words)
+        closeness = similarities(sets, np.frombuffer(centres["centre"][0].as_py(), np.uint64))
+        return members.filter(closeness >= (1 + forest.threshold) / 2 + _CORE_MARGIN)
+
+    members = stored(texts.join(crowded, ["node", "text_hash"]).dropDuplicates(["node"]))
+    centres = stored(
+        members.where("part = 0")
+        .groupBy("home")
+        .applyInArrow(centre_of, "home long, parts long, centre binary")
+    ).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return stored(
+        members.groupBy("home", "part")
+        .cogroup(centres.groupBy("home", "part"))
+        .applyInArrow(near_centre, "node long, copies long, home long")
+        .withColumnRenamed("home", "core")
+    )
+
+
+def _tile_visits(matches: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each text with candidates outside its core, its `block`, and the blocks that it `meets`."""
+    placed = matches.join(blocks.select("node", "core", "block"), "node")
+    outside = F.filter("present", lambda it: F.coalesce(it["core"] != F.col("core"), F.lit(True)))
+    in_sight = stored(
+        placed.groupBy("branch")
+        .agg(F.collect_set(F.struct("core", "block")).alias("present"))
+        .withColumn("core", F.explode(F.array_distinct("present.core")))
+        .select("branch", "core", F.sort_array(outside["block"]).alias("blocks"))
+        .where(F.size("blocks") > 0)
+    )
+    met = (
+        join_null_safe(placed, in_sight, ["branch", "core"], "inner")
+        .groupBy("node")
+        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("meets"))
+    )
     return stored(blocks.select("node", "text_hash", "copies", "block").join(met, "node"))
 
 
@@ -192,7 +258,7 @@ def _verify(texts: DataFrame, visits: DataFrame, forest: Forest) -> DataFrame:
         return report_links(nodes, copies, left[linked], right[linked])
 
     return (
-        annotated(texts.withColumnRenamed("id", "node"), visits, ["node", "text_hash"], "inner")
+        annotated(texts, visits, ["node", "text_hash"], "inner")
         .dropDuplicates(["node", "text_hash"])
         .select("node", "copies", "text", "block", F.explode("meets").alias("met"))
         .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})

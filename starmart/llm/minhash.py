@@ -37,6 +37,18 @@ def least_shingles(sets: Hashed, n_hashes: int, seed: int) -> np.ndarray:
     return least.T
 
 
+def majority(sets: Hashed) -> np.ndarray:
+    """The shingles that more than half of the texts hold."""
+    shingles, holders = np.unique(sets.hashes, return_counts=True)
+    return shingles[2 * holders > len(sets.counts)]
+
+
+def similarities(sets: Hashed, shingles: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of each text to one set of distinct shingles."""
+    shared = np.bincount(sets.owners[np.isin(sets.hashes, shingles)], minlength=len(sets.counts))
+    return shared / np.maximum(sets.counts + len(shingles) - shared, 1)
+
+
 def overlaps(sets: Hashed) -> np.ndarray:
     """How many shingles each two texts share, as a matrix whose diagonal has no meaning.
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import jobs
+from starmart.llm import jaccard_join, jobs
 from starmart.llm.embedding_dedup import ProjectionSearch, link_near_vectors
 from starmart.llm.jaccard_join import Forest, link_similar_texts, match_depth
 from starmart.llm.minhash import least_shingles, overlaps, shingle_sets
@@ -59,6 +59,22 @@ def test_texts_in_groups_larger_than_a_block_get_all_their_links(large, texts):
     assert bag(result) == classes_of(text_links(corpus))
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(large, monkeypatch):
+    verify, visits = jaccard_join._verify, []
+
+    def watched(texts, planned, forest):
+        visits.extend(len(row.meets) for row in planned.collect())
+        return verify(texts, planned, forest)
+
+    monkeypatch.setattr(jaccard_join, "_verify", watched)
+    tight = [edited(prose(seed % 2, 300), seed, 1 + seed % 3) for seed in range(320)]
+    loose = [edited(prose(0, 300), 1000 + edits, edits) for edits in (4, 5, 6, 7)]
+    result = link_similar_texts(documents(large, tight + loose + tight[:9]), Forest(block_texts=8))
+    assert bag(result) == classes_of(text_links(tight + loose + tight[:9]))
+    # Tiles alone would send each text to all twenty blocks of its group.
+    assert 0 < sum(visits) < 2 * len(tight)
+
+
 def test_the_job_finds_every_link_in_the_sample(compiled, sample):
     assert bag(jobs.similar_texts(compiled, sample)) == classes_of(text_links(sample_texts(sample)))
 
