@@ -3,14 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import or_zero
-from starmart.scratch import materialize
+from starmart.scratch import materialize, scratch_folder
 
 HASHED_FEATURES = 2**15
 COMBINATIONS_PER_TASK = 250_000
@@ -49,6 +49,17 @@ def score_risk(
     regression = LogisticRegression(
         weightCol="count", regParam=1 / rows, standardization=False, tol=TOLERANCE
     )
-    model = regression.fit(hasher.transform(in_fixed_order))
+    model = _as_stored(past.sparkSession, regression.fit(hasher.transform(in_fixed_order)))
     probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
     return model.transform(hasher.transform(cases)).select(*cases.columns, probability.alias(score))
+
+
+def _as_stored(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """A model without its training summary, fit to be sent to tasks.
+
+    That summary holds the session, which Spark cannot serialize once any job in it has used an
+    `Observation`, as backups do.
+    """
+    folder = scratch_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    return LogisticRegressionModel.read().session(spark).load(folder)

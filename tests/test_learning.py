@@ -7,6 +7,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starmart.analytics.changes import explain_days, unusual_days
@@ -93,6 +94,13 @@ def test_unseen_and_null_traits_get_a_middling_risk(spark):
     assert risk["fast"] < 0.2 < risk["new"] == risk[None] < 0.8 < risk["slow"]
 
 
+def test_risks_are_scored_in_a_session_that_has_observed_a_job(spark):
+    past = table(spark, "trait string, late boolean", [("slow", True), ("fast", False)] * 50)
+    past.observe(Observation(), F.count("*")).collect()
+    scored = score_risk(past, past.distinct(), ["trait"], "late", "risk")
+    assert bag(scored.select("late", F.col("risk") > 0.5)) == bag([(True, True), (False, False)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight_and_settled(spark, scale):
     result = learning.segment_customers(spark, data_folder(scale)).toArrow().to_pandas()
