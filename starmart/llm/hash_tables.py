@@ -11,14 +11,15 @@ from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark import SparkFiles
 
 from starmart.llm.words import combine
 from starmart.llm.workers import file_system, run_starts
 
-# Well below the number of mappings and open files that a process may hold.
-_MAPPED_SHARDS = 384
+# Well below the 65,530 mappings that Linux allows a process by default.
+_MAPPED_SHARDS = 40_000
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,13 @@ class Tally:
 
     def store(self, folder: str, label: str) -> str:
         """Write a summed tally as a shard and return its name, which no other attempt shares."""
-        name = f"{label}-{uuid.uuid4().hex}"
+        name = f"{label}-{uuid.uuid4().hex}.arrow"
         counts = self.counts.astype(np.min_scalar_type(self.counts.max()))
-        for suffix, array in ("keys", combine(self.words)), ("counts", counts):
-            system, path = file_system(f"{folder}/{name}.{suffix}.npy")
-            with system.open_output_stream(path) as stream:
-                np.save(stream, array)
+        columns = {f"count_{no}": column for no, column in enumerate(counts)}
+        arrays = pa.record_batch({"key": combine(self.words), **columns})
+        system, path = file_system(f"{folder}/{name}")
+        with system.open_output_stream(path) as sink, pa.ipc.new_file(sink, arrays.schema) as file:
+            file.write_batch(arrays)
         return name
 
 
@@ -83,9 +85,10 @@ class HashTable:
         found = np.zeros((self.n_counts, len(wanted)))
         for shard, part in _by_shard(wanted, len(self.shards)):
             if self.shards[shard]:
-                stored, counts = _mapped(self.folder, self.shards[shard])
+                stored, *counts = _mapped(self.folder, self.shards[shard])
                 places = np.minimum(np.searchsorted(stored, wanted[part]), len(stored) - 1)
-                found[:, part] = counts[:, places] * (stored[places] == wanted[part])
+                is_stored = stored[places] == wanted[part]
+                found[:, part] = [column[places] * is_stored for column in counts]
         entry = np.empty(len(keys), np.int64)
         entry[order] = np.repeat(np.arange(len(wanted)), np.diff(firsts, append=len(keys)))
         return found.take(entry, axis=1)
@@ -98,12 +101,13 @@ def is_mounted(folder: str) -> bool:
 
 @lru_cache(_MAPPED_SHARDS)
 def _mapped(folder: str, name: str) -> tuple[np.ndarray, ...]:
+    """A shard's keys and counts. The mapping outlives the open file, so it holds no descriptor."""
     if is_mounted(folder):
         local = folder.removeprefix("file:")
     else:
         local = SparkFiles.get(folder.rpartition("/")[2])
-    paths = (f"{local}/{name}.{suffix}.npy" for suffix in ("keys", "counts"))
-    return tuple(np.asarray(np.load(path, mmap_mode="r")) for path in paths)
+    with pa.memory_map(f"{local}/{name}") as file:
+        return tuple(column.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns)
 
 
 def _by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
