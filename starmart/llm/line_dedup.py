@@ -1,9 +1,9 @@
-"""Removing runs of lines that a corpus repeats, by content-defined chunking.
+"""Removing runs of lines that a corpus repeats, by overlapping content-defined chunks.
 
-A chunk ends wherever a rolling hash over the last few line hashes has a local minimum. That
-depends on nearby lines only, so a passage is cut alike wherever it stands in a document. Chunks are
-first matched by hash, which shuffles no text. Only those whose hash repeats are then compared byte
-by byte, so a collision can never cost a document its lines. The corpus is shuffled once.
+A chunk starts at every line that is not blank and depends on nearby lines only. A repeated passage
+is therefore covered by repeated chunks from its first line to its last, wherever it stands. Chunks
+are first matched by hash, which shuffles no text. Only those whose hash repeats are then compared
+byte by byte, so a collision can never cost a document its lines. The corpus is shuffled once.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import WORD, annotated, let, packed, unpacked, without_lines
-from starmart.operators.frames import all_of, join_null_safe
+from starmart.operators.frames import join_null_safe
 from starmart.scratch import stored
 
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -20,41 +20,38 @@ _DOCUMENT = ["doc_id", "text_hash"]
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks have at least `min_lines` lines and average about twice that.
-
-    The rolling hash covers `window` lines. Only a chunk with `min_lines` lines that are not blank
-    can be removed.
-    """
+    """A chunk is `min_lines` successive lines that are not blank, with any blank ones between."""
 
     min_lines: int = 2
-    window: int = 2
 
     def __post_init__(self):
-        if min(self.window, self.min_lines) < 1:
-            raise ValueError("chunks and the window must have at least one line")
+        if self.min_lines < 1:
+            raise ValueError("chunks must have at least one line")
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Keep only the first occurrence of each chunk, by `doc_id` and then by place in its `text`.
 
-    Every row comes back, with its text shortened, `n_chunks_removed` and `n_lines_removed`; these
-    replace columns of the same name. A text that loses all lines is empty. Null, empty and one-line
-    texts stay as they are. Rows equal in id and text are one document and get the same result. A
-    null id comes first, and texts that share an id are ordered by their hash.
+    A line goes if it lies in a chunk that repeats an earlier one without overlapping it. Every row
+    comes back, with its text shortened, `n_lines_removed` and `n_chunks_removed`, in which chunks
+    that overlap or touch count as one; these replace columns of the same name. A text that loses
+    all lines is empty. Null, empty and one-line texts stay as they are. Rows equal in id and text
+    are one document and get the same result. A null id comes first, and texts that share an id are
+    ordered by their hash.
     """
     keyed = packed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     suspects = _suspects(keyed.select(*_DOCUMENT, "row.text"), chunking)
-    repeats = join_null_safe(
-        suspects, _first_occurrences(keyed, suspects), [*_DOCUMENT, "start"], "left_anti"
-    )
+    firsts = _first_occurrences(keyed, suspects, chunking)
+    repeats = join_null_safe(suspects, firsts, [*_DOCUMENT, "start"], "left_anti")
     numbers = F.sequence("start", F.col("start") + F.col("size") - 1)
     removals = repeats.groupBy(*_DOCUMENT).agg(
-        F.flatten(F.collect_list(numbers)).alias("numbers"), F.count("*").alias("chunks")
+        F.array_distinct(F.flatten(F.collect_list(numbers))).alias("numbers")
     )
+    run_starts = F.array_except("numbers", F.transform("numbers", lambda number: number + 1))
     return unpacked(
         annotated(keyed, removals, _DOCUMENT, "left"),
         text=without_lines(_text_of_whole_row(), F.col("numbers")),
-        n_chunks_removed=F.coalesce("chunks", F.lit(0)),
+        n_chunks_removed=F.coalesce(F.array_size(run_starts), F.lit(0)).cast("long"),
         n_lines_removed=F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long"),
     )
 
@@ -62,37 +59,15 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 def line_chunks(lines: Column, chunking: Chunking) -> Column:
     """The chunks of an array of lines, as their `start` from 0 and their `size` in lines."""
 
-    def rolled(hashes: Column) -> Column:
-        return F.transform(hashes, lambda _, no: _rolling_hash(hashes, no + 1, chunking.window))
-
-    def ends(marks: Column) -> Column:
-        def closes(end: Column) -> Column:
-            rivals = [step for step in range(1 - chunking.min_lines, chunking.min_lines) if step]
-            is_least = all_of(marks[end - 1] < F.get(marks, end - 1 + step) for step in rivals)
-            leaves_room = end.between(chunking.min_lines, F.size(marks) - chunking.min_lines)
-            return (leaves_room & is_least) | (end == F.size(marks))
-
-        return F.filter(F.sequence(F.lit(1), F.size(marks)), closes)
-
-    def spans(all_ends: Column) -> Column:
-        def span(end: Column, number: Column) -> Column:
-            start = F.coalesce(F.get(all_ends, number - 1), F.lit(0))
+    def spans(written: Column) -> Column:
+        def span(start: Column, no: Column) -> Column:
+            end = F.get(written, no + chunking.min_lines - 1) + 1
             return F.struct(start.alias("start"), (end - start).alias("size"))
 
-        return F.transform(all_ends, span)
-
-    line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return let(let(let(line_hashes, rolled), ends), spans)
+        return F.filter(F.transform(written, span), lambda chunk: chunk["size"].isNotNull())
 
-
-def _rolling_hash(hashes: Column, end: Column, window: int) -> Column:
-    """The cyclic polynomial hash of the `window` line hashes before position `end`."""
-    rolled = hashes[end - 1]
-    for age in range(1, window):
-        older = F.coalesce(F.get(hashes, end - 1 - age), F.lit(0))
-        rotated = F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age))
-        rolled = rolled.bitwiseXOR(rotated)
-    return rolled
+    numbered = F.transform(lines, lambda line, no: F.when(line.rlike(WORD), no))
+    return let(F.array_compact(numbered), spans)
 
 
 def _text_of_whole_row() -> Column:
@@ -109,15 +84,11 @@ def _lines_of(lines: Column, chunk: Column) -> Column:
 
 
 def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The places of the removable chunks whose hash occurs more than once."""
+    """The places of the chunks whose hash occurs more than once."""
 
     def hashed_chunks(lines: Column) -> Column:
-        def is_removable(chunk: Column) -> Column:
-            written = F.filter(_lines_of(lines, chunk), lambda line: line.rlike(WORD))
-            return F.size(written) >= chunking.min_lines
-
         return F.transform(
-            F.filter(line_chunks(lines, chunking), is_removable),
+            line_chunks(lines, chunking),
             lambda chunk: chunk.withField("hash", _chunk_hash(_lines_of(lines, chunk))),
         )
 
@@ -126,22 +97,39 @@ def _suspects(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return stored(chunks.join(repeated, "hash", "left_semi").drop("hash").distinct())
 
 
-def _first_occurrences(keyed: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The first place of each distinct content. Copies are merged before they are shuffled."""
+def _first_occurrences(keyed: DataFrame, suspects: DataFrame, chunking: Chunking) -> DataFrame:
+    """The first place of each distinct content, and those of its copies that overlap it there.
+
+    Copies are merged before they are shuffled.
+    """
     listed = stored(
         suspects.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "size")).alias("chunks"))
     )
 
     def with_contents(lines: Column) -> Column:
-        return F.transform(
-            "chunks",
-            lambda chunk: chunk.withField("content", F.array_join(_lines_of(lines, chunk), "\n")),
-        )
+        def with_content(chunk: Column) -> Column:
+            content = F.array_join(_lines_of(lines, chunk), "\n")
+            return chunk.withField("content", content.cast("binary"))
+
+        return F.transform(F.sort_array("chunks"), with_content)
+
+    def with_overlaps(chunks: Column) -> Column:
+        def placed(chunk: Column, no: Column) -> Column:
+            def is_overlapping_copy(other: Column) -> Column:
+                overlaps = other["start"] < chunk["start"] + chunk["size"]
+                return overlaps & (other["content"] == chunk["content"])
+
+            copies = F.filter(F.slice(chunks, no + 1, chunking.min_lines), is_overlapping_copy)
+            return F.struct(chunk["content"].alias("content"), copies["start"].alias("starts"))
+
+        return F.transform(chunks, placed)
 
+    chunks = let(let(F.split(_text_of_whole_row(), "\n"), with_contents), with_overlaps)
     return (
         annotated(keyed, listed, _DOCUMENT, "inner")
-        .select(*_DOCUMENT, F.inline(let(F.split(_text_of_whole_row(), "\n"), with_contents)))
-        .groupBy(F.col("content").cast("binary"))
-        .agg(F.min(F.struct(*_DOCUMENT, "start")).alias("first"))
+        .select(*_DOCUMENT, F.inline(chunks))
+        .groupBy("content")
+        .agg(F.min(F.struct(*_DOCUMENT, "starts")).alias("first"))
         .select("first.*")
+        .select(*_DOCUMENT, F.explode("starts").alias("start"))
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import jobs, line_dedup
-from starmart.llm.line_dedup import Chunking, line_chunks, remove_repeated_chunks
+from starmart.llm.line_dedup import remove_repeated_chunks
 from tests.llm.corpora import DOCUMENT, documents, prose, with_clashes, words_of
 from tests.support import bag, table
 
@@ -16,19 +16,24 @@ def lines(seed, count):
 
 
 def walked(corpus):
-    seen, expected = set(), []
-    chunked = corpus.select("doc_id", "text", line_chunks(F.split("text", "\n"), Chunking()))
-    for doc_id, text, chunks in chunked.orderBy("doc_id").collect():
-        kept = []
-        for start, size in chunks if text is not None else []:
-            chunk = tuple(text.split("\n")[start : start + size])
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
+    first_ends, expected = {}, []
+    for doc_id, text in corpus.select("doc_id", "text").orderBy("doc_id").collect():
+        own, gone = (text or "").split("\n"), set()
+        written = [no for no, line in enumerate(own) if words_of(line)]
+        for start, last in zip(written, written[1:]):
+            chunk = tuple(own[start : last + 1])
+            if first_ends.setdefault(chunk, (doc_id, last)) < (doc_id, start):
+                gone.update(range(start, last + 1))
+        kept = [line for no, line in enumerate(own) if no not in gone]
         expected.append((doc_id, text and "\n".join(kept)))
     return bag(expected)
 
 
+def shortened(spark, texts):
+    result = remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id")
+    return [(row.text, row.n_chunks_removed, row.n_lines_removed) for row in result.collect()]
+
+
 def test_the_job_keeps_first_occurrences(spark, corpus, texts):
     result = jobs.deduplicated_lines(spark, corpus)
     assert bag(result.select("doc_id", "text")) == walked(documents(spark, texts))
@@ -53,7 +58,23 @@ def test_a_passage_is_found_however_it_is_shifted(spark):
     assert first == texts[0]
     for before, after in zip(texts[1:], later):
         assert set(before) - set(after) <= set(passage)
-        assert len(set(after) & set(passage)) <= 10
+        assert not set(after) & set(passage)
+
+
+def test_short_passages_go_whole_and_nothing_around_them(spark):
+    texts, expected = [], []
+    for seed in range(0, 250, 5):
+        passage = lines(seed, 2 + seed // 5 % 5)
+        first = "\n".join(lines(seed + 1, 3) + passage + lines(seed + 2, 2))
+        before, after = lines(seed + 3, seed % 4), lines(seed + 4, seed % 3)
+        texts += [first, "\n".join(before + passage + after)]
+        expected += [(first, 0, 0), ("\n".join(before + after), 1, len(passage))]
+    assert shortened(spark, texts) == expected
+
+
+def test_a_run_that_repeats_itself_keeps_its_first_occurrence(spark):
+    texts = ["a\na\na\na\na", "a\na\na", "b\nc\nb\nc\nb\nc", "b\nc\nd\na\na"]
+    assert shortened(spark, texts) == [("a\na", 1, 3), ("", 1, 3), ("b\nc", 1, 4), ("d", 2, 4)]
 
 
 def test_nulls_repeats_and_clashing_columns(spark):
