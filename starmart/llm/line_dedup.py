@@ -37,13 +37,13 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
     that overlap or touch count as one; these replace columns of the same name. A text that loses
     all lines is empty. Null, empty and one-line texts stay as they are. Rows equal in id and text
     are one document and get the same result. A null id comes first, and texts that share an id are
-    ordered by their hash.
+    ordered by their hash. Blank lines stay or go with the line before them.
     """
     keyed = packed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
     suspects = _suspects(keyed.select(*_DOCUMENT, "row.text"), chunking)
     firsts = _first_occurrences(keyed, suspects, chunking)
     repeats = join_null_safe(suspects, firsts, [*_DOCUMENT, "start"], "left_anti")
-    numbers = F.sequence("start", F.col("start") + F.col("size") - 1)
+    numbers = F.sequence("start", F.col("start") + F.col("size") + F.col("blanks") - 1)
     removals = repeats.groupBy(*_DOCUMENT).agg(
         F.array_distinct(F.flatten(F.collect_list(numbers))).alias("numbers")
     )
@@ -57,12 +57,15 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 
 
 def line_chunks(lines: Column, chunking: Chunking) -> Column:
-    """The chunks of an array of lines, as their `start` from 0 and their `size` in lines."""
+    """The chunks of an array of lines: `start` from 0, `size` in lines and the `blanks` after."""
 
     def spans(written: Column) -> Column:
         def span(start: Column, no: Column) -> Column:
             end = F.get(written, no + chunking.min_lines - 1) + 1
-            return F.struct(start.alias("start"), (end - start).alias("size"))
+            following = F.coalesce(F.get(written, no + chunking.min_lines), F.size(lines))
+            return F.struct(
+                start.alias("start"), (end - start).alias("size"), (following - end).alias("blanks")
+            )
 
         return F.filter(F.transform(written, span), lambda chunk: chunk["size"].isNotNull())
 

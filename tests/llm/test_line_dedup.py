@@ -20,10 +20,10 @@ def walked(corpus):
     for doc_id, text in corpus.select("doc_id", "text").orderBy("doc_id").collect():
         own, gone = (text or "").split("\n"), set()
         written = [no for no, line in enumerate(own) if words_of(line)]
-        for start, last in zip(written, written[1:]):
+        for start, last, following in zip(written, written[1:], [*written[2:], len(own)]):
             chunk = tuple(own[start : last + 1])
             if first_ends.setdefault(chunk, (doc_id, last)) < (doc_id, start):
-                gone.update(range(start, last + 1))
+                gone.update(range(start, following))
         kept = [line for no, line in enumerate(own) if no not in gone]
         expected.append((doc_id, text and "\n".join(kept)))
     return bag(expected)
@@ -77,6 +77,15 @@ def test_a_run_that_repeats_itself_keeps_its_first_occurrence(spark):
     assert shortened(spark, texts) == [("a\na", 1, 3), ("", 1, 3), ("b\nc", 1, 4), ("d", 2, 4)]
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n \t\r\n\r\n"])
+def test_repeated_paragraphs_go_with_their_blank_lines(spark, gap):
+    passage, before, after = lines(0, 40), lines(1, 3), lines(2, 3)
+    whole = gap.join(passage) + gap
+    lone = gap.join([*lines(3, 1), passage[7], *lines(4, 1)])
+    result = shortened(spark, [whole, whole, gap.join(before + passage + after), lone])
+    assert [text for text, _, _ in result] == [whole, "", gap.join(before + after), lone]
+
+
 def test_nulls_repeats_and_clashing_columns(spark):
     rows = [(None, None, "a\nb"), (None, None, "a\nb"), (1, "x", "a\nb"), (1, "x", "a\nb")]
     rows += [(2, None, None), (3, "x", ""), (4, "x", "line"), (5, "x", "line")]
