@@ -3,7 +3,10 @@
 1. Equal vectors are merged into one that stands for all its copies.
 2. Each pass orders the vectors by the signs of 63 random projections, read as one word, and
    compares each with the next `window` in that order. Verified pairs of all passes are united.
-3. A window cannot see all of a group that is larger than itself, so links are then counted exactly
+3. The vectors that share a prefix of that word are a bucket. Where one outgrows the window, its
+   pairs are compared in bounded tiles, except within its largest component. So a pair that shares
+   a bucket in any pass is connected, and recall does not depend on how densely the vectors lie.
+4. A window cannot see all of a group that is larger than itself, so links are then counted exactly
    within each component. Vectors within half the threshold angle of its centre are all linked to
    each other, and are only counted. The others are compared with the rest in bounded tiles.
 """
@@ -41,12 +44,16 @@ class ProjectionSearch:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("the threshold and the recall must lie between 0 and 1")
 
+    def prefix_bits(self, n_vectors: int) -> int:
+        """The length of a prefix whose average bucket fills half a window at most."""
+        return 0 if n_vectors <= self.window else 1 + math.ceil(math.log2(n_vectors / self.window))
+
     def passes(self, n_vectors: int) -> int:
-        """Enough passes for a pair to share, in one of them, a prefix that fits in a window."""
+        """Enough passes for a pair at the threshold to share a bucket in one of them."""
         if n_vectors <= self.window:
             return 1
         same_sign = 1 - math.acos(self.threshold) / math.pi
-        per_pass = same_sign ** (1 + math.log2(n_vectors / self.window))
+        per_pass = same_sign ** self.prefix_bits(n_vectors)
         return math.ceil(math.log1p(-self.recall) / math.log1p(-per_pass))
 
 
@@ -70,7 +77,9 @@ def link_near_vectors(
         .groupBy("vector")
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     )
-    classes = materialize(least_members(_window_links(distinct, search)))
+    keyed = _sort_keys(distinct, search)
+    classes = materialize(least_members(_window_links(keyed, distinct, search)))
+    classes = _merge_in_crowded_buckets(classes, keyed, distinct, search)
     counts = _count_links(materialize(distinct.join(classes, "node")), search)
     result = classify(rows.join(distinct, "vector", "left").drop("vector"), classes, counts)
     return result.withColumnsRenamed({"id": "vec_id", "class_id": "component_id"})
@@ -82,9 +91,10 @@ def _is_usable(vector: str) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _window_links(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Sort the keys of all passes at once, then fetch vectors for overlapping stretches of them."""
-    passes, stretch = search.passes(distinct.count()), 8 * search.window
+def _sort_keys(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Each vector's `length`, and for each `pass` its `key` and that key's `prefix`."""
+    n_vectors = distinct.count()
+    passes = search.passes(n_vectors)
 
     def sort_keys(vectors: pa.Array) -> pa.Array:
         keys = np.zeros((len(vectors), passes), np.int64)
@@ -95,12 +105,19 @@ def _window_links(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
                 keys[places, no] = signs @ (1 << np.arange(_KEY_BITS))
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * passes, keys.ravel())
 
+    keys = F.posexplode(F.arrow_udf(sort_keys, "array<long>")("vector")).alias("pass", "key")
+    keyed = materialize(distinct.select("node", F.size("vector").alias("length"), keys))
+    prefix = F.shiftright("key", _KEY_BITS - search.prefix_bits(n_vectors))
+    return keyed.withColumn("prefix", prefix)
+
+
+def _window_links(keyed: DataFrame, distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Sort the keys of all passes at once, then fetch vectors for overlapping stretches of them."""
+
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_neighbours(rows.sort_by("place"), search)
 
-    keys = F.posexplode(F.arrow_udf(sort_keys, "array<long>")("vector")).alias("pass", "key")
-    keyed = materialize(distinct.select("node", F.size("vector").alias("length"), keys))
-    place = F.col("place")
+    place, stretch = F.col("place"), 8 * search.window
     stretches = F.sequence(
         F.floor(F.greatest(place - search.window, F.lit(0)) / stretch), F.floor(place / stretch)
     )
@@ -124,18 +141,58 @@ def _compare_neighbours(rows: pa.Table, search: ProjectionSearch) -> pa.Table:
     return report_links(rows["node"].to_numpy(), rows["copies"].to_numpy(), *np.hstack(pairs))
 
 
+def _merge_in_crowded_buckets(
+    classes: DataFrame, keyed: DataFrame, distinct: DataFrame, search: ProjectionSearch
+) -> DataFrame:
+    """Extend and unite components by the links in buckets that are too large for a window."""
+    bucketed = keyed.select("node", F.struct("pass", "length", "prefix").alias("bucket"))
+    crowded = stored(bucketed.groupBy("bucket").count().where(F.col("count") > search.window + 1))
+    if crowded.isEmpty():
+        return classes
+    members = stored(
+        bucketed.join(crowded, "bucket", "left_semi")
+        .join(classes, "node", "left")
+        .withColumn("class_id", F.coalesce("class_id", "node"))
+    )
+    largest = stored(
+        members.groupBy("bucket", "class_id")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "class_id"))["class_id"].alias("core_id"))
+    )
+    in_core = (F.col("class_id") == F.col("core_id")).alias("in_core")
+    placed = stored(members.join(largest, "bucket").select("bucket", "node", in_core))
+    shaped = _with_shape(placed, "bucket", search).join(distinct, "node")
+    found = _rim_links(shaped, "bucket", search).select("node", "other")
+    known = classes.select("node", F.col("class_id").alias("other"))
+    return materialize(least_members(found.unionByName(known)))
+
+
 def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     """Rows of `node` and `n_links` that add up to each vector's links within its component."""
     placed = materialize(_with_core(members, search.threshold))
+    core_copies = F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies")
+    shaped = _with_shape(placed, "class_id", search, core_copies)
+    within_core = shaped.where("in_core").selectExpr("node", "core_copies - copies as n_links")
+    return within_core.unionByName(_rim_links(shaped, "class_id", search).drop("other"))
+
+
+def _with_shape(
+    placed: DataFrame, group: str, search: ProjectionSearch, *totals: Column
+) -> DataFrame:
+    """Add how many parts the core and the rim of each row's group have, and any further totals."""
     shapes = stored(
-        placed.groupBy("class_id").agg(
-            F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_copies"),
+        placed.groupBy(group).agg(
             F.ceil(F.count_if("in_core") / search.tile_vectors).alias("core_parts"),
             F.ceil(F.count_if(~F.col("in_core")) / search.tile_vectors).alias("rim_parts"),
+            *totals,
         )
     )
-    shaped = placed.join(shapes, "class_id")
-    within_core = shaped.where("in_core").selectExpr("node", "core_copies - copies as n_links")
+    return placed.join(shapes, group)
+
+
+def _rim_links(shaped: DataFrame, group: str, search: ProjectionSearch) -> DataFrame:
+    """Compare, in bounded tiles, every pair of a group that does not lie wholly in its core."""
 
     def compare(rows: pa.Table) -> pa.Table:
         [(_, units)] = _unit_matrices(rows["vector"].combine_chunks())
@@ -152,15 +209,14 @@ def _count_links(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     part = F.when(in_core, rim_parts + F.pmod(lot, core_parts)).otherwise(F.pmod(lot, rim_parts))
     met = F.sequence(F.lit(0), rim_parts - 1 + F.when(in_core, 0).otherwise(core_parts))
     sides = F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")
-    with_rim = (
+    return (
         shaped.where(rim_parts > 0)
-        .select(*members.columns, part.alias("part"), F.explode(met).alias("met"))
-        # As one key, a tile cannot reuse the join's partitioning, where a component is one task.
-        .withColumn("tile", F.struct("class_id", *sides))
+        .select(group, "node", "vector", "copies", part.alias("part"), F.explode(met).alias("met"))
+        # As one key, a tile cannot reuse the join's partitioning, where a group is one task.
+        .withColumn("tile", F.struct(group, *sides))
         .groupBy("tile")
         .applyInArrow(compare, LINK_REPORT)
     )
-    return within_core.unionByName(with_rim.drop("other"))
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:

@@ -124,6 +124,29 @@ def test_vectors_in_groups_larger_than_the_window_get_all_their_links(large):
     assert bag(result) == classes_of(units @ units.T >= 0.95)
 
 
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def turned(units, cosine, dice):
+    aside = dice.standard_normal(units.shape)
+    aside = unit(aside - units * (aside * units).sum(axis=1, keepdims=True))
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
+def test_pairs_are_found_in_a_dense_region_of_vectors_that_are_not_duplicates(large):
+    dice = np.random.default_rng(2)
+    apart = unit(dice.standard_normal((300, 64)))
+    dense = turned(np.tile(apart[0], (900, 1)), math.sqrt(0.85), dice)
+    partners = turned(dense[:200], 0.955, dice)
+    tight = turned(np.tile(dense[-1], (100, 1)), 0.999, dice)
+    fringe = turned(tight[:20], 0.9501, dice)
+    units = dice.permutation(np.vstack([apart, dense, partners, tight, fringe]))
+    search = ProjectionSearch(window=4, tile_vectors=100, recall=0.9999)
+    result = link_near_vectors(table(large, VECTOR, enumerate(units.tolist())), search)
+    assert bag(result) == classes_of(units @ units.T >= 0.95)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     usable = [(20, [1e300, 1e300]), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, None)]
