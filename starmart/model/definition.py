@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from starmart.model.relationships import (
     require_one_active_per_pair,
     table_of,
 )
+from starmart.operators.sizing import TableSize
 from starmart.profiling.keys import check_primary_keys
 
 
@@ -33,6 +34,7 @@ class Model:
     """Tables with their relationships and measures.
 
     `fields` is keyed by table, column or measure. `origins` says where tables were loaded from.
+    For a table that is costly to compute, `sized_by` can name a cheaper one of about its size.
     """
 
     tables: Mapping[str, DataFrame]
@@ -40,6 +42,7 @@ class Model:
     measures: Mapping[str, Measure] = field(default_factory=dict)
     fields: Mapping[str, Field] = field(default_factory=dict)
     origins: Mapping[str, "Import"] = field(default_factory=dict)
+    sized_by: Mapping[str, TableSize] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_one_active_per_pair(self.relationships)
@@ -53,6 +56,12 @@ class Model:
             raise ModelError(f"no measure '{name}'; the model has {', '.join(self.measures)}")
         return self.measures[name]
 
+    def size(self, table: str) -> TableSize:
+        """A table's size, which is measured once for all requests."""
+        if table not in self._sizes:
+            self._sizes[table] = TableSize(self.tables[table])
+        return self._sizes[table]
+
     def hiding_internals(self) -> "Model":
         """This model with its keys and the columns behind its measures marked as hidden."""
         behind = [aggregate.column for aggregate in self._aggregates if aggregate.column]
@@ -71,6 +80,10 @@ class Model:
         if faults := [f"{row.table_name}.{row.key_columns}" for row in repeated.collect()]:
             raise ModelError(f"keys repeat in {', '.join(faults)}")
 
+    @cached_property
+    def _sizes(self) -> dict[str, TableSize]:
+        return dict(self.sized_by)
+
     @property
     def _keys(self) -> list[str]:
         return [end for link in self.relationships for end in (link.source, link.target)]

@@ -122,7 +122,8 @@ def _contributions(
     related = [part for slot, part in aggregates.items() if slot not in own]
     conditions = [condition for part in aggregates.values() for condition in part.conditions]
     context = [*groups.values(), *(part.column for part in related), *tested_columns(conditions)]
-    origins = sorted({view.origin(column) for column in [*context, *tested_columns(filters)]})
+    reached = [*context, *tested_columns(filters)]
+    origins = sorted({view.origin(column) for column in reached})
 
     summed = [part.column for part in own.values() if part.column]
     rows = view.read(view.fact, [*origins, *summed], filters)
@@ -132,6 +133,8 @@ def _contributions(
         # Everything hangs on one key, as all order attributes hang on the order id, so the fact is
         # reduced to one row per key before it is joined. The join then reuses that shuffle.
         (unique_key,) = origins
+        if view.split_key(reached, [part.column for part in related]):
+            rows = view.split(rows, unique_key)
         rows = rows.groupBy(joined_column(unique_key)).agg(*named(_combined(own)))
 
     columns, distinct = {name: joined_column(column) for name, column in groups.items()}, {}
@@ -143,7 +146,9 @@ def _contributions(
         else:
             value = _contribution(part)
         columns[slot] = F.when(all_met(part.conditions), value) if part.conditions else value
-    return view.join(rows, context, filters).select(*named(columns)), distinct
+    # Joins and distinct counts hold their keys in memory, so a task must get only some of them.
+    split_by = None if unique_key else view.split_key(reached, distinct.values())
+    return view.join(rows, context, filters, split_by).select(*named(columns)), distinct
 
 
 def _combined(aggregates: Mapping[str, Aggregate]) -> dict[str, Column]:

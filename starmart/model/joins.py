@@ -82,13 +82,36 @@ class FactView:
             )
         )
 
+    def split_key(self, columns: Iterable[str], keys: Iterable[str] = ()) -> str | None:
+        """The fact column by which to deal a large fact out to tasks, if one spreads it evenly.
+
+        It leads to a large table on the way to `columns`, or else is one of `keys`, so that the
+        shuffle takes the place of one that the request needs anyway.
+        """
+        size = self.model.size(self.fact)
+        if not size.is_large:
+            return None
+        steps = (route[0] for route in map(self.route, columns) if route)
+        links = [step.source for step in steps if self.model.size(step.target_table).is_large]
+        own = (key for key in [*links, *keys] if table_of(key) == self.fact)
+        return next((key for key in own if size.splits_by(name_of(key))), None)
+
+    def split(self, rows: DataFrame, key: str) -> DataFrame:
+        """Deal fact rows out by a column, to as many tasks as the fact fills."""
+        return rows.repartition(self.model.size(self.fact).tasks, joined_column(key))
+
     def join(
-        self, rows: DataFrame, columns: Iterable[str], filters: Sequence[Condition]
+        self,
+        rows: DataFrame,
+        columns: Iterable[str],
+        filters: Sequence[Condition],
+        split_by: str | None = None,
     ) -> DataFrame:
         """Add related `columns` to fact rows that hold their origins, and apply `filters`.
 
         Only tables on the way to a named column are joined. A chain of tables is flattened before
-        it meets the larger one, and chains that filter come first.
+        it meets the larger one, and chains that filter come first. The join on `split_by` comes
+        last, so that the rows stay dealt out by it.
         """
         steps: dict[str, dict[Relationship, None]] = defaultdict(dict)
         needed: dict[str, set[str]] = defaultdict(set)
@@ -99,15 +122,21 @@ class FactView:
                 needed[step.source_table].add(step.source)
                 needed[step.target_table].add(step.target)
 
-        def flatten(table: str, own: DataFrame) -> DataFrame:
-            for step in steps[table]:
+        def flatten(own: DataFrame, links: Iterable[Relationship]) -> DataFrame:
+            for step in links:
                 target = step.target_table
-                related = flatten(target, self.read(target, needed[target]))
+                related = flatten(self.read(target, needed[target]), steps[target])
+                if self.model.size(self.fact).is_large:
+                    related = self.model.size(target).as_lookup(related)
                 matches = joined_column(step.source) == joined_column(step.target)
                 own = own.join(related, matches, "left")
             return own
 
-        return flatten(self.fact, rows).where(all_met(filters))
+        rows = flatten(rows, (step for step in steps[self.fact] if step.source != split_by))
+        if split_by:
+            last = (step for step in steps[self.fact] if step.source == split_by)
+            rows = flatten(self.split(rows, split_by), last)
+        return rows.where(all_met(filters))
 
     def _allowed_partitions(self, link: Relationship, filters: Sequence[Condition]) -> Column:
         own = [it for it in filters if {self.route(column) for column in it.columns} == {(link,)}]

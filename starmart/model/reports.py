@@ -16,6 +16,7 @@ from starmart.model.measures import Condition, equals, row_count
 from starmart.model.relationships import Relationship, name_of
 from starmart.operators.frames import join_null_safe, union_all, with_overall
 from starmart.operators.ranking import top_ranked
+from starmart.operators.sizing import TableSize
 from starmart.operators.windows import SlicedWindows
 from starmart.scratch import materialize
 
@@ -92,10 +93,15 @@ def through_bridge(
     )
     near = bridge.source_table
     # Stored links reach the join through a shuffle of their own, so that a hot key can be split.
+    links = materialize(links.distinct())
     fanned_out = model.tables[near].join(
-        materialize(links.distinct()), F.col(name_of(bridge.source)) == F.col("_link"), "left"
+        TableSize(links).as_lookup(links), F.col(name_of(bridge.source)) == F.col("_link"), "left"
+    )
+    bridged = replace(
+        model,
+        tables=ChainMap({near: fanned_out}, model.tables),
+        sized_by={**model.sized_by, near: model.size(near)},
     )
-    bridged = replace(model, tables=ChainMap({near: fanned_out}, model.tables))
     parts = evaluate(bridged, measures, {name_of(by): f"{near}._linked"}, filters)
     whole = evaluate(model, measures, filters=filters)
     return union_all(

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS = "spark.starmart.hotGroupRows"
+TASK_ROWS = "spark.starmart.taskRows"
 
 SQL_DEFAULTS = {
     # A best-selling product or a walk-in customer can hold a large share of a fact. Split its
@@ -14,6 +15,8 @@ SQL_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A group with more rows than this is never handed to a single task.
     HOT_GROUP_ROWS: "100000",
+    # A task that sorts or groups the rows of a large table is given about this many.
+    TASK_ROWS: "250000",
 }
 # These take effect only when a session starts.
 STARTUP_DEFAULTS = {
@@ -40,3 +43,8 @@ def create_session(name: str, settings: Mapping[str, str] | None = None) -> Spar
 def hot_group_rows(spark: SparkSession) -> int:
     """The row count above which a group is spread over several tasks."""
     return int(spark.conf.get(HOT_GROUP_ROWS, SQL_DEFAULTS[HOT_GROUP_ROWS]))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The number of rows of a large table that one task should hold."""
+    return int(spark.conf.get(TASK_ROWS, SQL_DEFAULTS[TASK_ROWS]))
