@@ -6,10 +6,13 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.loading import comparison
+from starmart.operators.key_filter import KeyFilter
 from starmart.operators.sizing import TableSize
 from starmart.plans.catalog import all_jobs, plain_sql
 from starmart.session import TASK_ROWS
-from tests.support import INTERPRETED, assert_matches_sql, plan_of, session_with
+from starmart.sources.warehouse import Warehouse
+from tests.support import INTERPRETED, assert_matches_sql, bag, plan_of, session_with, table
 
 JOBS = all_jobs()
 
@@ -59,3 +62,31 @@ def test_orders_are_counted_in_shares_under_tags_and_in_the_total(sized, even):
 
 def test_a_hot_order_is_still_reduced_before_its_shuffle(sized, awkward):
     assert dealt_by(checked_plan(sized, awkward, "many_to_many_sales")) == []
+
+
+def test_a_key_filter_passes_its_keys_and_splits_the_rows_in_two(spark):
+    keys = KeyFilter(table(spark, "id bigint", [(None,), (-3,), (7,), (7,)]))
+    rows = table(spark, "id int", [(it,) for it in (None, -3, 7, 7, 8, 9)])
+    assert bag(keys.passed(rows, "id")) == bag([(None,), (-3,), (7,), (7,)])
+    assert bag(keys.refused(rows, "id")) == bag([(8,), (9,)])
+
+
+@pytest.fixture(scope="module")
+def audited(tmp_path_factory):
+    """The folder of a warehouse that the first audit loads and none changes."""
+    return str(tmp_path_factory.mktemp("audited"))
+
+
+@pytest.fixture
+def paired(monkeypatch):
+    """Collects the stored rows that are shuffled to be paired up."""
+    seen, compare = [], comparison.compare_rows
+    monkeypatch.setattr(comparison, "compare_rows", lambda a, b: seen.append(b) or compare(a, b))
+    return seen
+
+
+def test_the_audit_pairs_up_only_the_orders_that_differ(sized, awkward, audited, paired):
+    checked_plan(sized, awkward, "audit_sales_fact", audited)
+    stored = Warehouse(sized, audited)
+    for rows, fact in zip(paired, ("fact_orders", "fact_sales"), strict=True):
+        assert 0 < rows.count() < stored[fact].count()
