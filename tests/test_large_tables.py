@@ -90,3 +90,9 @@ def test_the_audit_pairs_up_only_the_orders_that_differ(sized, awkward, audited,
     stored = Warehouse(sized, audited)
     for rows, fact in zip(paired, ("fact_orders", "fact_sales"), strict=True):
         assert 0 < rows.count() < stored[fact].count()
+
+
+def test_a_cube_joins_and_counts_orders_after_one_shuffle_in_shares(sized, even):
+    plan = checked_plan(sized, even, "report_cube")
+    assert dealt_by(plan) == ["sales__order_id"]
+    assert not re.search(r"hashpartitioning\(.*_value_", plan)
