@@ -10,7 +10,9 @@ from starmart.loading import comparison
 from starmart.operators.key_filter import KeyFilter
 from starmart.operators.sizing import TableSize
 from starmart.plans.catalog import all_jobs, plain_sql
+from starmart.retail.star import PLAIN_PRODUCT, sales_star
 from starmart.session import TASK_ROWS
+from starmart.sources.files import FileSource
 from starmart.sources.warehouse import Warehouse
 from tests.support import INTERPRETED, assert_matches_sql, bag, plan_of, session_with, table
 
@@ -96,3 +98,13 @@ def test_a_cube_joins_and_counts_orders_after_one_shuffle_in_shares(sized, even)
     plan = checked_plan(sized, even, "report_cube")
     assert dealt_by(plan) == ["sales__order_id"]
     assert not re.search(r"hashpartitioning\(.*_value_", plan)
+
+
+def test_a_reload_works_out_amounts_and_date_keys_after_its_last_shuffle(sized, awkward):
+    source = FileSource(sized, awkward)
+    star = sales_star(PLAIN_PRODUCT, [], order_fact=True)
+    built = star.build(source)
+    for fact, derived in zip(star.facts, ("order_date_key#", "net#"), strict=True):
+        plan = plan_of(fact.build_periods(source, built, [None]))
+        [shuffled] = re.findall(r"Input (.*)\nArguments: .*REBALANCE", plan)
+        assert derived not in shuffled
