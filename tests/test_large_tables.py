@@ -108,3 +108,9 @@ def test_a_reload_works_out_amounts_and_date_keys_after_its_last_shuffle(sized,
         plan = plan_of(fact.build_periods(source, built, [None]))
         [shuffled] = re.findall(r"Input (.*)\nArguments: .*REBALANCE", plan)
         assert derived not in shuffled
+
+
+def test_drift_is_found_from_the_orders_that_differ(sized, awkward, audited, paired):
+    checked_plan(sized, awkward, "audit_source_drift", audited)
+    [rows] = paired
+    assert 0 < rows.count() < Warehouse(sized, audited)["fact_sales"].count()
