@@ -6,6 +6,8 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.key_filter import KeyFilter
+from starmart.operators.sizing import TableSize
 from starmart.sources.warehouse import Warehouse
 
 LOAD_NO = "load_no"
@@ -50,6 +52,9 @@ class IncrementalFact:
         if latest is not None:
             # Lines carry no recording time, but a key range lets the scan skip most of them.
             nearby = lines.where(key.between(low, high))
+            if mark.recorded_at is not None and TableSize(lines).is_large:
+                # One late header widens that range over lines that earlier runs have loaded.
+                nearby = KeyFilter(fresh.select(key)).passed(nearby, self.key)
             rows = nearby.join(fresh.where(recorded <= latest), self.key)
             self.warehouse.overwrite_partitions(self.table, rows)
         if latest not in (None, mark.recorded_at):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.loading import comparison
+from starmart.loading.incremental import IncrementalFact
 from starmart.operators.key_filter import KeyFilter
 from starmart.operators.sizing import TableSize
 from starmart.plans.catalog import all_jobs, plain_sql
@@ -114,3 +115,16 @@ def test_drift_is_found_from_the_orders_that_differ(sized, awkward, audited, pai
     checked_plan(sized, awkward, "audit_source_drift", audited)
     [rows] = paired
     assert 0 < rows.count() < Warehouse(sized, audited)["fact_sales"].count()
+
+
+def test_an_increment_shuffles_no_loaded_lines_between_its_headers(sized, tmp_path, monkeypatch):
+    passed, narrow = [], KeyFilter.passed
+    monkeypatch.setattr(KeyFilter, "passed", lambda *it: passed.append(narrow(*it)) or passed[-1])
+    warehouse = Warehouse.create(FileSource(sized, str(tmp_path / "in")), str(tmp_path / "out"))
+    fact, lines = IncrementalFact(warehouse, "lines", "id", "recorded_at"), sized.range(500)
+    day = "make_timestamp_ntz(2024, 1, if(id IN (0, 499), 2, 1), 0, 0, 0) AS recorded_at"
+    headers = sized.range(500).selectExpr("id", day)
+    fact.load(headers.where("day(recorded_at) = 1"), lines)
+    fact.load(headers, lines)
+    assert [bag(rows.select("id")) for rows in passed] == [bag([(0,), (499,)])]
+    assert bag(warehouse["lines"].groupBy("load_no").count()) == bag([(1, 498), (2, 2)])
