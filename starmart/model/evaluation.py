@@ -100,6 +100,10 @@ def _aggregate(
     )
     recounted = _copy_to_levels(rows, groups, sorted({level & overlapping for level in levels}))
     partial = recounted.groupBy(F.col(TOTAL_LEVEL).alias("_recounted"), *groups).agg(*values)
+    size = view.model.size(view.fact)
+    if size.is_large and any(table_of(column) == view.fact for column in groups.values()):
+        # Grouped by a column of its own, a fact can keep most of its rows, and each is now copied.
+        partial = partial.repartition(size.tasks, *groups)
     return (
         _copy_to_levels(partial, groups, levels)
         .where(F.col(TOTAL_LEVEL).bitwiseAND(overlapping) == F.col("_recounted"))

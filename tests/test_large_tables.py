@@ -8,9 +8,11 @@ import pytest
 
 from starmart.loading import comparison
 from starmart.loading.incremental import IncrementalFact
+from starmart.model.evaluation import evaluate
 from starmart.operators.key_filter import KeyFilter
 from starmart.operators.sizing import TableSize
 from starmart.plans.catalog import all_jobs, plain_sql
+from starmart.plans.common import open_model
 from starmart.retail.star import PLAIN_PRODUCT, sales_star
 from starmart.session import TASK_ROWS
 from starmart.sources.files import FileSource
@@ -128,3 +130,10 @@ def test_an_increment_shuffles_no_loaded_lines_between_its_headers(sized, tmp_pa
     fact.load(headers, lines)
     assert [bag(rows.select("id")) for rows in passed] == [bag([(0,), (499,)])]
     assert bag(warehouse["lines"].groupBy("load_no").count()) == bag([(1, 498), (2, 2)])
+
+
+def test_best_sellers_are_summed_and_totalled_in_shares(sized, even):
+    checked_plan(sized, even, "report_top_n")
+    by = ["orders.store_id", "sales.product_id"]
+    sums = evaluate(open_model(sized, even), ["units"], by, levels=range(4))
+    assert dealt_by(plan_of(sums)) == ["sales__order_id", "store_id"]
