@@ -102,9 +102,10 @@ class ColumnSet:
         all_cells = union_all(cells(name, own) for name, own in by_table.items())
         return all_cells.where(F.col("value").isNotNull())
 
-    def value_counts(self) -> DataFrame:
-        """Each distinct row of `values`, with its `row_count`."""
-        return self.values().groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
+    def value_counts(self, tasks: int | None = None) -> DataFrame:
+        """Each distinct row of `values`, with its `row_count`; counted in `tasks` if given."""
+        cells = self.values().repartition(tasks, "column_no", "value") if tasks else self.values()
+        return cells.groupBy("column_no", "value").agg(F.count("*").alias("row_count"))
 
     def names(self) -> DataFrame:
         """The `table_name` and `column_name` behind each `column_no`."""

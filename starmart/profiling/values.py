@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from starmart.functions.numbers import ratio
 from starmart.functions.text import value_pattern
 from starmart.operators.frames import named, union_all
+from starmart.operators.sizing import TableSize
 from starmart.profiling.columns import (
     COLUMN_KEY,
     FLOATING,
@@ -56,10 +57,7 @@ def column_statistics(tables: Tables) -> DataFrame:
 def top_values(tables: Tables, limit: int = 10) -> DataFrame:
     """The most frequent values of each text and integer column; ties go to the lesser text."""
     columns = ColumnSet.of(tables).where(lambda column: column.is_a(T.StringType, T.IntegralType))
-    counts = union_all(
-        alike.value_counts().selectExpr("column_no", "string(value) AS value_text", "row_count")
-        for alike in columns.by_type().values()
-    )
+    counts = _counts_by_text(columns)
     # Spark applies a filter on the row number inside every task before the shuffle, so only
     # `limit` rows per task and column reach this window.
     by_frequency = Window.partitionBy("column_no").orderBy(F.desc("row_count"), "value_text")
@@ -85,6 +83,27 @@ def value_patterns(tables: Tables, chosen: Mapping[str, Sequence[str]]) -> DataF
     )
 
 
+def _counts_by_text(columns: ColumnSet) -> DataFrame:
+    """Each column's values, as `value_text`, with their `row_count`, in tasks of bounded size.
+
+    Counting hardly shrinks a large column without a hot value, so its cells are dealt out first.
+    The other columns are counted first, which keeps a hot value from piling up in one task.
+    """
+
+    def counted(chosen: ColumnSet, tasks: int | None = None) -> DataFrame:
+        shown = "column_no", "string(value) AS value_text", "row_count"
+        by_type = chosen.by_type().values()
+        return union_all(alike.value_counts(tasks).selectExpr(*shown) for alike in by_type)
+
+    sizes = {name: TableSize(rows) for name, rows in columns.tables.items()}
+    if not any(size.is_large for size in sizes.values()):
+        return counted(columns)
+    tasks = max(size.tasks for size in sizes.values())
+    even = columns.where(lambda column: sizes[column.table].splits_by(column.name))
+    others = counted(columns.where(lambda column: column not in even))
+    return counted(even, tasks).unionByName(others.repartition(tasks, "column_no", "value_text"))
+
+
 def _range_figures(data_type: T.DataType) -> dict[str, Column]:
     """Aggregates over a column's value counts; those that do not apply to its type are null."""
     value, rows, absent = F.col("value"), F.col("row_count"), F.lit(None)

@@ -137,3 +137,9 @@ def test_best_sellers_are_summed_and_totalled_in_shares(sized, even):
     by = ["orders.store_id", "sales.product_id"]
     sums = evaluate(open_model(sized, even), ["units"], by, levels=range(4))
     assert dealt_by(plan_of(sums)) == ["sales__order_id", "store_id"]
+
+
+def test_top_values_are_counted_and_ranked_in_shares(sized, awkward):
+    plan = checked_plan(sized, awkward, "profile_top_values")
+    dealt = re.findall(r"hashpartitioning\(column_no#\d+, (\w+)#.*REPARTITION_BY_NUM", plan)
+    assert set(dealt) == {"value", "value_text"}
