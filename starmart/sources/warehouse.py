@@ -27,6 +27,7 @@ from starmart.scratch import materialize
 from starmart.sources.database import Database
 from starmart.sources.storage import Storage
 
+COMPRESSION = "zstd"
 DEFINITIONS = "_tables"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -184,7 +185,7 @@ class Warehouse(Database):
         over. Partitions in `may_empty` that get no row are emptied.
         """
         folder = self._storage.new_folder(f"{self.location}/_staging", table)
-        self._arranged(table, rows).write.parquet(folder)
+        self._arranged(table, rows).write.parquet(folder, compression=COMPRESSION)
         staged = self._staged(table, folder)
         emptied = set(may_empty) - self.partitions_of(table, staged) if may_empty else ()
         note = {"folder": folder, "emptied": _partition_names(emptied)}
@@ -277,6 +278,7 @@ class Warehouse(Database):
         self._insert("OVERWRITE", table, rows, f"'partitionOverwriteMode' = '{mode}'")
 
     def _insert(self, verb: str, table: str, rows: DataFrame, option: str) -> None:
+        option += f", 'compression' = '{COMPRESSION}'"
         statement = f"INSERT {verb} {self.qualified(table)} WITH ({option}) SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows)
 

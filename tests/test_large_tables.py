@@ -143,3 +143,20 @@ def test_top_values_are_counted_and_ranked_in_shares(sized, awkward):
     plan = checked_plan(sized, awkward, "profile_top_values")
     dealt = re.findall(r"hashpartitioning\(column_no#\d+, (\w+)#.*REPARTITION_BY_NUM", plan)
     assert set(dealt) == {"value", "value_text"}
+
+
+def codecs(folder) -> set[str]:
+    files = map(pq.read_metadata, folder.rglob("*.parquet"))
+    return {it.row_group(0).column(0).compression for it in files if it.num_rows}
+
+
+@pytest.fixture
+def numbers(spark, tmp_path):
+    warehouse = Warehouse.create(FileSource(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    warehouse.overwrite("numbers", spark.range(9).selectExpr("id", "id % 2 AS part"), ["part"])
+    return warehouse
+
+
+def test_warehouse_tables_are_stored_tightly(numbers, tmp_path):
+    assert numbers["numbers"].count() == 9
+    assert codecs(tmp_path / "out") == {"ZSTD"}
