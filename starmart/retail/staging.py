@@ -8,6 +8,8 @@ from starmart.functions.parsing import parse_date, parse_integer, parse_money
 from starmart.functions.text import tidy_code
 from starmart.operators.cleaning import conform
 from starmart.operators.history import build_history
+from starmart.operators.key_filter import KeyFilter
+from starmart.operators.sizing import TableSize
 from starmart.retail.source import Status, customer_changes, has_status
 from starmart.retail.stock import closing_levels
 from starmart.scratch import materialize
@@ -60,7 +62,7 @@ def staged(source: Database) -> Database:
         "shop_orders": lambda: source["shop_orders"].select("*", order_codes()),
         "order_codes": codes,
         "customer_versions": versions,
-        "returns": lambda: _with_was_sold(typed_slips(source), source["order_items"]),
+        "returns": lambda: _slips_with_was_sold(source),
         "month_end_stock": lambda: closing_levels(source, MONTH, "month_end"),
     }
     return Overlay(source, builders)
@@ -96,7 +98,10 @@ def typed_slips(source: Database) -> DataFrame:
     return conform(source["return_slips"], mapping).distinct()
 
 
-def _with_was_sold(slips: DataFrame, lines: DataFrame) -> DataFrame:
-    sale = ["order_id", "product_id"]
+def _slips_with_was_sold(source: Database) -> DataFrame:
+    slips, lines, sale = typed_slips(source), source["order_items"], ["order_id", "product_id"]
+    if TableSize(lines).is_large:
+        # Few sales are ever returned, and the others need not be shuffled, grouped or sorted.
+        lines = KeyFilter(source["return_slips"].select(*sale)).passed(lines, *sale)
     sold = lines.select(*sale).distinct().withColumn("was_sold", F.lit(True))
     return slips.join(sold, sale, "left").fillna({"was_sold": False})

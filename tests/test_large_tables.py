@@ -13,6 +13,7 @@ from starmart.operators.key_filter import KeyFilter
 from starmart.operators.sizing import TableSize
 from starmart.plans.catalog import all_jobs, plain_sql
 from starmart.plans.common import open_model
+from starmart.retail.staging import staged
 from starmart.retail.star import PLAIN_PRODUCT, sales_star
 from starmart.session import TASK_ROWS
 from starmart.sources.files import FileSource
@@ -160,3 +161,8 @@ def numbers(spark, tmp_path):
 def test_warehouse_tables_are_stored_tightly(numbers, tmp_path):
     assert numbers["numbers"].count() == 9
     assert codecs(tmp_path / "out") == {"ZSTD"}
+
+
+def test_only_lines_that_a_slip_names_are_shuffled_for_the_returns(sized, awkward):
+    plan = plan_of(staged(FileSource(sized, awkward))["returns"])
+    assert re.search(r"HashAggregate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", plan)
