@@ -166,3 +166,9 @@ def test_warehouse_tables_are_stored_tightly(numbers, tmp_path):
 def test_only_lines_that_a_slip_names_are_shuffled_for_the_returns(sized, awkward):
     plan = plan_of(staged(FileSource(sized, awkward))["returns"])
     assert re.search(r"HashAggregate.*\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", plan)
+
+
+def test_a_matrix_joins_orders_in_shares_without_sorting_them(sized, even):
+    plan = checked_plan(sized, even, "report_matrix")
+    assert dealt_by(plan) == ["sales__order_id"]
+    assert re.search(r"ShuffledHashJoin\s+Left keys \[1\]: \[sales__order_id", plan)
