@@ -172,3 +172,9 @@ def test_a_matrix_joins_orders_in_shares_without_sorting_them(sized, even):
     plan = checked_plan(sized, even, "report_matrix")
     assert dealt_by(plan) == ["sales__order_id"]
     assert re.search(r"ShuffledHashJoin\s+Left keys \[1\]: \[sales__order_id", plan)
+
+
+def test_subtotals_sum_lines_per_order_in_shares(sized, even):
+    plan = checked_plan(sized, even, "report_subtotals")
+    assert dealt_by(plan) == ["sales__order_id"]
+    assert plan.count("hashpartitioning(sales__order_id") == 1
