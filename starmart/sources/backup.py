@@ -25,7 +25,7 @@ from starmart.functions.checksums import HASH_SHIFTS, hash_sums, row_hash
 from starmart.operators.frames import literal_rows
 from starmart.sources.database import Database
 from starmart.sources.storage import Storage
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import COMPRESSION, Warehouse
 
 MANIFEST = "manifest.json"
 FOLDER_LABEL = "tables"
@@ -197,7 +197,8 @@ class BackupTarget:
         # The source's fingerprint is taken on the way, so that the copy cannot vouch for itself.
         read = Observation()
         hashed = rows.withColumn(_HASH, row_hash(rows.schema)).observe(read, *_totals())
-        hashed.drop(_HASH).write.partitionBy(*layout).parquet(f"{folder}/{table}")
+        writer = hashed.drop(_HASH).write.partitionBy(*layout)
+        writer.parquet(f"{folder}/{table}", compression=COMPRESSION)
         copied = fingerprint(self.spark.read.schema(rows.schema).parquet(f"{folder}/{table}"))
         # A retried task can be observed twice, so a mismatch is confirmed by reading the source.
         if copied != _as_fingerprint(read.get) and copied != fingerprint(rows):

@@ -16,6 +16,7 @@ from starmart.plans.common import open_model
 from starmart.retail.staging import staged
 from starmart.retail.star import PLAIN_PRODUCT, sales_star
 from starmart.session import TASK_ROWS
+from starmart.sources.backup import BackupTarget
 from starmart.sources.files import FileSource
 from starmart.sources.warehouse import Warehouse
 from tests.support import INTERPRETED, assert_matches_sql, bag, plan_of, session_with, table
@@ -178,3 +179,9 @@ def test_subtotals_sum_lines_per_order_in_shares(sized, even):
     plan = checked_plan(sized, even, "report_subtotals")
     assert dealt_by(plan) == ["sales__order_id"]
     assert plan.count("hashpartitioning(sales__order_id") == 1
+
+
+def test_backups_are_stored_tightly(spark, numbers, tmp_path):
+    backup = BackupTarget(spark, str(tmp_path / "backup")).write(numbers, "Numbers")
+    assert bag(backup["numbers"]) == bag(numbers["numbers"])
+    assert codecs(tmp_path / "backup") == {"ZSTD"}
