@@ -185,3 +185,7 @@ def test_backups_are_stored_tightly(spark, numbers, tmp_path):
     backup = BackupTarget(spark, str(tmp_path / "backup")).write(numbers, "Numbers")
     assert bag(backup["numbers"]) == bag(numbers["numbers"])
     assert codecs(tmp_path / "backup") == {"ZSTD"}
+
+
+def test_the_returns_fact_finds_every_sale_among_the_narrowed_lines(sized, awkward):
+    assert "BroadcastHashJoin LeftSemi" in checked_plan(sized, awkward, "build_returns_fact")
