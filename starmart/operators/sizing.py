@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.quoting import identifier
 from starmart.session import task_rows
 
-# A table that fills no more tasks than this is left to Spark, which may well broadcast it.
+# A table that fills no more tasks than this is not worth dealing out.
 FEW_TASKS = 4
 # A shuffle to more tasks than this buffers its rows in memory instead of writing them through.
 UNBUFFERED_TASKS = 200
@@ -53,9 +53,11 @@ class TableSize:
     def as_lookup(self, rows: DataFrame) -> DataFrame:
         """Rows of this table as the side of a join that tasks hold while the other streams by.
 
-        A hash table cannot spill, so a table too large for the shuffle partitions is still sorted.
+        Spark sorts both sides of a join that it does not broadcast, however large the other one is,
+        so only a table that fits in one task is left to it. A hash table cannot spill, so a table
+        too large for the shuffle partitions is still sorted.
         """
-        fits = self.is_large and self._loads <= FEW_TASKS * self._partitions
+        fits = not self._rows.isStreaming and 1 < self._loads <= FEW_TASKS * self._partitions
         return rows.hint("shuffle_hash") if fits else rows
 
     @cached_property

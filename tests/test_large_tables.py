@@ -3,6 +3,7 @@
 import re
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -189,3 +190,20 @@ def test_backups_are_stored_tightly(spark, numbers, tmp_path):
 
 def test_the_returns_fact_finds_every_sale_among_the_narrowed_lines(sized, awkward):
     assert "BroadcastHashJoin LeftSemi" in checked_plan(sized, awkward, "build_returns_fact")
+
+
+@pytest.fixture(scope="module")
+def catalogue(even, tmp_path_factory):
+    """The even tables with further, unsold products, so that the products fill three tasks."""
+    folder = shutil.copytree(even, tmp_path_factory.mktemp("catalogue"), dirs_exist_ok=True)
+    products = pq.read_table(folder / "products.parquet")
+    ids = pa.array(range(50_000 + len(products), 50_270))
+    unsold = products.take([0] * len(ids)).set_column(0, "product_id", ids)
+    pq.write_table(pa.concat_tables([products, unsold]), folder / "products.parquet")
+    return str(folder)
+
+
+def test_a_cube_does_not_sort_its_lines_to_meet_a_middling_table(sized, catalogue):
+    plan = checked_plan(sized, catalogue, "report_cube")
+    assert re.search(r"ShuffledHashJoin\s+Left keys \[1\]: \[sales__product_id", plan)
+    assert "Sort" not in plan
