@@ -131,7 +131,11 @@ def _contributions(
 
     summed = [part.column for part in own.values() if part.column]
     rows = view.read(view.fact, [*origins, *summed], filters)
-    rows = rows.withColumns({slot: _contribution(part) for slot, part in own.items()})
+    # Aggregates that differ only in their conditions, as the cells of a cross-tab do, share one
+    # column until the joins are done.
+    carriers = {(part.function, part.column): slot for slot, part in own.items()}
+    carried = {slot: own[slot] for slot in carriers.values()}
+    rows = rows.withColumns({slot: _contribution(part) for slot, part in carried.items()})
     unique_key = None
     if len(origins) == 1 and own and not any(part.is_additive for part in related):
         # Everything hangs on one key, as all order attributes hang on the order id, so the fact is
@@ -139,12 +143,12 @@ def _contributions(
         (unique_key,) = origins
         if view.split_key(reached, [part.column for part in related]):
             rows = view.split(rows, unique_key)
-        rows = rows.groupBy(joined_column(unique_key)).agg(*named(_combined(own)))
+        rows = rows.groupBy(joined_column(unique_key)).agg(*named(_combined(carried)))
 
     columns, distinct = {name: joined_column(column) for name, column in groups.items()}, {}
     for slot, part in aggregates.items():
         if slot in own:
-            value = F.col(slot)
+            value = F.col(carriers[part.function, part.column])
         elif part.function == "distinct" and part.column != unique_key:
             value, distinct[slot] = joined_column(part.column), part.column
         else:

@@ -207,3 +207,10 @@ def test_a_cube_does_not_sort_its_lines_to_meet_a_middling_table(sized, catalogu
     plan = checked_plan(sized, catalogue, "report_cube")
     assert re.search(r"ShuffledHashJoin\s+Left keys \[1\]: \[sales__product_id", plan)
     assert "Sort" not in plan
+
+
+def test_a_matrix_carries_one_amount_to_its_joins_for_all_its_cells(sized, catalogue):
+    plan = checked_plan(sized, catalogue, "report_matrix")
+    shuffled = re.findall(r"Input (.*)\nArguments: hashpartitioning\(sales__", plan)
+    assert [columns.count("_value_") for columns in shuffled] == [1, 1]
+    assert "Sort" not in plan
