@@ -17,7 +17,7 @@ from starmart.model.joins import (
     tested_columns,
 )
 from starmart.model.measures import Aggregate, Condition, Measure, Ratio
-from starmart.model.relationships import table_of
+from starmart.model.relationships import name_of, table_of
 from starmart.operators.frames import named, union_all
 
 Measures = Sequence[str] | Mapping[str, Measure]
@@ -84,7 +84,7 @@ def _aggregate(
     levels: Sequence[int] | None,
 ) -> DataFrame:
     """The aggregates of one fact per group, each in the column that its slot names."""
-    rows, distinct = _contributions(view, aggregates, groups, filters)
+    rows, distinct, split_by = _contributions(view, aggregates, groups, filters)
     combined = _combined(aggregates)
     values = named(combined | {slot: F.count_distinct(slot) for slot in distinct})
     if levels is None:
@@ -98,9 +98,20 @@ def _aggregate(
         for name, bit in _bits(groups).items()
         if not all(view.determines(key, groups[name]) for key in distinct.values())
     )
-    recounted = _copy_to_levels(rows, groups, sorted({level & overlapping for level in levels}))
-    partial = recounted.groupBy(F.col(TOTAL_LEVEL).alias("_recounted"), *groups).agg(*values)
-    size = view.model.size(view.fact)
+    recounted = sorted({level & overlapping for level in levels})
+
+    def recount(counted: DataFrame) -> DataFrame:
+        copies = _copy_to_levels(counted, groups, recounted)
+        return copies.groupBy(F.col(TOTAL_LEVEL).alias("_recounted"), *groups).agg(*values)
+
+    partial, size = recount(rows), view.model.size(view.fact)
+    if size.is_large and len(recounted) > 1 and len(distinct) == 1:
+        [(slot, key)] = distinct.items()
+        if key != split_by and view.model.size(table_of(key)).has_many(name_of(key)):
+            # Dealt out by the counted key, rows are copied and counted within their task. They are
+            # reduced first, so that a hot key arrives only once per group.
+            reduced = _reduce_to_keys(rows, groups, slot, combined)
+            partial = recount(reduced.repartition(size.tasks, slot)).to(partial.schema)
     if size.is_large and any(table_of(column) == view.fact for column in groups.values()):
         # Grouped by a column of its own, a fact can keep most of its rows, and each is now copied.
         partial = partial.repartition(size.tasks, *groups)
@@ -117,10 +128,11 @@ def _contributions(
     aggregates: Mapping[str, Aggregate],
     groups: Mapping[str, str],
     filters: Sequence[Condition],
-) -> tuple[DataFrame, dict[str, str]]:
+) -> tuple[DataFrame, dict[str, str], str | None]:
     """Filtered rows with their group and what they contribute to each aggregate.
 
-    Also returns the slots that hold keys still to be counted distinctly, with the key's address.
+    Also returns the slots that hold keys still to be counted distinctly, with the key's address,
+    and the column by which the rows were dealt out while they were joined, if any.
     """
     own = {slot: part for slot, part in aggregates.items() if _needs_only_own_row(part)}
     related = [part for slot, part in aggregates.items() if slot not in own]
@@ -156,7 +168,15 @@ def _contributions(
         columns[slot] = F.when(all_met(part.conditions), value) if part.conditions else value
     # Joins and distinct counts hold their keys in memory, so a task must get only some of them.
     split_by = None if unique_key else view.split_key(reached, distinct.values())
-    return view.join(rows, context, filters, split_by).select(*named(columns)), distinct
+    return view.join(rows, context, filters, split_by).select(*named(columns)), distinct, split_by
+
+
+def _reduce_to_keys(
+    rows: DataFrame, groups: Mapping[str, str], key: str, combined: Mapping[str, Column]
+) -> DataFrame:
+    """One row per group and value of the slot `key`, with all other slots combined."""
+    others = named({slot: value for slot, value in combined.items() if slot != key})
+    return rows.groupBy(*groups, key).agg(*others) if others else rows.distinct()
 
 
 def _combined(aggregates: Mapping[str, Aggregate]) -> dict[str, Column]:

@@ -31,6 +31,7 @@ class TableSize:
         self._task_rows = task_rows(rows.sparkSession)
         self._partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._even: dict[str, bool] = {}
+        self._many: dict[str, bool] = {}
 
     @property
     def tasks(self) -> int:
@@ -50,6 +51,13 @@ class TableSize:
             self._even[column] = hot.isEmpty()
         return self._even.get(column, False)
 
+    def has_many(self, column: str) -> bool:
+        """Whether it is large, and by an estimate a column has more values than fit in one task."""
+        if self.is_large and column not in self._many:
+            (values,) = self._rows.agg(F.approx_count_distinct(identifier(column))).first()
+            self._many[column] = values > self._task_rows
+        return self._many.get(column, False)
+
     def as_lookup(self, rows: DataFrame) -> DataFrame:
         """Rows of this table as the side of a join that tasks hold while the other streams by.
 

@@ -10,6 +10,7 @@ import pytest
 from starmart.loading import comparison
 from starmart.loading.incremental import IncrementalFact
 from starmart.model.evaluation import evaluate
+from starmart.model.measures import average, distinct_count, equals, minimum, total
 from starmart.operators.key_filter import KeyFilter
 from starmart.operators.sizing import TableSize
 from starmart.plans.catalog import all_jobs, plain_sql
@@ -214,3 +215,41 @@ def test_a_matrix_carries_one_amount_to_its_joins_for_all_its_cells(sized, catal
     shuffled = re.findall(r"Input (.*)\nArguments: hashpartitioning\(sales__", plan)
     assert [columns.count("_value_") for columns in shuffled] == [1, 1]
     assert "Sort" not in plan
+
+
+@pytest.fixture(scope="module")
+def crowd(even, tmp_path_factory):
+    """The even tables with more customers than fit in a task, of whom one is hot and one null."""
+    folder = shutil.copytree(even, tmp_path_factory.mktemp("crowd"), dirs_exist_ok=True)
+    orders = pq.read_table(folder / "shop_orders.parquet")
+    buyers = pa.array([(None, 7, no % 151, no % 151)[no % 4] for no in range(len(orders))])
+    pq.write_table(orders.set_column(1, "customer_id", buyers), folder / "shop_orders.parquet")
+    return str(folder)
+
+
+def test_subtotals_count_many_customers_in_shares_without_shuffling_copies(sized, crowd):
+    plan = checked_plan(sized, crowd, "report_subtotals")
+    assert dealt_by(plan) == ["sales__order_id", "_value_2"]
+    assert not re.search(r"hashpartitioning\(.*(total_level|_recounted).*_value_", plan)
+
+
+@pytest.mark.parametrize(
+    "others",
+    [
+        {},
+        {
+            "prices": total("sales.list_price"),
+            "cheapest": minimum("sales.list_price"),
+            "usual": average("sales.quantity"),
+        },
+    ],
+)
+def test_counting_in_shares_changes_neither_totals_nor_their_types(spark, sized, crowd, others):
+    buyers = distinct_count("orders.customer_id", "sales").only(equals("orders.order_status", 4))
+    by = ["orders.store_id", "products.brand_id"]
+    plain, shared = (
+        evaluate(open_model(session, crowd), {"buyers": buyers, **others}, by, levels=range(4))
+        for session in (spark, sized)
+    )
+    assert "_value_0" in dealt_by(plan_of(shared))
+    assert (shared.dtypes, bag(shared)) == (plain.dtypes, bag(plain))
