@@ -20,6 +20,8 @@ from starmart.operators.dimensions import (
 )
 from starmart.operators.facts import add_date_keys, attach_header, look_up_key
 from starmart.operators.frames import one_of, union_all, within_range_of
+from starmart.operators.key_filter import KeyFilter
+from starmart.operators.sizing import TableSize
 from starmart.sources.database import Database
 
 Tables = Mapping[str, DataFrame]
@@ -124,13 +126,16 @@ class Calendar:
 class Header:
     """A link from a line's column `on` to the `key` of a coarser fact.
 
-    Lines inherit all of that fact's dimension and date keys, and its `carried` columns.
+    Lines inherit all of that fact's dimension and date keys, and its `carried` columns. A link is
+    `sparse` if few headers have lines; most others are then left out before they are shuffled,
+    for which that fact's source must have `key` too.
     """
 
     fact: "Fact"
     on: str
     key: str
     carried: Sequence[str] = ()
+    sparse: bool = False
 
 
 @dataclass(frozen=True)
@@ -202,7 +207,17 @@ class Fact:
 
     def _headers(self, source: Tables, built: Tables) -> DataFrame:
         upper = self.header.fact
-        return built[upper.name] if upper.name in built else upper.build(source, built)
+        if upper.name in built:
+            return self._linked(built[upper.name], source)
+        linked = {upper.source: self._linked(source[upper.source], source)}
+        return upper.build(ChainMap(linked, source), built)
+
+    def _linked(self, headers: DataFrame, source: Tables) -> DataFrame:
+        """Every header that has a line; of a large table with a sparse link, only a few others."""
+        if not (self.header.sparse and TableSize(headers).is_large):
+            return headers
+        keys = KeyFilter(source[self.source].select(self.header.on))
+        return keys.passed(headers, self.header.key)
 
     @property
     def _inputs(self) -> list[str]:

@@ -100,8 +100,12 @@ def typed_slips(source: Database) -> DataFrame:
 
 def _slips_with_was_sold(source: Database) -> DataFrame:
     slips, lines, sale = typed_slips(source), source["order_items"], ["order_id", "product_id"]
-    if TableSize(lines).is_large:
+    size = TableSize(lines)
+    if size.is_large:
         # Few sales are ever returned, and the others need not be shuffled, grouped or sorted.
         lines = KeyFilter(source["return_slips"].select(*sale)).passed(lines, *sale)
+    if size.splits_by("order_id"):
+        # The rest compress so well that Spark would group millions of them in one task.
+        lines = lines.repartition(size.tasks, *sale)
     sold = lines.select(*sale).distinct().withColumn("was_sold", F.lit(True))
     return slips.join(sold, sale, "left").fillna({"was_sold": False})

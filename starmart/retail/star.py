@@ -112,7 +112,7 @@ def _returns(product: Dimension, orders: Fact) -> Fact:
             "days_to_return": "datediff(return_date, order_date)",
             "return_month": "trunc(return_date, 'month')",
         },
-        header=Header(orders, on="order_id", key="order_id", carried=("order_date",)),
+        header=Header(orders, on="order_id", key="order_id", carried=("order_date",), sparse=True),
         partition_by=("return_month",),
         control_totals=("refund_amount", "units"),
     )

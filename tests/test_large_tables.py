@@ -16,7 +16,8 @@ from starmart.operators.sizing import TableSize
 from starmart.plans.catalog import all_jobs, plain_sql
 from starmart.plans.common import open_model
 from starmart.retail.staging import staged
-from starmart.retail.star import PLAIN_PRODUCT, sales_star
+from starmart.retail.star import PLAIN_PRODUCT, returns_star, sales_star
+from starmart.scratch import materialize
 from starmart.session import TASK_ROWS
 from starmart.sources.backup import BackupTarget
 from starmart.sources.files import FileSource
@@ -253,3 +254,25 @@ def test_counting_in_shares_changes_neither_totals_nor_their_types(spark, sized,
     )
     assert "_value_0" in dealt_by(plan_of(shared))
     assert (shared.dtypes, bag(shared)) == (plain.dtypes, bag(plain))
+
+
+def test_returned_sales_are_looked_up_in_shares(sized, even):
+    assert dealt_by(checked_plan(sized, even, "build_returns_fact")) == ["order_id"]
+
+
+def test_orders_without_a_return_are_left_out_before_their_first_shuffle(sized, awkward):
+    plan = checked_plan(sized, awkward, "build_returns_fact")
+    until_shuffled = re.search(r"shop_orders\.parquet.*?\) Exchange", plan, re.DOTALL)
+    assert "Join type: LeftSemi" in until_shuffled.group()
+
+
+def test_narrowing_stored_orders_changes_no_return(spark, sized, awkward):
+    star = returns_star()
+    [fact] = star.facts
+    source, orders = staged(FileSource(spark, awkward)), fact.header.fact
+    plain = star.build(source)[fact.name]
+    source = staged(FileSource(sized, awkward))
+    built = star.build(source)
+    narrowed = fact.build(source, {**built, orders.name: materialize(orders.build(source, built))})
+    assert plan_of(narrowed).count("Join type: LeftSemi") == 2
+    assert bag(narrowed) == bag(plain)
